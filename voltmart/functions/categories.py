@@ -1,5 +1,7 @@
 """The warehouse's names for the site's drivetrains and market classes."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,9 +28,9 @@ CLASSES = {
 }
 
 
-def look_up(table: dict[str, str], key: Column) -> Column:
+def look_up(table: Mapping[str, str | int], key: Column) -> Column:
     """The value that a small constant table holds for ``key``, or null."""
-    entries = ", ".join(f"'{text}', '{value}'" for text, value in table.items())
+    entries = ", ".join(f"{text!r}, {value!r}" for text, value in table.items())
     return F.try_element_at(F.expr(f"map({entries})"), key)
 
 

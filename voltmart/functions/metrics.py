@@ -1,5 +1,8 @@
 """The value and performance metrics of a car, and the figures that count as plausible."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -41,10 +44,11 @@ def metric(name: str) -> Column:
     return positive_ratio(top, bottom, scale).alias(name)
 
 
-def in_search_range(name: str) -> Column:
-    return F.col(name).between(*SEARCH_RANGES[name])
+def in_search_range(*names: str) -> Column:
+    """Whether all of these figures are within their search ranges."""
+    return reduce(and_, (F.col(name).between(*SEARCH_RANGES[name]) for name in names))
 
 
 def plausible_offer() -> Column:
     """Whether price and range are within the search ranges. A range of zero is a misread one."""
-    return in_search_range("price_gbp") & in_search_range("range_miles") & (F.col("range_miles") > 0)
+    return in_search_range("price_gbp", "range_miles") & (F.col("range_miles") > 0)

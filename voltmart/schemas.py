@@ -3,7 +3,6 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 Columns = dict[str, str]
 
@@ -16,6 +15,10 @@ LISTING: Columns = dict.fromkeys(LISTING_COLUMNS, "string")
 
 # A car has no id on the site. It is known by these two fields.
 LISTING_KEY = ("company", "model")
+CAR: Columns = dict.fromkeys(LISTING_KEY, "string")
+
+# Of a car's scraped records, the greatest in these columns is the latest.
+RECENCY: Columns = {"scraped_at": "timestamp_ntz", "record_id": "bigint"}
 
 FIGURES: Columns = {
     "range_miles": "int",
@@ -63,6 +66,8 @@ BRAND_AVERAGES: Columns = {
     "min_price_gbp": "int",
     "max_price_gbp": "int",
 }
+VALUE_FIGURES: Columns = {name: ANALYTICS[name] for name in ("price_gbp", "range_miles", "value_score")}
+PRICE_LEVELS: Columns = {"avg_price_gbp": "decimal(12,2)", "min_price_gbp": "int", "max_price_gbp": "int"}
 
 INPUT_TABLES: dict[str, Columns] = {
     "listing_pages": {
@@ -90,6 +95,17 @@ INPUT_TABLES: dict[str, Columns] = {
     "vehicle_specs": {"spec_id": "bigint", "vehicle_id": "bigint", **FIGURES},
 }
 
+RUN_LOG: Columns = {
+    "attempt": "string",
+    "job": "string",
+    "source": "string",
+    "logged_at": "timestamp",
+    "step": "string",
+    "event": "string",
+    "counts": "map<string,bigint>",
+    "error": "string",
+}
+
 
 @dataclass(frozen=True)
 class Table:
@@ -108,6 +124,7 @@ BRONZE_FILES = Table(
         "file_id": "bigint",
         "file_name": "string",
         "status": "string",
+        "reason": "string",
         "missing_columns": "string",
         "extra_columns": "string",
         "record_count": "bigint",
@@ -130,11 +147,6 @@ def ddl(columns: Columns) -> str:
 
 def conform(rows: DataFrame, columns: Columns) -> DataFrame:
     """Give ``rows`` exactly these columns, order and types: absent ones are null, others drop."""
-    present = dict(rows.dtypes)
-
-    def column(name: str, data_type: str):
-        if present.get(name) == data_type:
-            return name
-        return (F.col(name) if name in present else F.lit(None)).cast(data_type).alias(name)
-
-    return rows.select(*(column(name, data_type) for name, data_type in columns.items()))
+    present = set(rows.columns)
+    sources = {name: f"`{name}`" if name in present else "NULL" for name in columns}
+    return rows.selectExpr(*(f"CAST({sources[name]} AS {kind}) AS `{name}`" for name, kind in columns.items()))

@@ -1,4 +1,4 @@
-"""A Spark session set up for these jobs. They also run in any other Spark 4 session."""
+"""A Spark session set up for these jobs. They also run in any other Spark 4.1 session."""
 
 from pyspark.sql import SparkSession
 
@@ -13,20 +13,10 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Streaming state has a row per car, which outgrows the heap of the default state store.
-CLUSTER_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def build_session(local_cores: int | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session on ``local_cores`` cores of this machine, or wherever ``spark-submit`` points."""
-    if local_cores is None:
-        placement = CLUSTER_SETTINGS
-    else:
-        placement = {"spark.master": f"local[{local_cores}]", "spark.sql.shuffle.partitions": str(local_cores)}
-    builder = SparkSession.builder.appName("voltmart")
-    return builder.config(map={**SETTINGS, **placement, **(settings or {})}).getOrCreate()
+    builder = SparkSession.builder.appName("voltmart").config(map=SETTINGS)
+    if local_cores is not None:
+        builder = builder.master(f"local[{local_cores}]").config("spark.sql.shuffle.partitions", local_cores)
+    return builder.config(map=settings or {}).getOrCreate()

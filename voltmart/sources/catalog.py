@@ -3,11 +3,12 @@
 import hashlib
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from voltmart.schemas import Table, conform, ddl
-from voltmart.sources.storage import output_folder
+from voltmart.sources.storage import Counts, output_folder, write_counting
+
+NAME_SETTING = "spark.voltmart.warehouseName"
 
 
 @dataclass(frozen=True)
@@ -23,25 +24,21 @@ class Warehouse:
     name: str
 
     @classmethod
-    def open(cls, spark: SparkSession, root: str | None = None, name: str | None = None) -> "Warehouse":
-        """Without a name, one is derived from the root, so that two warehouses never share tables."""
+    def open(cls, spark: SparkSession, root: str | None = None) -> "Warehouse":
+        """Unless the session sets a name, one is derived from the root, so two warehouses never share tables."""
         root = output_folder(spark, root, "warehouse")
-        return cls(spark, root, name or f"voltmart_{hashlib.sha256(root.encode()).hexdigest()[:12]}")
+        derived_name = f"voltmart_{hashlib.sha256(root.encode()).hexdigest()[:12]}"
+        return cls(spark, root, spark.conf.get(NAME_SETTING, derived_name))
 
     def namespace(self, layer: str) -> str:
-        return f"{self.name}_{layer}"
-
-    def full_name(self, table: Table) -> str:
-        return f"`{self.namespace(table.layer)}`.{table.name}"
+        return f"`{self.name}_{layer}`"
 
     def create(self, table: Table) -> str:
         """Create the table and its namespace where they are missing, and return its full name."""
-        name = self.full_name(table)
+        name = f"{self.namespace(table.layer)}.{table.name}"
         if not self.spark.catalog.tableExists(name):
             folder = f"{self.root}/{table.layer}"
-            self.spark.sql(
-                f"CREATE SCHEMA IF NOT EXISTS `{self.namespace(table.layer)}` LOCATION {_quoted(folder)}"
-            )
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.namespace(table.layer)} LOCATION {_quoted(folder)}")
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {name} ({ddl(table.columns)}) USING parquet "
                 f"LOCATION {_quoted(f'{folder}/{table.name}')}"
@@ -51,12 +48,11 @@ class Warehouse:
     def read(self, table: Table) -> DataFrame:
         return self.spark.table(self.create(table))
 
-    def replace(self, table: Table, rows: DataFrame) -> int:
-        """Replace the table's content and return the number of rows written."""
-        written = Observation()
-        counted = conform(rows, table.columns).observe(written, F.count("*").alias("rows"))
-        counted.write.insertInto(self.create(table), overwrite=True)
-        return written.get["rows"]
+    def replace(self, table: Table, rows: DataFrame, **totals: Column) -> Counts:
+        """Replace the table's content. Returns ``rows_written`` and the named ``totals`` of the rows."""
+        name = self.create(table)
+        typed = conform(rows, table.columns)
+        return write_counting(typed, lambda counted: counted.write.insertInto(name, overwrite=True), **totals)
 
 
 def _quoted(text: str) -> str:

@@ -1,7 +1,7 @@
 """CSV files that arrive as rows, one whole file in the column ``csv_text``.
 
 Every file has its own header and is accepted or rejected as a whole, which Spark's CSV reader cannot
-express. So each file is split within its row, in the JVM, and its verdict needs no shuffle.
+express. So each file is split within its row, in the JVM, and its outcome needs no shuffle.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +18,8 @@ _FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+(?:[^,\r\n]++|\r(?!\n|\z))*+'
 _LINE = rf"(?!\r?+(?:\n|\z)){_FIELD}(?:,{_FIELD})*+"
 
 _REQUIRED = "array(" + ", ".join(f"'{name}'" for name in LISTING_COLUMNS) + ")"
+_OPEN_QUOTE = "quote never closes"
+_TOO_WIDE = "more fields than the header"
 
 
 def read_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +40,7 @@ def split_files(files: DataFrame) -> DataFrame:
 
     A byte order mark and empty lines are skipped. The header is null if there is no line at all.
     """
-    text = F.regexp_replace(F.coalesce("csv_text", F.lit("")), "^﻿", "")
+    text = F.regexp_replace(F.coalesce("csv_text", F.lit("")), "^\N{BYTE ORDER MARK}", "")
     lines = F.transform(F.regexp_extract_all(text, F.lit(_LINE), 0), _fields)
     last_field = F.expr("try_element_at(try_element_at(lines, -1), -1)")
     split = files.withColumn("lines", lines).withColumns(
@@ -52,14 +54,16 @@ def split_files(files: DataFrame) -> DataFrame:
 
 
 def with_status(split: DataFrame) -> DataFrame:
-    """Add ``status``: the first that applies of empty, missing_columns, malformed and ok."""
-    status = f"""CASE
-        WHEN header IS NULL THEN 'empty'
-        WHEN size(array_except({_REQUIRED}, header)) > 0 THEN 'missing_columns'
-        WHEN open_quote OR exists(records, fields -> size(fields) > size(header)) THEN 'malformed'
-        ELSE 'ok'
+    """Add ``status``, the first that applies of empty, missing_columns, malformed and ok, and its ``reason``."""
+    outcome = f"""CASE
+        WHEN header IS NULL THEN array('empty', 'no header line')
+        WHEN size(array_except({_REQUIRED}, header)) > 0 THEN array('missing_columns', 'header lacks columns')
+        WHEN open_quote THEN array('malformed', '{_OPEN_QUOTE}')
+        WHEN exists(records, fields -> size(fields) > size(header)) THEN array('malformed', '{_TOO_WIDE}')
+        ELSE array('ok', NULL)
     END"""
-    return split.withColumn("status", F.expr(status))
+    checked = split.withColumn("outcome", F.expr(outcome))
+    return checked.selectExpr("* EXCEPT (outcome)", "outcome[0] AS status", "outcome[1] AS reason")
 
 
 def file_report(checked: DataFrame) -> DataFrame:
@@ -94,9 +98,9 @@ def file_records(split: DataFrame, *carried: str, only_if: Column | None = None)
     records = files.select(
         *carried, "width", "unclosed_row", "positions", F.posexplode_outer(chosen).alias("offset", "fields")
     ).where("offset IS NOT NULL")
-    problem = """CASE
-        WHEN offset + 1 = unclosed_row THEN 'quote never closes'
-        WHEN size(fields) > width THEN 'more fields than the header'
+    problem = f"""CASE
+        WHEN offset + 1 = unclosed_row THEN '{_OPEN_QUOTE}'
+        WHEN size(fields) > width THEN '{_TOO_WIDE}'
     END"""
     picked = records.selectExpr(
         *carried,

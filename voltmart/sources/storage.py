@@ -1,20 +1,24 @@
-"""Folders on the storage that the driver and all executors share."""
+"""Folders on the storage that all machines of the cluster share."""
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Counts = dict[str, int]
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's checkpoint folder. Only a local session may do without one."""
+    """The cluster's checkpoint folder. Only a session on one machine may do without one."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="voltmart-"))
     return context.getCheckpointDir()
@@ -26,43 +30,58 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def output_folder(spark: SparkSession, out_dir: str | None, purpose: str) -> str:
-    """Where a job stores its tables: ``out_dir`` if the caller gave one, else a new folder."""
-    return out_dir.rstrip("/") if out_dir else new_folder(spark, purpose)
+    """The full path where a job stores its tables: ``out_dir`` if the caller gave one, else a new folder."""
+    file_system, path = hadoop_path(spark, out_dir or new_folder(spark, purpose))
+    return file_system.makeQualified(path).toString()
+
+
+def write_counting(rows: DataFrame, write: Callable[[DataFrame], None], **totals: Column) -> Counts:
+    """Run ``write`` on the rows and return ``rows_written`` and the named ``totals``, found on the way."""
+    observation = Observation()
+    totals = {"rows_written": F.count("*"), **totals}
+    write(rows.observe(observation, *(total.alias(name) for name, total in totals.items())))
+    return {name: value or 0 for name, value in observation.get.items()}
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and continue from the stored copy, which outlives any executor.
+    """Compute ``rows`` once and continue from a copy in the shared folder, which outlives any executor.
 
-    The copy is removed when the application ends.
+    Spark knows the size of the copy, so it can tell whether a join may broadcast it. The copy is
+    removed when the application ends.
     """
+    return materialize_counting(rows)[0]
+
+
+def materialize_counting(rows: DataFrame, **totals: Column) -> tuple[DataFrame, Counts]:
+    """Like ``materialize``, with the counts of ``write_counting``."""
     spark = rows.sparkSession
     folder = new_folder(spark, "stage")
-    rows.write.parquet(folder)
-    file_system, path = _resolve(spark, folder)
+    counts = write_counting(rows, lambda counted: counted.write.parquet(folder), **totals)
+    file_system, path = hadoop_path(spark, folder)
     file_system.deleteOnExit(path)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder), counts
 
 
-def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
-    """Like ``materialize``, and evaluate aggregates over the rows during the same pass."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
-    return stored, observation.get
+def replace_table(rows: DataFrame, root: str, name: str) -> DataFrame:
+    """Store ``rows`` as the Parquet table ``name`` under ``root``, and return them as stored."""
+    folder = f"{root}/{name}"
+    rows.write.mode("overwrite").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    file_system, path = _resolve(spark, pattern)
+    file_system, path = hadoop_path(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
-def file_size(spark: SparkSession, file: str) -> int:
-    file_system, path = _resolve(spark, file)
-    return file_system.getFileStatus(path).getLen()
+def exists(spark: SparkSession, location: str) -> bool:
+    file_system, path = hadoop_path(spark, location)
+    return file_system.exists(path)
 
 
-def write_note(spark: SparkSession, file: str, text: str = "") -> None:
-    """Write a small marker or journal file from the driver."""
-    file_system, path = _resolve(spark, file)
+def write_note(spark: SparkSession, file: str, text: str) -> None:
+    """Write a small text file without starting a Spark job."""
+    file_system, path = hadoop_path(spark, file)
     stream = file_system.create(path, True)
     try:
         stream.write(text.encode())
@@ -70,18 +89,7 @@ def write_note(spark: SparkSession, file: str, text: str = "") -> None:
         stream.close()
 
 
-def read_note(spark: SparkSession, file: str) -> str | None:
-    file_system, path = _resolve(spark, file)
-    if not file_system.exists(path):
-        return None
-    stream = file_system.open(path)
-    try:
-        return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
-
-
-def _resolve(spark: SparkSession, location: str):
-    """PySpark has no file API, so Hadoop's is used, which knows every scheme that Spark does."""
+def hadoop_path(spark: SparkSession, location: str):
+    """The file system and the path. PySpark has no file API, and Hadoop's knows every scheme that Spark does."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

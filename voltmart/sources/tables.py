@@ -1,38 +1,26 @@
 """The input tables: Parquet files or folders called ``<name>.parquet`` in one data folder."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 
 from voltmart.schemas import INPUT_TABLES, ddl
-from voltmart.sources.storage import file_size
-
-SMALL_BYTES_PER_CORE = 32 * 2**20
+from voltmart.settings import FILES_PER_BATCH
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(INPUT_TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table as a stream of the files that are in it or land in it."""
-    reader = spark.readStream.schema(ddl(INPUT_TABLES[name]))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(ddl(INPUT_TABLES[name])).option("maxFilesPerTrigger", FILES_PER_BATCH.of(spark))
     # A plain path must be a folder for the file source. As a pattern it may also be a single file.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
-def on_all_cores(rows: DataFrame, key: str) -> DataFrame:
+def on_all_cores(scan: DataFrame, key: str) -> DataFrame:
     """Spread a small input over all cores before costly work on each row.
 
     A few small files are read by as few tasks. A large input has tasks enough and is not shuffled.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = rows.inputFiles()
-    if not 0 < len(files) < cores:
-        return rows
-    if sum(file_size(spark, unquote(file)) for file in files) > cores * SMALL_BYTES_PER_CORE:
-        return rows
-    return rows.repartition(cores, key)
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
