@@ -18,8 +18,10 @@ STATED_RESULTS = {
     bronze.csv_export_roundtrip: warehouse_sql.CSV_EXPORT_ROUNDTRIP,
     gold.gold_load: warehouse_sql.GOLD_LOAD,
     refresh.warehouse_restart_after_stop: warehouse_sql.WAREHOUSE_RESTART_AFTER_STOP,
+    refresh.warehouse_rebuild_by_row: warehouse_sql.WAREHOUSE_REBUILD_BY_ROW,
     silver.silver_load: warehouse_sql.SILVER_LOAD,
     silver.silver_load_digit_price: warehouse_sql.SILVER_LOAD_DIGIT_PRICE,
+    silver.silver_load_folded_names: warehouse_sql.SILVER_LOAD_FOLDED_NAMES,
     silver.silver_specs_by_row: warehouse_sql.SILVER_SPECS_BY_ROW,
     views.publish_gold_views: warehouse_sql.PUBLISH_GOLD_VIEWS,
     views.vw_top_value_evs: warehouse_sql.VW_TOP_VALUE_EVS,
@@ -43,10 +45,12 @@ STATED_RESULTS = {
     loaded_star.dq_spec_bounds: quality_sql.DQ_SPEC_BOUNDS,
     loaded_star.layer_preview: quality_sql.LAYER_PREVIEW,
     raw_values.dq_parse_failures: quality_sql.DQ_PARSE_FAILURES,
+    raw_values.dq_value_shapes: quality_sql.DQ_VALUE_SHAPES,
     raw_values.dq_duplicate_listings: quality_sql.DQ_DUPLICATE_LISTINGS,
     raw_values.dq_price_rule_disagreements: quality_sql.DQ_PRICE_RULE_DISAGREEMENTS,
     raw_values.dq_unmapped_categories: quality_sql.DQ_UNMAPPED_CATEGORIES,
     scraping.dq_length_limits: quality_sql.DQ_LENGTH_LIMITS,
+    scraping.dq_resent_files: quality_sql.DQ_RESENT_FILES,
     dashboard.market_cube: market_sql.MARKET_CUBE,
     dashboard.range_price_density: market_sql.RANGE_PRICE_DENSITY,
     dashboard.range_price_trend: market_sql.RANGE_PRICE_TREND,

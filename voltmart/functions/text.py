@@ -1,8 +1,7 @@
 """Expressions that tidy and compare text."""
 
-import unicodedata
-
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -54,17 +53,10 @@ def fingerprint(*texts: ColumnOrName) -> Column:
 
 
 def folded(name: ColumnOrName) -> Column:
-    """The name without accents and in lower case.
-
-    Spark has no Unicode decomposition, so this runs in Python. Apply it to distinct names.
-    """
-
-    def fold(text: str) -> str:
-        parts = unicodedata.normalize("NFD", text)
-        return "".join(part for part in parts if unicodedata.category(part)[0] != "M").lower()
+    """The name without accents and in lower case. Spark has no Unicode decomposition, so Arrow does that part."""
 
     @F.arrow_udf("string")
-    def fold_names(names: pa.Array) -> pa.Array:
-        return pa.array([text and fold(text) for text in names.to_pylist()], pa.string())
+    def without_marks(names: pa.Array) -> pa.Array:
+        return pc.replace_substring_regex(pc.utf8_normalize(names, "NFD"), r"\p{M}+", "")
 
-    return fold_names(name)
+    return F.lower(without_marks(name))

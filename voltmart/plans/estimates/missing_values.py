@@ -7,6 +7,7 @@ are. That measure is logged and saved as ``holdout_report.json`` beside the scor
 import json
 import logging
 import math
+from collections.abc import Iterable
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -55,8 +56,8 @@ def _log_to_typical(name: str, typical: int) -> str:
     return f"IF({plausible}, ln(double({name}) / {typical}), NULL)"
 
 
-def _features(figures: dict[str, int], categories: dict[str, tuple[str, ...]]) -> Column:
-    """Per figure its logarithm and whether it is unknown, and a flag per category value.
+def _features(figures: dict[str, int], categories: dict[str, tuple[str, ...]]) -> dict[str, str]:
+    """Named SQL terms: per figure its logarithm and whether it is unknown, and a flag per category value.
 
     Nothing here is learnt from the data, so held-out rows cannot leak in and unseen values do no harm.
     """
@@ -64,7 +65,19 @@ def _features(figures: dict[str, int], categories: dict[str, tuple[str, ...]]) -
     flags = [f"{log} IS NULL" for log in logs]
     flags += [f"`{name}` <=> '{value}'" for name, values in categories.items() for value in values]
     terms = [f"coalesce({log}, 0)" for log in logs] + [f"double({flag})" for flag in flags]
-    return array_to_vector(F.expr(f"array({', '.join(terms)})"))
+    return {f"feature_{number}": term for number, term in enumerate(terms)}
+
+
+def _with_features(rows: DataFrame, features: dict[str, str]) -> DataFrame:
+    """Add each feature as a column, and all of them as the vector that MLlib trains on."""
+    columns = rows.selectExpr("*", *(f"{term} AS {name}" for name, term in features.items()))
+    return columns.withColumn("features", array_to_vector(F.expr(f"array({', '.join(features)})")))
+
+
+def _linear(features: Iterable[str], weights: Iterable[float], intercept: float) -> Column:
+    """A fitted model as plain arithmetic. Unlike ``transform`` it builds no vector per row and ships no model."""
+    terms = (f"{name} * {float(weight)!r}D" for name, weight in zip(features, weights, strict=True))
+    return F.expr(f"{' + '.join(terms)} + {float(intercept)!r}D")
 
 
 def _role(has_answer: Column) -> Column:
@@ -86,16 +99,12 @@ def estimate_prices(facts: DataFrame) -> tuple[DataFrame, dict]:
     rows, counts = materialize_counting(
         facts.select(*used, _role(F.col("price_gbp") > 0).alias("row_role")), training=F.count_if(_is_training())
     )
-    rows = rows.withColumns(
-        {
-            "features": _features(TYPICAL_FIGURES, {"drivetrain": DRIVETRAIN_CODES, "class": CLASS_NAMES}),
-            "label": F.log("price_gbp"),
-            "weight": F.expr(f"nvl2({_log_to_typical('price_gbp', TYPICAL_PRICE)}, 1D, {SLIP_WEIGHT}D)"),
-        }
-    )
+    features = _features(TYPICAL_FIGURES, {"drivetrain": DRIVETRAIN_CODES, "class": CLASS_NAMES})
+    weight = f"nvl2({_log_to_typical('price_gbp', TYPICAL_PRICE)}, 1D, {SLIP_WEIGHT}D)"
+    rows = _with_features(rows.selectExpr("*", "ln(price_gbp) AS label", f"{weight} AS weight"), features)
     if counts["training"]:
-        regression = LinearRegression(weightCol="weight", regParam=1e-4, solver="normal")
-        rows = regression.fit(rows.where(_is_training())).transform(rows)
+        model = LinearRegression(weightCol="weight", regParam=1e-4, solver="normal").fit(rows.where(_is_training()))
+        rows = rows.withColumn("prediction", _linear(features, model.coefficients.toArray(), model.intercept))
     else:
         rows = rows.withColumn("prediction", F.lit(math.log(TYPICAL_PRICE)))
 
@@ -132,11 +141,13 @@ def estimate_classes(cars: DataFrame) -> tuple[DataFrame, dict]:
     commonest = max(CLASS_NAMES, key=counts.get)
     learnable = [name for name in CLASS_NAMES if counts[name]]
     if len(learnable) > 1:
-        rows = rows.withColumn("features", _features(figures, {"drivetrain": DRIVETRAIN_CODES}))
-        label = F.array_position(F.lit(learnable), F.col("class")) - 1
-        regression = LogisticRegression(family="multinomial", regParam=1e-4, maxIter=15)
-        model = regression.fit(rows.where(_is_training()).withColumn("label", label))
-        rows = model.transform(rows).withColumn("estimated_class", F.lit(learnable)[F.col("prediction").cast("int")])
+        features = _features(figures, {"drivetrain": DRIVETRAIN_CODES})
+        rows = _with_features(rows.withColumn("label", F.array_position(F.lit(learnable), F.col("class")) - 1), features)
+        model = LogisticRegression(family="multinomial", regParam=1e-4, maxIter=15).fit(rows.where(_is_training()))
+        planes = zip(model.coefficientMatrix.toArray(), model.interceptVector.toArray())
+        rows = rows.withColumn("scores", F.array(*(_linear(features, *plane) for plane in planes)))
+        likeliest = F.expr("int(array_position(scores, array_max(scores)))")
+        rows = rows.withColumn("estimated_class", F.element_at(F.lit(learnable), likeliest))
     else:
         rows = rows.withColumn("estimated_class", F.lit(commonest))
 

@@ -69,7 +69,7 @@ def range_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit each class's least-squares line of price on range. What a constant price or range leaves open is null."""
     covariance = F.covar_pop("price_gbp", "range_miles")
     slope = F.try_divide(covariance, F.var_pop("range_miles"))
-    classes = classed_offers(spark, data_dir).groupBy("class")
+    classes = classed_offers(read_facts(spark, data_dir)).groupBy("class")
     return classes.agg(
         F.count("*").alias("row_count"),
         slope.alias("gbp_per_extra_mile"),

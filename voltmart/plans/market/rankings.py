@@ -15,9 +15,9 @@ NAMES = ("manufacturer_name", "model_name")
 SCORED_ASPECTS = ("value", "performance", "efficiency", "charging")
 
 
-def classed_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+def classed_offers(facts: DataFrame) -> DataFrame:
     """The fact rows with a class and a plausible price and range. Misread ones would win every ranking."""
-    return read_facts(spark, data_dir).where(F.col("class").isNotNull() & plausible_offer())
+    return facts.where(F.col("class").isNotNull() & plausible_offer())
 
 
 def pages_to_value_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def pages_to_value_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_value_per_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the 20 best-value models of each class. A model appears once, with its best plausible offer."""
-    offers = classed_offers(spark, data_dir).select("*", metric("value_score"))
+    offers = classed_offers(read_facts(spark, data_dir)).select("*", metric("value_score"))
     best_offer = F.min(F.struct((-F.col("value_score")).alias("shortfall"), "spec_id", "price_gbp", "range_miles"))
     models = offers.groupBy("class", *NAMES).agg(best_offer.alias("best")).select("class", *NAMES, "best.*")
     ranked = first_per_group(models, ["class"], ["shortfall", *NAMES], RANKING_LENGTH)
@@ -48,7 +48,7 @@ def range_price_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     frontier if every longer range costs more.
     """
     point = ["class", "price_gbp", "range_miles"]
-    offers = materialize(classed_offers(spark, data_dir).select("spec_id", *NAMES, *point))
+    offers = materialize(classed_offers(read_facts(spark, data_dir)).select("spec_id", *NAMES, *point))
     cheapest = offers.groupBy("class", "range_miles").agg(F.min("price_gbp").alias("price_gbp"))
     longer = Window.partitionBy("class").orderBy(F.desc("range_miles")).rowsBetween(Window.unboundedPreceding, -1)
     compared = cheapest.withColumn("price_to_beat", F.min("price_gbp").over(longer))

@@ -78,6 +78,17 @@ SELECT column_name, (SELECT count(*) FROM bronze_listings) - count(cell) AS miss
 FROM unnest({list(_NUMERIC_COLUMNS)}) AS every (column_name) LEFT JOIN cells USING (column_name) GROUP BY column_name
 """
 
+DQ_VALUE_SHAPES = f"""
+SELECT column_name, regexp_replace(cell, '[0-9]+([.,][0-9]+)*', '9', 'g') AS shape, count(*) AS row_count,
+    min(id) AS first_id
+FROM {_TRIMMED} UNPIVOT (cell FOR column_name IN ({", ".join(_NUMERIC_COLUMNS)})) GROUP BY column_name, shape
+"""
+
+DQ_RESENT_FILES = """
+SELECT file_id, file_name, written_at, min(file_id) OVER same AS first_file_id, count(*) OVER same AS copies
+FROM scrape_files WHERE csv_text != '' WINDOW same AS (PARTITION BY csv_text) QUALIFY file_id != first_file_id
+"""
+
 DQ_DUPLICATE_LISTINGS = f"""
 SELECT id, min(id) OVER same AS kept_id, count(*) OVER same AS copies, company, model
 FROM {_TRIMMED} WINDOW same AS (PARTITION BY {_COLUMNS}) QUALIFY id != kept_id

@@ -65,6 +65,21 @@ def dq_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_failures(read_table(spark, data_dir, "bronze_listings"))
 
 
+def dq_value_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the forms in which each numeric column is written, to find values that parse but mean something else.
+
+    In a ``shape`` every number is a 9. A weight in tonnes, a monthly price or two ranges in one cell all
+    read as a number, and stand out here as rare shapes such as ``9 t``, ``£9/mo`` and ``9 - 9 mi``.
+    """
+    cells = read_table(spark, data_dir, "bronze_listings").unpivot("id", list(NUMERIC_COLUMNS), "column_name", "cell")
+    values = cells.groupBy("column_name", trimmed("cell").alias("text")).agg(
+        F.count("*").alias("row_count"), F.min("id").alias("first_id")
+    )
+    shape = F.regexp_replace("text", "[0-9]++(?:[.,][0-9]++)*+", "9").alias("shape")
+    shapes = values.where("text IS NOT NULL").groupBy("column_name", shape)
+    return shapes.agg(F.sum("row_count").alias("row_count"), F.min("first_id").alias("first_id"))
+
+
 def dq_duplicate_listings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List the raw rows that repeat an earlier one in every field, and store the raw table without them."""
     bronze = read_table(spark, data_dir, "bronze_listings")

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from voltmart.functions.calendar import day_of
 from voltmart.functions.categories import look_up
-from voltmart.functions.text import stripped
+from voltmart.functions.text import fingerprint, stripped
+from voltmart.operators.skew import lookup_join
 from voltmart.plans.warehouse.scrape import PAGE_QUARANTINE
 from voltmart.schemas import LISTING_COLUMNS
 from voltmart.sources.csv_text import file_report, read_files, split_files, with_status
@@ -93,6 +94,15 @@ def csv_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_report(with_status(split_files(read_files(spark, data_dir)))).drop("file_name", "reason")
 
 
+def dq_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the CSV files whose text equals that of a file with a smaller id. Bronze loads their records again."""
+    files = read_table(spark, data_dir, "scrape_files").where("csv_text != ''")
+    files = materialize(files.select("file_id", "file_name", "written_at", fingerprint("csv_text").alias("content")))
+    contents = files.groupBy("content").agg(F.min("file_id").alias("first_file_id"), F.count("*").alias("copies"))
+    repeated = lookup_join(files, contents.where("copies > 1"), ["content"], "file_id")
+    return repeated.where("file_id != first_file_id").drop("content")
+
+
 def dq_length_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find scraped cells that are too long for their column in bronze or, failing that, in silver."""
     # A cell has at least as many bytes as characters, so this cheap test already clears nearly every record.

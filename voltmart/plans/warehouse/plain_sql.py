@@ -6,6 +6,7 @@ from voltmart.functions.plain_sql import (
     VALUE_SCORE,
     digit_price,
     figure,
+    folded,
     mean,
     price,
     ratio,
@@ -44,6 +45,17 @@ def _specs_by_model(price_gbp: str) -> str:
 SILVER_LOAD = _specs_by_model(price("s.price_raw"))
 SILVER_LOAD_DIGIT_PRICE = _specs_by_model(digit_price("s.price_raw"))
 
+SILVER_LOAD_FOLDED_NAMES = f"""
+WITH named AS (
+    SELECT *, first_value({trimmed("company")}) OVER same_name AS manufacturer_name
+    FROM bronze_listings WINDOW same_name AS (PARTITION BY {folded(trimmed("company"))} ORDER BY id)
+)
+SELECT v.id AS vehicle_row, s.id AS spec_row, manufacturer_name, v.model AS model_name,
+    {_FIGURES}, {price("s.price_raw")} AS price_gbp
+FROM named v JOIN bronze_listings s ON {folded(trimmed("v.model"))} = {folded(trimmed("s.model"))}
+WHERE manufacturer_name IS NOT NULL
+"""
+
 SILVER_SPECS_BY_ROW = f"""
 SELECT id AS vehicle_row, {trimmed("company")} AS manufacturer_name, model AS model_name,
     {_FIGURES}, {price()} AS price_gbp
@@ -107,15 +119,20 @@ SELECT manufacturer_name, model_name, range_miles, price_gbp, price_per_mile, va
 FROM ({GOLD_FACTS}) WHERE range_miles IS NOT NULL AND price_gbp IS NOT NULL
 """
 
-VW_BRAND_AVERAGES = f"""
-SELECT manufacturer_name, count(*) AS model_count,
+_BRAND_COLUMNS = f"""
+    manufacturer_name, count(*) AS model_count,
     {mean("price_gbp", 10)} AS avg_price_gbp,
     {mean("range_miles", 10)} AS avg_range_miles,
     {mean("battery_kwh", 10)} AS avg_battery_kwh,
     {mean("efficiency_whpm", 10)} AS avg_efficiency_whpm,
     {mean("zero_to_sixty_sec", 10)} AS avg_zero_to_sixty_sec,
     min(price_gbp) AS min_price_gbp, max(price_gbp) AS max_price_gbp
-FROM {FACTS} WHERE price_gbp IS NOT NULL GROUP BY manufacturer_name
+"""
+
+VW_BRAND_AVERAGES = f"SELECT {_BRAND_COLUMNS} FROM {FACTS} WHERE price_gbp IS NOT NULL GROUP BY manufacturer_name"
+
+WAREHOUSE_REBUILD_BY_ROW = f"""
+SELECT {_BRAND_COLUMNS} FROM ({SILVER_SPECS_BY_ROW}) WHERE price_gbp IS NOT NULL GROUP BY manufacturer_name
 """
 
 PUBLISH_GOLD_VIEWS = f"""

@@ -8,25 +8,15 @@ from voltmart.plans.warehouse.bronze import load_bronze
 from voltmart.plans.warehouse.gold import load_gold
 from voltmart.plans.warehouse.load import LoadStopped, row_counts, start_load
 from voltmart.plans.warehouse.scrape import LISTINGS_CSV, scrape
-from voltmart.plans.warehouse.silver import load_silver
-from voltmart.plans.warehouse.views import EV_ANALYTICS, load_views
-from voltmart.schemas import (
-    BRONZE,
-    GOLD_BRAND_SUMMARY,
-    GOLD_EV_SUMMARY,
-    SILVER_MANUFACTURER,
-    SILVER_SPECS,
-    SILVER_VEHICLE,
-    Table,
-)
+from voltmart.plans.warehouse.silver import SilverRules, load_silver
+from voltmart.plans.warehouse.views import BRANDS, EV_ANALYTICS, load_views
+from voltmart.schemas import GOLD_BRAND_SUMMARY, LAYER_TABLES, Table
 from voltmart.sources.catalog import Warehouse
-from voltmart.sources.csv_folder import read_csv_files
 from voltmart.sources.csv_text import read_files
+from voltmart.sources.landing import read_whole_files
 from voltmart.sources.pages import read_pages
 from voltmart.sources.tables import read_table
 
-LAYER_TABLES = (BRONZE, SILVER_MANUFACTURER, SILVER_VEHICLE, SILVER_SPECS, GOLD_EV_SUMMARY, GOLD_BRAND_SUMMARY)
-
 
 def warehouse_full_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, resume: bool = False
@@ -35,7 +25,7 @@ def warehouse_full_refresh(
     with start_load(spark, "warehouse_full_refresh", data_dir, out_dir, resume) as load:
         if load.log.needs(LISTINGS_CSV):
             scrape(load, read_pages(spark, data_dir))
-        bronze = load_bronze(load, read_csv_files(spark, f"{load.warehouse.root}/{LISTINGS_CSV}"))
+        bronze = load_bronze(load, read_whole_files(spark, f"{load.warehouse.root}/{LISTINGS_CSV}", "csv_text"))
         load_gold(load, load_silver(load, bronze))
         load_views(load)
     return row_counts({table.name: load.warehouse.read(table) for table in LAYER_TABLES}, "table_name")
@@ -52,6 +42,21 @@ def csv_to_analytics_rebuild(
     return spark.table(EV_ANALYTICS.full_name(load.warehouse))
 
 
+def warehouse_rebuild_by_row(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, resume: bool = False
+) -> DataFrame:
+    """Rebuild silver, gold and views with each vehicle's own figures only. Returns the brand summary.
+
+    Unlike the match by model name, this stays linear however often a name repeats, and no brand's
+    averages take in another maker's cars.
+    """
+    with start_load(spark, "warehouse_rebuild_by_row", data_dir, out_dir, resume) as load:
+        bronze = read_table(spark, data_dir, "bronze_listings")
+        load_gold(load, load_silver(load, bronze, SilverRules(own_row_only=True)))
+        load_views(load)
+    return spark.table(BRANDS.full_name(load.warehouse))
+
+
 def warehouse_restart_after_stop(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, stop_before: Table = GOLD_BRAND_SUMMARY
 ) -> DataFrame:

@@ -1,13 +1,13 @@
 """The clean layer: raw listings turned into manufacturers, vehicles and typed specs."""
 
-from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltmart.functions.categories import standard_class, standard_drivetrain
 from voltmart.functions.parsing import PriceRule, digit_price, price, seats, typed_figures
-from voltmart.functions.text import trimmed
+from voltmart.functions.text import folded, trimmed
 from voltmart.operators.numbering import with_unique_id
 from voltmart.operators.skew import many_to_many_join
 from voltmart.plans.warehouse.load import Load, start_load
@@ -16,18 +16,41 @@ from voltmart.schemas import FIGURES, SILVER_MANUFACTURER, SILVER_SPECS, SILVER_
 from voltmart.sources.storage import materialize
 from voltmart.sources.tables import on_all_cores, read_table
 
-SpecMatch = Callable[[DataFrame, PriceRule], DataFrame]
 
+@dataclass(frozen=True)
+class SilverRules:
+    """The choices in which the silver loads differ."""
 
-def manufacturers(bronze: DataFrame) -> DataFrame:
-    """Each distinct trimmed company once, with an id. Names compare exactly."""
-    names = bronze.select(trimmed("company").alias("manufacturer_name")).dropna().distinct()
+    read_price: PriceRule = price
+    own_row_only: bool = False
+    fold_names: bool = False
+
+    def comparable(self, name: str) -> Column:
+        """A company or model name in the form in which it is compared; null if it is blank."""
+        return folded(trimmed(name)) if self.fold_names else trimmed(name)
+
+
+STANDARD_RULES = SilverRules()
+
+
+def _has_company() -> Column:
+    return trimmed("company").isNotNull()
+
+
+def manufacturers(bronze: DataFrame, rules: SilverRules = STANDARD_RULES) -> DataFrame:
+    """Each distinct company once, trimmed, with an id. Of spellings that count as equal, the first loaded stays."""
+    listed = bronze.where(_has_company())
+    names = listed.groupBy(F.trim("company").alias("manufacturer_name")).agg(F.min("id").alias("first_id"))
+    if rules.fold_names:
+        equal_names = names.withColumn("name_key", rules.comparable("manufacturer_name")).groupBy("name_key")
+        names = equal_names.agg(F.min_by("manufacturer_name", "first_id").alias("manufacturer_name"))
     return with_unique_id(names, "manufacturer_name", "manufacturer_id").select(*SILVER_MANUFACTURER.columns)
 
 
-def vehicles(bronze: DataFrame, makers: DataFrame) -> DataFrame:
+def vehicles(bronze: DataFrame, makers: DataFrame, rules: SilverRules = STANDARD_RULES) -> DataFrame:
     """A vehicle for each raw row that names a company. It keeps the raw row's id, which needs no counter."""
-    return bronze.join(makers, F.trim("company") == F.col("manufacturer_name")).select(
+    listed = bronze.withColumn("name_key", rules.comparable("company"))
+    return listed.join(makers.withColumn("name_key", rules.comparable("manufacturer_name")), "name_key").select(
         F.col("id").alias("vehicle_id"),
         F.col("id").alias("vehicle_row"),
         "manufacturer_id",
@@ -39,56 +62,57 @@ def vehicles(bronze: DataFrame, makers: DataFrame) -> DataFrame:
     )
 
 
-def specs_by_model(bronze: DataFrame, price_rule: PriceRule = price) -> DataFrame:
+def specs_by_model(bronze: DataFrame, rules: SilverRules = STANDARD_RULES) -> DataFrame:
     """Give each vehicle the figures of every raw row that has its model name, whoever the maker.
 
     A name on n rows thus makes up to n * n spec rows. Figures are parsed before the join, once per raw row.
     """
-    model = trimmed("model").alias("model")
-    cars = bronze.where(trimmed("company").isNotNull()).select(F.col("id").alias("vehicle_id"), model)
-    figures = bronze.select(F.col("id").alias("spec_row"), model, *typed_figures(price_rule))
+    model = rules.comparable("model").alias("model")
+    cars = bronze.where(_has_company()).select(F.col("id").alias("vehicle_id"), model)
+    figures = bronze.select(F.col("id").alias("spec_row"), model, *typed_figures(rules.read_price))
     matches = many_to_many_join(cars, figures, "model", "vehicle_id", "spec_row")
     # Sorted first, so that a task that has to run again gives its rows the same ids.
-    return matches.sortWithinPartitions("vehicle_id", "spec_row").withColumn(
-        "spec_id", F.monotonically_increasing_id() + 1
-    )
+    ordered = matches.sortWithinPartitions("vehicle_id", "spec_row")
+    return ordered.withColumn("spec_id", F.monotonically_increasing_id() + 1)
 
 
-def specs_by_row(bronze: DataFrame, price_rule: PriceRule = price) -> DataFrame:
-    """Give each vehicle the figures of its own raw row only. This needs no join and makes no duplicates."""
+def specs_by_row(bronze: DataFrame, rules: SilverRules = STANDARD_RULES) -> DataFrame:
+    """Give each vehicle the figures of its own raw row only. This needs no join and multiplies no rows."""
     own_row = (F.col("id").alias(name) for name in ("spec_id", "vehicle_id", "spec_row"))
-    cars = bronze.where(trimmed("company").isNotNull())
-    return cars.select(*own_row, "company", "model", *typed_figures(price_rule))
+    return bronze.where(_has_company()).select(*own_row, "company", "model", *typed_figures(rules.read_price))
 
 
-def load_silver(
-    load: Load, bronze: DataFrame, price_rule: PriceRule = price, match: SpecMatch = specs_by_model
-) -> Star:
+def load_silver(load: Load, bronze: DataFrame, rules: SilverRules = STANDARD_RULES) -> Star:
     """Replace the three silver tables, parents first, and return them as stored."""
-    makers = load.replace(SILVER_MANUFACTURER, lambda: manufacturers(bronze))
-    cars = load.replace(SILVER_VEHICLE, lambda: vehicles(bronze, makers))
-    specs = load.replace(SILVER_SPECS, lambda: match(on_all_cores(bronze, "id"), price_rule))
+    match = specs_by_row if rules.own_row_only else specs_by_model
+    makers = load.replace(SILVER_MANUFACTURER, lambda: manufacturers(bronze, rules))
+    cars = load.replace(SILVER_VEHICLE, lambda: vehicles(bronze, makers, rules))
+    specs = load.replace(SILVER_SPECS, lambda: match(on_all_cores(bronze, "id"), rules))
     return Star(makers, cars, specs)
 
 
-def _run_silver_load(
-    spark: SparkSession, job: str, data_dir: str, out_dir: str | None, price_rule: PriceRule
-) -> DataFrame:
+def _run_load(spark: SparkSession, job: str, data_dir: str, out_dir: str | None, rules: SilverRules) -> DataFrame:
     with start_load(spark, job, data_dir, out_dir) as load:
-        facts = load_silver(load, read_table(spark, data_dir, "bronze_listings"), price_rule).facts()
-    return facts.select(
-        F.col("vehicle_id").alias("vehicle_row"), "spec_row", "manufacturer_name", "model_name", *FIGURES
-    )
+        star = load_silver(load, read_table(spark, data_dir, "bronze_listings"), rules)
+    return star.facts().selectExpr("vehicle_id AS vehicle_row", "spec_row", "manufacturer_name", "model_name", *FIGURES)
 
 
 def silver_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the star schema from the raw table, matching specs by model name. Returns the stored specs."""
-    return _run_silver_load(spark, "silver_load", data_dir, out_dir, price)
+    return _run_load(spark, "silver_load", data_dir, out_dir, STANDARD_RULES)
 
 
 def silver_load_digit_price(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the same tables as ``silver_load``, but read each price by keeping all its digits."""
-    return _run_silver_load(spark, "silver_load_digit_price", data_dir, out_dir, digit_price)
+    return _run_load(spark, "silver_load_digit_price", data_dir, out_dir, SilverRules(read_price=digit_price))
+
+
+def silver_load_folded_names(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rebuild the same tables as ``silver_load``, but match company and model names whatever their case or accents.
+
+    That is how many SQL databases compare text by default, so this suits a warehouse moved over from one.
+    """
+    return _run_load(spark, "silver_load_folded_names", data_dir, out_dir, SilverRules(fold_names=True))
 
 
 def silver_manufacturers(spark: SparkSession, data_dir: str) -> DataFrame:

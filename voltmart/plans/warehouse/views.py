@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from voltmart.plans.warehouse.gold import brand_averages, ev_summary, load_gold
 from voltmart.plans.warehouse.load import Load, row_counts, start_load
 from voltmart.plans.warehouse.star import Star, read_star
-from voltmart.schemas import ANALYTICS, BRAND_AVERAGES, GOLD_BRAND_SUMMARY, GOLD_EV_SUMMARY, Table
+from voltmart.schemas import ANALYTICS, BRAND_AVERAGES, GOLD_BRAND_SUMMARY, GOLD_EV_SUMMARY, LAYER_TABLES, Table
 from voltmart.sources.catalog import Warehouse
+from voltmart.sources.storage import exists
 
 RANKING_LENGTH = 20
 
@@ -119,6 +120,18 @@ def create_views(warehouse: Warehouse) -> None:
         warehouse.spark.sql(f"CREATE OR REPLACE VIEW {view.full_name(warehouse)} AS {query}")
 
 
+def open_for_sql(spark: SparkSession, root: str) -> Warehouse:
+    """Make a stored warehouse's tables and views known to this session, with gold as the current namespace."""
+    if not exists(spark, f"{root}/{GOLD_EV_SUMMARY.layer}"):
+        raise FileNotFoundError(f"There is no loaded warehouse under {root}.")
+    warehouse = Warehouse.open(spark, root)
+    for table in LAYER_TABLES:
+        warehouse.create(table)
+    create_views(warehouse)
+    spark.sql(f"USE {warehouse.namespace(GOLD_EV_SUMMARY.layer)}")
+    return warehouse
+
+
 def load_views(load: Load) -> None:
     with load.log.step("views") as counts:
         create_views(load.warehouse)

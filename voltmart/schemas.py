@@ -116,6 +116,7 @@ class Table:
     columns: Columns
 
 
+LAYERS = ("bronze", "silver", "gold")
 BRONZE = Table("bronze", "bronze", {"id": "bigint", "file_id": "bigint", "row_no": "int", **LISTING})
 BRONZE_FILES = Table(
     "bronze",
@@ -138,6 +139,7 @@ SILVER_SPECS = Table(
 )
 GOLD_EV_SUMMARY = Table("gold", "gold_ev_summary", {"ev_id": "bigint", "spec_id": "bigint", **ANALYTICS})
 GOLD_BRAND_SUMMARY = Table("gold", "gold_brand_summary", {"brand_id": "bigint", **BRAND_AVERAGES})
+LAYER_TABLES = (BRONZE, SILVER_MANUFACTURER, SILVER_VEHICLE, SILVER_SPECS, GOLD_EV_SUMMARY, GOLD_BRAND_SUMMARY)
 
 
 def ddl(columns: Columns) -> str:

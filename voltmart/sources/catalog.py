@@ -2,14 +2,14 @@
 
 import hashlib
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from voltmart.schemas import Table, conform, ddl
+from voltmart.schemas import LAYERS, Table, conform, ddl
+from voltmart.settings import WAREHOUSE_NAME
 from voltmart.sources.storage import Counts, output_folder, write_counting
 
-NAME_SETTING = "spark.voltmart.warehouseName"
-
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -27,8 +27,13 @@ class Warehouse:
     def open(cls, spark: SparkSession, root: str | None = None) -> "Warehouse":
         """Unless the session sets a name, one is derived from the root, so two warehouses never share tables."""
         root = output_folder(spark, root, "warehouse")
-        derived_name = f"voltmart_{hashlib.sha256(root.encode()).hexdigest()[:12]}"
-        return cls(spark, root, spark.conf.get(NAME_SETTING, derived_name))
+        name = spark.conf.get(WAREHOUSE_NAME, None)
+        if not name:
+            return cls(spark, root, f"voltmart_{hashlib.sha256(root.encode()).hexdigest()[:12]}")
+        for namespace in spark.catalog.listDatabases("|".join(f"{name}_{layer}" for layer in LAYERS)):
+            if unquote(namespace.locationUri).rpartition("/")[0] != unquote(root):
+                raise ValueError(f"{namespace.name} belongs to another warehouse, at {namespace.locationUri}.")
+        return cls(spark, root, name)
 
     def namespace(self, layer: str) -> str:
         return f"`{self.name}_{layer}`"

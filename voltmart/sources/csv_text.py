@@ -31,8 +31,10 @@ def _fields(line: Column) -> Column:
 
 
 def _unquoted(field: Column) -> Column:
-    inner = F.replace(F.regexp_replace(field, f'^"({_QUOTED_TEXT})"?', "$1"), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
+    """Text after the closing quote is kept as it stands."""
+    quoted_part = f'^"({_QUOTED_TEXT})"?'
+    inner = F.replace(F.regexp_extract(field, quoted_part, 1), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), F.concat(inner, F.regexp_replace(field, quoted_part, ""))).otherwise(field)
 
 
 def split_files(files: DataFrame) -> DataFrame:

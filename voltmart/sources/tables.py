@@ -6,8 +6,12 @@ from voltmart.schemas import INPUT_TABLES, ddl
 from voltmart.settings import FILES_PER_BATCH
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(ddl(INPUT_TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(ddl(INPUT_TABLES[name])).parquet(table_path(data_dir, name))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -7,11 +7,17 @@ fixes which files make up a batch, and a table takes each batch number once.
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltmart.settings import POLL_SECONDS
 from voltmart.sources.batch_table import BatchTable
+from voltmart.sources.storage import output_folder
+
+
+def stream_folder(spark: SparkSession, out_dir: str | None, name: str) -> str:
+    """Where a stream keeps its checkpoint and tables. Each has its own, so several can share an ``out_dir``."""
+    return f"{output_folder(spark, out_dir, 'stream')}/{name}"
 
 
 def run_batches(stream: DataFrame, root: str, apply: Callable[[DataFrame, int], None]) -> None:

@@ -14,9 +14,9 @@ from voltmart.schemas import BRONZE_FILES, CAR, LISTING, LISTING_KEY, VALUE_FIGU
 from voltmart.sources.batch_table import BatchTable, MergedTable
 from voltmart.sources.csv_text import clean_cells, file_records, file_report, split_files, with_status
 from voltmart.sources.pages import fetch_succeeded, page_listings, parse_pages
-from voltmart.sources.storage import materialize, output_folder
+from voltmart.sources.storage import materialize
 from voltmart.sources.tables import on_all_cores, read_table, stream_table
-from voltmart.streaming.batches import first_deliveries, run_batches
+from voltmart.streaming.batches import first_deliveries, run_batches, stream_folder
 
 logger = logging.getLogger(__name__)
 
@@ -39,7 +39,7 @@ def _last_shown(rows: DataFrame) -> DataFrame:
 
 def stream_page_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Extract listings from arriving pages and keep each car's last shown price and its number of sightings."""
-    root = output_folder(spark, out_dir, "page-ingest")
+    root = stream_folder(spark, out_dir, "page_ingest")
     cars = MergedTable(spark, f"{root}/shown_prices", SHOWN_PRICES, _last_shown)
     failures = BatchTable(spark, f"{root}/failed_fetches", FAILED_FETCHES)
 
@@ -55,9 +55,9 @@ def stream_page_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def stream_csv_bronze_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append the cleaned records of each sound CSV file to the raw table as it lands, and quarantine the rest."""
-    root = output_folder(spark, out_dir, "bronze-stream")
+    root = stream_folder(spark, out_dir, "csv_ingest")
     bronze = BatchTable(spark, f"{root}/bronze_records", BRONZE_RECORDS)
-    quarantine = BatchTable(spark, f"{root}/quarantine/files", BRONZE_FILES.columns)
+    quarantine = BatchTable(spark, f"{root}/quarantine", BRONZE_FILES.columns)
 
     def apply(files: DataFrame, batch_no: int) -> None:
         checked = materialize(with_status(split_files(on_all_cores(files, "file_id"))))
@@ -74,7 +74,7 @@ def stream_silver_listings(spark: SparkSession, data_dir: str, out_dir: str | No
 
     The manufacturers are read anew for every batch, so a long-running stream sees those added meanwhile.
     """
-    root = output_folder(spark, out_dir, "silver-stream")
+    root = stream_folder(spark, out_dir, "record_ingest")
     silver = BatchTable(spark, f"{root}/silver_listings", SILVER_LISTINGS)
 
     def apply(records: DataFrame, batch_no: int) -> None:

@@ -14,9 +14,8 @@ from voltmart.plans.history.sightings import by_car, latest_sightings, scraped_p
 from voltmart.plans.warehouse.views import RANKING_LENGTH
 from voltmart.schemas import CAR, LISTING_KEY, PRICE_LEVELS, RECENCY, VALUE_FIGURES
 from voltmart.sources.batch_table import BatchTable, MergedTable
-from voltmart.sources.storage import output_folder
 from voltmart.sources.tables import stream_table
-from voltmart.streaming.batches import first_deliveries, run_batches
+from voltmart.streaming.batches import first_deliveries, run_batches, stream_folder
 
 # A car is listed as a drop once its price is at least this many percent below its peak.
 DROP_PERCENT = 5
@@ -56,7 +55,7 @@ def _daily_totals(rows: DataFrame) -> DataFrame:
 
 def stream_daily_brand_prices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep each brand's record count and price level per scrape date. A late record counts on its own date."""
-    root = output_folder(spark, out_dir, "daily-prices")
+    root = stream_folder(spark, out_dir, "daily_prices")
     ledger = BatchTable(spark, f"{root}/counted_records", {**RECENCY, "company": "string", "price_gbp": "int"})
     days = MergedTable(spark, f"{root}/daily_brand_prices", DAILY_TOTALS, _daily_totals)
 
@@ -89,7 +88,7 @@ def _price_drops(cars: DataFrame) -> DataFrame:
 
 def stream_price_drops(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the list of cars whose latest price is at least 5% below their highest. One that recovers leaves it."""
-    root = output_folder(spark, out_dir, "price-drops")
+    root = stream_folder(spark, out_dir, "price_drops")
     cars = MergedTable(spark, f"{root}/price_peaks", PRICE_PEAKS, _with_peaks)
     drops = BatchTable(spark, f"{root}/price_drops", PRICE_DROPS)
 
@@ -113,7 +112,7 @@ def stream_current_top_value(spark: SparkSession, data_dir: str, out_dir: str |
 
     Every car's latest figures are stored, because any of them may move up when a ranked car gets dearer.
     """
-    root = output_folder(spark, out_dir, "top-value")
+    root = stream_folder(spark, out_dir, "top_value")
     cars = MergedTable(spark, f"{root}/latest_offers", LATEST_OFFERS, latest_sightings)
     ranking = BatchTable(spark, f"{root}/top_value", VALUE_RANKING)
 
@@ -128,7 +127,7 @@ def stream_current_top_value(spark: SparkSession, data_dir: str, out_dir: str |
 
 def stream_listing_spells(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the spells in which each car was on sale. A late sighting can join two spells into one."""
-    root = output_folder(spark, out_dir, "spells")
+    root = stream_folder(spark, out_dir, "listing_spells")
     ledger = BatchTable(spark, f"{root}/counted_sightings", {**CAR, **RECENCY})
     spells = MergedTable(spark, f"{root}/spells", SPELLS, lambda rows: merge_spells(rows, LISTING_KEY, SPELL_GAP_DAYS))
 
