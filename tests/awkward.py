@@ -55,7 +55,8 @@ def listing(random: Random) -> dict:
     if random.random() < 1 / 3:
         row |= {"company": "Aura", "model": "One"}
     elif random.random() < 1 / 2:
-        row |= {"company": "Bolt, Ltd", "price_raw": random.choice(PRICES[:9]), "range_raw": random.choice(MEASURES[:4])}
+        plausible = {"price_raw": random.choice(PRICES[:9]), "range_raw": random.choice(MEASURES[:4])}
+        row |= {"company": "Bolt, Ltd", **plausible}
     return row
 
 
@@ -73,7 +74,8 @@ def scraped_listings(random: Random) -> list[dict]:
     moments = [timedelta(), timedelta(microseconds=1), timedelta(hours=2, minutes=30), timedelta(microseconds=-1)]
     rows = []
     for record_id in random.sample(range(2000), 400):
-        scraped_at = START + timedelta(days=random.choice([0, 1, 7, 21, 26, 35, 49, 54, 62, 83])) + random.choice(moments)
+        day = random.choice([0, 1, 7, 21, 26, 35, 49, 54, 62, 83])
+        scraped_at = START + timedelta(days=day) + random.choice(moments)
         times = {"scraped_at": scraped_at, "received_at": scraped_at + random.choice(delays)}
         rows.append({"record_id": record_id, **times, **listing(random)})
     rows += random.choices(rows, k=40) + [rows[1]] * 200
@@ -111,7 +113,8 @@ def star(random: Random) -> dict[str, list[dict]]:
 
 def csv_text(random: Random) -> str | None:
     header = random.sample(LISTING_COLUMNS, 16)
-    header = random.choice([header] * 4 + [header[1:], [*header, "note", "", "model"], [header[0].upper(), *header[1:]]])
+    altered = [header[1:], [*header, "note", "", "model"], [header[0].upper(), *header[1:]]]
+    header = random.choice([header] * 4 + altered)
     line_end = random.choice(["\n", "\r\n"])
     text = io.StringIO()
     writer = csv.writer(text, lineterminator=line_end, quoting=random.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))

@@ -1,4 +1,4 @@
-"""Slow, obvious readers of pages and CSV files, built on the standard library, to check the Spark jobs with."""
+"""Slow, obvious versions of the rules for numbers, names, pages and CSV, built on the standard library."""
 
 import csv
 import io
@@ -32,6 +32,15 @@ def range_of(text: str | None) -> int | None:
     return whole_number(text, "[^0-9.]")
 
 
+def edit_distance(a: str, b: str) -> int:
+    row = list(range(len(b) + 1))
+    for i, from_a in enumerate(a, 1):
+        above, row = row, [i]
+        for j, from_b in enumerate(b, 1):
+            row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (from_a != from_b)))
+    return row[-1]
+
+
 @dataclass(eq=False)
 class Node:
     """An element. One without a tag stands for "not found"."""

@@ -84,7 +84,8 @@ def test_a_delivery_sent_again_changes_nothing(spark, awkward_dir, out_dir):
 def test_backfill_adds_files_only_to_dates_with_late_records(spark, tmp_path, out_dir):
     def record(record_id: int, day: int, hours_late: int) -> dict:
         scraped_at = START + timedelta(days=day)
-        return {"record_id": record_id, "scraped_at": scraped_at, "received_at": scraped_at + timedelta(hours=hours_late)}
+        received_at = scraped_at + timedelta(hours=hours_late)
+        return {"record_id": record_id, "scraped_at": scraped_at, "received_at": received_at}
 
     def files() -> set[tuple]:
         return {(file.parent.name, file.name, file.stat().st_mtime_ns) for file in history.glob("*/*.parquet")}

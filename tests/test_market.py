@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from tests.brute_force import edit_distance
 from tests.support import land, rows_of, run_sql, table_rows, tuples_of
 from voltmart.functions.plain_sql import FACTS
 from voltmart.plans.market.dashboard import dashboard_sample, range_price_trend
@@ -21,15 +22,6 @@ def fold(name: str) -> str:
     return "".join(part for part in parts if not unicodedata.category(part).startswith("M")).lower()
 
 
-def edit_distance(a: str, b: str) -> int:
-    row = list(range(len(b) + 1))
-    for i, from_a in enumerate(a, 1):
-        above, row = row, [i]
-        for j, from_b in enumerate(b, 1):
-            row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (from_a != from_b)))
-    return row[-1]
-
-
 def test_alias_match(spark, data_dir):
     makers = [(row["manufacturer_id"], row["manufacturer_name"]) for row in table_rows(data_dir, "manufacturers")]
     folded = {name: fold(name) for _, name in makers}
@@ -66,7 +58,8 @@ def test_twin_groups(spark, data_dir):
 def test_sample_is_even_weighted_and_repeatable(spark, data_dir):
     shown = "spec_id, class, manufacturer_name, model_name, range_miles, price_gbp"
     complete = "class IS NOT NULL AND range_miles IS NOT NULL AND price_gbp IS NOT NULL"
-    kept = {row["spec_id"]: row for row in run_sql(f"SELECT {shown} FROM {FACTS} WHERE {complete}", data_dir).to_pylist()}
+    points = run_sql(f"SELECT {shown} FROM {FACTS} WHERE {complete}", data_dir)
+    kept = {row["spec_id"]: row for row in points.to_pylist()}
     sample = rows_of(dashboard_sample(spark, data_dir))
     assert all(kept[row["spec_id"]].items() < row.items() for row in sample)
     assert sorted({(row["spec_id"],) for row in sample}) == tuples_of(dashboard_sample(spark, data_dir), "spec_id")

@@ -62,7 +62,8 @@ def test_scrape_replaces_the_export_unless_it_finds_nothing(spark, tmp_path, out
 
 
 def test_scrape_logs_what_it_skips(spark, tmp_path, out_dir, caplog):
-    pages = [page(1, '<div class="list-item">Advert</div>' + card("Aura")), page(2, card("Lost"), 404), page(3, None, None)]
+    advert = '<div class="list-item">Advert</div>'
+    pages = [page(1, advert + card("Aura")), page(2, card("Lost"), 404), page(3, None, None)]
     with caplog.at_level(logging.WARNING):
         scrape_listings_to_csv(spark, land(tmp_path, listing_pages=pages), out_dir)
 

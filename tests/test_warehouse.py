@@ -166,13 +166,18 @@ def test_rebuild_from_csv(spark, data_dir):
 
 
 def test_a_warehouse_is_found_again_after_the_catalog_forgot_it(spark, awkward_dir, tmp_path):
-    root = str(tmp_path / "it's [a] warehouse")
+    root = str(tmp_path / "it's 100% a warehouse")
     loaded = rows_of(gold.gold_load(spark, awkward_dir, root))
     warehouse = Warehouse.open(spark, root)
     spark.sql(f"DROP TABLE {warehouse.create(GOLD_EV_SUMMARY)}")
     assert_same_rows(rows_of(warehouse.read(GOLD_EV_SUMMARY)), loaded)
 
 
+def test_a_folder_that_reads_as_a_pattern_is_refused(spark, awkward_dir, tmp_path):
+    with pytest.raises(ValueError, match="pattern"):
+        gold.gold_load(spark, awkward_dir, str(tmp_path / "[a] warehouse"))
+
+
 def test_two_warehouses_cannot_share_a_name(spark, tmp_path):
     with settings(spark, {WAREHOUSE_NAME: "shared_name"}):
         Warehouse.open(spark, str(tmp_path / "the first")).create(SILVER_VEHICLE)

@@ -2,43 +2,32 @@
 
 Spark rounds a decimal division to the result's scale before ``round`` sees it, so 29471 / 100.09
 comes out as 294.45 instead of 294.44, and it averages integers as doubles. These expressions divide
-whole numbers, which is exact and, per row, far cheaper than wide decimals.
+whole numbers, which is exact and, per row, far cheaper than wide decimals. Operands are SQL terms.
 """
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from voltmart.functions.text import ColumnOrName, as_column
-
 
-def _with_point(units: Column, precision: int, scale: int) -> Column:
+def _with_point(units: str, precision: int, scale: int) -> str:
     """Turn a count of the last decimal place into a decimal; null if it has too many digits."""
-    last_place = F.lit(Decimal(1).scaleb(-scale))
-    return (units.try_cast(f"decimal({precision},0)") * last_place).cast(f"decimal({precision},{scale})")
-
-
-def rounded_ratio(top: ColumnOrName, bottom: ColumnOrName, scale: int, precision: int = 10) -> Column:
-    """``top / bottom`` for whole numbers below 10^14, where ``top >= 0`` and ``bottom > 0``."""
-    top, bottom = as_column(top).cast("bigint"), as_column(bottom).cast("bigint")
-    return _with_point(F.call_function("div", top * (2 * 10**scale) + bottom, bottom * 2), precision, scale)
+    return f"try_cast(({units}) * {10**-scale:.{scale}f}BD AS decimal({precision},{scale}))"
 
 
-def positive_ratio(top: ColumnOrName, bottom: ColumnOrName, scale: int, precision: int = 10) -> Column:
-    """``top / bottom`` for whole numbers; null unless both are above zero and the result fits."""
-    top, bottom = as_column(top), as_column(bottom)
-    return F.when((top > 0) & (bottom > 0), rounded_ratio(top, bottom, scale, precision))
+def positive_ratio(top: str, bottom: str, scale: int, precision: int = 10) -> Column:
+    """``top / bottom`` for whole numbers below 10^14; null unless both are above zero and the result fits."""
+    top, bottom = f"bigint({top})", f"bigint({bottom})"
+    units = f"({top} * {2 * 10**scale} div {bottom} + 1) div 2"
+    return F.expr(f"IF({top} > 0 AND {bottom} > 0, {_with_point(units, precision, scale)}, NULL)")
 
 
-def mean_of_total(total: ColumnOrName, count: ColumnOrName, precision: int = 12) -> Column:
+def mean_of_total(total: str, count: str, precision: int = 12) -> Column:
     """The mean to two places, given a sum and a count; null without values or if it doesn't fit."""
-    total, count = as_column(total).cast("decimal(30,2)"), as_column(count).cast("decimal(20,0)")
-    away_from_zero = F.when(total < 0, -count).otherwise(count)
-    hundredths = F.call_function("div", total * 200 + away_from_zero, count * 2)
-    return F.when(count > 0, _with_point(hundredths, precision, 2))
+    half_hundredths = f"cast({total} AS decimal(30,2)) * 200 div ({count})"
+    units = f"({half_hundredths} + IF({total} < 0, -1, 1)) div 2"
+    return F.expr(f"IF({count} > 0, {_with_point(units, precision, 2)}, NULL)")
 
 
-def exact_mean(value: ColumnOrName, precision: int = 12) -> Column:
+def exact_mean(value: str, precision: int = 12) -> Column:
     """Aggregate: the mean of the non-null values to two places."""
-    return mean_of_total(F.sum(value), F.count(value), precision)
+    return mean_of_total(f"sum({value})", f"count({value})", precision)

@@ -1,21 +1,18 @@
 """The value and performance metrics of a car, and the figures that count as plausible."""
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from voltmart.functions.arithmetic import positive_ratio
 from voltmart.schemas import FIGURES
 
-# Each metric's dividend, divisor and decimal places. A dividend of None stands for 1.
+# Each metric's dividend, divisor and decimal places.
 QUOTIENTS = {
     "price_per_kwh": ("price_gbp", "battery_kwh", 2),
     "price_per_mile": ("price_gbp", "range_miles", 2),
     "value_score": ("range_miles", "price_gbp", 4),
-    "performance_score": (None, "zero_to_sixty_sec", 4),
-    "efficiency_score": (None, "efficiency_whpm", 4),
+    "performance_score": ("1", "zero_to_sixty_sec", 4),
+    "efficiency_score": ("1", "efficiency_whpm", 4),
     "charging_score": ("rapidcharge_kw", "battery_kwh", 4),
     "price_per_weight": ("price_gbp", "weight_kg", 4),
 }
@@ -38,15 +35,15 @@ SEARCH_RANGES = {
 def metric(name: str) -> Column:
     """One of the seven metrics: null unless its operands are above zero and it fits its type."""
     dividend, divisor, scale = QUOTIENTS[name]
-    top, bottom = F.col(dividend) if dividend else F.lit(1), F.col(divisor)
     if FIGURES[divisor] != "int":
-        top, bottom = top.cast("bigint") * 100, (bottom * 100).cast("bigint")
-    return positive_ratio(top, bottom, scale).alias(name)
+        dividend, divisor = f"{dividend} * 100L", f"{divisor} * 100"
+    return positive_ratio(dividend, divisor, scale).alias(name)
 
 
 def in_search_range(*names: str) -> Column:
     """Whether all of these figures are within their search ranges."""
-    return reduce(and_, (F.col(name).between(*SEARCH_RANGES[name]) for name in names))
+    ranges = ((name, *SEARCH_RANGES[name]) for name in names)
+    return F.expr(" AND ".join(f"{name} BETWEEN {low} AND {high}" for name, low, high in ranges))
 
 
 def plausible_offer() -> Column:

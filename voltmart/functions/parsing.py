@@ -27,17 +27,18 @@ FIGURE_SOURCES = {
     "price_per_mile": "price_range",
 }
 
-_DIGITS_AND_ONE_DOT = r"(?:\d++\.?+\d*+|\.\d++)"
 
+def _whole_part(text: ColumnOrName) -> Column:
+    """The digits before the only dot. They are cut as text, since a decimal type would round 7.9999999 up.
 
-def _number(text: Column, sign: str = "") -> Column:
-    # A cast takes more than this (exponents, padding), and it fails slowly, through an exception.
-    return F.regexp_substr(text, F.lit(rf"^{sign}{_DIGITS_AND_ONE_DOT}\z"))
+    Of several dots only the last is cut, and the others then fail the cast.
+    """
+    return F.concat(F.lit("0"), F.regexp_replace(text, r"[^0-9.]++|\.[^.]*+\z", "")).try_cast("int")
 
 
-def _without_fraction(number: Column) -> Column:
-    # Cut as text: a detour through a decimal type would round 7.9999999 up.
-    return F.substring_index(F.concat(F.lit("0"), number), ".", 1).try_cast("int")
+def _if_matches(text: ColumnOrName, pattern: str, number: Column) -> Column:
+    # Besides deciding what is readable, this keeps common junk from the cast, which fails slowly.
+    return F.when(F.rlike(text, F.lit(pattern)), number)
 
 
 def figure(text: ColumnOrName, data_type: str = "int") -> Column:
@@ -45,23 +46,24 @@ def figure(text: ColumnOrName, data_type: str = "int") -> Column:
 
     ``int`` drops the fraction; a decimal type rounds it half up.
     """
-    number = _number(F.regexp_replace(text, "[^0-9.]+", ""))
-    return _without_fraction(number) if data_type == "int" else number.try_cast(data_type)
+    number = _whole_part(text) if data_type == "int" else F.regexp_replace(text, "[^0-9.]+", "").try_cast(data_type)
+    return _if_matches(text, "[0-9]", number)
 
 
 def price(text: ColumnOrName = "price_raw") -> Column:
     """Whole pounds of a plain price: ``'£45,995.50*'`` gives 45995 and ``'£489/mo'`` null."""
-    return _without_fraction(_number(F.regexp_replace(text, "[£, *]+", "")))
+    return _if_matches(text, r"^[£, *.]*+[0-9][£, *.0-9]*+\z", _whole_part(text))
 
 
 def digit_price(text: ColumnOrName = "price_raw") -> Column:
     """All digits of the price as one number: ``'£45,995.50'`` gives 4599550 and ``'£489/mo'`` 489."""
-    return F.nullif(F.regexp_replace(text, "[^0-9]+", ""), F.lit("")).try_cast("int")
+    return _if_matches(text, "[0-9]", F.regexp_replace(text, "[^0-9]+", "").try_cast("int"))
 
 
 def seats(text: ColumnOrName = "seat") -> Column:
     """A plain number rounded half up: ``'4.5'`` gives 5 and ``'5 seats'`` null."""
-    return _number(F.trim(text), sign="[+-]?").try_cast("decimal(10,0)").try_cast("int")
+    rounded = F.trim(text).try_cast("decimal(10,0)").try_cast("int")
+    return _if_matches(text, r"^ *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++) *+\z", rounded)
 
 
 def typed_figures(price_rule: PriceRule = price) -> list[Column]:

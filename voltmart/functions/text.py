@@ -41,7 +41,7 @@ def stripped(text: ColumnOrName) -> Column:
 
 def clean_cell(name: str) -> Column:
     """A CSV cell as bronze stores it. A missing-value word counts only when it fills the cell exactly."""
-    return F.when(F.expr(f"`{name}` NOT IN ({_MISSING_WORD_LIST})"), stripped(name))
+    return stripped(F.expr(f"IF(`{name}` IN ({_MISSING_WORD_LIST}), NULL, `{name}`)"))
 
 
 def fingerprint(*texts: ColumnOrName) -> Column:

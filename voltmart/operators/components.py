@@ -1,4 +1,4 @@
-"""Connected components by repeated contraction.
+"""Connected components by shrinking the graph again and again.
 
 Every node moves to the neighbour with the smallest hash, a new hash being used in each pass. That is
 expected to remove at least a quarter of the nodes, so even one long chain takes few passes (Bögeholz,
@@ -30,7 +30,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         passes.append(moves)
         links, counts = materialize_counting(_without_repeats(_move_end(_move_end(links, "a", moves), "b", moves)))
 
-    components = _finish(links)
+    components = materialize(_finish(links))
     for moves in reversed(passes):
         followed = moves.join(components.withColumnRenamed("node", "target"), "target", "left")
         components = materialize(followed.select("node", F.coalesce("component", "target").alias("component")))

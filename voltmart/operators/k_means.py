@@ -5,7 +5,7 @@ seeds come from the rows with the smallest id hash, and every pass over the tabl
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,6 +22,10 @@ UNSETTLED_SHARE = 0.02
 Point = tuple[float, ...]
 
 
+def _literals(numbers: Iterable[float]) -> list[str]:
+    return [f"{number!r}D" for number in numbers]
+
+
 @dataclass(frozen=True)
 class _Space:
     """Whole-number columns, each with the factor that gives it variance 1, or 0 if it is constant."""
@@ -29,12 +33,16 @@ class _Space:
     features: Sequence[str]
     factors: Sequence[float]
 
+    def _squared_distance(self, coordinates: Iterable[str]) -> str:
+        axes = zip(self.features, coordinates, self.factors)
+        return " + ".join(f"pow(({name} - {at}) * {factor!r}D, 2)" for name, at, factor in axes)
+
     def squared_distances(self, centres: Sequence[Point]) -> Column:
-        def to(centre: Point) -> str:
-            axes = zip(self.features, centre, self.factors)
-            return " + ".join(f"pow(({name} - {at!r}D) * {factor!r}D, 2)" for name, at, factor in axes)
+        return F.expr(f"array({', '.join(self._squared_distance(_literals(centre)) for centre in centres)})")
 
-        return F.expr(f"array({', '.join(map(to, centres))})")
+    def distance_to_own(self, centres: Sequence[Point]) -> Column:
+        own_centre = (f"array({', '.join(_literals(axis))})[cluster]" for axis in zip(*centres))
+        return F.expr(f"sqrt({self._squared_distance(own_centre)})")
 
     def with_nearest(self, rows: DataFrame, centres: Sequence[Point], name: str) -> DataFrame:
         measured = rows.withColumn(name, self.squared_distances(centres))
@@ -59,7 +67,7 @@ def k_means(rows: DataFrame, row_id: str, features: Sequence[str], k: int) -> Da
             break
         centres, means = proposed, next_means
 
-    distance = F.sqrt(F.get(space.squared_distances(means), "cluster")).alias("centre_distance")
+    distance = space.distance_to_own(means).alias("centre_distance")
     return space.with_nearest(rows, centres, "cluster").select(row_id, "cluster", distance)
 
 

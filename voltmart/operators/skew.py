@@ -65,13 +65,13 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id:
 
 
 def many_to_many_join(left: DataFrame, right: DataFrame, key: str, left_id: str, right_id: str) -> DataFrame:
-    """An inner join in which both sides repeat the key.
+    """An inner join in which both sides repeat the key, ``right`` at least as often as ``left``.
 
     The matches of a hot key are laid out as a grid with about as many cells as there are tasks. A cell
     gets one slice of either side, so no task receives a whole side or writes more than its share.
     """
     left, right = left.dropna(subset=key), right.dropna(subset=key)
-    hot = HotKeys.find(left.select(key).union(right.select(key)), [key], HOT_PAIR_ROWS)
+    hot = HotKeys.find(right, [key], HOT_PAIR_ROWS)
     if hot is None:
         return left.join(right, key)
     partitions = partition_count(left.sparkSession)

@@ -145,8 +145,8 @@ def estimate_classes(cars: DataFrame) -> tuple[DataFrame, dict]:
         rows = _with_features(rows.withColumn("label", F.array_position(F.lit(learnable), F.col("class")) - 1), features)
         model = LogisticRegression(family="multinomial", regParam=1e-4, maxIter=15).fit(rows.where(_is_training()))
         planes = zip(model.coefficientMatrix.toArray(), model.interceptVector.toArray())
-        rows = rows.withColumn("scores", F.array(*(_linear(features, *plane) for plane in planes)))
-        likeliest = F.expr("int(array_position(scores, array_max(scores)))")
+        scores = [_linear(features, weights, intercept) for weights, intercept in planes]
+        likeliest = F.array_position(F.array(*scores), F.greatest(*scores)).cast("int")
         rows = rows.withColumn("estimated_class", F.element_at(F.lit(learnable), likeliest))
     else:
         rows = rows.withColumn("estimated_class", F.lit(commonest))

@@ -50,14 +50,13 @@ def brand_summary_incremental(spark: SparkSession, data_dir: str, out_dir: str |
     """Apply each month's delivery that is not yet in the stored brand summary, and return the summary.
 
     A delivery is numbered by the time of its last record, so a month that has grown since the last run
-    is applied again. Its records are picked by a range of ``received_at``, which the scan can skip to.
+    is applied again. Only the list of months is fetched.
     """
     running = RunningBrandSummary(spark, output_folder(spark, out_dir, "brand-summary"))
-    records = read_table(spark, data_dir, "scraped_listings")
-    months = records.groupBy(month_of("received_at")).agg(
-        F.min("received_at").alias("first"), F.max("received_at").alias("last")
-    )
-    for _, first, last in sorted(months.collect()):
-        delivery = records.where(f"received_at BETWEEN TIMESTAMP_NTZ '{first}' AND TIMESTAMP_NTZ '{last}'")
-        running.apply(int(f"{last:%Y%m%d%H%M%S%f}"), delivery)
+    records = read_table(spark, data_dir, "scraped_listings").withColumn("month", month_of("received_at"))
+    months = records.groupBy("month").agg(F.max("received_at"), F.min("record_id"), F.max("record_id"))
+    for month, last_received, lowest_id, highest_id in sorted(months.collect()):
+        # The span of ids removes no record. It lets the scan skip other months, which zoneless times do not.
+        delivery = records.where(f"month = DATE '{month}' AND record_id BETWEEN {lowest_id} AND {highest_id}")
+        running.apply(int(f"{last_received:%Y%m%d%H%M%S%f}"), delivery)
     return running.brands.read()

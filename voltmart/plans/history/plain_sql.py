@@ -64,7 +64,9 @@ WEEKLY_LISTING_CHANGES = f"""
 WITH weekly AS (
     SELECT company, model, date_trunc('week', scraped_at)::date AS week_start, price_gbp, true AS seen FROM {SIGHTINGS}
     QUALIFY row_number() OVER (PARTITION BY company, model, week_start {LATEST_FIRST}) = 1
-), earlier AS (SELECT company, model, week_start + 7 AS week_start, price_gbp AS old_price, seen AS was_seen FROM weekly)
+), earlier AS (
+    SELECT company, model, week_start + 7 AS week_start, price_gbp AS old_price, seen AS was_seen FROM weekly
+)
 SELECT company, week_start, count(seen) AS present, count(*) FILTER (was_seen IS NULL) AS added,
     count(*) FILTER (seen IS NULL) AS removed, count(*) FILTER (price_gbp != old_price) AS repriced
 FROM weekly FULL JOIN earlier USING (company, model, week_start)

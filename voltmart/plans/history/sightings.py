@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 
 from voltmart.functions.parsing import price
 from voltmart.functions.text import ColumnOrName, stripped
+from voltmart.operators.projection import computed_once
 from voltmart.operators.ranking import latest_rows
 from voltmart.schemas import LISTING_KEY, RECENCY
 
@@ -11,7 +12,7 @@ from voltmart.schemas import LISTING_KEY, RECENCY
 def by_car(rows: DataFrame, *kept: ColumnOrName) -> DataFrame:
     """The stripped company and model plus the ``kept`` columns, for the rows that name both."""
     names = (stripped(name).alias(name) for name in LISTING_KEY)
-    return rows.select(*names, *kept).dropna(subset=LISTING_KEY)
+    return computed_once(rows.select(*names, *kept)).dropna(subset=LISTING_KEY)
 
 
 def sightings(records: DataFrame, *kept: ColumnOrName) -> DataFrame:

@@ -1,6 +1,6 @@
 """Data for dashboards, reduced to a size that does not depend on the size of the fact table."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voltmart.functions.arithmetic import mean_of_total
@@ -18,7 +18,8 @@ def market_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the market by manufacturer, class and drivetrain, with every subtotal.
 
     ``rolled_up`` tells a subtotal from a null in the data: it adds 4, 2 and 1 for the dimensions left
-    out. Rows are totalled per model before the cube multiplies them by eight.
+    out. A distinct count would shuffle every model name once per subtotal. But a name that occurs in
+    only one cell counts 1 wherever that cell goes, so only the few shared names are carried along.
     """
     models = (
         read_facts(spark, data_dir)
@@ -33,12 +34,14 @@ def market_cube(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max("price_gbp").alias("max_price_gbp"),
         )
     )
+    models = models.withColumn("shared", F.count("*").over(Window.partitionBy("model_name")) > 1)
+    distinct_models = "count(IF(shared, NULL, model_name)) + count(DISTINCT IF(shared, model_name, NULL))"
     cube = models.cube(*CUBE_DIMENSIONS).agg(
         F.grouping_id().cast("int").alias("rolled_up"),
         F.sum("row_count").alias("row_count"),
-        F.count_distinct("model_name").alias("distinct_models"),
-        mean_of_total(F.sum("price_total"), F.sum("prices")).alias("avg_price_gbp"),
-        mean_of_total(F.sum("range_total"), F.sum("ranges")).alias("avg_range_miles"),
+        F.expr(distinct_models).alias("distinct_models"),
+        mean_of_total("sum(price_total)", "sum(prices)").alias("avg_price_gbp"),
+        mean_of_total("sum(range_total)", "sum(ranges)").alias("avg_range_miles"),
         F.min("min_price_gbp").alias("min_price_gbp"),
         F.max("max_price_gbp").alias("max_price_gbp"),
     )

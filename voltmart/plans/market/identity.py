@@ -42,7 +42,7 @@ def brand_summary_folded_names(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("spellings"),
         F.sum("listed").alias("listing_count"),
         F.sum("priced").alias("priced_count"),
-        mean_of_total(F.sum("price_total"), F.sum("priced")).alias("avg_price_gbp"),
+        mean_of_total("sum(price_total)", "sum(priced)").alias("avg_price_gbp"),
         F.min("lowest").alias("min_price_gbp"),
         F.max("highest").alias("max_price_gbp"),
     ).drop("brand")
@@ -71,24 +71,27 @@ def manufacturer_alias_match(spark: SparkSession, data_dir: str) -> DataFrame:
 def twin_groups(bronze: DataFrame) -> DataFrame:
     """Each raw row's group, where a shared model name or a shared set of figures links two rows.
 
-    Rows are never paired. The first row with a name or with a set of figures stands for it, and every row
-    only links its two stand-ins. For most rows they are the same, so the graph is far smaller than the table.
+    Rows are never paired. All rows of a model name make one node, and a set of figures links the nodes
+    that have it to the first of them. Few sets span two nodes, so the graph is far smaller than the table.
     """
     has_all_figures = F.expr(" AND ".join(f"{name} RLIKE '[0-9]'" for name in TWIN_FIGURES))
-    figures = F.when(has_all_figures, fingerprint(*map(F.trim, TWIN_FIGURES))).alias("figures")
-    rows = materialize(bronze.select("id", trimmed("company").alias("company"), trimmed("model").alias("model"), figures))
-
-    linked = rows
-    for key in ("model", "figures"):
-        stand_ins = rows.dropna(subset=key).groupBy(key).agg(F.min("id").alias(f"first_by_{key}"))
-        linked = lookup_join(linked, stand_ins, [key], "id", "left")
-    linked = materialize(
-        linked.selectExpr("id", "company", "coalesce(first_by_model, first_by_figures, id) AS a", "first_by_figures AS b")
+    rows = bronze.select(
+        "id",
+        trimmed("company").alias("company"),
+        trimmed("model").alias("model"),
+        F.when(has_all_figures, fingerprint(*map(F.trim, TWIN_FIGURES))).alias("figures"),
     )
+    models = rows.dropna(subset="model").groupBy("model").agg(F.min("id").alias("node"))
+    named = lookup_join(rows, models, ["model"], "id", "left")
+    nodes = materialize(named.selectExpr("id", "company", "figures", "coalesce(node, id) AS node"))
 
-    components = materialize(connected_components(linked)).withColumnRenamed("node", "a")
-    members = lookup_join(linked, components, ["a"], "id", "left")
-    members = members.selectExpr("id", "company", "coalesce(component, a) AS component")
+    with_figures = nodes.dropna(subset="figures")
+    spans = with_figures.groupBy("figures").agg(F.min("node").alias("first_node"), F.max("node").alias("last_node"))
+    links = lookup_join(with_figures, spans.where("first_node < last_node"), ["figures"], "id")
+    components = connected_components(links.selectExpr("node AS a", "first_node AS b"))
+
+    members = lookup_join(nodes, components, ["node"], "id", "left")
+    members = members.selectExpr("id", "company", "coalesce(component, node) AS component")
     groups = members.groupBy("component").agg(
         F.min("id").alias("group_id"),
         F.count("*").alias("group_rows"),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from voltmart.functions.metrics import metric, plausible_offer
 from voltmart.functions.parsing import figure, price
+from voltmart.operators.projection import computed_once
 from voltmart.operators.ranking import first_per_group, score_ranks
 from voltmart.plans.warehouse.star import read_facts
 from voltmart.plans.warehouse.views import RANKING_LENGTH
@@ -28,8 +29,9 @@ def pages_to_value_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
         price().alias("price_gbp"),
         figure("range_raw").alias("range_miles"),
     )
-    offers = listings.dropna(subset=NAMES).where(plausible_offer()).distinct().select("*", metric("value_score"))
-    return offers.orderBy(F.desc("value_score"), *listings.columns).limit(RANKING_LENGTH)
+    offers = computed_once(listings).dropna(subset=NAMES).where(plausible_offer()).distinct()
+    scored = offers.select("*", metric("value_score"))
+    return scored.orderBy(F.desc("value_score"), *listings.columns).limit(RANKING_LENGTH)
 
 
 def top_value_per_class(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,13 +49,16 @@ def range_price_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     No two cars are compared. A class has at most 500 plausible ranges; a range's lowest price is on the
     frontier if every longer range costs more.
     """
-    point = ["class", "price_gbp", "range_miles"]
-    offers = materialize(classed_offers(read_facts(spark, data_dir)).select("spec_id", *NAMES, *point))
+    offers = classed_offers(read_facts(spark, data_dir))
     cheapest = offers.groupBy("class", "range_miles").agg(F.min("price_gbp").alias("price_gbp"))
     longer = Window.partitionBy("class").orderBy(F.desc("range_miles")).rowsBetween(Window.unboundedPreceding, -1)
     compared = cheapest.withColumn("price_to_beat", F.min("price_gbp").over(longer))
-    frontier = compared.where("price_to_beat IS NULL OR price_gbp < price_to_beat")
-    return offers.join(frontier, point, "left_semi").select("spec_id", "class", *NAMES, "price_gbp", "range_miles")
+    frontier = materialize(compared.where("price_to_beat IS NULL OR price_gbp < price_to_beat"))
+
+    # The first test needs no class, so Spark applies it to the specs before it joins them to their vehicles.
+    point = ["price_gbp", "range_miles"]
+    unbeaten = offers.join(frontier, point, "left_semi").join(frontier, ["class", *point], "left_semi")
+    return unbeaten.select("spec_id", "class", *NAMES, *point)
 
 
 def vehicle_class_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,12 +70,12 @@ def vehicle_class_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     facts = read_facts(spark, data_dir).where(F.col("class").isNotNull())
     scores = (metric(f"{aspect}_score").alias(aspect) for aspect in SCORED_ASPECTS)
     cars = materialize(facts.select("spec_id", "class", *NAMES, *scores))
-    long_form = cars.unpivot("class", list(SCORED_ASPECTS), "aspect", "score")
-    ranks = materialize(score_ranks(long_form, ["class", "aspect"], "score"))
+    long_form = cars.select("class", F.posexplode(F.array(*SCORED_ASPECTS)).alias("aspect_no", "score"))
+    ranks = materialize(score_ranks(long_form, ["class", "aspect_no"], "score"))
 
-    for aspect in SCORED_ASPECTS:
+    for aspect_no, aspect in enumerate(SCORED_ASPECTS):
         # Inside a struct, a null score finds its row as well.
-        of_aspect = ranks.where(F.col("aspect") == aspect).select(
+        of_aspect = ranks.where(F.col("aspect_no") == aspect_no).select(
             F.struct("class", "score").alias("standing"),
             F.col("group_rows").alias("class_rows"),
             F.col("rank").alias(f"{aspect}_rank"),

@@ -68,12 +68,12 @@ def layer_row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def brand_summary_fanout_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each brand's count and mean price from its own rows with those after matching by model name."""
     offers = _with_matches(_offers(spark, data_dir)).where("company IS NOT NULL")
-    joined_count = F.sum(F.col("listed") * F.col("matched_priced"))
-    joined_total = F.sum(F.col("listed").cast("decimal(15,0)") * F.col("matched_price_total"))
+    joined_count = "sum(listed * matched_priced)"
+    joined_total = "sum(cast(listed AS decimal(15,0)) * matched_price_total)"
     brands = offers.groupBy(F.col("company").alias("manufacturer_name")).agg(
         F.sum("priced").alias("own_count"),
-        mean_of_total(F.sum("price_total"), F.sum("priced")).alias("own_avg_price"),
-        joined_count.alias("joined_count"),
+        mean_of_total("sum(price_total)", "sum(priced)").alias("own_avg_price"),
+        F.expr(joined_count).alias("joined_count"),
         mean_of_total(joined_total, joined_count).alias("joined_avg_price"),
     )
     return brands.withColumn("price_bias", F.col("joined_avg_price") - F.col("own_avg_price"))

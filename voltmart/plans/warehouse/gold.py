@@ -1,6 +1,6 @@
 """The analytics layer: one wide fact table with the seven metrics, and its summary per brand."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltmart.functions.arithmetic import exact_mean
@@ -28,9 +28,9 @@ def ev_summary(star: Star) -> DataFrame:
 def brand_averages(summary: DataFrame) -> DataFrame:
     """Each manufacturer name's count, means and price span, over the rows that have a price."""
 
-    def mean(name: str):
+    def mean(name: str) -> Column:
         # Spark gives a sum ten more digits than its decimal input, too few for a trillion narrow values.
-        value = F.col(name) if GOLD_FIGURES[name] == "int" else F.col(name).cast("decimal(8,2)")
+        value = name if GOLD_FIGURES[name] == "int" else f"cast({name} AS decimal(8,2))"
         return exact_mean(value, precision=10).alias(f"avg_{name}")
 
     brands = summary.where("price_gbp IS NOT NULL").groupBy("manufacturer_name")

@@ -11,6 +11,9 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column operation costs more than a small job does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A refresh generates more classes than the default cache holds, and a stream needs its own in every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

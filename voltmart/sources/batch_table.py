@@ -5,7 +5,7 @@ there. A stop in mid-write therefore leaves the table as it was, and a replayed
 """
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -118,12 +118,17 @@ class MergedTable:
         else:
             self._table.replace(batch_no, self._merge(self._table.read().unionByName(rows)))
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """All merged rows, or just those of the keys in ``only``."""
-        rows = self._table.read()
-        if only is not None:
-            rows = rows.join(only, only.columns, "left_semi")
-        return (self._merge(rows) if self._table.part_count > 1 else rows).select(*self._table.columns)
+    def read(self) -> DataFrame:
+        return self._merged(self._table.read())
+
+    def read_changed(self, keys: Sequence[str]) -> DataFrame:
+        """The merged rows of the keys that the last batch wrote. After a rewrite that is all of them."""
+        if self._table.part_count <= 1:
+            return self.read()
+        return self._merged(self._table.read().join(self._table.read_last_batch(), list(keys), "left_semi"))
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return self._merge(rows).select(*self._table.columns) if self._table.part_count > 1 else rows
 
 
 def _part_of(marker: str) -> _Part:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from voltmart.schemas import LAYERS, Table, conform, ddl
 from voltmart.settings import WAREHOUSE_NAME
-from voltmart.sources.storage import Counts, output_folder, write_counting
+from voltmart.sources.storage import Counts, make_folder, output_folder, write_counting
 
 
 @dataclass(frozen=True)
@@ -42,12 +42,11 @@ class Warehouse:
         """Create the table and its namespace where they are missing, and return its full name."""
         name = f"{self.namespace(table.layer)}.{table.name}"
         if not self.spark.catalog.tableExists(name):
-            folder = f"{self.root}/{table.layer}"
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.namespace(table.layer)} LOCATION {_quoted(folder)}")
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {name} ({ddl(table.columns)}) USING parquet "
-                f"LOCATION {_quoted(f'{folder}/{table.name}')}"
-            )
+            layer_folder = f"{self.root}/{table.layer}"
+            folder = f"{layer_folder}/{table.name}"
+            make_folder(self.spark, folder)
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.namespace(table.layer)} {_location(layer_folder)}")
+            self.spark.sql(f"CREATE TABLE {name} ({ddl(table.columns)}) USING parquet {_location(folder)}")
         return name
 
     def read(self, table: Table) -> DataFrame:
@@ -60,5 +59,5 @@ class Warehouse:
         return write_counting(typed, lambda counted: counted.write.insertInto(name, overwrite=True), **totals)
 
 
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _location(folder: str) -> str:
+    return "LOCATION '" + folder.replace("'", "\\'") + "'"

@@ -4,18 +4,18 @@ Every file has its own header and is accepted or rejected as a whole, which Spar
 express. So each file is split within its row, in the JVM, and its outcome needs no shuffle.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltmart.functions.text import clean_cell, null_if_empty
+from voltmart.functions.text import clean_cell
 from voltmart.schemas import BRONZE_FILES, LISTING_COLUMNS
 from voltmart.sources.tables import on_all_cores, read_table
 
 # A quote opens only at the start of a field; if it never closes, the field takes the rest of the file.
 # The quantifiers are possessive, so matching is linear in time and needs no stack, however long a field.
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+(?:[^,\r\n]++|\r(?!\n|\z))*+'
-_LINE = rf"(?!\r?+(?:\n|\z)){_FIELD}(?:,{_FIELD})*+"
+_LINE = rf'(?:[^"\r\n]++|(?<![^,\n])"{_QUOTED_TEXT}"?+|"|\r(?!\n|\z))++'
+_FIELD = f'(?:"{_QUOTED_TEXT}"?+)?+[^,]*+'
 
 _REQUIRED = "array(" + ", ".join(f"'{name}'" for name in LISTING_COLUMNS) + ")"
 _OPEN_QUOTE = "quote never closes"
@@ -26,97 +26,97 @@ def read_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return on_all_cores(read_table(spark, data_dir, "scrape_files"), "file_id")
 
 
-def _fields(line: Column) -> Column:
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
+def _written_fields(line: str) -> str:
+    return f"regexp_extract_all(',' || {line}, r',({_FIELD})', 1)"
 
 
-def _unquoted(field: Column) -> Column:
-    """Text after the closing quote is kept as it stands."""
-    quoted_part = f'^"({_QUOTED_TEXT})"?'
-    inner = F.replace(F.regexp_extract(field, quoted_part, 1), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), F.concat(inner, F.regexp_replace(field, quoted_part, ""))).otherwise(field)
+def _field_count(line: str) -> str:
+    commas = f"octet_length({line}) - octet_length(replace({line}, ','))"
+    return f"""IF(contains({line}, '"'), size({_written_fields(line)}), {commas} + 1)"""
+
+
+def _fields(line: str) -> str:
+    """A line's values. Most lines have no quote and are just split. Text after a closing quote stays as it is."""
+    quoted = f"""r'^"({_QUOTED_TEXT})"?'"""
+    unquoted = f"""replace(regexp_extract(field, {quoted}), '""', '"') || regexp_replace(field, {quoted}, '')"""
+    values = f"""transform({_written_fields(line)}, field -> IF(startswith(field, '"'), {unquoted}, field))"""
+    return f"""IF(contains({line}, '"'), {values}, split({line}, ','))"""
 
 
 def split_files(files: DataFrame) -> DataFrame:
-    """Replace ``csv_text`` by ``header``, ``records`` (arrays of fields, still quoted) and ``open_quote``.
+    """Replace ``csv_text`` by the names in the ``header``, the text of the ``records``, and ``open_quote``.
 
     A byte order mark and empty lines are skipped. The header is null if there is no line at all.
     """
-    text = F.regexp_replace(F.coalesce("csv_text", F.lit("")), "^\N{BYTE ORDER MARK}", "")
-    lines = F.transform(F.regexp_extract_all(text, F.lit(_LINE), 0), _fields)
-    last_field = F.expr("try_element_at(try_element_at(lines, -1), -1)")
-    split = files.withColumn("lines", lines).withColumns(
-        {
-            "header": F.transform(F.get("lines", 0), _unquoted),
-            "records": F.expr("slice(lines, 2, size(lines))"),
-            "open_quote": last_field.rlike(rf'^"{_QUOTED_TEXT}\z'),
-        }
+    text = "IF(startswith(csv_text, '\N{BYTE ORDER MARK}'), substr(csv_text, 2), coalesce(csv_text, ''))"
+    lines = files.withColumn("lines", F.regexp_extract_all(F.expr(text), F.lit(_LINE), 0))
+    last_field = f"try_element_at({_written_fields('try_element_at(lines, -1)')}, -1)"
+    return lines.selectExpr(
+        "* EXCEPT (csv_text, lines)",
+        f"{_fields('get(lines, 0)')} AS header",
+        "slice(lines, 2, size(lines)) AS records",
+        rf"""{last_field} RLIKE r'^"{_QUOTED_TEXT}\z' AS open_quote""",
     )
-    return split.drop("csv_text", "lines")
 
 
-def with_status(split: DataFrame) -> DataFrame:
-    """Add ``status``, the first that applies of empty, missing_columns, malformed and ok, and its ``reason``."""
+def file_report(split: DataFrame) -> DataFrame:
+    """One row per file: its status and the reason, how its header differs, and its records if it can be loaded.
+
+    The status is the first that applies of empty, missing_columns, malformed and ok.
+    """
+    measured = split.selectExpr(
+        "*",
+        f"array_join(array_except({_REQUIRED}, header), ',') AS missing_columns",
+        f"array_join(filter(header, name -> NOT array_contains({_REQUIRED}, name)), ',') AS extra_columns",
+        f"transform(records, line -> {_field_count('line')}) AS widths",
+    )
     outcome = f"""CASE
         WHEN header IS NULL THEN array('empty', 'no header line')
-        WHEN size(array_except({_REQUIRED}, header)) > 0 THEN array('missing_columns', 'header lacks columns')
+        WHEN missing_columns != '' THEN array('missing_columns', 'header lacks columns')
         WHEN open_quote THEN array('malformed', '{_OPEN_QUOTE}')
-        WHEN exists(records, fields -> size(fields) > size(header)) THEN array('malformed', '{_TOO_WIDE}')
+        WHEN array_max(widths) > size(header) THEN array('malformed', '{_TOO_WIDE}')
         ELSE array('ok', NULL)
     END"""
-    checked = split.withColumn("outcome", F.expr(outcome))
-    return checked.selectExpr("* EXCEPT (outcome)", "outcome[0] AS status", "outcome[1] AS reason")
-
-
-def file_report(checked: DataFrame) -> DataFrame:
-    """One row per file: its status, how its header differs, and its records if it can be loaded."""
-    findings = {
-        "missing_columns": f"array_join(array_except({_REQUIRED}, header), ',')",
-        "extra_columns": f"array_join(filter(header, name -> NOT array_contains({_REQUIRED}, name)), ',')",
-        "record_count": "IF(status = 'ok', bigint(size(records)), NULL)",
-        "short_records": (
-            "IF(status = 'ok', bigint(size(filter(records, fields -> size(fields) < size(header)))), NULL)"
-        ),
-    }
-    report = checked.withColumns({name: F.expr(rule) for name, rule in findings.items()})
+    report = measured.withColumn("outcome", F.expr(outcome)).selectExpr(
+        "*",
+        "outcome[0] AS status",
+        "outcome[1] AS reason",
+        "IF(outcome[0] = 'ok', bigint(size(widths)), NULL) AS record_count",
+        "IF(outcome[0] = 'ok', bigint(size(filter(widths, width -> width < size(header)))), NULL) AS short_records",
+    )
     return report.select(*BRONZE_FILES.columns)
 
 
-def file_records(split: DataFrame, *carried: str, only_if: Column | None = None) -> DataFrame:
+def file_records(split: DataFrame, *carried: str) -> DataFrame:
     """One row per record: ``carried``, ``row_no``, the 16 listing columns taken by name, and findings.
 
     ``absent_columns`` counts the names that the header lacks; ``problem`` says why a record is broken.
-    ``only_if`` selects files. A filter would be pushed below the splitting and do it a second time.
     """
-    files = split.select(
+    files = split.selectExpr(
         *carried,
         "records",
-        F.size("header").alias("width"),
-        F.when(F.col("open_quote"), F.size("records")).alias("unclosed_row"),
-        F.expr(f"transform({_REQUIRED}, name -> int(array_position(header, name)) - 1)").alias("positions"),
-        (F.lit(True) if only_if is None else only_if).alias("wanted"),
+        "size(header) AS width",
+        "IF(open_quote, size(records), NULL) AS unclosed_row",
+        f"transform({_REQUIRED}, name -> int(array_position(header, name)) - 1) AS positions",
+        f"size(array_except({_REQUIRED}, header)) AS absent_columns",
     )
-    chosen = F.when(F.col("wanted"), F.col("records")).otherwise(F.array())
-    records = files.select(
-        *carried, "width", "unclosed_row", "positions", F.posexplode_outer(chosen).alias("offset", "fields")
-    ).where("offset IS NOT NULL")
+    lines = files.selectExpr("* EXCEPT (records)", "posexplode(records) AS (offset, line)")
     problem = f"""CASE
         WHEN offset + 1 = unclosed_row THEN '{_OPEN_QUOTE}'
         WHEN size(fields) > width THEN '{_TOO_WIDE}'
     END"""
-    picked = records.selectExpr(
+    return lines.withColumn("fields", F.expr(_fields("line"))).selectExpr(
         *carried,
         "offset + 1 AS row_no",
         *(f"get(fields, positions[{index}]) AS `{name}`" for index, name in enumerate(LISTING_COLUMNS)),
-        "size(positions) - size(array_remove(positions, -1)) AS absent_columns",
+        "absent_columns",
         f"{problem} AS problem",
     )
-    return picked.withColumns({name: null_if_empty(_unquoted(F.col(name))) for name in LISTING_COLUMNS})
 
 
 def clean_cells(records: DataFrame) -> DataFrame:
     """Clean the 16 listing columns for bronze. Fails, naming them, if any are absent."""
-    absent = [name for name in LISTING_COLUMNS if name not in records.columns]
-    if absent:
+    present = records.columns
+    if absent := [name for name in LISTING_COLUMNS if name not in present]:
         raise ValueError(f"The records lack required columns: {', '.join(absent)}")
     return records.withColumns({name: clean_cell(name) for name in LISTING_COLUMNS})

@@ -31,6 +31,8 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def output_folder(spark: SparkSession, out_dir: str | None, purpose: str) -> str:
     """The full path where a job stores its tables: ``out_dir`` if the caller gave one, else a new folder."""
+    if set(out_dir or "") & set("*?[]{}\\"):
+        raise ValueError(f"Spark would take {out_dir} for a pattern and not find the tables in it again.")
     file_system, path = hadoop_path(spark, out_dir or new_folder(spark, purpose))
     return file_system.makeQualified(path).toString()
 
@@ -79,6 +81,16 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def is_file(spark: SparkSession, location: str) -> bool:
+    file_system, path = hadoop_path(spark, location)
+    return file_system.exists(path) and file_system.getFileStatus(path).isFile()
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    file_system, path = hadoop_path(spark, folder)
+    file_system.mkdirs(path)
+
+
 def write_note(spark: SparkSession, file: str, text: str) -> None:
     """Write a small text file without starting a Spark job."""
     file_system, path = hadoop_path(spark, file)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voltmart.schemas import INPUT_TABLES, ddl
 from voltmart.settings import FILES_PER_BATCH
+from voltmart.sources.storage import is_file
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -17,8 +18,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table as a stream of the files that are in it or land in it."""
     reader = spark.readStream.schema(ddl(INPUT_TABLES[name])).option("maxFilesPerTrigger", FILES_PER_BATCH.of(spark))
-    # A plain path must be a folder for the file source. As a pattern it may also be a single file.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    path = table_path(data_dir, name)
+    # The file source takes a single file only if it is given as a pattern.
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}" if is_file(spark, path) else path)
 
 
 def on_all_cores(scan: DataFrame, key: str) -> DataFrame:

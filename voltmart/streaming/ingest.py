@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from voltmart.functions.metrics import metric
 from voltmart.functions.parsing import figure
 from voltmart.functions.text import stripped
+from voltmart.operators.projection import computed_once
 from voltmart.operators.ranking import latest_rows
 from voltmart.plans.history.sightings import scraped_price
 from voltmart.schemas import BRONZE_FILES, CAR, LISTING, LISTING_KEY, VALUE_FIGURES
 from voltmart.sources.batch_table import BatchTable, MergedTable
-from voltmart.sources.csv_text import clean_cells, file_records, file_report, split_files, with_status
+from voltmart.sources.csv_text import clean_cells, file_records, file_report, split_files
 from voltmart.sources.pages import fetch_succeeded, page_listings, parse_pages
-from voltmart.sources.storage import materialize
 from voltmart.sources.tables import on_all_cores, read_table, stream_table
 from voltmart.streaming.batches import first_deliveries, run_batches, stream_folder
 
@@ -60,10 +60,12 @@ def stream_csv_bronze_load(spark: SparkSession, data_dir: str, out_dir: str | No
     quarantine = BatchTable(spark, f"{root}/quarantine", BRONZE_FILES.columns)
 
     def apply(files: DataFrame, batch_no: int) -> None:
-        checked = materialize(with_status(split_files(on_all_cores(files, "file_id"))))
-        if rejected := quarantine.append(batch_no, file_report(checked.where("status != 'ok'"))):
+        files = on_all_cores(files, "file_id")
+        report = computed_once(file_report(split_files(files)))
+        if rejected := quarantine.append(batch_no, report.where("status != 'ok'")):
             logger.warning("%d files of batch %d are rejected; see %s", rejected, batch_no, quarantine.folder)
-        bronze.append(batch_no, clean_cells(file_records(checked.where("status = 'ok'"), "file_id")))
+        accepted = files.join(quarantine.read_last_batch(), "file_id", "left_anti")
+        bronze.append(batch_no, clean_cells(file_records(split_files(accepted), "file_id")))
 
     run_batches(stream_table(spark, data_dir, "scrape_files"), root, apply)
     return bronze.read()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltmart.functions.arithmetic import mean_of_total, rounded_ratio
+from voltmart.functions.arithmetic import mean_of_total, positive_ratio
 from voltmart.functions.calendar import day_of
 from voltmart.functions.metrics import metric, plausible_offer
 from voltmart.functions.parsing import figure
@@ -80,10 +80,10 @@ def _with_peaks(rows: DataFrame) -> DataFrame:
 
 
 def _price_drops(cars: DataFrame) -> DataFrame:
-    peak = F.col("peak_price_gbp").cast("bigint")
-    hundredfold_drop = (peak - F.col("price_gbp")) * 100
-    dropped = cars.where(hundredfold_drop >= peak * DROP_PERCENT)
-    return dropped.withColumn("drop_percent", rounded_ratio(hundredfold_drop, peak, 2, 5)).select(*PRICE_DROPS)
+    hundredfold_drop = "(peak_price_gbp - price_gbp) * 100L"
+    dropped = cars.where(f"{hundredfold_drop} >= peak_price_gbp * {DROP_PERCENT}L")
+    percent = positive_ratio(hundredfold_drop, "peak_price_gbp", scale=2, precision=5)
+    return dropped.withColumn("drop_percent", percent).select(*PRICE_DROPS)
 
 
 def stream_price_drops(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -94,9 +94,9 @@ def stream_price_drops(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     def apply(seen: DataFrame, batch_no: int) -> None:
         cars.add(batch_no, seen.withColumn("peak_price_gbp", F.col("price_gbp")))
-        touched = seen.select(*LISTING_KEY).distinct()
-        untouched = drops.read().join(touched, list(LISTING_KEY), "left_anti")
-        drops.replace(batch_no, untouched.unionByName(_price_drops(cars.read(only=touched))))
+        changed = cars.read_changed(LISTING_KEY)
+        others = drops.read().join(changed, list(LISTING_KEY), "left_anti")
+        drops.replace(batch_no, others.unionByName(_price_drops(changed)))
 
     run_batches(sightings(stream_table(spark, data_dir, "scraped_listings")).where("price_gbp > 0"), root, apply)
     return drops.read()
@@ -108,7 +108,7 @@ def _best_value(cars: DataFrame) -> DataFrame:
 
 
 def stream_current_top_value(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep the 20 best-value cars, judged by each car's latest figures if those are plausible.
+    """Keep the 20 best-value cars, going by each car's latest figures if those are plausible.
 
     Every car's latest figures are stored, because any of them may move up when a ranked car gets dearer.
     """
