@@ -176,6 +176,35 @@ def page_markup(random: Random) -> str | None:
     return random.choice([whole] * 8 + [cut_off if items else whole] * 3 + ["", None])
 
 
+def few_rows() -> dict[str, list[dict]]:
+    """Too few cars to fill a ranking, so that no limit hides a wrong filter. Each has at most one flaw."""
+    sound = {"manufacturer_id": 1, "class": "mini", **dict.fromkeys(FIGURES, 50), "price_gbp": 40_000}
+    flaws = [
+        {},
+        {"model_name": None},
+        {"class": None},
+        {"manufacturer_id": 2},
+        *({"price_gbp": price} for price in (None, 0, 9_999, 100_001, INT_MAX)),
+        *({"range_miles": miles} for miles in (None, 0, 501)),
+        *(dict.fromkeys(FIGURES, value) for value in (None, 0, -1)),
+    ]
+    cars = [
+        {"vehicle_id": number, "spec_id": number, "model_name": f"Type {number}", **sound, **flaw}
+        for number, flaw in enumerate(flaws)
+    ]
+    records = [
+        {"record_id": car["spec_id"], "scraped_at": START, "company": "Aura", "model": car["model_name"]}
+        | {"price_raw": f"£{car['price_gbp']}", "range_raw": f"{car['range_miles']} mi"}
+        for car in cars
+    ]
+    return {
+        "manufacturers": [{"manufacturer_id": 1, "manufacturer_name": "Aura"}],
+        "vehicles": cars,
+        "vehicle_specs": cars,
+        "scraped_listings": [*records, records[0] | {"record_id": -1, "company": " "}],
+    }
+
+
 def tables(seed: int = 0) -> dict[str, list[dict]]:
     random = Random(seed)
     pages = [

@@ -1,7 +1,5 @@
 """Slow, obvious versions of the rules for numbers, names, pages and CSV, built on the standard library."""
 
-import csv
-import io
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -155,6 +153,27 @@ def listings(pages: list[dict]) -> list[dict]:
     ]
 
 
+def split_csv(text: str) -> tuple[list[list[str]], bool]:
+    """The non-empty lines, and whether a quote is still open at the end. One character at a time."""
+    lines, state = [], "line start"
+    for character in text:
+        if state != "quoted" and character in "\r\n":
+            state = "line start"
+            continue
+        if state == "line start":
+            lines.append([""])
+            state = "field start"
+        if character == '"' and state in ("field start", "quoted"):
+            state = "quoted" if state == "field start" else "just closed"
+        elif character == "," and state != "quoted":
+            lines[-1].append("")
+            state = "field start"
+        else:
+            lines[-1][-1] += character
+            state = "quoted" if state == "quoted" or (state, character) == ("just closed", '"') else "plain"
+    return lines, state == "quoted"
+
+
 @dataclass
 class CsvFile:
     file_id: int
@@ -164,11 +183,7 @@ class CsvFile:
 
     @classmethod
     def read(cls, file: dict) -> "CsvFile":
-        """A last line is added. If it does not come back as a record, an open quote has swallowed it."""
-        text = (file["csv_text"] or "").removeprefix("\N{BYTE ORDER MARK}")
-        lines = [fields for fields in csv.reader(io.StringIO(text + "\n<end>", newline="")) if fields]
-        open_quote = lines[-1] != ["<end>"]
-        lines = lines if open_quote else lines[:-1]
+        lines, open_quote = split_csv((file["csv_text"] or "").removeprefix("\N{BYTE ORDER MARK}"))
         return cls(file["file_id"], lines[0] if lines else [], lines[1:], open_quote)
 
     @property

@@ -11,6 +11,15 @@ from tests.support import AS_IF_LARGE, land, settings
 from voltmart.schemas import INPUT_TABLES
 from voltmart.session import build_session
 
+# Thousands of tiny jobs gain nothing from the JVM's optimizing compiler, or from Spark remembering them.
+MANY_TINY_JOBS = {
+    "spark.driver.memory": "3g",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -18,7 +27,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
-    session = build_session(4, {**folders, "spark.ui.showConsoleProgress": "false"})
+    session = build_session(4, folders | MANY_TINY_JOBS)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -2,7 +2,8 @@
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.awkward import few_rows
+from tests.support import assert_matches_sql, land
 from voltmart.plans.history import backfill, deliveries, merges, prices
 from voltmart.plans.history import plain_sql as history_sql
 from voltmart.plans.market import dashboard, identity, rankings
@@ -76,3 +77,11 @@ STATED_RESULTS = {
 @pytest.mark.parametrize("job", STATED_RESULTS)
 def test_job_matches_its_sql(spark, data_dir, job):
     assert_matches_sql(job(spark, data_dir), STATED_RESULTS[job], data_dir)
+
+
+@pytest.mark.parametrize("job", [job for job in STATED_RESULTS if " 20 " in job.__doc__])
+def test_ranking_admits_the_right_rows_when_it_has_room_for_all(spark, tmp_path, job):
+    data_dir = land(tmp_path, **few_rows())
+    ranking = job(spark, data_dir)
+    assert_matches_sql(ranking, STATED_RESULTS[job], data_dir)
+    assert 0 < ranking.count() < views.RANKING_LENGTH

@@ -62,7 +62,7 @@ def test_conform_recovers_all_but_the_broken_records(spark, data_dir, out_dir):
     assert_conforms(spark, data_dir, out_dir)
 
 
-def test_random_text_is_split_as_the_standard_library_does(spark, tmp_path, out_dir):
+def test_random_text_is_split_as_by_brute_force(spark, tmp_path, out_dir):
     random = Random(1)
     pieces = ["a", "é ", ",", ",", '"', '""', "\n", "\r\n", "\\", "\N{LINE SEPARATOR}", "$1"]
     texts = ("company,model,seat\n" + "".join(random.choices(pieces, k=random.randrange(25))) for _ in range(3000))

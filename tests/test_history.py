@@ -102,3 +102,13 @@ def test_backfill_adds_files_only_to_dates_with_late_records(spark, tmp_path, ou
 
     assert_matches_sql(bronze_daily_backfill(spark, data_dir, out_dir), plain_sql.BRONZE_DAILY_BACKFILL, data_dir)
     assert files() == backfilled
+
+
+def test_backfill_does_not_even_read_other_dates(spark, tmp_path, out_dir):
+    unreadable = Path(out_dir, "scrape_date=2024-01-01", "part-0.parquet")
+    unreadable.parent.mkdir(parents=True)
+    unreadable.write_text("Made up for the test: reading this as Parquet would fail.")
+    data_dir = land(tmp_path, scraped_listings=[{"record_id": 1, "scraped_at": START, "received_at": START}])
+
+    add_to_history(read_table(spark, data_dir, "scraped_listings"), out_dir)
+    assert spark.read.parquet(f"{out_dir}/scrape_date={START.date()}").count() == 1

@@ -73,7 +73,7 @@ def test_running_totals_cross_range_borders(spark, many_tasks):
 
 
 def test_the_latest_row_is_taken_whole_with_its_nulls(spark):
-    rows = spark.sql("SELECT * FROM VALUES (1, 1, 'old', 2), (1, 2, NULL, 3), (NULL, 1, 'x', 4) AS (key, time, text, n)")
+    rows = spark.sql("VALUES (1, 1, 'old', 2), (1, 2, NULL, 3), (NULL, 1, 'x', 4) AS (key, time, text, n)")
     assert tuples_of(latest_rows(rows, ["key"], ["time"], n=F.sum("n"))) == [(None, 1, "x", 4), (1, 2, None, 5)]
 
 

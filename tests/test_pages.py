@@ -152,6 +152,17 @@ def test_label_report(spark, data_dir):
     assert tuples_of(spec_label_report(spark, data_dir)) == sorted(expected)
 
 
+def test_value_ranking_needs_both_names_and_counts_an_offer_once(spark, tmp_path):
+    def offer(company: str, model: str) -> str:
+        specs = '<div class="specs"><p><span class="label">Range</span><span>200</span></p></div>'
+        names = f'<a><span>{company}</span><span class="model">{model}</span></a>'
+        return f'<div class="list-item">{names}{specs}<div class="price_buy">£40,000</div></div>'
+
+    html = offer("Aura", "One") * 2 + offer("", "One") + offer("Aura", " ")
+    ranking = pages_to_value_ranking(spark, land(tmp_path, listing_pages=[page(1, html)]))
+    assert tuples_of(ranking) == [("Aura", "One", 40_000, 200, Decimal("0.005"))]
+
+
 def test_value_ranking(spark, data_dir):
     offers = set()
     for row in brute_force.listings(table_rows(data_dir, "listing_pages")):

@@ -15,6 +15,7 @@ from voltmart.plans.warehouse.scrape import NoListingsFound
 from voltmart.plans.warehouse.star import Star
 from voltmart.schemas import (
     ANALYTICS,
+    BRONZE,
     GOLD_BRAND_SUMMARY,
     GOLD_EV_SUMMARY,
     LAYER_TABLES,
@@ -23,6 +24,7 @@ from voltmart.schemas import (
     SILVER_VEHICLE,
 )
 from voltmart.settings import WAREHOUSE_NAME
+from voltmart.sources import csv_folder
 from voltmart.sources.catalog import Warehouse
 from voltmart.sources.run_log import read_run_log
 
@@ -99,6 +101,16 @@ def test_full_refresh_replaces_every_layer(spark, sample_dir, awkward_dir, out_d
         assert Warehouse.open(spark, out_dir).read(table).dtypes == list(table.columns.items())
 
 
+def test_blank_and_comment_like_listings_reach_bronze_in_order(spark, tmp_path, out_dir, monkeypatch):
+    monkeypatch.setattr(csv_folder, "RECORDS_PER_FILE", 2)
+    # The markup is made up for the test.
+    html = "".join(f'<div class="list-item"><a><span>{name}</span></a></div>' for name in ("", "#1", "N/A", "B", "A"))
+    data_dir = land(tmp_path, listing_pages=[{"page_id": 1, "http_status": 200, "html": html}])
+    refresh.warehouse_full_refresh(spark, data_dir, out_dir)
+    bronze = Warehouse.open(spark, out_dir).read(BRONZE)
+    assert tuples_of(bronze, "id", "company") == [(1, None), (2, "#1"), (3, None), (4, "B"), (5, "A")]
+
+
 def test_full_refresh_halts_without_listings(spark, empty_dir, out_dir):
     with pytest.raises(NoListingsFound):
         refresh.warehouse_full_refresh(spark, empty_dir, out_dir)

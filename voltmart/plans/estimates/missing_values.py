@@ -142,7 +142,8 @@ def estimate_classes(cars: DataFrame) -> tuple[DataFrame, dict]:
     learnable = [name for name in CLASS_NAMES if counts[name]]
     if len(learnable) > 1:
         features = _features(figures, {"drivetrain": DRIVETRAIN_CODES})
-        rows = _with_features(rows.withColumn("label", F.array_position(F.lit(learnable), F.col("class")) - 1), features)
+        label = F.array_position(F.lit(learnable), F.col("class")) - 1
+        rows = _with_features(rows.withColumn("label", label), features)
         model = LogisticRegression(family="multinomial", regParam=1e-4, maxIter=15).fit(rows.where(_is_training()))
         planes = zip(model.coefficientMatrix.toArray(), model.interceptVector.toArray())
         scores = [_linear(features, weights, intercept) for weights, intercept in planes]

@@ -36,7 +36,7 @@ def pages_to_value_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_value_per_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the 20 best-value models of each class. A model appears once, with its best plausible offer."""
-    offers = classed_offers(read_facts(spark, data_dir)).select("*", metric("value_score"))
+    offers = classed_offers(read_facts(spark, data_dir)).dropna(subset="model_name").select("*", metric("value_score"))
     best_offer = F.min(F.struct((-F.col("value_score")).alias("shortfall"), "spec_id", "price_gbp", "range_miles"))
     models = offers.groupBy("class", *NAMES).agg(best_offer.alias("best")).select("class", *NAMES, "best.*")
     ranked = first_per_group(models, ["class"], ["shortfall", *NAMES], RANKING_LENGTH)

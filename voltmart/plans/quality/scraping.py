@@ -11,7 +11,7 @@ from voltmart.functions.text import fingerprint, stripped
 from voltmart.operators.skew import lookup_join
 from voltmart.plans.warehouse.scrape import PAGE_QUARANTINE
 from voltmart.schemas import LISTING_COLUMNS
-from voltmart.sources.csv_text import file_report, read_files, split_files
+from voltmart.sources.csv_text import file_report, read_files
 from voltmart.sources.pages import (
     fetch_succeeded,
     field_of,
@@ -91,7 +91,7 @@ def spec_label_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for each CSV file whether the raw layer would accept it, and what is wrong with it."""
-    return file_report(split_files(read_files(spark, data_dir))).drop("file_name", "reason")
+    return file_report(read_files(spark, data_dir)).drop("file_name", "reason")
 
 
 def dq_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:

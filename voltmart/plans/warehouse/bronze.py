@@ -9,7 +9,7 @@ from voltmart.operators.numbering import with_total_before
 from voltmart.plans.warehouse.load import Load, start_load
 from voltmart.schemas import BRONZE, BRONZE_FILES, LISTING
 from voltmart.sources.csv_folder import read_csv, write_csv
-from voltmart.sources.csv_text import clean_cells, file_records, file_report, read_files, split_files
+from voltmart.sources.csv_text import clean_cells, file_records, file_report, read_files
 from voltmart.sources.storage import materialize, output_folder, replace_table
 from voltmart.sources.tables import read_table
 
@@ -26,7 +26,7 @@ def bronze_rows(files: DataFrame, report: DataFrame) -> DataFrame:
     """
     accepted = report.where("status = 'ok'").select("file_id", "record_count")
     starts = with_total_before(accepted, "file_id", F.col("record_count"), "rows_before").drop("record_count")
-    records = clean_cells(file_records(split_files(files.join(starts, "file_id")), "file_id", "rows_before"))
+    records = clean_cells(file_records(files.join(starts, "file_id"), "file_id", "rows_before"))
     return records.withColumn("id", F.col("rows_before") + F.col("row_no"))
 
 
@@ -34,7 +34,7 @@ def load_bronze(load: Load, files: DataFrame) -> DataFrame:
     """Check every file, store the findings as ``bronze_files``, then replace bronze by the accepted files."""
     report = load.replace(
         BRONZE_FILES,
-        lambda: file_report(split_files(files)),
+        lambda: file_report(files),
         files_rejected=F.count_if(F.col("status") != "ok"),
         rows_read=F.sum("record_count"),
     )
@@ -55,7 +55,7 @@ def csv_conform_columns(spark: SparkSession, data_dir: str, out_dir: str | None
 
     Text stays as written. Only the broken records are set aside, in a quarantine that gives the reason.
     """
-    records = file_records(split_files(read_files(spark, data_dir)), "file_id")
+    records = file_records(read_files(spark, data_dir), "file_id")
     records = materialize(records.replace("", None, list(LISTING)))
     broken = records.where("problem IS NOT NULL").withColumnRenamed("problem", "reason")
     replace_table(broken, output_folder(spark, out_dir, "conform"), RECORD_QUARANTINE)

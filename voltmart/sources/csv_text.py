@@ -1,21 +1,25 @@
 """CSV files that arrive as rows, one whole file in the column ``csv_text``.
 
 Every file has its own header and is accepted or rejected as a whole, which Spark's CSV reader cannot
-express. So each file is split within its row, in the JVM, and its outcome needs no shuffle.
+express. So Python's reader splits each file within its row, and checking a file needs no shuffle.
 """
 
+import csv
+import io
+from collections.abc import Callable
+from itertools import chain
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltmart.functions.text import clean_cell
 from voltmart.schemas import BRONZE_FILES, LISTING_COLUMNS
+from voltmart.sources.documents import read_documents
 from voltmart.sources.tables import on_all_cores, read_table
 
-# A quote opens only at the start of a field; if it never closes, the field takes the rest of the file.
-# The quantifiers are possessive, so matching is linear in time and needs no stack, however long a field.
-_QUOTED_TEXT = '(?:[^"]++|"")*+'
-_LINE = rf'(?:[^"\r\n]++|(?<![^,\n])"{_QUOTED_TEXT}"?+|"|\r(?!\n|\z))++'
-_FIELD = f'(?:"{_QUOTED_TEXT}"?+)?+[^,]*+'
+_LAYOUT = {"header": pa.list_(pa.string()), "widths": pa.list_(pa.int32()), "open_quote": pa.bool_()}
+_CONTENT = {**_LAYOUT, "records": pa.list_(pa.list_(pa.string()))}
 
 _REQUIRED = "array(" + ", ".join(f"'{name}'" for name in LISTING_COLUMNS) + ")"
 _OPEN_QUOTE = "quote never closes"
@@ -26,50 +30,27 @@ def read_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return on_all_cores(read_table(spark, data_dir, "scrape_files"), "file_id")
 
 
-def _written_fields(line: str) -> str:
-    return f"regexp_extract_all(',' || {line}, r',({_FIELD})', 1)"
-
-
-def _field_count(line: str) -> str:
-    commas = f"octet_length({line}) - octet_length(replace({line}, ','))"
-    return f"""IF(contains({line}, '"'), size({_written_fields(line)}), {commas} + 1)"""
-
+def _split(files: DataFrame, wanted: dict[str, pa.DataType]) -> DataFrame:
+    """A byte order mark and empty lines are skipped. The header is null if there is no line at all."""
 
-def _fields(line: str) -> str:
-    """A line's values. Most lines have no quote and are just split. Text after a closing quote stays as it is."""
-    quoted = f"""r'^"({_QUOTED_TEXT})"?'"""
-    unquoted = f"""replace(regexp_extract(field, {quoted}), '""', '"') || regexp_replace(field, {quoted}, '')"""
-    values = f"""transform({_written_fields(line)}, field -> IF(startswith(field, '"'), {unquoted}, field))"""
-    return f"""IF(contains({line}, '"'), {values}, split({line}, ','))"""
+    def split_file(text: str) -> dict:
+        # The added empty line comes back as such unless a quote is still open and swallows it.
+        lines = list(csv.reader(chain(io.StringIO(text.removeprefix("\N{BYTE ORDER MARK}"), newline=""), [""])))
+        header, *records = list(filter(None, lines)) or [None]
+        return {"header": header, "widths": list(map(len, records)), "open_quote": bool(lines[-1]), "records": records}
 
+    def new_reader() -> Callable[[str], dict]:
+        csv.field_size_limit(2**31 - 1)
+        return split_file
 
-def split_files(files: DataFrame) -> DataFrame:
-    """Replace ``csv_text`` by the names in the ``header``, the text of the ``records``, and ``open_quote``.
-
-    A byte order mark and empty lines are skipped. The header is null if there is no line at all.
-    """
-    text = "IF(startswith(csv_text, '\N{BYTE ORDER MARK}'), substr(csv_text, 2), coalesce(csv_text, ''))"
-    lines = files.withColumn("lines", F.regexp_extract_all(F.expr(text), F.lit(_LINE), 0))
-    last_field = f"try_element_at({_written_fields('try_element_at(lines, -1)')}, -1)"
-    return lines.selectExpr(
-        "* EXCEPT (csv_text, lines)",
-        f"{_fields('get(lines, 0)')} AS header",
-        "slice(lines, 2, size(lines)) AS records",
-        rf"""{last_field} RLIKE r'^"{_QUOTED_TEXT}\z' AS open_quote""",
-    )
+    return read_documents(files, "csv_text", new_reader, pa.struct(wanted))
 
 
-def file_report(split: DataFrame) -> DataFrame:
+def file_report(files: DataFrame) -> DataFrame:
     """One row per file: its status and the reason, how its header differs, and its records if it can be loaded.
 
     The status is the first that applies of empty, missing_columns, malformed and ok.
     """
-    measured = split.selectExpr(
-        "*",
-        f"array_join(array_except({_REQUIRED}, header), ',') AS missing_columns",
-        f"array_join(filter(header, name -> NOT array_contains({_REQUIRED}, name)), ',') AS extra_columns",
-        f"transform(records, line -> {_field_count('line')}) AS widths",
-    )
     outcome = f"""CASE
         WHEN header IS NULL THEN array('empty', 'no header line')
         WHEN missing_columns != '' THEN array('missing_columns', 'header lacks columns')
@@ -77,38 +58,42 @@ def file_report(split: DataFrame) -> DataFrame:
         WHEN array_max(widths) > size(header) THEN array('malformed', '{_TOO_WIDE}')
         ELSE array('ok', NULL)
     END"""
-    report = measured.withColumn("outcome", F.expr(outcome)).selectExpr(
+    compared = _split(files, _LAYOUT).selectExpr(
+        "*",
+        f"array_join(array_except({_REQUIRED}, header), ',') AS missing_columns",
+        f"array_join(filter(header, name -> name NOT IN {LISTING_COLUMNS}), ',') AS extra_columns",
+    )
+    report = compared.withColumn("outcome", F.expr(outcome)).selectExpr(
         "*",
         "outcome[0] AS status",
         "outcome[1] AS reason",
         "IF(outcome[0] = 'ok', bigint(size(widths)), NULL) AS record_count",
-        "IF(outcome[0] = 'ok', bigint(size(filter(widths, width -> width < size(header)))), NULL) AS short_records",
+        "IF(outcome[0] = 'ok', bigint(size(array_remove(widths, size(header)))), NULL) AS short_records",
     )
     return report.select(*BRONZE_FILES.columns)
 
 
-def file_records(split: DataFrame, *carried: str) -> DataFrame:
+def file_records(files: DataFrame, *carried: str) -> DataFrame:
     """One row per record: ``carried``, ``row_no``, the 16 listing columns taken by name, and findings.
 
     ``absent_columns`` counts the names that the header lacks; ``problem`` says why a record is broken.
     """
-    files = split.selectExpr(
+    layouts = _split(files.select(*carried, "csv_text"), _CONTENT).selectExpr(
         *carried,
         "records",
         "size(header) AS width",
         "IF(open_quote, size(records), NULL) AS unclosed_row",
-        f"transform({_REQUIRED}, name -> int(array_position(header, name)) - 1) AS positions",
+        *(f"int(array_position(header, '{name}')) - 1 AS {name}_position" for name in LISTING_COLUMNS),
         f"size(array_except({_REQUIRED}, header)) AS absent_columns",
     )
-    lines = files.selectExpr("* EXCEPT (records)", "posexplode(records) AS (offset, line)")
     problem = f"""CASE
         WHEN offset + 1 = unclosed_row THEN '{_OPEN_QUOTE}'
         WHEN size(fields) > width THEN '{_TOO_WIDE}'
     END"""
-    return lines.withColumn("fields", F.expr(_fields("line"))).selectExpr(
+    return layouts.selectExpr("* EXCEPT (records)", "posexplode(records) AS (offset, fields)").selectExpr(
         *carried,
         "offset + 1 AS row_no",
-        *(f"get(fields, positions[{index}]) AS `{name}`" for index, name in enumerate(LISTING_COLUMNS)),
+        *(f"get(fields, {name}_position) AS `{name}`" for name in LISTING_COLUMNS),
         "absent_columns",
         f"{problem} AS problem",
     )

@@ -51,24 +51,35 @@ def materialize(rows: DataFrame) -> DataFrame:
     Spark knows the size of the copy, so it can tell whether a join may broadcast it. The copy is
     removed when the application ends.
     """
-    return materialize_counting(rows)[0]
+    folder = _stage_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return _read_back(rows, folder)
 
 
 def materialize_counting(rows: DataFrame, **totals: Column) -> tuple[DataFrame, Counts]:
     """Like ``materialize``, with the counts of ``write_counting``."""
-    spark = rows.sparkSession
-    folder = new_folder(spark, "stage")
+    folder = _stage_folder(rows.sparkSession)
     counts = write_counting(rows, lambda counted: counted.write.parquet(folder), **totals)
+    return _read_back(rows, folder), counts
+
+
+def _stage_folder(spark: SparkSession) -> str:
+    folder = new_folder(spark, "stage")
     file_system, path = hadoop_path(spark, folder)
+    file_system.mkdirs(path)
     file_system.deleteOnExit(path)
-    return spark.read.schema(rows.schema).parquet(folder), counts
+    return f"{folder}/rows"
+
+
+def _read_back(rows: DataFrame, folder: str) -> DataFrame:
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def replace_table(rows: DataFrame, root: str, name: str) -> DataFrame:
     """Store ``rows`` as the Parquet table ``name`` under ``root``, and return them as stored."""
     folder = f"{root}/{name}"
     rows.write.mode("overwrite").parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return _read_back(rows, folder)
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:

@@ -13,7 +13,7 @@ from voltmart.operators.ranking import latest_rows
 from voltmart.plans.history.sightings import scraped_price
 from voltmart.schemas import BRONZE_FILES, CAR, LISTING, LISTING_KEY, VALUE_FIGURES
 from voltmart.sources.batch_table import BatchTable, MergedTable
-from voltmart.sources.csv_text import clean_cells, file_records, file_report, split_files
+from voltmart.sources.csv_text import clean_cells, file_records, file_report
 from voltmart.sources.pages import fetch_succeeded, page_listings, parse_pages
 from voltmart.sources.tables import on_all_cores, read_table, stream_table
 from voltmart.streaming.batches import first_deliveries, run_batches, stream_folder
@@ -61,11 +61,10 @@ def stream_csv_bronze_load(spark: SparkSession, data_dir: str, out_dir: str | No
 
     def apply(files: DataFrame, batch_no: int) -> None:
         files = on_all_cores(files, "file_id")
-        report = computed_once(file_report(split_files(files)))
-        if rejected := quarantine.append(batch_no, report.where("status != 'ok'")):
+        if rejected := quarantine.append(batch_no, file_report(files).where("status != 'ok'")):
             logger.warning("%d files of batch %d are rejected; see %s", rejected, batch_no, quarantine.folder)
         accepted = files.join(quarantine.read_last_batch(), "file_id", "left_anti")
-        bronze.append(batch_no, clean_cells(file_records(split_files(accepted), "file_id")))
+        bronze.append(batch_no, clean_cells(file_records(accepted, "file_id")))
 
     run_batches(stream_table(spark, data_dir, "scrape_files"), root, apply)
     return bronze.read()
@@ -91,5 +90,5 @@ def stream_silver_listings(spark: SparkSession, data_dir: str, out_dir: str | No
         scraped_price(),
         figure("range_raw").alias("range_miles"),
     )
-    run_batches(typed.where("company IS NOT NULL"), root, apply)
+    run_batches(computed_once(typed).where("company IS NOT NULL"), root, apply)
     return silver.read()

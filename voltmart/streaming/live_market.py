@@ -111,6 +111,7 @@ def stream_current_top_value(spark: SparkSession, data_dir: str, out_dir: str |
     """Keep the 20 best-value cars, going by each car's latest figures if those are plausible.
 
     Every car's latest figures are stored, because any of them may move up when a ranked car gets dearer.
+    Only a batch that mentions a ranked car has all of them ranked again.
     """
     root = stream_folder(spark, out_dir, "top_value")
     cars = MergedTable(spark, f"{root}/latest_offers", LATEST_OFFERS, latest_sightings)
@@ -118,7 +119,12 @@ def stream_current_top_value(spark: SparkSession, data_dir: str, out_dir: str |
 
     def apply(seen: DataFrame, batch_no: int) -> None:
         cars.add(batch_no, seen)
-        ranking.replace(batch_no, _best_value(cars.read()))
+        leaders = ranking.read().drop("value_score")
+        if ranking.last_batch is not None and seen.join(leaders, list(LISTING_KEY), "left_semi").isEmpty():
+            contenders = leaders.unionByName(cars.read_changed(LISTING_KEY), allowMissingColumns=True)
+        else:
+            contenders = cars.read()
+        ranking.replace(batch_no, _best_value(contenders))
 
     records = stream_table(spark, data_dir, "scraped_listings")
     run_batches(sightings(records, figure("range_raw").alias("range_miles")), root, apply)
