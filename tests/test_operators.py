@@ -129,3 +129,8 @@ def test_near_match_on_every_short_text(spark):
     wanted = spark.createDataFrame([(text,) for text in texts], "text string")
     matches = nearest_within_one_edit(wanted, spark.createDataFrame(known, "id bigint, text string"), "text", "id")
     assert tuples_of(matches, "text", "id", "edit_distance") == expected
+
+
+def test_near_match_answers_at_once_for_a_huge_text(spark):
+    wanted, known = spark.sql("SELECT repeat('ab', 500000) AS text"), spark.sql("SELECT 1 AS id, 'ab' AS text")
+    assert tuples_of(nearest_within_one_edit(wanted, known, "text", "id"), "id") == [(None,)]

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.support import assert_matches_sql, assert_same_rows, land, rows_of, run_sql, settings, table_rows, tuples_of
-from voltmart.plans.quality.loaded_star import orphans
+from voltmart.plans.quality.loaded_star import orphans, post_load_validation
 from voltmart.plans.warehouse import gold, plain_sql, refresh, silver, views
+from voltmart.plans.warehouse.bronze import bronze_load
 from voltmart.plans.warehouse.load import start_load
 from voltmart.plans.warehouse.scrape import NoListingsFound
 from voltmart.plans.warehouse.star import Star
@@ -177,6 +178,15 @@ def test_rebuild_from_csv(spark, data_dir):
     assert Counter(tuples_of(analytics, "manufacturer_name", "model_name", "price_gbp", "range_miles")) == expected
 
 
+def test_layers_can_be_loaded_one_by_one_and_checked_in_place(spark, awkward_dir, out_dir):
+    bronze_load(spark, awkward_dir, out_dir)
+    silver.silver_load(spark, out_dir, out_dir)
+    gold.gold_load(spark, out_dir, out_dir)
+    at_once = rows_of(refresh.csv_to_analytics_rebuild(spark, awkward_dir))
+    assert_same_rows(rows_of(Warehouse.open(spark, out_dir).read(GOLD_EV_SUMMARY).select(*ANALYTICS)), at_once)
+    assert post_load_validation(spark, out_dir).first().checked_rows == len(at_once)
+
+
 def test_a_warehouse_is_found_again_after_the_catalog_forgot_it(spark, awkward_dir, tmp_path):
     root = str(tmp_path / "it's 100% a warehouse")
     loaded = rows_of(gold.gold_load(spark, awkward_dir, root))

@@ -1,6 +1,6 @@
 """Matching texts that are at most one edit apart, without comparing every text with every other."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltmart.functions.text import fingerprint
@@ -14,13 +14,16 @@ def nearest_within_one_edit(wanted: DataFrame, known: DataFrame, text: str, know
     pattern however many known texts look alike.
     """
     index = _patterns(known, text).groupBy("pattern", F.col("covered").alias("known_covered"))
-    candidates = _patterns(wanted, text).join(index.agg(F.min(known_id).alias(known_id)), "pattern", "left")
+    # Patterns cost the square of a text's length, so none are made for a text that is too long to match.
+    longest = known.select(F.max(F.length(text))).scalar()
+    patterns = _patterns(wanted, text, only_if=F.length(text) <= longest + 1)
+    candidates = patterns.join(index.agg(F.min(known_id).alias(known_id)), "pattern", "left")
     distance = F.greatest("covered", "known_covered").alias("edit_distance")
     best = F.min(F.when(F.col(known_id).isNotNull(), F.struct(distance, known_id))).alias("best")
     return candidates.groupBy(*wanted.columns).agg(best).select(*wanted.columns, "best.*")
 
 
-def _patterns(rows: DataFrame, text: str) -> DataFrame:
+def _patterns(rows: DataFrame, text: str, only_if: Column | None = None) -> DataFrame:
     """The text with one wildcard, in every place: on a character (``covered`` is 1) or between two (0).
 
     Two texts share a pattern exactly if they are at most one edit apart, and one that covers no
@@ -28,6 +31,7 @@ def _patterns(rows: DataFrame, text: str) -> DataFrame:
     """
     covering = rows.withColumn("covered", F.explode(F.array(F.lit(0), F.lit(1))))
     last_place = F.length(text) - F.col("covered")
-    placed = covering.where(last_place >= 0).withColumn("place", F.explode(F.sequence(F.lit(0), last_place)))
+    places = F.when(last_place >= 0, F.sequence(F.lit(0), last_place))
+    placed = covering.withColumn("place", F.explode_outer(places if only_if is None else F.when(only_if, places)))
     before, after = F.left(text, "place"), F.substr(text, F.col("place") + F.col("covered") + 1)
-    return placed.withColumn("pattern", fingerprint(before, after))
+    return placed.withColumn("pattern", F.when(F.col("place").isNotNull(), fingerprint(before, after)))

@@ -1,7 +1,5 @@
 """The brand summary, kept current from monthly deliveries without reading the history again."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +11,6 @@ from voltmart.sources.batch_table import BatchTable
 from voltmart.sources.storage import output_folder
 from voltmart.sources.tables import read_table
 
-logger = logging.getLogger(__name__)
-
 
 class RunningBrandSummary:
     """Two stored tables: each car's latest sighting, and the summary of those per brand.
@@ -43,7 +39,6 @@ class RunningBrandSummary:
             F.max("price_gbp").alias("max_price_gbp"),
         )
         self.brands.replace(delivery_no, summary)
-        logger.info("Applied delivery %d", delivery_no)
 
 
 def brand_summary_incremental(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -74,15 +74,18 @@ def selector_coverage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def spec_label_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each specification label with its use over time, to find those that the scraper does not know.
 
-    Labels are counted within their page first, so counting a label's pages needs no distinct over pages.
+    Each page lists its distinct labels ahead of all its labels, so counting a label's pages needs no
+    shuffle of page ids.
     """
-    pages = parse_pages(read_pages(spark, data_dir)).selectExpr(
-        "fetched_at", "sort_array(flatten(array_compact(items.blocks)).label) AS labels"
+    pages = parse_pages(read_pages(spark, data_dir))
+    labels = pages.selectExpr("fetched_at", "flatten(array_compact(items.blocks)).label AS labels")
+    uses = labels.withColumn("distinct_labels", F.size(F.array_distinct("labels"))).selectExpr(
+        "fetched_at", "distinct_labels", "posexplode(array_distinct(labels) || labels) AS (position, label)"
     )
-    blocks = pages.selectExpr("fetched_at", "labels", "posexplode(labels) AS (position, label)")
-    report = blocks.groupBy("label").agg(
-        F.count("*").alias("block_count"),
-        F.count_if(F.expr("label IS DISTINCT FROM get(labels, position - 1)")).alias("page_count"),
+    once_per_page = F.col("position") < F.col("distinct_labels")
+    report = uses.groupBy("label").agg(
+        F.count_if(~once_per_page).alias("block_count"),
+        F.count_if(once_per_page).alias("page_count"),
         F.min("fetched_at").alias("first_seen"),
         F.max("fetched_at").alias("last_seen"),
     )

@@ -115,6 +115,9 @@ class Table:
     name: str
     columns: Columns
 
+    def folder(self, root: str) -> str:
+        return f"{root}/{self.layer}/{self.name}"
+
 
 LAYERS = ("bronze", "silver", "gold")
 BRONZE = Table("bronze", "bronze", {"id": "bigint", "file_id": "bigint", "row_no": "int", **LISTING})

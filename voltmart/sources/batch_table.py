@@ -4,6 +4,7 @@ A batch is written to a folder of its own and counts as soon as Spark has put it
 there. A stop in mid-write therefore leaves the table as it was, and a replayed batch is skipped.
 """
 
+import logging
 import uuid
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
@@ -13,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from voltmart.schemas import Columns, conform, ddl
 from voltmart.sources.storage import hadoop_path, matching_paths, write_counting
 
+logger = logging.getLogger(__name__)
+
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
@@ -80,6 +83,7 @@ class BatchTable:
         )
         self._written_here.add(part)
         self._take(part)
+        logger.info("Batch %d wrote %d rows to %s", batch_no, counts["rows_written"], self.folder)
         return counts["rows_written"]
 
     def _take(self, part: _Part) -> None:

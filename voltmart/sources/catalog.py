@@ -42,8 +42,7 @@ class Warehouse:
         """Create the table and its namespace where they are missing, and return its full name."""
         name = f"{self.namespace(table.layer)}.{table.name}"
         if not self.spark.catalog.tableExists(name):
-            layer_folder = f"{self.root}/{table.layer}"
-            folder = f"{layer_folder}/{table.name}"
+            layer_folder, folder = f"{self.root}/{table.layer}", table.folder(self.root)
             make_folder(self.spark, folder)
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.namespace(table.layer)} {_location(layer_folder)}")
             self.spark.sql(f"CREATE TABLE {name} ({ddl(table.columns)}) USING parquet {_location(folder)}")

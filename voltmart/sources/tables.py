@@ -1,10 +1,20 @@
-"""The input tables: Parquet files or folders called ``<name>.parquet`` in one data folder."""
+"""The input tables: Parquet files or folders called ``<name>.parquet`` in one data folder.
+
+A warehouse's folder can serve as the data folder too, so any check or analysis can follow a load.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltmart.schemas import INPUT_TABLES, ddl
+from voltmart.schemas import BRONZE, INPUT_TABLES, SILVER_MANUFACTURER, SILVER_SPECS, SILVER_VEHICLE, ddl
 from voltmart.settings import FILES_PER_BATCH
-from voltmart.sources.storage import is_file
+from voltmart.sources.storage import exists, is_file
+
+_IN_A_WAREHOUSE = {
+    "bronze_listings": BRONZE,
+    "manufacturers": SILVER_MANUFACTURER,
+    "vehicles": SILVER_VEHICLE,
+    "vehicle_specs": SILVER_SPECS,
+}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -12,7 +22,10 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(ddl(INPUT_TABLES[name])).parquet(table_path(data_dir, name))
+    path, loaded = table_path(data_dir, name), _IN_A_WAREHOUSE.get(name)
+    if loaded and not exists(spark, path) and exists(spark, loaded.folder(data_dir)):
+        path = loaded.folder(data_dir)
+    return spark.read.schema(ddl(INPUT_TABLES[name])).parquet(path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
