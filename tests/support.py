@@ -55,7 +55,10 @@ def land(data_dir: Path, **tables: Iterable[dict]) -> str:
         folder.mkdir(parents=True, exist_ok=True)
         schema = pa.schema({column: ARROW_TYPES[kind] for column, kind in INPUT_TABLES[name].items()})
         file = folder / f"part-{len(list(folder.iterdir())):03d}.parquet"
-        pq.write_table(pa.Table.from_pylist(list(rows), schema), file)
+        # A running stream must never see half a file, and it ignores hidden ones.
+        hidden = file.with_name(f".{file.name}")
+        pq.write_table(pa.Table.from_pylist(list(rows), schema), hidden)
+        hidden.rename(file)
     return str(data_dir)
 
 

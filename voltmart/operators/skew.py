@@ -67,7 +67,7 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id:
 def many_to_many_join(left: DataFrame, right: DataFrame, key: str, left_id: str, right_id: str) -> DataFrame:
     """An inner join in which both sides repeat the key, ``right`` at least as often as ``left``.
 
-    The matches of a hot key are laid out as a grid with about as many cells as there are tasks. A cell
+    The matches of a hot key are laid out as a grid with up to 16 cells for each task. A cell
     gets one slice of either side, so no task receives a whole side or writes more than its share.
     """
     left, right = left.dropna(subset=key), right.dropna(subset=key)
@@ -75,7 +75,7 @@ def many_to_many_join(left: DataFrame, right: DataFrame, key: str, left_id: str,
     if hot is None:
         return left.join(right, key)
     partitions = partition_count(left.sparkSession)
-    side = F.least(F.col("slices"), F.lit(2 * math.isqrt(partitions) + 1))
+    side = F.least(F.col("slices"), F.lit(4 * math.isqrt(partitions)))
     cell = [key, "left_slice", "right_slice"]
 
     def to_cells(rows: DataFrame, row_id: str, own_slice: str, other_slice: str) -> DataFrame:

@@ -8,7 +8,7 @@ from voltmart.functions.parsing import FIGURE_SOURCES, digit_price, figure, pric
 from voltmart.functions.text import fingerprint, trimmed
 from voltmart.operators.ranking import most_frequent
 from voltmart.operators.skew import lookup_join
-from voltmart.schemas import FIGURES, LISTING_COLUMNS
+from voltmart.schemas import FIGURES, LISTING_COLUMNS, LISTING_KEY
 from voltmart.sources.storage import materialize, output_folder, replace_table
 from voltmart.sources.tables import on_all_cores, read_table
 
@@ -52,12 +52,13 @@ def parse_failures(bronze: DataFrame) -> DataFrame:
 def surplus_rows(bronze: DataFrame) -> DataFrame:
     """The rows that equal one with a smaller id in all 16 trimmed columns, and the id that is kept for them.
 
-    Only ids and a SHA-256 of the content are shuffled, and a huge group of copies is salted.
+    A SHA-256 of the content is shuffled in place of the columns, and a huge group of copies is salted.
     """
     content = fingerprint(*map(trimmed, LISTING_COLUMNS)).alias("content")
-    rows = materialize(bronze.select("id", content))
+    rows = materialize(bronze.select("id", content, *(trimmed(name).alias(name) for name in LISTING_KEY)))
     groups = rows.groupBy("content").agg(F.min("id").alias("kept_id"), F.count("*").alias("copies"))
-    return lookup_join(rows, groups.where("copies > 1"), ["content"], "id").where("id != kept_id").drop("content")
+    copies = lookup_join(rows, groups.where("copies > 1"), ["content"], "id")
+    return copies.where("id != kept_id").select("id", "kept_id", "copies", *LISTING_KEY)
 
 
 def dq_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,13 +83,11 @@ def dq_value_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_duplicate_listings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List the raw rows that repeat an earlier one in every field, and store the raw table without them."""
-    bronze = read_table(spark, data_dir, "bronze_listings")
-    spread = on_all_cores(bronze, "id")
-    surplus = materialize(surplus_rows(spread))
-    kept = spread.join(surplus, "id", "left_anti")
+    bronze = on_all_cores(read_table(spark, data_dir, "bronze_listings"), "id")
+    surplus = materialize(surplus_rows(bronze))
+    kept = bronze.join(surplus, "id", "left_anti")
     replace_table(kept, output_folder(spark, out_dir, "duplicates"), DEDUPLICATED_TABLE)
-    names = bronze.select("id", trimmed("company").alias("company"), trimmed("model").alias("model"))
-    return surplus.join(names, "id")
+    return surplus
 
 
 def dq_price_rule_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:

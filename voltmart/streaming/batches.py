@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from voltmart.settings import POLL_SECONDS
 from voltmart.sources.batch_table import BatchTable
-from voltmart.sources.storage import output_folder
+from voltmart.sources.storage import exists, output_folder
 
 
 def stream_folder(spark: SparkSession, out_dir: str | None, name: str) -> str:
@@ -22,9 +22,12 @@ def stream_folder(spark: SparkSession, out_dir: str | None, name: str) -> str:
 
 def run_batches(stream: DataFrame, root: str, apply: Callable[[DataFrame, int], None]) -> None:
     """Call ``apply`` with each batch and its number, going on from the checkpoint under ``root``."""
-    seconds = POLL_SECONDS.of(stream.sparkSession)
+    spark, checkpoint = stream.sparkSession, f"{root}/checkpoint"
+    if exists(spark, root) and not exists(spark, checkpoint):
+        raise RuntimeError(f"The tables in {root} have lost their checkpoint, so batch numbers would repeat.")
+    seconds = POLL_SECONDS.of(spark)
     trigger = {"processingTime": f"{seconds} seconds"} if seconds else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{root}/checkpoint")
+    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     query = writer.trigger(**trigger).start()
     try:
         query.awaitTermination()
