@@ -91,14 +91,17 @@ class _TreeParser(HTMLParser):
         depths = [depth for depth, node in enumerate(self.open) if node.tag == tag]
         if depths:
             del self.open[depths[-1] :]
+        self._end_text()
 
     def handle_data(self, data):
-        content = self.open[-1].content
+        content = [] if self.open[-1].tag in ("script", "style") else self.open[-1].content
         content.append(content.pop() + data if content and isinstance(content[-1], str) else data)
 
-    def handle_comment(self, data):
+    def _end_text(self, *_):
         self.open[-1].content.append("")
 
+    handle_comment = handle_decl = handle_pi = _end_text
+
 
 def fetch_failed(page: dict) -> bool:
     return page["http_status"] is None or page["http_status"] >= 400

@@ -5,6 +5,7 @@ import logging
 from collections import Counter, defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 from pathlib import Path
+from random import Random
 
 import pytest
 
@@ -97,6 +98,26 @@ def test_hostile_markup_is_read_to_its_end(junk):
     assert [item["company"] for item in markup.page_reader()(junk + card("Aura"))["items"]] == ["Aura"]
 
 
+def test_random_tag_soup_is_read_as_by_the_standard_library(spark, tmp_path):
+    pieces = [
+        '<div class="list-item">', "<DIV CLASS='x list-item'>", "<div class=list-item>", '<div class="list-item"/>',
+        '<div title="a>b"\nclass = "list&#45;item">', "<div class>", "</div>", "</DIV x>", "<a>", '<a class="title">',
+        "<a href=/x/>", "</a>", "<span>", "<span>", '<span class="model">', '<span class="hidden">', "</span>", "<br>",
+        "</br>", "<p>", "A", " B ", "&amp;", "&nbsp;", "&pound5", "&bogus;", " < ", ">", "<!-- <a> -->", "<?x?>",
+        '<SCRIPT type="x"><a></SCRIPT>', "<style>a{}</style>",
+    ]
+    random = Random(6)
+    pages = [page(page_id, "".join(random.choices(pieces, k=40))) for page_id in range(2000)]
+    listings = scrape_listings_to_csv(spark, land(tmp_path, listing_pages=pages))
+    assert_same_rows(rows_of(listings), brute_force.listings(pages))
+
+
+@pytest.mark.parametrize("ending", ["<b cla", '<b class="x', "<!-- <span>Decoy</span>", "<script>let a"])
+def test_markup_that_is_cut_off_is_not_text(ending):
+    (item,) = markup.page_reader()(f'<div class="list-item"><a><span>Aura{ending}')["items"]
+    assert item["company"] == "Aura"
+
+
 def test_spec_blocks(spark, data_dir):
     expected = []
     for fetched in table_rows(data_dir, "listing_pages"):
