@@ -59,4 +59,5 @@ def folded(name: ColumnOrName) -> Column:
     def without_marks(names: pa.Array) -> pa.Array:
         return pc.replace_substring_regex(pc.utf8_normalize(names, "NFD"), r"\p{M}+", "")
 
-    return F.lower(without_marks(name))
+    beyond_ascii = F.when(F.octet_length(name) > F.length(name), as_column(name))
+    return F.lower(F.coalesce(without_marks(beyond_ascii), name))
