@@ -69,9 +69,11 @@ def _features(figures: dict[str, int], categories: dict[str, tuple[str, ...]]) -
 
 
 def _with_features(rows: DataFrame, features: dict[str, str]) -> DataFrame:
-    """Add each feature as a column, and all of them as the vector that MLlib trains on."""
-    columns = rows.selectExpr("*", *(f"{term} AS {name}" for name, term in features.items()))
-    return columns.withColumn("features", array_to_vector(F.expr(f"array({', '.join(features)})")))
+    return rows.selectExpr("*", *(f"{term} AS {name}" for name, term in features.items()))
+
+
+def _vector(terms: Iterable[str]) -> Column:
+    return array_to_vector(F.expr(f"array({', '.join(terms)})")).alias("features")
 
 
 def _linear(features: Iterable[str], weights: Iterable[float], intercept: float) -> Column:
@@ -103,7 +105,8 @@ def estimate_prices(facts: DataFrame) -> tuple[DataFrame, dict]:
     weight = f"nvl2({_log_to_typical('price_gbp', TYPICAL_PRICE)}, 1D, {SLIP_WEIGHT}D)"
     rows = _with_features(rows.selectExpr("*", "ln(price_gbp) AS label", f"{weight} AS weight"), features)
     if counts["training"]:
-        model = LinearRegression(weightCol="weight", regParam=1e-4, solver="normal").fit(rows.where(_is_training()))
+        examples = rows.where(_is_training()).select("label", "weight", _vector(features))
+        model = LinearRegression(weightCol="weight", regParam=1e-4, solver="normal").fit(examples)
         rows = rows.withColumn("prediction", _linear(features, model.coefficients.toArray(), model.intercept))
     else:
         rows = rows.withColumn("prediction", F.lit(math.log(TYPICAL_PRICE)))
@@ -131,11 +134,15 @@ def estimate_prices(facts: DataFrame) -> tuple[DataFrame, dict]:
 
 
 def estimate_classes(cars: DataFrame) -> tuple[DataFrame, dict]:
-    """The estimates of a multinomial logistic regression for all but the training rows, and its holdout accuracy."""
+    """The estimates of a multinomial logistic regression for all but the training rows, and its holdout accuracy.
+
+    A class belongs to a vehicle, so a vehicle's rows are averaged into one example. One with very many
+    rows would otherwise pull all estimates towards its class.
+    """
     figures = {**TYPICAL_FIGURES, "price_gbp": TYPICAL_PRICE}
     role = _role(F.col("class").isin(*CLASS_NAMES)).alias("row_role")
     rows, counts = materialize_counting(
-        cars.select("spec_id", "drivetrain", "class", *figures, role),
+        cars.select("spec_id", "vehicle_id", "drivetrain", "class", *figures, role),
         **{name: F.count_if(_is_training() & (F.col("class") == name)) for name in CLASS_NAMES},
     )
     commonest = max(CLASS_NAMES, key=counts.get)
@@ -143,8 +150,10 @@ def estimate_classes(cars: DataFrame) -> tuple[DataFrame, dict]:
     if len(learnable) > 1:
         features = _features(figures, {"drivetrain": DRIVETRAIN_CODES})
         label = F.array_position(F.lit(learnable), F.col("class")) - 1
-        rows = _with_features(rows.withColumn("label", label), features)
-        model = LogisticRegression(family="multinomial", regParam=1e-4, maxIter=15).fit(rows.where(_is_training()))
+        rows = _with_features(rows, features)
+        vehicles = rows.where(_is_training()).groupBy("vehicle_id", label.alias("label"))
+        examples = vehicles.agg(_vector(f"avg({name})" for name in features))
+        model = LogisticRegression(family="multinomial", regParam=1e-4, maxIter=15).fit(examples)
         planes = zip(model.coefficientMatrix.toArray(), model.interceptVector.toArray())
         scores = [_linear(features, weights, intercept) for weights, intercept in planes]
         likeliest = F.array_position(F.array(*scores), F.greatest(*scores)).cast("int")

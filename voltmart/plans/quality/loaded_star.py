@@ -128,7 +128,7 @@ def dq_spec_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _first_facts(star: Star) -> DataFrame:
-    """Fact rows that include the first five. Unless nearly all early specs are orphans, nothing is shuffled."""
+    """Fact rows that include the first five. Unless nearly all early specs are orphans, no table is shuffled."""
     early = star._replace(specs=F.broadcast(star.specs.orderBy("spec_id").limit(PREVIEW_PROBE_ROWS)))
     found = early.facts().orderBy("spec_id").limit(PREVIEW_ROWS).toArrow()
     return star.specs.sparkSession.createDataFrame(found) if found.num_rows == PREVIEW_ROWS else star.facts()

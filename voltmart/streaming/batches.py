@@ -10,6 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltmart.functions.calendar import day_of
 from voltmart.settings import POLL_SECONDS
 from voltmart.sources.batch_table import BatchTable
 from voltmart.sources.storage import exists, output_folder
@@ -38,12 +39,14 @@ def run_batches(stream: DataFrame, root: str, apply: Callable[[DataFrame, int],
 def first_deliveries(ledger: BatchTable, batch_no: int, records: DataFrame) -> DataFrame:
     """Append to the ``ledger`` the records whose id it has not seen, once each, and return them as stored.
 
-    Records with the same id are copies. So a copy can only be among the stored rows within the batch's
-    own span of ids, and Parquet's statistics let the scan skip the rest.
+    Records with the same id are copies. So only stored rows within the batch's span of ids are read, the
+    rest being skipped by Parquet's statistics, and only those of the batch's scrape dates are compared.
     """
     fresh = records.distinct()
     if ledger.last_batch is not None and not ledger.has_batch(batch_no):
-        lowest, highest = records.agg(F.min("record_id"), F.max("record_id")).first()
-        fresh = fresh.join(ledger.read().where(F.col("record_id").between(lowest, highest)), "record_id", "left_anti")
+        scrape_date = day_of("scraped_at")
+        lowest, highest, dates = records.agg(F.min("record_id"), F.max("record_id"), F.collect_set(scrape_date)).first()
+        stored = ledger.read().where(F.col("record_id").between(lowest, highest) & scrape_date.isin(dates))
+        fresh = fresh.join(stored, "record_id", "left_anti")
     ledger.append(batch_no, fresh)
     return ledger.read_last_batch()
