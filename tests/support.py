@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from voltmart.schemas import INPUT_TABLES
-from voltmart.settings import HOT_KEY_ROWS, HOT_PAIR_ROWS, LINKS_PER_TASK
+from voltmart.settings import HOT_KEY_ROWS, HOT_PAIR_ROWS
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -27,7 +27,6 @@ ARROW_TYPES = {
 AS_IF_LARGE = {
     HOT_KEY_ROWS.key: 10,
     HOT_PAIR_ROWS.key: 10,
-    LINKS_PER_TASK.key: 3,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.coalescePartitions.enabled": False,
 }

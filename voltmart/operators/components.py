@@ -1,19 +1,18 @@
-"""Connected components by shrinking the graph again and again.
+"""Connected components by shrinking the graph again and again, until no link is left.
 
 Every node moves to the neighbour with the smallest hash, a new hash being used in each pass. That is
 expected to remove at least a quarter of the nodes, so even one long chain takes few passes (Bögeholz,
 Brand and Todor, "In-database connected component analysis", 2020).
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltmart.settings import LINKS_PER_TASK
 from voltmart.sources.storage import materialize, materialize_counting
 
+# Following the moves back is one join per pass. The plan is cut after this many.
+JOINS_PER_PLAN = 8
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For ``links`` between the bigint nodes ``a`` and ``b``: each ``node`` and its ``component``.
@@ -22,18 +21,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     Every pass is stored, so a lost executor costs part of one pass, and every join is between two
     plain shuffles, where adaptive execution splits the links of a hub.
     """
-    small_enough = LINKS_PER_TASK.of(links.sparkSession)
     passes = []
     links, counts = materialize_counting(_without_repeats(links))
-    while counts["rows_written"] > small_enough:
+    while counts["rows_written"]:
         moves = materialize(_moves(links, seed=len(passes)))
         passes.append(moves)
         links, counts = materialize_counting(_without_repeats(_move_end(_move_end(links, "a", moves), "b", moves)))
 
-    components = materialize(_finish(links))
-    for moves in reversed(passes):
+    components = links.limit(0).toDF("node", "component")
+    for moves_left, moves in reversed(list(enumerate(passes))):
         followed = moves.join(components.withColumnRenamed("node", "target"), "target", "left")
-        components = materialize(followed.select("node", F.coalesce("component", "target").alias("component")))
+        components = followed.select("node", F.coalesce("component", "target").alias("component"))
+        if moves_left % JOINS_PER_PLAN == 0:
+            components = materialize(components)
     return components
 
 
@@ -54,26 +54,3 @@ def _moves(links: DataFrame, seed: int) -> DataFrame:
 
 def _move_end(links: DataFrame, end: str, moves: DataFrame) -> DataFrame:
     return links.join(moves.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("target", end)
-
-
-def _finish(links: DataFrame) -> DataFrame:
-    """Union-find over links that were counted and found few enough for one task."""
-
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents: dict[int, int] = {}
-
-        def root(node: int) -> int:
-            while (parent := parents.setdefault(node, node)) != node:
-                parents[node] = parents[parent]
-                node = parents[parent]
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                parents[root(b)] = root(a)
-        nodes = list(parents)
-        yield pa.record_batch(
-            {"node": pa.array(nodes, pa.int64()), "component": pa.array(map(root, nodes), pa.int64())}
-        )
-
-    return links.coalesce(1).mapInArrow(label, "node bigint, component bigint")

@@ -20,9 +20,6 @@ HOT_KEY_ROWS = Setting("spark.voltmart.hotKeyRows", 10_000)
 # The same for a many-to-many join, whose output is the square of a key's rows.
 HOT_PAIR_ROWS = Setting("spark.voltmart.hotPairRows", 500)
 
-# A graph is shrunk until it has no more links than this, which one task can finish.
-LINKS_PER_TASK = Setting("spark.voltmart.linksPerTask", 200_000)
-
 # The most files that a stream takes in one batch.
 FILES_PER_BATCH = Setting("spark.voltmart.stream.filesPerBatch", 10_000)
 
