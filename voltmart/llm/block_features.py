@@ -1,7 +1,6 @@
 """The numbers by which a text block is classified: its words and links, its neighbours', and its place."""
 
-from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -36,6 +35,11 @@ class Features(NamedTuple):
     before_headline: bool
     with_headline: bool
     with_lead: bool
+    in_lead_group: bool
+    in_twin_of_lead_group: bool
+    depth_below_lead: int
+    group_opening_words: int
+    group_opens_with_heading: bool
     group_link_density: float
     group_share: float
 
@@ -45,79 +49,99 @@ def describe_blocks(page: Page) -> list[Features]:
     if not blocks:
         return []
     unlinked = [block.words * (1 - block.link_density) for block in blocks]
-    unlinked_before = list(accumulate(unlinked, initial=0))
-    words_before = list(accumulate((block.words for block in blocks), initial=0))
-
-    def unlinked_in(element: Element) -> float:
-        return unlinked_before[element.stop] - unlinked_before[element.start]
-
-    headline = _headline(page)
-    article = next((element for element in reversed(page.articles) if headline in element.blocks), None)
-
-    def is_wrapper(frame: Element) -> bool:
-        """Like a form around the whole page, or a layout named after its sidebar."""
-        around_article = article is not None and frame.start <= article.start and article.stop <= frame.stop
-        return around_article or (headline in frame.blocks and 2 * unlinked_in(frame) > unlinked_before[-1])
-
-    framed = _covered((frame for frame in page.frames if not is_wrapper(frame)), len(blocks))
-    plain = [0 if in_frame else words for words, in_frame in zip(unlinked, framed)]
     groups = [_group(block) for block in blocks]
-    lead = _lead(plain, groups, headline)
-    article = article or next((element for element in reversed(page.articles) if lead in element.blocks), None)
+    group_words, group_unlinked = _totals(groups, (block.words for block in blocks)), _totals(groups, unlinked)
+    page_unlinked = sum(unlinked)
+
+    headline = _headline(page, unlinked)
+    framed = _covered(_true_frames(page, headline, unlinked), len(blocks))
+    lead = _lead(page, [0 if in_frame else words for words, in_frame in zip(unlinked, framed)], groups, headline)
+    article = _article_around(page, headline) or _article_around(page, lead)
     story = groups[lead]
     while headline >= 0 and headline not in story.blocks:
         story = story.container
 
+    neighbourhoods = zip([_NO_BLOCK, *blocks], blocks, [*blocks[1:], _NO_BLOCK], groups)
     return [
         Features(
-            block.words,
-            block.link_density,
-            previous.words,
-            previous.link_density,
-            following.words,
-            following.link_density,
-            block.element.box == "p",
-            block.element.box in _HEADINGS,
-            block.element.box in _ITEMS,
-            framed[at],
-            block.element.named_article,
-            article is not None and article.start <= at < article.stop,
-            article is not None and not article.start <= at < article.stop,
-            at == headline,
-            at < headline,
-            story.start <= at < story.stop,
-            groups[lead].start <= at < groups[lead].stop,
-            1 - unlinked_in(group) / (words_before[group.stop] - words_before[group.start]),
-            unlinked_in(group) / (unlinked_before[-1] + 1),
-        )
-        for at, (previous, block, following, group) in enumerate(
-            zip([_NO_BLOCK, *blocks], blocks, [*blocks[1:], _NO_BLOCK], groups)
+            words=block.words,
+            link_density=block.link_density,
+            previous_words=previous.words,
+            previous_link_density=previous.link_density,
+            next_words=following.words,
+            next_link_density=following.link_density,
+            is_paragraph=block.element.box == "p",
+            is_heading=block.element.box in _HEADINGS,
+            is_item=block.element.box in _ITEMS,
+            in_frame=framed[at] and at != headline,
+            named_article=block.element.named_article,
+            in_article=article is not None and article.start <= at < article.stop,
+            outside_article=article is not None and not article.start <= at < article.stop,
+            is_headline=at == headline,
+            before_headline=at < headline,
+            with_headline=story.start <= at < story.stop,
+            with_lead=groups[lead].start <= at < groups[lead].stop,
+            in_lead_group=group is groups[lead],
+            in_twin_of_lead_group=_kind(group) == _kind(groups[lead]),
+            depth_below_lead=group.depth - groups[lead].depth,
+            group_opening_words=blocks[group.start].words,
+            group_opens_with_heading=blocks[group.start].element.box in _HEADINGS,
+            group_link_density=1 - group_unlinked[group] / group_words[group],
+            group_share=group_unlinked[group] / (page_unlinked + 1),
         )
+        for at, (previous, block, following, group) in enumerate(neighbourhoods)
     ]
 
 
-def _headline(page: Page) -> int:
-    """The heading most likely to be the article's, or -1. In a frame only the page's title can vouch for one."""
+def _kind(group: Element) -> tuple:
+    """The sections of one text are siblings with the same markup. A bare div or cell resembles nothing."""
+    return group.container, group.tag, group.attributes if group.tag == "section" or "=" in group.attributes else group
+
+
+def _totals(groups: list[Element], amounts: Iterable[float]) -> dict[Element, float]:
+    totals = dict.fromkeys(groups, 0.0)
+    for group, amount in zip(groups, amounts):
+        totals[group] += amount
+    return totals
+
+
+def _article_around(page: Page, block: int) -> Element | None:
+    return next((element for element in reversed(page.articles) if block in element.blocks), None)
+
+
+def _true_frames(page: Page, headline: int, unlinked: list[float]) -> Iterator[Element]:
+    """Leave out those that wrap the article, like a form around the whole page or a layout named after its sidebar."""
+    article, before = _article_around(page, headline), list(accumulate(unlinked, initial=0))
+    for frame in page.frames:
+        around_article = article is not None and frame.start <= article.start and article.stop <= frame.stop
+        most_of_page = 2 * (before[frame.stop] - before[frame.start]) > before[-1]
+        if not (around_article or (most_of_page and headline in frame.blocks)):
+            yield frame
+
+
+def _headline(page: Page, unlinked: list[float]) -> int:
+    """The heading most likely to be the article's, or -1: best an h1 that the title repeats and that prose follows."""
     framed, in_article = _covered(page.frames, len(page.blocks)), _covered(page.articles, len(page.blocks))
     best, best_merit = -1, 0.0
     for at, block in enumerate(page.blocks):
-        if block.element.box in _HEADINGS:
-            titled = len(block.text) / len(page.title) if block.text in page.title else 0
-            merit = 3 * titled + (block.element.box == "h1") * (1 + in_article[at]) - 1.5 * framed[at]
-            if (merit := merit - block.link_density) > best_merit:
+        is_h1 = block.element.box == "h1"
+        titled = block.element.box in _HEADINGS and block.text in page.title
+        if is_h1 or titled:
+            prose = sum(unlinked[after] for after in range(at + 1, min(at + 4, len(unlinked))) if not framed[after])
+            merit = is_h1 + 2 * in_article[at] + (titled and 2 * len(block.text) / len(page.title)) + min(prose / 20, 2)
+            if (merit := merit - 2 * (framed[at] and not in_article[at]) - 2 * block.link_density) > best_merit:
                 best, best_merit = at, merit
     return best
 
 
-def _lead(plain: list[float], groups: list[Element], headline: int) -> int:
+def _lead(page: Page, plain: list[float], groups: list[Element], headline: int) -> int:
     """Where the article's body starts: soon after the headline, or without one in the group with most plain words."""
     if headline < 0:
-        totals = Counter()
-        for words, group in zip(plain, groups):
-            totals[id(group)] += words
-        return max(range(len(plain)), key=lambda at: (totals[id(groups[at])], plain[at] > 0))
-    lead = next((at for at in range(headline + 1, len(plain)) if plain[at] >= LEAD_WORDS), headline)
-    return lead if lead in groups[headline].blocks or groups[headline].tag not in ("article", "main") else headline
+        totals = _totals(groups, plain)
+        return max(range(len(plain)), key=lambda at: (totals[groups[at]], plain[at] > 0))
+    article = _article_around(page, headline)
+    after = range(headline + 1, article.stop if article else len(plain))
+    return next((at for at in after if plain[at] >= LEAD_WORDS), headline)
 
 
 def _group(block: Block) -> Element:

@@ -17,12 +17,12 @@ class DecisionTree(NamedTuple):
     verdict: np.ndarray
 
     @classmethod
-    def fit(cls, rows: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf: int) -> "DecisionTree":
-        """Split for the least Gini impurity, level by level. Without rows, every verdict is False."""
+    def fit(cls, rows: np.ndarray, labels: np.ndarray, max_depth: int, min_gain: float) -> "DecisionTree":
+        """Split wherever that lowers the Gini impurity of all rows by ``min_gain``. No rows give the verdict False."""
         nodes, members = [], [(np.arange(len(rows)), 0)]
         for number, (own, depth) in enumerate(members):
             verdict = 2 * labels[own].sum() > len(own)
-            if depth < max_depth and (split := _best_split(rows[own], labels[own], min_leaf)):
+            if depth < max_depth and (split := _best_split(rows[own], labels[own], min_gain * len(rows))):
                 nodes.append((*split, len(members), verdict))
                 low = rows[own, split[0]] <= split[1]
                 members += (own[low], depth + 1), (own[~low], depth + 1)
@@ -37,17 +37,17 @@ class DecisionTree(NamedTuple):
         return self.verdict[nodes]
 
 
-def _best_split(rows: np.ndarray, labels: np.ndarray, min_leaf: int) -> tuple[int, float] | None:
+def _best_split(rows: np.ndarray, labels: np.ndarray, min_gain: float) -> tuple[int, float] | None:
     count, positives = len(rows), labels.sum()
     if positives in (0, count):
         return None
-    best, least = None, positives * (1 - positives / count) - 1e-9
+    best, least = None, positives * (1 - positives / count) - min_gain / 2
     below = np.arange(1, count)
     for feature, values in enumerate(rows.T):
         order = np.argsort(values, kind="stable")
         values, low = values[order], np.cumsum(labels[order])[:-1]
         impurity = low * (1 - low / below) + (positives - low) * (1 - (positives - low) / (count - below))
-        impurity[(values[:-1] == values[1:]) | (np.minimum(below, count - below) < min_leaf)] = np.inf
+        impurity[values[:-1] == values[1:]] = np.inf
         if impurity[at := impurity.argmin()] < least:
             best, least = (feature, (values[at] + values[at + 1]) / 2), impurity[at]
     return best

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 _TAGS = {"content": "article", "footer": "footer", "header": "header", "menu": "nav", "sidebar": "aside"}
 
 
-def example_pages(spark: SparkSession, count: int = 600, seed: int = 0) -> DataFrame:
+def example_pages(spark: SparkSession, count: int = 1_500, seed: int = 0) -> DataFrame:
     """Pages as ``html``, each with its ``main_text``."""
     random = Random(seed)
     return spark.createDataFrame(pa.Table.from_pylist([_PageWriter(random).page() for _ in range(count)]))
@@ -24,10 +24,11 @@ class _PageWriter:
         self._random = random
         self._style = random.choice(["tags", "names", "neither"])
         self._paragraph = random.choice(["<p>{}</p>"] * 4 + ["<div>{}</div>", "{}<br><br>"])
+        self._site = self._filler("site", 1, 4)
         self._main_blocks: list[str] = []
 
     def page(self) -> dict[str, str]:
-        headline = self._main(2, 12)
+        headline = self._main(1, 14, "news")
         story = self._story(headline)
         beside = [self._maybe(0.6, self._sidebar()), story]
         self._random.shuffle(beside)
@@ -35,22 +36,26 @@ class _PageWriter:
             beside = ["<table><tr>", *(f"<td>{cell}</td>" for cell in beside), "</tr></table>"]
         top = self._some(self._notice(), self._header(), self._menu(), self._advert())
         bottom = self._some(self._advert(), self._form(), self._notice()) + self._maybe(0.9, self._footer())
-        title = self._random.choice([headline, f"{headline} | site", "site"])
+        title = self._random.choice([headline, f"{headline} | {self._site}"] * 4 + [self._site])
         body = self._wrapped(0.4, top + self._wrapped(0.5, "".join(beside)) + bottom)
+        body = story if self._chance(0.05) else body
         return {"html": f"<title>{title}</title><body>{body}</body>", "main_text": " ".join(self._main_blocks)}
 
     def _story(self, headline: str) -> str:
         heading = self._random.choice(["<h1>{}</h1>"] * 6 + ["<h2>{}</h2>", "<header><h1>{}</h1></header>", ""])
         if not heading:
-            self._main_blocks.clear()
+            self._main_blocks.remove(headline)
         sections = [self._paragraph.format(self._main(1 if self._style == "tags" else 12, 120))]
         for _ in range(self._random.choice([0, 1, 1, 1, 2, 3])):
             sections.append("".join(self._passage() for _ in range(self._random.randint(1, 5))))
-        if len(sections) > 2 and self._chance(0.3):
-            sections = [f"<section>{section}</section>" for section in (sections[0] + sections[1], *sections[2:])]
+        if len(sections) > 2 and self._chance(0.5):
+            around = self._random.choice(["<section>{}</section>", "<div>{}</div>", '<div class="x">{}</div>'])
+            sections = [self._random.choice([around, around, "{}"]).format(sections[0] + sections[1])] + [
+                around.format(section) for section in sections[2:]
+            ]
         article = heading.format(headline) + self._wrapped(0.3, "".join(sections))
         after = self._maybe(0.3, self._related()) + self._maybe(0.5, self._comments())
-        if self._style != "neither" and self._chance(0.3):
+        if self._chance(0.3):
             return self._part("content", article + after)
         tag = "main" if self._style == "tags" else "div"
         return self._wrapped(0.4, self._part("content", article) + after, tag)
@@ -70,7 +75,8 @@ class _PageWriter:
             case 5:
                 return f"<ul>{self._several(2, 6, lambda: f'<li>{self._main(1, 20)}</li>')}</ul>"
             case 6:
-                return f"<table>{self._several(2, 4, lambda: f'<tr><td>{self._main(1, 4)}<td>{self._main(1, 6)}')}</table>"
+                cells = self._several(2, 4, lambda: f"<tr><td>{self._main(1, 4)}<td>{self._main(1, 6)}")
+                return f"<table>{cells}</table>"
             case 7:
                 return self._wrapped(1, self._main(3, 60), self._random.choice(["blockquote", "pre", "figcaption"]))
             case 8:
@@ -78,8 +84,10 @@ class _PageWriter:
         return self._related()
 
     def _header(self) -> str:
-        name = self._random.choice(["<h1>{}</h1>", "<div>{}</div>", "<h2>{}</h2>"]).format(self._link("site"))
-        return self._part("header", name + self._maybe(0.5, f"<p>{self._frame(2, 16)}</p>") + self._maybe(0.4, self._menu()))
+        name = self._random.choice(["<h1>{}</h1>", "<div>{}</div>", "<h2>{}</h2>"])
+        name = name.format(self._random.choice([self._link(self._site), self._site]))
+        motto = self._maybe(0.5, f"<p>{self._frame(2, 16)}</p>")
+        return self._part("header", name + motto + self._maybe(0.4, self._menu()))
 
     def _menu(self) -> str:
         return self._part("menu", self._links(1, 3))
@@ -104,7 +112,8 @@ class _PageWriter:
         return self._part("comments", self._maybe(0.7, f"<h2>{self._frame(1, 3)}</h2>") + self._several(1, 6, comment))
 
     def _advert(self) -> str:
-        return self._part("ad", self._wrapped(0.4, f"{self._frame(1, 40)} {self._maybe(0.5, self._link('frame'))}", "p"))
+        text = f"{self._frame(1, 40)} {self._maybe(0.5, self._link('frame'))}"
+        return self._part("ad", self._wrapped(0.4, text, "p"))
 
     def _notice(self) -> str:
         text = self._wrapped(0.6, f"{self._frame(8, 60)} {self._maybe(0.6, self._link(self._frame(1, 3)))}", "p")
@@ -119,16 +128,17 @@ class _PageWriter:
     def _part(self, name: str, content: str) -> str:
         """Even a page that marks its parts forgets to at times."""
         if self._style == "neither" or (name not in ("ad", "comments") and self._chance(0.1)):
-            return f"<div>{content}</div>"
+            return f'<div class="x{self._random.randrange(30)}">{content}</div>'
         tag = _TAGS.get(name) if self._style == "tags" else None
         return f"<{tag}>{content}</{tag}>" if tag else f'<div class="{name}">{content}</div>'
 
     def _links(self, least: int, most: int) -> str:
-        around, item = self._random.choice([("<ul>{}</ul>", "<li>{}</li>"), ("<p>{}</p>", "{} | "), ("{}", "<div>{}</div>")])
+        layouts = [("<ul>{}</ul>", "<li>{}</li>"), ("<p>{}</p>", "{} | "), ("{}", "<div>{}</div>")]
+        around, item = self._random.choice(layouts)
         return around.format(self._several(2, 7, lambda: item.format(self._link(self._frame(least, most)))))
 
-    def _main(self, least: int, most: int) -> str:
-        self._main_blocks.append(self._filler("story", least, most))
+    def _main(self, least: int, most: int, word: str = "story") -> str:
+        self._main_blocks.append(self._filler(word, least, most))
         return self._main_blocks[-1]
 
     def _frame(self, least: int, most: int) -> str:

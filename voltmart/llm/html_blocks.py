@@ -48,13 +48,15 @@ _ARTICLE_WORDS = set("article content entry main post story".split())
 _QUALIFIERS = set("category has no tag with without".split())
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class Element:
     """It holds the blocks from ``start`` to before ``stop``. ``box`` is the tag of the nearest block-level element."""
 
     tag: str = ""
+    attributes: str = ""
     box: str = ""
     container: "Element | None" = None
+    depth: int = 0
     in_link: bool = False
     hidden: bool = False
     named_article: bool = False
@@ -135,12 +137,14 @@ class _Reader:
         parent = self._open[-1]
         element = Element(
             tag,
-            parent.box if inline else tag,
-            parent.nearest_container,
-            parent.in_link or (tag == "a" and "href" in attributes.lower()),
-            parent.hidden or hides or tag in _NEVER_SHOWN,
-            parent.named_article or named_article,
-            len(self.page.blocks),
+            attributes,
+            box=parent.box if inline else tag,
+            container=parent.nearest_container,
+            depth=parent.depth + (tag in _CONTAINERS),
+            in_link=parent.in_link or (tag == "a" and "href" in attributes.lower()),
+            hidden=parent.hidden or hides or tag in _NEVER_SHOWN,
+            named_article=parent.named_article or named_article,
+            start=len(self.page.blocks),
         )
         self._open.append(element)
         self._open_tags[tag] += 1

@@ -18,7 +18,9 @@ from voltmart.llm.workers import as_strings, with_text_result
 CHUNK_BYTES = 1 << 18
 
 
-def train_block_tree(labelled: DataFrame, max_pages: int = 1_000, max_depth: int = 12, min_leaf: int = 8) -> DecisionTree:
+def train_block_tree(
+    labelled: DataFrame, max_pages: int = 2_000, max_depth: int = 10, min_gain: float = 0.001
+) -> DecisionTree:
     """Learn from pages whose ``html`` comes with its ``main_text``: a block is content if that text contains it.
 
     The training sample is bounded: up to ``max_pages``, chosen by hash. Rows with a null are ignored.
@@ -28,7 +30,7 @@ def train_block_tree(labelled: DataFrame, max_pages: int = 1_000, max_depth: int
     pages = [read_page(markup) for markup in sample["html"].to_pylist()]
     main_texts = (f" {' '.join(text.split())} " for text in sample["main_text"].to_pylist())
     labels = [f" {block.text} " in text for page, text in zip(pages, main_texts) for block in page.blocks]
-    return DecisionTree.fit(_feature_rows(pages), np.array(labels, bool), max_depth, min_leaf)
+    return DecisionTree.fit(_feature_rows(pages), np.array(labels, bool), max_depth, min_gain)
 
 
 def with_main_text(pages: DataFrame, tree: DecisionTree, html: str = "html") -> DataFrame:
@@ -42,7 +44,8 @@ def with_main_text(pages: DataFrame, tree: DecisionTree, html: str = "html") ->
     def extract(markups: pa.Array) -> pa.Array:
         read = list(map(read_page, as_strings(markups)))
         verdicts = iter(tree.predict(_feature_rows(read)).tolist())
-        return pa.array([" ".join(block.text for block in compress(page.blocks, verdicts)) for page in read], pa.string())
+        texts = [" ".join(block.text for block in compress(page.blocks, verdicts)) for page in read]
+        return pa.array(texts, pa.string())
 
     return with_text_result(pages, "text", html, extract, pa.string(), CHUNK_BYTES)
 

@@ -27,6 +27,9 @@ CHUNK_BYTES = 1 << 19
 MIN_USES = 3
 MIN_LIFT = 10.0
 
+# One toxic document contributes at most this many uses of a term.
+USES_PER_DOCUMENT = 4
+
 # A passage holds this many tokens on either side of its centre.
 PASSAGE_REACH = 4
 
@@ -81,7 +84,7 @@ def _telling_terms(labelled: DataFrame, max_terms: int) -> pd.Index:
 
 
 def _toxic_uses(toxic: DataFrame, max_terms: int) -> pd.Series:
-    """How often each term is used independently: between different neighbours, and at most twice per document.
+    """How often each term is used independently: between different neighbours, and only a few times per document.
 
     Plain counts would condemn every word of a toxic text that has many near copies. The different
     neighbourhoods are counted in a bitmap, which merges between tasks.
@@ -95,8 +98,8 @@ def _toxic_uses(toxic: DataFrame, max_terms: int) -> pd.Series:
                 left = tokens.beside(tokens.hashes, -2 if term is terms[-1] else -1)
                 order = np.argsort(term, kind="stable")
                 term, text, context = term[order], tokens.text_numbers[order], combine(left, right)[order] >> 58
-                counted = np.ones(len(term), np.int64)
-                counted[2:] = (term[2:] != term[:-2]) | (text[2:] != text[:-2])
+                counted, most = np.ones(len(term), np.int64), USES_PER_DOCUMENT
+                counted[most:] = (term[most:] != term[:-most]) | (text[most:] != text[:-most])
                 first = np.flatnonzero(np.diff(term, prepend=~term[:1]))
                 contexts = np.bitwise_or.reduceat(np.uint64(1) << context, first)
                 columns = term[first].view(np.int64), np.add.reduceat(counted, first), contexts.view(np.int64)
