@@ -87,3 +87,24 @@ def test_trend_of_a_constant_range_or_price(spark, tmp_path):
         ("one price", 33, 0.0, 30_001.0, None),
         ("one range", 22, None, None, None),
     ]
+
+
+def test_no_constant_is_mistaken_for_a_trend_by_rounding(spark, tmp_path):
+    cases = [(kind, miles, rows) for kind in ("range", "price") for miles in range(25, 500, 10) for rows in (3, 7, 11)]
+    vehicles = [{"vehicle_id": number, "manufacturer_id": 1, "class": str(number)} for number in range(len(cases))]
+    land(tmp_path, manufacturers=[{"manufacturer_id": 1, "manufacturer_name": "Aura"}], vehicles=vehicles)
+    for file_no in range(2):
+        offers = [
+            (number, 20_000 + 997 * step, miles) if kind == "range" else (number, 7_500 + 100 * miles, 100 + 7 * step)
+            for number, (kind, miles, rows) in enumerate(cases)
+            for step in range(file_no * rows, (file_no + 1) * rows)
+        ]
+        columns = ("spec_id", "vehicle_id", "price_gbp", "range_miles")
+        specs = [dict(zip(columns, (spec_id, *offer))) for spec_id, offer in enumerate(offers, 10_000 * file_no)]
+        land(tmp_path, vehicle_specs=specs)
+
+    trends = tuples_of(range_price_trend(spark, str(tmp_path)))
+    assert len(trends) == len(cases)
+    for number, _, *trend in trends:
+        kind, miles, _ = cases[int(number)]
+        assert trend == ([None] * 3 if kind == "range" else [0.0, 7_500 + 100 * miles, None])

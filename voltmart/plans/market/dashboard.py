@@ -7,6 +7,7 @@ from voltmart.functions.arithmetic import mean_of_total
 from voltmart.operators.ranking import first_per_group, most_frequent
 from voltmart.plans.market.rankings import classed_offers
 from voltmart.plans.warehouse.star import read_facts
+from voltmart.sources.storage import materialize
 
 CUBE_DIMENSIONS = ("manufacturer_name", "class", "drivetrain")
 CELL_MILES = 25
@@ -70,14 +71,20 @@ def range_price_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def range_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit each class's least-squares line of price on range. What a constant price or range leaves open is null."""
-    covariance = F.covar_pop("price_gbp", "range_miles")
-    slope = F.try_divide(covariance, F.var_pop("range_miles"))
+
+    def varies(name: str) -> Column:
+        # A variance cannot tell: merging the partial results of a constant leaves rounding noise.
+        return F.min(name) < F.max(name)
+
+    covariance = F.when(varies("price_gbp"), F.covar_pop("price_gbp", "range_miles")).otherwise(0.0)
+    slope = F.when(varies("range_miles"), F.try_divide(covariance, F.var_pop("range_miles")))
+    correlation = F.try_divide(covariance, F.stddev_pop("price_gbp") * F.stddev_pop("range_miles"))
     classes = classed_offers(read_facts(spark, data_dir)).groupBy("class")
     return classes.agg(
         F.count("*").alias("row_count"),
         slope.alias("gbp_per_extra_mile"),
         (F.avg("price_gbp") - slope * F.avg("range_miles")).alias("base_price_gbp"),
-        F.try_divide(covariance, F.stddev_pop("price_gbp") * F.stddev_pop("range_miles")).alias("correlation"),
+        F.when(varies("range_miles") & varies("price_gbp"), correlation).alias("correlation"),
     )
 
 
@@ -87,7 +94,8 @@ def dashboard_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     The rows with the smallest hash of their id are drawn, so every run draws the same ones.
     """
     shown = ("spec_id", "class", "manufacturer_name", "model_name", "range_miles", "price_gbp")
-    points = read_facts(spark, data_dir).dropna(subset=["class", "range_miles", "price_gbp"]).select(*shown)
+    plottable = read_facts(spark, data_dir).dropna(subset=["class", "range_miles", "price_gbp"])
+    points = materialize(plottable.select(*shown))
     drawn = first_per_group(points, ["class"], [F.xxhash64("spec_id"), "spec_id"], SAMPLE_ROWS_PER_CLASS)
     weight = F.greatest(F.count("*") / SAMPLE_ROWS_PER_CLASS, F.lit(1.0)).alias("sample_weight")
     return drawn.join(points.groupBy("class").agg(weight), "class").select(*shown, "sample_weight")
