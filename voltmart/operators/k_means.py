@@ -1,20 +1,27 @@
 """K-means whose result does not depend on how the rows are ordered or partitioned.
 
 MLlib's does: it draws its seeds per partition and adds floats in the order they arrive. Here the
-seeds come from the rows with the smallest id hash, and every pass over the table sums whole numbers.
+draws come from hashes of the row ids, and every pass over the table sums whole numbers.
 """
 
 import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SEED_ROWS = 2000
-SEED_TRIES = 4
-SEED_PASSES = 25
+from voltmart.operators.projection import computed_once
+
+# Seeding goes over the table this often, and draws this many candidates per cluster each time.
+DRAWING_PASSES = 3
+OVERSAMPLING = 2
+
+# The candidates are reduced to k centres by the best of so many tries, each of so many steps.
+REDUCING_TRIES = 8
+REDUCING_STEPS = 10
 
 # The passes end once no more than this share of the rows has a centre nearer than its own.
 UNSETTLED_SHARE = 0.02
@@ -59,10 +66,10 @@ def k_means(rows: DataFrame, row_id: str, features: Sequence[str], k: int) -> Da
         return rows.select(row_id, F.lit(0).alias("cluster"), F.lit(0.0).alias("centre_distance"))
 
     centres = _seeds(rows, row_id, space, k)
-    means, _ = _lloyd_pass(rows, space, centres)
+    means = _lloyd_pass(rows, space, centres).means
     while True:
         proposed = means if len(means) == k else [*means, *_farthest_point(rows, space, means)]
-        next_means, moved_share = _lloyd_pass(rows, space, proposed, before=centres)
+        next_means, _, moved_share = _lloyd_pass(rows, space, proposed, before=centres)
         if len(centres) == len(means) == len(proposed) and moved_share <= UNSETTLED_SHARE:
             break
         centres, means = proposed, next_means
@@ -78,10 +85,14 @@ def _standardized(rows: DataFrame, features: Sequence[str]) -> _Space | None:
     return _Space(features, [count / spread if spread else 0.0 for spread in spreads]) if count else None
 
 
-def _lloyd_pass(
-    rows: DataFrame, space: _Space, centres: Sequence[Point], before: Sequence[Point] | None = None
-) -> tuple[list[Point], float]:
-    """The means of the clusters that get rows, and the share of rows that had another cluster ``before``."""
+class _Pass(NamedTuple):
+    means: list[Point]
+    sizes: list[int]
+    moved_share: float
+
+
+def _lloyd_pass(rows: DataFrame, space: _Space, centres: Sequence[Point], before: Sequence[Point] = ()) -> _Pass:
+    """The clusters that get rows, and the share of rows that had another cluster ``before``."""
     assigned = space.with_nearest(rows, centres, "cluster")
     assigned = space.with_nearest(assigned, before, "was") if before else assigned.withColumn("was", F.lit(-1))
     clusters = assigned.groupBy("cluster").agg(
@@ -91,7 +102,8 @@ def _lloyd_pass(
     )
     found = sorted(clusters.collect())
     means = [tuple(total / cluster.size for total in cluster.sums) for cluster in found]
-    return means, sum(cluster.moved for cluster in found) / sum(cluster.size for cluster in found)
+    sizes = [cluster.size for cluster in found]
+    return _Pass(means, sizes, sum(cluster.moved for cluster in found) / sum(sizes))
 
 
 def _farthest_point(rows: DataFrame, space: _Space, centres: Sequence[Point]) -> list[Point]:
@@ -101,23 +113,37 @@ def _farthest_point(rows: DataFrame, space: _Space, centres: Sequence[Point]) ->
 
 
 def _seeds(rows: DataFrame, row_id: str, space: _Space, k: int) -> list[Point]:
-    """Starting centres from a few tries of k-means++ on ``SEED_ROWS`` rows. Good ones save passes over the table."""
-    drawn = rows.orderBy(F.xxhash64(row_id), row_id).limit(SEED_ROWS).select(*space.features)
-    points = np.array(drawn.collect(), dtype=float)
-    scaled = points * space.factors
+    """Starting centres by k-means|| (Bahmani et al., 2012), in which every row takes part.
+
+    Candidates are drawn with chances in proportion to the squared distance from those drawn before, so
+    even a few distant rows are found. Each then moves to the mean of its rows and weighs as many.
+    """
+    candidates: list[Point] = []
+    for draw in range(DRAWING_PASSES):
+        gap = F.array_min(space.squared_distances(candidates)) if candidates else F.lit(1.0)
+        luck = (F.shiftrightunsigned(F.xxhash64(row_id, F.lit(draw)), 12) + 0.5) / 2**52
+        gaps = computed_once(rows.select(row_id, *space.features, gap.alias("gap"))).where("gap > 0")
+        drawn = gaps.orderBy(-F.log(luck) / F.col("gap"), row_id).take(OVERSAMPLING * k)
+        candidates += sorted({tuple(float(row[name]) for name in space.features) for row in drawn})
+    means, sizes, _ = _lloyd_pass(rows, space, candidates)
+    return _reduce(np.array(means), np.array(sizes), space, k)
+
+
+def _reduce(candidates: np.ndarray, weights: np.ndarray, space: _Space, k: int) -> list[Point]:
+    """Weighted k-means++ on the few candidate centres."""
     random = np.random.default_rng(0)
 
-    def distances(centres) -> np.ndarray:
-        return ((scaled[:, None] - np.multiply(centres, space.factors)) ** 2).sum(axis=2)
+    def costs(centres) -> np.ndarray:
+        return weights[:, None] * (((candidates[:, None] - np.array(centres)) * space.factors) ** 2).sum(axis=2)
 
     def one_try() -> list[np.ndarray]:
-        centres = [random.choice(points)]
-        while len(centres) < k and (gaps := distances(centres).min(axis=1)).any():
-            centres.append(random.choice(points, p=gaps / gaps.sum()))
-        for _ in range(SEED_PASSES):
-            nearest = distances(centres).argmin(axis=1)
-            centres = [points[nearest == cluster].mean(axis=0) for cluster in np.unique(nearest)]
+        centres = [random.choice(candidates, p=weights / weights.sum())]
+        while len(centres) < k and (gaps := costs(centres).min(axis=1)).any():
+            centres.append(random.choice(candidates, p=gaps / gaps.sum()))
+        for _ in range(REDUCING_STEPS):
+            nearest = costs(centres).argmin(axis=1)
+            centres = [np.average(candidates, 0, weights * (nearest == cluster)) for cluster in np.unique(nearest)]
         return centres
 
-    best = min((one_try() for _ in range(SEED_TRIES)), key=lambda centres: distances(centres).min(axis=1).sum())
+    best = min((one_try() for _ in range(REDUCING_TRIES)), key=lambda centres: costs(centres).min(axis=1).sum())
     return sorted(tuple(centre.tolist()) for centre in best)
