@@ -3,7 +3,7 @@
 from tests.support import assert_matches_sql, assert_same_rows, land, rows_of, table_rows, tuples_of
 from voltmart.plans.quality import plain_sql
 from voltmart.plans.quality.fanout import dq_model_fanout, layer_row_reconciliation
-from voltmart.plans.quality.loaded_star import PREVIEW_PROBE_ROWS, layer_preview, load_checks
+from voltmart.plans.quality.loaded_star import layer_preview, load_checks
 from voltmart.plans.quality.raw_values import DEDUPLICATED_TABLE, dq_duplicate_listings, dq_value_shapes, surplus_rows
 from voltmart.plans.warehouse.gold import gold_load
 from voltmart.plans.warehouse.silver import silver_load
@@ -39,12 +39,12 @@ def test_the_load_checks_also_run_on_stored_gold(spark, awkward_dir):
 
 
 def test_preview_finds_gold_rows_behind_many_orphans(spark, tmp_path):
-    last_orphan = PREVIEW_PROBE_ROWS - 3
+    last_orphan = 197
     data_dir = land(
         tmp_path,
         bronze_listings=[],
         manufacturers=[{"manufacturer_id": 1, "manufacturer_name": "Aura"}],
         vehicles=[{"vehicle_id": 1, "manufacturer_id": 1}],
-        vehicle_specs=[{"spec_id": n, "vehicle_id": int(n > last_orphan)} for n in range(2 * PREVIEW_PROBE_ROWS)],
+        vehicle_specs=[{"spec_id": n, "vehicle_id": int(n > last_orphan)} for n in range(400)],
     )
     assert_matches_sql(layer_preview(spark, data_dir), plain_sql.LAYER_PREVIEW, data_dir)

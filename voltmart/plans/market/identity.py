@@ -91,7 +91,7 @@ def twin_groups(bronze: DataFrame) -> DataFrame:
     components = connected_components(links.selectExpr("node AS a", "first_node AS b"))
 
     members = lookup_join(nodes, components, ["node"], "id", "left")
-    members = members.selectExpr("id", "company", "coalesce(component, node) AS component")
+    members = materialize(members.selectExpr("id", "company", "coalesce(component, node) AS component"))
     groups = members.groupBy("component").agg(
         F.min("id").alias("group_id"),
         F.count("*").alias("group_rows"),

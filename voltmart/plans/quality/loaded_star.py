@@ -15,9 +15,6 @@ from voltmart.sources.tables import read_table
 
 PREVIEW_ROWS = 5
 
-# The preview's gold rows are looked for among this many first specs before the whole star is joined.
-PREVIEW_PROBE_ROWS = 200
-
 # The figures that must be above zero for a row to pass each check.
 _MEASUREMENTS = ("range_miles", "battery_kwh", "efficiency_whpm", "zero_to_sixty_sec", "weight_kg")
 REQUIRED_FIGURES = {
@@ -127,13 +124,6 @@ def dq_spec_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return findings.where("spec_value IS NOT NULL").select("spec_id", "column_name", "vehicle_id", "spec_value", side)
 
 
-def _first_facts(star: Star) -> DataFrame:
-    """Fact rows that include the first five. Unless nearly all early specs are orphans, no table is shuffled."""
-    early = star._replace(specs=F.broadcast(star.specs.orderBy("spec_id").limit(PREVIEW_PROBE_ROWS)))
-    found = early.facts().orderBy("spec_id").limit(PREVIEW_ROWS).toArrow()
-    return star.specs.sparkSession.createDataFrame(found) if found.num_rows == PREVIEW_ROWS else star.facts()
-
-
 def layer_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the first five rows of bronze, silver and gold in one table, for a quick look after a load."""
     star = read_star(spark, data_dir)
@@ -143,7 +133,7 @@ def layer_preview(spark: SparkSession, data_dir: str) -> DataFrame:
         texts = (f"string({source}) AS {name}" for source, name in zip(sources, shown))
         return rows.orderBy(row_id).limit(PREVIEW_ROWS).selectExpr(f"'{layer}' AS layer", f"{row_id} AS row_id", *texts)
 
-    bronze, gold = read_table(spark, data_dir, "bronze_listings"), _first_facts(star)
+    bronze, gold = read_table(spark, data_dir, "bronze_listings"), star.facts()
     layers = (
         first_rows("bronze", bronze, "id", "company", "model", "price_raw", "range_raw"),
         first_rows("silver", star.specs, "spec_id", "NULL", "NULL", "price_gbp", "range_miles"),
