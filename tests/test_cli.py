@@ -55,6 +55,20 @@ def test_from_a_saved_csv_file_to_a_saved_result(run, spark, tmp_path):
     assert spark.read.parquet(str(result)).first().model == "One"
 
 
+def test_an_empty_file_is_landed_and_reported_and_the_rules_reach_silver(run, tmp_path, out_dir):
+    saved, data_dir = tmp_path / "saved", tmp_path / "data"
+    saved.mkdir()
+    (saved / "cars.csv").write_text(",".join(LISTING_COLUMNS) + "\nAura,One,,,,£489/mo\n", encoding="utf-8")
+    for name in ("no cars.csv", "_SUCCESS"):
+        (saved / name).touch()
+
+    assert [run("land", "csv", saved, "--data-dir", data_dir) for _ in range(2)] == ["2 new files\n", "0 new files\n"]
+    assert "|empty" in run("run", "csv_file_validation", "--data-dir", data_dir)
+    options = ("--data-dir", data_dir, "--out-dir", out_dir, "--rules", "digit_price")
+    assert "|489" in run("run", "csv_to_analytics_rebuild", *options)
+    assert "files_rejected -> 1" in run("log", "--out-dir", out_dir)
+
+
 def test_mistakes_are_explained(run, sample_dir, out_dir):
     with pytest.raises(SystemExit, match="does not take --out-dir"):
         run("run", "vw_premium_evs", "--data-dir", sample_dir, "--out-dir", out_dir)

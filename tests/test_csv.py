@@ -100,7 +100,7 @@ def test_bronze_load_reports_rejections_and_replaces_its_table(spark, tmp_path,
     ]
     logged = {line.step: line.counts for line in read_run_log(spark, out_dir).where("counts IS NOT NULL").collect()}
     assert logged["bronze_files"] == {"rows_written": 6, "files_rejected": 4, "rows_read": 2}
-    assert logged["bronze"] == {"rows_written": 2}
+    assert logged["bronze"] == {"rows_written": 2, "rows_too_long": 0}
 
 
 def test_cleaning_names_the_columns_that_it_misses(spark):

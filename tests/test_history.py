@@ -11,21 +11,22 @@ from voltmart.plans.history import plain_sql
 from voltmart.plans.history.backfill import HISTORY_TABLE, add_to_history, bronze_daily_backfill, is_late
 from voltmart.plans.history.deliveries import RunningBrandSummary, brand_summary_incremental
 from voltmart.plans.history.merges import listings_upsert, manufacturer_dimension_merge
+from voltmart.plans.history.prices import weekly_listing_changes
 from voltmart.sources.batch_table import BatchTable
 from voltmart.sources.tables import read_table
 
 
 def stop_at_write(monkeypatch, number: int) -> list[str]:
     """Let the write with this number fail. Returns the list in which the tables written are noted."""
-    replace, tables = BatchTable.replace, []
+    write, tables = BatchTable._write, []
 
-    def replace_or_stop(self, *arguments):
+    def write_or_stop(self, *arguments):
         tables.append(Path(self.folder).name)
         if len(tables) == number:
             raise InterruptedError
-        return replace(self, *arguments)
+        return write(self, *arguments)
 
-    monkeypatch.setattr(BatchTable, "replace", replace_or_stop)
+    monkeypatch.setattr(BatchTable, "_write", write_or_stop)
     return tables
 
 
@@ -55,9 +56,10 @@ def test_manufacturer_ids_stay_valid_from_load_to_load(spark, tmp_path, out_dir)
     assert merge("second", "Aura", "Zed") == [*settled, (10, "Aura", True)]
 
 
-def test_brand_summary_resumes_between_its_two_tables(spark, awkward_dir, out_dir, monkeypatch):
+@pytest.mark.parametrize("failing_write", [5, 6])
+def test_brand_summary_resumes_between_its_tables(spark, awkward_dir, out_dir, monkeypatch, failing_write):
     months = {row["received_at"].month for row in table_rows(awkward_dir, "scraped_listings")}
-    written = stop_at_write(monkeypatch, 4)
+    written = stop_at_write(monkeypatch, failing_write)
     with pytest.raises(InterruptedError):
         brand_summary_incremental(spark, awkward_dir, out_dir)
     for _ in range(2):
@@ -74,10 +76,31 @@ def test_brand_summary_takes_in_the_rest_of_a_month(spark, awkward_dir, tmp_path
     assert_matches_sql(brand_summary_incremental(spark, whole, out_dir), plain_sql.BRAND_SUMMARY_INCREMENTAL, whole)
 
 
+def test_brand_summary_takes_in_rows_that_are_no_later_than_those_it_has(spark, tmp_path, out_dir):
+    def summary(*records: tuple[int, datetime, int]) -> list[tuple]:
+        rows = [
+            {"record_id": n, "scraped_at": at, "received_at": at, "company": "A", "model": str(n), "price_raw": str(gbp)}
+            for n, at, gbp in records
+        ]
+        return tuples_of(brand_summary_incremental(spark, land(tmp_path / "in", scraped_listings=rows), out_dir))
+
+    february = datetime(2025, 2, 1)
+    assert summary((1, datetime(2025, 1, 10), 20_000), (2, february, 40_000)) == [("A", 2, 30_000, 20_000, 40_000)]
+    assert summary((3, datetime(2025, 1, 31), 45_000), (4, february, 55_000)) == [("A", 4, 40_000, 20_000, 55_000)]
+
+
+def test_a_row_without_a_car_still_shows_that_its_week_was_scraped(spark, tmp_path):
+    next_week = START + timedelta(weeks=1)
+    seen = {"record_id": 1, "scraped_at": START, "company": "Aura", "model": "One"}
+    data_dir = land(tmp_path, scraped_listings=[seen, {"record_id": 2, "scraped_at": next_week}])
+    changes = tuples_of(weekly_listing_changes(spark, data_dir), "week_start", "present", "removed")
+    assert changes == [(START.date(), 1, 0), (next_week.date(), 0, 1)]
+
+
 def test_a_delivery_sent_again_changes_nothing(spark, awkward_dir, out_dir):
     running = RunningBrandSummary(spark, out_dir)
-    for delivery_no in (1, 2, 1):
-        running.apply(delivery_no, read_table(spark, awkward_dir, "scraped_listings"))
+    for name in ("first", "second", "first"):
+        running.apply(name, read_table(spark, awkward_dir, "scraped_listings"))
     assert_matches_sql(running.brands.read(), plain_sql.BRAND_SUMMARY_INCREMENTAL, awkward_dir)
 
 

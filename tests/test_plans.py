@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support import final_plan, settings
 from voltmart.plans.history.prices import brand_price_index, weekly_listing_changes
@@ -12,10 +13,12 @@ from voltmart.plans.market.rankings import range_price_frontier, top_value_per_c
 from voltmart.plans.quality.fanout import brand_summary_fanout_bias, dq_model_fanout, layer_row_reconciliation
 from voltmart.plans.quality.loaded_star import dq_orphans, dq_spec_bounds, dq_unique_manufacturers, orphans
 from voltmart.plans.quality.scraping import csv_file_validation, selector_coverage_daily, spec_label_report
+from voltmart.plans.warehouse.bronze import bronze_load
 from voltmart.plans.warehouse.scrape import page_spec_blocks
 from voltmart.plans.warehouse.silver import silver_specs_by_row, silver_vehicles
 from voltmart.plans.warehouse.star import Star
 from voltmart.plans.warehouse.views import vw_cheapest_evs, vw_ev_analytics
+from voltmart.streaming.ingest import stream_csv_bronze_load
 
 
 def test_a_ranking_prunes_pushes_down_and_does_not_sort_everything(spark, sample_dir):
@@ -45,6 +48,22 @@ def test_reports_read_their_input_once_and_join_nothing(spark, sample_dir, job):
     assert plan.count("FileScan") == 1 and "Join" not in plan
 
 
+@pytest.mark.parametrize("job", [bronze_load, stream_csv_bronze_load])
+def test_csv_text_is_parsed_once_and_never_shuffled(spark, sample_dir, monkeypatch, job):
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_plan_and_write(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_plan_and_write)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        job(spark, sample_dir)
+    (with_text,) = [plan for plan in plans if "csv_text" in plan]
+    assert with_text.count("MapInArrow") == "".join(plans).count("MapInArrow") == 1
+    assert "Exchange" not in with_text
+
+
 def test_a_filtered_price_is_parsed_once(spark, sample_dir):
     assert final_plan(brand_price_index(spark, sample_dir)).count("regexp_replace(") == 1
 

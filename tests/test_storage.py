@@ -7,9 +7,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import tuples_of
+from tests.support import settings, tuples_of
+from voltmart.settings import STATE_BUCKETS
+from voltmart.sources import batch_table
 from voltmart.sources.batch_table import BatchTable, MergedTable
-from voltmart.sources.storage import SHARED_FOLDER_SETTING, materialize_counting, shared_folder
+from voltmart.sources.storage import SHARED_FOLDER_SETTING, exists, materialize_counting, materialized, shared_folder
 
 COLUMNS = {"id": "bigint"}
 
@@ -54,14 +56,53 @@ def test_only_versions_of_the_same_run_are_removed(spark, out_dir):
     assert sorted(int(folder.name.split("_")[1]) for folder in Path(out_dir).iterdir()) == [0, 3]
 
 
-def test_a_merged_table_is_the_same_before_and_after_a_rewrite(spark, out_dir):
-    def open_table() -> MergedTable:
-        columns = {"id": "bigint", "seen": "bigint"}
-        return MergedTable(spark, out_dir, columns, lambda rows: rows.groupBy("id").agg(F.sum("seen").alias("seen")), 2)
+def open_tally(spark, folder: str, live: str = "TRUE") -> MergedTable:
+    def merge(rows):
+        return rows.groupBy("id").agg(F.sum("seen").alias("seen"))
 
+    return MergedTable(spark, folder, {"id": "bigint", "seen": "bigint"}, merge, ["id"], live)
+
+
+def test_a_merged_table_is_the_same_before_and_after_a_rewrite(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(batch_table, "PARTS_PER_BUCKET", 2)
     for batch_no in range(4):
-        for _ in range(2):
-            open_table().add(batch_no, spark.sql(f"SELECT explode(array(-1, -1, {batch_no})) AS id, 1 AS seen"))
-        assert tuples_of(open_table().read()) == [(-1, 2 * batch_no + 2), *((n, 1) for n in range(batch_no + 1))]
-    assert tuples_of(open_table().read_changed(["id"])) == [(-1, 8), (3, 1)]
-    assert len(list(Path(out_dir).glob("*_whole_*"))) == 1
+        batch = spark.sql(f"SELECT explode(array(-1L, -1L, {batch_no})) AS id, 1 AS seen")
+        # Only the number of buckets at the first batch counts.
+        with settings(spark, {STATE_BUCKETS.key: 2 + batch_no}):
+            for _ in range(2):
+                open_tally(spark, out_dir).add(batch_no, batch)
+        table = open_tally(spark, out_dir)
+        assert tuples_of(table.read()) == [(-1, 2 * batch_no + 2), *((n, 1) for n in range(batch_no + 1))]
+        assert tuples_of(table.read_changed(batch)) == [(-1, 2 * batch_no + 2), (batch_no, 1)]
+    assert list(Path(out_dir).glob("*/*/whole=true"))
+
+
+def test_a_batch_neither_reads_nor_rewrites_the_buckets_that_it_does_not_touch(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(batch_table, "PARTS_PER_BUCKET", 1)
+    table, one_key = open_tally(spark, out_dir), spark.sql("SELECT 7L AS id, 1 AS seen")
+    table.add(0, spark.range(100).withColumn("seen", F.lit(1)))
+    (touched,) = table.buckets_of(one_key)
+    others = [file for file in Path(out_dir).rglob("*.parquet") if f"bucket={touched}" not in file.parts]
+    for file in others:
+        file.write_text("Made up for the test: reading this as Parquet would fail.")
+
+    table.add(1, one_key)
+    assert tuples_of(table.read_changed(one_key)) == [(7, 2)]
+    assert others and len(set(Path(out_dir).rglob("*.parquet")).symmetric_difference(others)) == 1
+
+
+def test_a_removed_key_stays_hidden_and_is_dropped_by_the_next_rewrite(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(batch_table, "PARTS_PER_BUCKET", 2)
+    with settings(spark, {STATE_BUCKETS.key: 1}):
+        table = open_tally(spark, out_dir, live="seen != 0")
+    for batch_no, (key, change, expected) in enumerate([(1, 5, [(1, 5)]), (1, -5, []), (2, 1, [(2, 1)])]):
+        table.add(batch_no, spark.sql(f"SELECT {key} AS id, {change} AS seen"))
+        assert tuples_of(table.read()) == expected
+    assert tuples_of(open_tally(spark, out_dir).read()) == [(2, 1)]
+
+
+def test_a_passing_stage_is_removed_after_use(spark):
+    with materialized(spark.range(3)) as stored:
+        file = stored.inputFiles()[0]
+        assert stored.count() == 3 and exists(spark, file)
+    assert not exists(spark, file)

@@ -118,6 +118,46 @@ def test_full_refresh_halts_without_listings(spark, empty_dir, out_dir):
     assert outcomes(spark, out_dir) == [{"listings_csv": "failed", None: "failed"}]
 
 
+def test_a_scrape_that_finds_nothing_logs_why(spark, tmp_path, out_dir):
+    pages = [{"page_id": page_id, "http_status": status} for page_id, status in enumerate([403, 403, 503])]
+    with pytest.raises(NoListingsFound):
+        refresh.warehouse_full_refresh(spark, land(tmp_path, listing_pages=pages), out_dir)
+    counts = read_run_log(spark, out_dir).where("event = 'failed' AND step IS NOT NULL").first().counts
+    assert [count for status in ("403", "503") for reason, count in counts.items() if status in reason] == [2, 1]
+
+
+def test_a_failed_or_incomplete_write_leaves_the_last_table_readable(spark, out_dir):
+    warehouse = Warehouse.open(spark, out_dir)
+    for count in (1, 2, 3):
+        warehouse.replace(SILVER_VEHICLE, spark.range(count).toDF("vehicle_id"))
+    name = warehouse.create(SILVER_VEHICLE)
+    faulty = spark.range(100).selectExpr("IF(id < 99, id, raise_error('made-up fault')) AS vehicle_id")
+    with pytest.raises(PySparkException):
+        warehouse.replace(SILVER_VEHICLE, faulty)
+    with pytest.raises(RuntimeError, match="should have 9 rows"):
+        warehouse.replace(SILVER_VEHICLE, spark.range(8).toDF("vehicle_id"), expected_rows=9)
+    assert spark.table(name).count() == Warehouse.open(spark, out_dir).read(SILVER_VEHICLE).count() == 3
+
+
+def test_a_resume_over_changed_input_starts_over(spark, tmp_path, out_dir, monkeypatch):
+    def listings(*rows: tuple[int, str]) -> str:
+        return land(tmp_path, bronze_listings=[{"id": n, "company": name, "price_raw": "£9"} for n, name in rows])
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(silver, "vehicles", lambda *_: 1 / 0)
+        refresh.warehouse_rebuild_by_row(spark, listings((1, "A")), out_dir)
+    brands = refresh.warehouse_rebuild_by_row(spark, listings((2, "A"), (3, "B")), out_dir, resume=True)
+    assert tuples_of(brands, "manufacturer_name", "model_count") == [("A", 2), ("B", 1)]
+
+
+def test_names_beyond_their_width_are_kept_and_counted(spark, tmp_path, out_dir):
+    names = [("A" * 101, "One"), ("É" * 100, "M" * 201), ("B", "M" * 3200), ("B", None)]
+    rows = [{"id": n, "company": company, "model": model} for n, (company, model) in enumerate(names)]
+    assert silver.silver_load(spark, land(tmp_path, bronze_listings=rows), out_dir).count() == 3
+    logged = {line.step: line.counts for line in read_run_log(spark, out_dir).where("counts IS NOT NULL").collect()}
+    assert (logged["silver_manufacturer"]["rows_too_long"], logged["silver_vehicle"]["rows_too_long"]) == (1, 2)
+
+
 def test_a_write_that_fails_halts_the_run_and_is_resumed(spark, awkward_dir, out_dir, monkeypatch):
     sound_summary = gold.ev_summary
     fault = F.when(F.col("spec_id") > 20, F.raise_error("made-up disk fault")).otherwise(F.col("seat"))

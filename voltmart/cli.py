@@ -3,16 +3,19 @@
 import argparse
 import inspect
 import logging
+from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
 from voltmart.jobs import JOB_GROUPS, JOBS
+from voltmart.plans.warehouse.silver import SilverRules
 from voltmart.plans.warehouse.views import open_for_sql
 from voltmart.session import build_session
 from voltmart.sources.landing import land_csv_files, land_pages
 from voltmart.sources.run_log import read_run_log
 
 LANDERS = {"pages": land_pages, "csv": land_csv_files}
+RULE_NAMES = [rule.name for rule in fields(SilverRules)]
 
 
 def main(arguments: list[str] | None = None) -> None:
@@ -34,7 +37,7 @@ def _list_jobs() -> None:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     job = JOBS[options.job]
-    given = {name: value for name in ("out_dir", "resume") if (value := getattr(options, name))}
+    given = {name: value for name in ("out_dir", "resume", "rules") if (value := getattr(options, name))}
     for name in given:
         if name not in inspect.signature(job).parameters:
             raise SystemExit(f"{options.job} does not take --{name.replace('_', '-')}")
@@ -69,6 +72,12 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
+def _silver_rules(text: str) -> SilverRules:
+    if unknown := set(text.split(",")).difference(RULE_NAMES):
+        raise argparse.ArgumentTypeError(f"{', '.join(sorted(unknown))}: not among {', '.join(RULE_NAMES)}")
+    return SilverRules(**dict.fromkeys(text.split(","), True))
+
+
 def _parser() -> argparse.ArgumentParser:
     session = argparse.ArgumentParser(add_help=False)
     session.add_argument("--local-cores", type=int, metavar="N", help="run on N cores of this machine")
@@ -86,6 +95,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--data-dir", required=True, help="the folder of the input tables")
     run.add_argument("--out-dir", help="where the job keeps its tables")
     run.add_argument("--resume", action="store_true", help="keep the tables that a stopped run has finished")
+    run.add_argument("--rules", type=_silver_rules, help=f"how a refresh loads silver: any of {','.join(RULE_NAMES)}")
     run.set_defaults(action=_run)
 
     land = commands.add_parser("land", parents=[session], help="add saved pages or CSV files to the input tables")

@@ -44,6 +44,12 @@ def clean_cell(name: str) -> Column:
     return stripped(F.expr(f"IF(`{name}` IN ({_MISSING_WORD_LIST}), NULL, `{name}`)"))
 
 
+def too_long(widths: dict[str, int]) -> Column:
+    """Whether any of the named columns has more characters than its width. Bytes are quicker to count."""
+    tests = (f"(octet_length(`{name}`) > {width} AND length(`{name}`) > {width})" for name, width in widths.items())
+    return F.expr(f"({' OR '.join(tests)}) IS TRUE")
+
+
 def fingerprint(*texts: ColumnOrName) -> Column:
     """A 32-byte stand-in for several texts, to shuffle in their place.
 

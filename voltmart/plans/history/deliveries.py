@@ -1,57 +1,75 @@
 """The brand summary, kept current from monthly deliveries without reading the history again."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltmart.functions.arithmetic import exact_mean
+from voltmart.functions.arithmetic import mean_of_total
 from voltmart.functions.calendar import month_of
 from voltmart.plans.history.sightings import latest_sightings, sightings
-from voltmart.schemas import CAR, PRICE_LEVELS, RECENCY
-from voltmart.sources.batch_table import BatchTable
-from voltmart.sources.storage import output_folder
+from voltmart.schemas import CAR, LISTING_KEY, PRICE_LEVELS, RECENCY
+from voltmart.sources.batch_table import BatchTable, MergedTable
+from voltmart.sources.storage import exists, output_folder, write_note
 from voltmart.sources.tables import read_table
 
+LATEST_PRICES = {**CAR, **RECENCY, "price_gbp": "int"}
+BRAND_SUMMARY = {"company": "string", "model_count": "bigint", **PRICE_LEVELS}
+BUCKET_TOTALS = {"bucket": "int", "price_total": "bigint", **BRAND_SUMMARY}
+
 
 class RunningBrandSummary:
-    """Two stored tables: each car's latest sighting, and the summary of those per brand.
+    """Three stored tables: each car's latest sighting, brand totals per bucket of cars, and the summary of those.
 
-    The summary is taken from the cars, not adjusted by differences: a replaced price may have been a
-    brand's lowest or highest, and those cannot be subtracted.
+    Totals are taken afresh from the buckets that changed, not adjusted by differences: a replaced price
+    may have been a brand's lowest or highest, and those cannot be subtracted.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.cars = BatchTable(spark, f"{root}/latest_prices", {**CAR, **RECENCY, "price_gbp": "int"})
-        self.brands = BatchTable(
-            spark, f"{root}/brand_summary", {"company": "string", "model_count": "bigint", **PRICE_LEVELS}
-        )
-
-    def apply(self, delivery_no: int, records: DataFrame) -> None:
-        """Take in a delivery, unless it is finished already. It is finished once the summary is stored."""
-        if self.brands.has_batch(delivery_no):
-            return
-        if not self.cars.has_batch(delivery_no):
-            self.cars.replace(delivery_no, latest_sightings(self.cars.read().unionByName(sightings(records))))
-        priced = self.cars.read().where("price_gbp IS NOT NULL")
-        summary = priced.groupBy("company").agg(
-            F.count("*").alias("model_count"),
-            exact_mean("price_gbp").alias("avg_price_gbp"),
-            F.min("price_gbp").alias("min_price_gbp"),
-            F.max("price_gbp").alias("max_price_gbp"),
-        )
-        self.brands.replace(delivery_no, summary)
+        self._spark, self._receipts = spark, f"{root}/applied_deliveries"
+        self.cars = MergedTable(spark, f"{root}/latest_prices", LATEST_PRICES, latest_sightings, LISTING_KEY)
+        self.totals = BatchTable(spark, f"{root}/bucket_totals", BUCKET_TOTALS)
+        self.brands = BatchTable(spark, f"{root}/brand_summary", BRAND_SUMMARY)
+
+    def apply(self, name: str, records: DataFrame) -> None:
+        """Take in a delivery, unless one of this name was taken in before, and finish what a stop left undone."""
+        if not exists(self._spark, receipt := f"{self._receipts}/{name}"):
+            self.cars.add(self.cars.next_batch, sightings(records))
+            write_note(self._spark, receipt, "")
+        batch_no = self.cars.last_batch
+        if not self.totals.has_batch(batch_no):
+            changed = self.cars.buckets_changed(self.totals.next_batch)
+            unchanged = self.totals.read().where(~F.col("bucket").isin(changed))
+            self.totals.replace(batch_no, unchanged.unionByName(self._bucket_totals(changed)))
+        if not self.brands.has_batch(batch_no):
+            self.brands.replace(batch_no, _add_up(self.totals.read(), "company"))
+
+    def _bucket_totals(self, buckets: set[int]) -> DataFrame:
+        totals_of_one = dict.fromkeys(["price_total", "min_price_gbp", "max_price_gbp"], F.col("price_gbp"))
+        priced = self.cars.read(buckets).where("price_gbp IS NOT NULL")
+        return _add_up(priced.withColumns({"model_count": F.lit(1), **totals_of_one}), self.cars.bucket, "company")
+
+
+def _add_up(totals: DataFrame, *keys: Column | str) -> DataFrame:
+    added = totals.groupBy(*keys).agg(
+        F.sum("model_count").alias("model_count"),
+        F.sum("price_total").alias("price_total"),
+        F.min("min_price_gbp").alias("min_price_gbp"),
+        F.max("max_price_gbp").alias("max_price_gbp"),
+    )
+    return added.withColumn("avg_price_gbp", mean_of_total("price_total", "model_count"))
 
 
 def brand_summary_incremental(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply each month's delivery that is not yet in the stored brand summary, and return the summary.
 
-    A delivery is numbered by the time of its last record, so a month that has grown since the last run
-    is applied again. Only the list of months is fetched.
+    A delivery is known by its month, its row count and a checksum of its ids. Any month that has grown
+    since the last run is therefore applied again, which is safe because only a car's latest row stays.
     """
     running = RunningBrandSummary(spark, output_folder(spark, out_dir, "brand-summary"))
     records = read_table(spark, data_dir, "scraped_listings").withColumn("month", month_of("received_at"))
-    months = records.groupBy("month").agg(F.max("received_at"), F.min("record_id"), F.max("record_id"))
-    for month, last_received, lowest_id, highest_id in sorted(months.collect()):
+    id_checksum = F.sum(F.xxhash64("record_id").cast("decimal(28,0)"))
+    months = records.groupBy("month").agg(F.count("*"), id_checksum, F.min("record_id"), F.max("record_id"))
+    for month, row_count, checksum, lowest_id, highest_id in sorted(months.collect()):
         # The span of ids removes no record. It lets the scan skip other months, which zoneless times do not.
         delivery = records.where(f"month = DATE '{month}' AND record_id BETWEEN {lowest_id} AND {highest_id}")
-        running.apply(int(f"{last_received:%Y%m%d%H%M%S%f}"), delivery)
+        running.apply(f"{month}_{row_count}_{checksum}", delivery)
     return running.brands.read()

@@ -10,8 +10,8 @@ from voltmart.functions.categories import look_up
 from voltmart.functions.text import fingerprint, stripped
 from voltmart.operators.skew import lookup_join
 from voltmart.plans.warehouse.scrape import PAGE_QUARANTINE
-from voltmart.schemas import LISTING_COLUMNS
-from voltmart.sources.csv_text import file_report, read_files
+from voltmart.schemas import BRONZE_WIDTHS, LISTING_COLUMNS, SILVER_WIDTHS
+from voltmart.sources.csv_text import file_report
 from voltmart.sources.pages import (
     fetch_succeeded,
     field_of,
@@ -24,16 +24,6 @@ from voltmart.sources.pages import (
 from voltmart.sources.storage import materialize, output_folder, replace_table
 from voltmart.sources.tables import read_table
 
-# The declared widths of the text columns, in characters. Silver is narrower than bronze in two of them.
-BRONZE_WIDTHS = dict.fromkeys(LISTING_COLUMNS, 50) | {
-    "company": 100,
-    "model": 200,
-    "drivetrain": 100,
-    "class": 100,
-    "seat": 20,
-}
-SILVER_WIDTHS = BRONZE_WIDTHS | {"drivetrain": 50, "class": 50}
-
 
 def page_yield_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count each page's items and how many were usable. Skipped items go to a quarantine with the reason."""
@@ -94,7 +84,7 @@ def spec_label_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for each CSV file whether the raw layer would accept it, and what is wrong with it."""
-    return file_report(read_files(spark, data_dir)).drop("file_name", "reason")
+    return file_report(read_table(spark, data_dir, "scrape_files")).drop("file_name", "reason")
 
 
 def dq_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:

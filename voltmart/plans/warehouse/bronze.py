@@ -1,17 +1,20 @@
 """The raw layer: the scraper's CSV files, checked, cleaned and numbered, with every column still text."""
 
 import logging
+from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltmart.functions.text import too_long
 from voltmart.operators.numbering import with_total_before
 from voltmart.plans.warehouse.load import Load, start_load
-from voltmart.schemas import BRONZE, BRONZE_FILES, LISTING
-from voltmart.sources.csv_folder import read_csv, write_csv
-from voltmart.sources.csv_text import clean_cells, file_records, file_report, read_files
+from voltmart.schemas import BRONZE, BRONZE_FILES, BRONZE_WIDTHS, LISTING
+from voltmart.sources.csv_folder import read_csv, read_csv_in_order, write_csv
+from voltmart.sources.csv_text import accepted_records, clean_cells, file_records, parse_files
 from voltmart.sources.storage import materialize, output_folder, replace_table
-from voltmart.sources.tables import read_table
+from voltmart.sources.tables import on_all_cores, read_table
 
 logger = logging.getLogger(__name__)
 
@@ -19,35 +22,59 @@ RECORD_QUARANTINE = "quarantine/records"
 RECORDS_CSV = "records_csv"
 
 
-def bronze_rows(files: DataFrame, report: DataFrame) -> DataFrame:
-    """The clean records of the files that ``report`` accepts, with a gapless ``id`` in file and record order.
+def load_bronze(load: Load, files: DataFrame) -> DataFrame:
+    """Check every file, store the findings as ``bronze_files``, then replace bronze by the accepted files.
 
-    Only the report's one row per file is sorted to number the records.
+    Each text is parsed once, in the task that reads it, and is never shuffled.
     """
-    accepted = report.where("status = 'ok'").select("file_id", "record_count")
-    starts = with_total_before(accepted, "file_id", F.col("record_count"), "rows_before").drop("record_count")
-    records = clean_cells(file_records(files.join(starts, "file_id"), "file_id", "rows_before"))
-    return records.withColumn("id", F.col("rows_before") + F.col("row_no"))
+    parsed = cache(lambda: materialize(parse_files(files)))
 
+    def records(starts: DataFrame) -> DataFrame:
+        return accepted_records(on_all_cores(parsed(), "file_id").join(starts, "file_id"), "file_id", "rows_before")
 
-def load_bronze(load: Load, files: DataFrame) -> DataFrame:
-    """Check every file, store the findings as ``bronze_files``, then replace bronze by the accepted files."""
+    return _replace_bronze(load, parsed, records)
+
+
+def load_bronze_from_export(load: Load, folder: str) -> DataFrame:
+    """The same for an export of the scrape. Its layout is known, so Spark's own reader splits it.
+
+    A file with another header or a broken record means that the export is damaged, and fails the load.
+    """
+    stored = cache(lambda: materialize(clean_cells(read_csv_in_order(load.warehouse.spark, folder, LISTING))))
+
+    def files() -> DataFrame:
+        counted = (F.count("*").alias("record_count"), F.min("position").alias("first_position"))
+        sound = ("'ok' AS status", "'' AS missing_columns", "'' AS extra_columns", "0 AS short_records")
+        return stored().groupBy("file_id", "file_name").agg(*counted).selectExpr("*", *sound)
+
+    def records(starts: DataFrame) -> DataFrame:
+        placed = stored().join(starts.join(files().select("file_id", "first_position"), "file_id"), "file_id")
+        return placed.withColumn("row_no", F.expr("position - first_position + 1"))
+
+    return _replace_bronze(load, files, records)
+
+
+def _replace_bronze(load: Load, files: Callable[[], DataFrame], records: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The ids are gapless in file and record order. Only the report's one row per file is sorted to find them."""
     report = load.replace(
-        BRONZE_FILES,
-        lambda: file_report(files),
-        files_rejected=F.count_if(F.col("status") != "ok"),
-        rows_read=F.sum("record_count"),
+        BRONZE_FILES, files, files_rejected=F.count_if(F.col("status") != "ok"), rows_read=F.sum("record_count")
     )
     checked = load.log.counts[BRONZE_FILES.name]
     if checked["files_rejected"]:
         logger.warning("%d files are rejected; see %s", checked["files_rejected"], load.warehouse.create(BRONZE_FILES))
-    return load.replace(BRONZE, lambda: bronze_rows(files, report), expected_rows=checked["rows_read"])
+
+    def numbered() -> DataFrame:
+        accepted = report.where("status = 'ok'").select("file_id", "record_count")
+        starts = with_total_before(accepted, "file_id", F.col("record_count"), "rows_before").drop("record_count")
+        return records(starts).withColumn("id", F.col("rows_before") + F.col("row_no"))
+
+    return load.replace(BRONZE, numbered, checked["rows_read"], rows_too_long=F.count_if(too_long(BRONZE_WIDTHS)))
 
 
 def bronze_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replace the raw table by the cleaned records of all sound CSV files. A faulty file is rejected whole."""
     with start_load(spark, "bronze_load", data_dir, out_dir) as load:
-        return load_bronze(load, read_files(spark, data_dir))
+        return load_bronze(load, read_table(spark, data_dir, "scrape_files"))
 
 
 def csv_conform_columns(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -55,7 +82,7 @@ def csv_conform_columns(spark: SparkSession, data_dir: str, out_dir: str | None
 
     Text stays as written. Only the broken records are set aside, in a quarantine that gives the reason.
     """
-    records = file_records(read_files(spark, data_dir), "file_id")
+    records = file_records(parse_files(read_table(spark, data_dir, "scrape_files")), "file_id")
     records = materialize(records.replace("", None, list(LISTING)))
     broken = records.where("problem IS NOT NULL").withColumnRenamed("problem", "reason")
     replace_table(broken, output_folder(spark, out_dir, "conform"), RECORD_QUARANTINE)

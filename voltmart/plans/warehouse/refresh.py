@@ -1,58 +1,60 @@
 """Runs through several layers. Each stage reads what the one before it stored."""
 
 from contextlib import suppress
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltmart.plans.warehouse.bronze import load_bronze
+from voltmart.plans.warehouse.bronze import load_bronze, load_bronze_from_export
 from voltmart.plans.warehouse.gold import load_gold
 from voltmart.plans.warehouse.load import LoadStopped, row_counts, start_load
 from voltmart.plans.warehouse.scrape import LISTINGS_CSV, scrape
-from voltmart.plans.warehouse.silver import SilverRules, load_silver
+from voltmart.plans.warehouse.silver import STANDARD, SilverRules, load_silver
 from voltmart.plans.warehouse.views import BRANDS, EV_ANALYTICS, load_views
 from voltmart.schemas import GOLD_BRAND_SUMMARY, LAYER_TABLES, Table
 from voltmart.sources.catalog import Warehouse
-from voltmart.sources.csv_folder import read_csv_files
-from voltmart.sources.csv_text import read_files
 from voltmart.sources.pages import read_pages
-from voltmart.sources.tables import read_table
+from voltmart.sources.tables import read_table, table_state
 
 
 def warehouse_full_refresh(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, resume: bool = False
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, resume: bool = False, rules: SilverRules = STANDARD
 ) -> DataFrame:
     """Rebuild everything from the fetched pages: CSV, bronze, silver, gold and views. Returns the row counts."""
-    with start_load(spark, "warehouse_full_refresh", data_dir, out_dir, resume) as load:
+    source = table_state(spark, data_dir, "listing_pages")
+    with start_load(spark, rules.job_name("warehouse_full_refresh"), source, out_dir, resume) as load:
         if load.log.needs(LISTINGS_CSV):
             scrape(load, read_pages(spark, data_dir))
-        bronze = load_bronze(load, read_csv_files(spark, f"{load.warehouse.root}/{LISTINGS_CSV}"))
-        load_gold(load, load_silver(load, bronze))
+        bronze = load_bronze_from_export(load, f"{load.warehouse.root}/{LISTINGS_CSV}")
+        load_gold(load, load_silver(load, bronze, rules))
         load_views(load)
     return row_counts({table.name: load.warehouse.read(table) for table in LAYER_TABLES}, "table_name")
 
 
 def csv_to_analytics_rebuild(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, resume: bool = False
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, resume: bool = False, rules: SilverRules = STANDARD
 ) -> DataFrame:
     """Rebuild bronze, silver, gold and views from the saved CSV files. Returns the full analytics view."""
-    with start_load(spark, "csv_to_analytics_rebuild", data_dir, out_dir, resume) as load:
-        bronze = load_bronze(load, read_files(spark, data_dir))
-        load_gold(load, load_silver(load, bronze))
+    source = table_state(spark, data_dir, "scrape_files")
+    with start_load(spark, rules.job_name("csv_to_analytics_rebuild"), source, out_dir, resume) as load:
+        bronze = load_bronze(load, read_table(spark, data_dir, "scrape_files"))
+        load_gold(load, load_silver(load, bronze, rules))
         load_views(load)
     return spark.table(EV_ANALYTICS.full_name(load.warehouse))
 
 
 def warehouse_rebuild_by_row(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, resume: bool = False
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, resume: bool = False, rules: SilverRules = STANDARD
 ) -> DataFrame:
     """Rebuild silver, gold and views with each vehicle's own figures only. Returns the brand summary.
 
     Unlike the match by model name, this stays linear however often a name repeats, and no brand's
     averages take in another maker's cars.
     """
-    with start_load(spark, "warehouse_rebuild_by_row", data_dir, out_dir, resume) as load:
+    source = table_state(spark, data_dir, "bronze_listings")
+    with start_load(spark, rules.job_name("warehouse_rebuild_by_row"), source, out_dir, resume) as load:
         bronze = read_table(spark, data_dir, "bronze_listings")
-        load_gold(load, load_silver(load, bronze, SilverRules(own_row_only=True)))
+        load_gold(load, load_silver(load, bronze, replace(rules, own_row_only=True)))
         load_views(load)
     return spark.table(BRANDS.full_name(load.warehouse))
 
@@ -67,7 +69,8 @@ def warehouse_restart_after_stop(
     warehouse = Warehouse.open(spark, out_dir)
 
     def attempt(**how) -> None:
-        with start_load(spark, "warehouse_restart_after_stop", data_dir, warehouse.root, **how) as load:
+        source = table_state(spark, data_dir, "bronze_listings")
+        with start_load(spark, "warehouse_restart_after_stop", source, warehouse.root, **how) as load:
             load_gold(load, load_silver(load, read_table(spark, data_dir, "bronze_listings")))
 
     with suppress(LoadStopped):

@@ -1,18 +1,25 @@
 """The clean layer: raw listings turned into manufacturers, vehicles and typed specs."""
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltmart.functions.categories import standard_class, standard_drivetrain
 from voltmart.functions.parsing import PriceRule, digit_price, price, seats, typed_figures
-from voltmart.functions.text import folded, trimmed
+from voltmart.functions.text import folded, too_long, trimmed
 from voltmart.operators.numbering import with_unique_id
 from voltmart.operators.skew import many_to_many_join
 from voltmart.plans.warehouse.load import Load, start_load
 from voltmart.plans.warehouse.star import Star
-from voltmart.schemas import FIGURES, SILVER_MANUFACTURER, SILVER_SPECS, SILVER_VEHICLE
+from voltmart.schemas import (
+    FIGURES,
+    MANUFACTURER_WIDTHS,
+    SILVER_MANUFACTURER,
+    SILVER_SPECS,
+    SILVER_VEHICLE,
+    VEHICLE_WIDTHS,
+)
 from voltmart.sources.storage import materialize
 from voltmart.sources.tables import on_all_cores, read_table
 
@@ -21,23 +28,31 @@ from voltmart.sources.tables import on_all_cores, read_table
 class SilverRules:
     """The choices in which the silver loads differ."""
 
-    read_price: PriceRule = price
+    digit_price: bool = False
     own_row_only: bool = False
     fold_names: bool = False
 
+    @property
+    def read_price(self) -> PriceRule:
+        return digit_price if self.digit_price else price
+
+    def job_name(self, job: str) -> str:
+        """The name under which a job logs. It lists the choices, so no load is resumed under other rules."""
+        return "-".join([job, *(name for name, chosen in asdict(self).items() if chosen)])
+
     def comparable(self, name: str) -> Column:
         """A company or model name in the form in which it is compared; null if it is blank."""
         return folded(trimmed(name)) if self.fold_names else trimmed(name)
 
 
-STANDARD_RULES = SilverRules()
+STANDARD = SilverRules()
 
 
 def _has_company() -> Column:
     return trimmed("company").isNotNull()
 
 
-def manufacturers(bronze: DataFrame, rules: SilverRules = STANDARD_RULES) -> DataFrame:
+def manufacturers(bronze: DataFrame, rules: SilverRules = STANDARD) -> DataFrame:
     """Each distinct company once, trimmed, with an id. Of spellings that count as equal, the first loaded stays."""
     listed = bronze.where(_has_company())
     names = listed.groupBy(F.trim("company").alias("manufacturer_name")).agg(F.min("id").alias("first_id"))
@@ -47,7 +62,7 @@ def manufacturers(bronze: DataFrame, rules: SilverRules = STANDARD_RULES) -> Dat
     return with_unique_id(names, "manufacturer_name", "manufacturer_id").select(*SILVER_MANUFACTURER.columns)
 
 
-def vehicles(bronze: DataFrame, makers: DataFrame, rules: SilverRules = STANDARD_RULES) -> DataFrame:
+def vehicles(bronze: DataFrame, makers: DataFrame, rules: SilverRules = STANDARD) -> DataFrame:
     """A vehicle for each raw row that names a company. It keeps the raw row's id, which needs no counter."""
     listed = bronze.withColumn("name_key", rules.comparable("company"))
     return listed.join(makers.withColumn("name_key", rules.comparable("manufacturer_name")), "name_key").select(
@@ -62,7 +77,7 @@ def vehicles(bronze: DataFrame, makers: DataFrame, rules: SilverRules = STANDARD
     )
 
 
-def specs_by_model(bronze: DataFrame, rules: SilverRules = STANDARD_RULES) -> DataFrame:
+def specs_by_model(bronze: DataFrame, rules: SilverRules = STANDARD) -> DataFrame:
     """Give each vehicle the figures of every raw row that has its model name, whoever the maker.
 
     A name on n rows thus makes up to n * n spec rows. Figures are parsed before the join, once per raw row.
@@ -76,17 +91,22 @@ def specs_by_model(bronze: DataFrame, rules: SilverRules = STANDARD_RULES) -> Da
     return ordered.withColumn("spec_id", F.monotonically_increasing_id() + 1)
 
 
-def specs_by_row(bronze: DataFrame, rules: SilverRules = STANDARD_RULES) -> DataFrame:
+def specs_by_row(bronze: DataFrame, rules: SilverRules = STANDARD) -> DataFrame:
     """Give each vehicle the figures of its own raw row only. This needs no join and multiplies no rows."""
     own_row = (F.col("id").alias(name) for name in ("spec_id", "vehicle_id", "spec_row"))
     return bronze.where(_has_company()).select(*own_row, "company", "model", *typed_figures(rules.read_price))
 
 
-def load_silver(load: Load, bronze: DataFrame, rules: SilverRules = STANDARD_RULES) -> Star:
-    """Replace the three silver tables, parents first, and return them as stored."""
+def load_silver(load: Load, bronze: DataFrame, rules: SilverRules = STANDARD) -> Star:
+    """Replace the three silver tables, parents first, and return them as stored.
+
+    Names beyond their declared width are kept whole, and counted in the log as ``rows_too_long``.
+    """
     match = specs_by_row if rules.own_row_only else specs_by_model
-    makers = load.replace(SILVER_MANUFACTURER, lambda: manufacturers(bronze, rules))
-    cars = load.replace(SILVER_VEHICLE, lambda: vehicles(bronze, makers, rules))
+    long_makers, long_cars = (F.count_if(too_long(widths)) for widths in (MANUFACTURER_WIDTHS, VEHICLE_WIDTHS))
+    makers = load.replace(SILVER_MANUFACTURER, lambda: manufacturers(bronze, rules), rows_too_long=long_makers)
+    listed = bronze.where(_has_company()).count()
+    cars = load.replace(SILVER_VEHICLE, lambda: vehicles(bronze, makers, rules), listed, rows_too_long=long_cars)
     specs = load.replace(SILVER_SPECS, lambda: match(on_all_cores(bronze, "id"), rules))
     return Star(makers, cars, specs)
 
@@ -99,12 +119,12 @@ def _run_load(spark: SparkSession, job: str, data_dir: str, out_dir: str | None,
 
 def silver_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the star schema from the raw table, matching specs by model name. Returns the stored specs."""
-    return _run_load(spark, "silver_load", data_dir, out_dir, STANDARD_RULES)
+    return _run_load(spark, "silver_load", data_dir, out_dir, STANDARD)
 
 
 def silver_load_digit_price(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the same tables as ``silver_load``, but read each price by keeping all its digits."""
-    return _run_load(spark, "silver_load_digit_price", data_dir, out_dir, SilverRules(read_price=digit_price))
+    return _run_load(spark, "silver_load_digit_price", data_dir, out_dir, SilverRules(digit_price=True))
 
 
 def silver_load_folded_names(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -13,6 +13,18 @@ LISTING_COLUMNS = (
 )
 LISTING: Columns = dict.fromkeys(LISTING_COLUMNS, "string")
 
+# The declared widths of the text columns, in characters. Silver is narrower than bronze in two of them.
+BRONZE_WIDTHS = dict.fromkeys(LISTING_COLUMNS, 50) | {
+    "company": 100,
+    "model": 200,
+    "drivetrain": 100,
+    "class": 100,
+    "seat": 20,
+}
+SILVER_WIDTHS = BRONZE_WIDTHS | {"drivetrain": 50, "class": 50}
+MANUFACTURER_WIDTHS = {"manufacturer_name": 100}
+VEHICLE_WIDTHS = {"model_name": 200, "drivetrain": 50, "class": 50}
+
 # A car has no id on the site. It is known by these two fields.
 LISTING_KEY = ("company", "model")
 CAR: Columns = dict.fromkeys(LISTING_KEY, "string")

@@ -26,6 +26,9 @@ FILES_PER_BATCH = Setting("spark.voltmart.stream.filesPerBatch", 10_000)
 # The seconds between a stream's looks for new files. With 0 it takes what has arrived and ends.
 POLL_SECONDS = Setting("spark.voltmart.stream.pollSeconds", 0)
 
+# The buckets into which a new merged table is divided. With 0 there is one for each shuffle partition.
+STATE_BUCKETS = Setting("spark.voltmart.stateBuckets", 0)
+
 # The prefix of the catalog namespaces: with "ev" they are ev_bronze, ev_silver and ev_gold.
 WAREHOUSE_NAME = "spark.voltmart.warehouseName"
 

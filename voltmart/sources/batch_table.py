@@ -6,16 +6,22 @@ there. A stop in mid-write therefore leaves the table as it was, and a replayed
 
 import logging
 import uuid
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from voltmart.schemas import Columns, conform, ddl
-from voltmart.sources.storage import hadoop_path, matching_paths, write_counting
+from voltmart.settings import STATE_BUCKETS, partition_count
+from voltmart.sources.storage import hadoop_path, matching_paths, materialized, write_counting, write_note
 
 logger = logging.getLogger(__name__)
 
+# A bucket of a merged table is rewritten as one part once it has this many.
+PARTS_PER_BUCKET = 16
+
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
@@ -28,8 +34,8 @@ class _Part(NamedTuple):
 class BatchTable:
     """The last batch that replaced the table, plus those appended since. It takes one writer at a time."""
 
-    def __init__(self, spark: SparkSession, folder: str, columns: Columns):
-        self.spark, self.folder, self.columns = spark, folder, columns
+    def __init__(self, spark: SparkSession, folder: str, columns: Columns, partition_by: Sequence[str] = ()):
+        self.spark, self.folder, self.columns, self._partition_by = spark, folder, columns, list(partition_by)
         self._written_here: set[_Part] = set()
         self._parts: list[_Part] = []
         for part in sorted(map(_part_of, matching_paths(spark, f"{folder}/batch_*/_SUCCESS"))):
@@ -44,17 +50,17 @@ class BatchTable:
         return 0 if self.last_batch is None else self.last_batch + 1
 
     @property
-    def part_count(self) -> int:
-        return len(self._parts)
+    def batch_folders(self) -> dict[int, str]:
+        return {part.batch_no: part.folder for part in self._parts}
 
     def has_batch(self, batch_no: int) -> bool:
         return self.last_batch is not None and batch_no <= self.last_batch
 
     def read(self) -> DataFrame:
-        return self._read(self._parts)
+        return _read(self.spark, self.columns, [part.folder for part in self._parts])
 
     def read_last_batch(self) -> DataFrame:
-        return self._read(self._parts[-1:])
+        return _read(self.spark, self.columns, [part.folder for part in self._parts[-1:]])
 
     def append(self, batch_no: int, rows: DataFrame) -> int:
         """Add the rows. Returns how many were written, which is none if the batch is a replay."""
@@ -78,9 +84,11 @@ class BatchTable:
         if self.has_batch(batch_no):
             raise ValueError(f"{self.folder} is at batch {self.last_batch} and cannot go back to batch {batch_no}.")
         part = _Part(batch_no, kind, f"{self.folder}/batch_{batch_no:06d}_{kind}_{uuid.uuid4().hex[:12]}")
-        counts = write_counting(
-            conform(rows, self.columns), lambda typed: typed.write.option(_MARK_SUCCESS, True).parquet(part.folder)
-        )
+
+        def write(typed: DataFrame) -> None:
+            typed.write.option(_MARK_SUCCESS, True).parquet(part.folder, partitionBy=self._partition_by)
+
+        counts = write_counting(conform(rows, self.columns), write)
         self._written_here.add(part)
         self._take(part)
         logger.info("Batch %d wrote %d rows to %s", batch_no, counts["rows_written"], self.folder)
@@ -91,18 +99,14 @@ class BatchTable:
             self._parts.clear()
         self._parts.append(part)
 
-    def _read(self, parts: list[_Part]) -> DataFrame:
-        if not parts:
-            return conform(self.spark.range(0).limit(0).drop("id"), self.columns)
-        return self.spark.read.schema(ddl(self.columns)).parquet(*(part.folder for part in parts))
-
 
 class MergedTable:
-    """A running aggregate of all batches so far.
+    """A running aggregate of all batches so far, divided into buckets by a hash of ``bucket_by``.
 
-    ``merge`` combines rows of the same key, and must give the same whether it sees rows at once or in
-    stages. A batch is stored merged within itself, so its cost does not grow with the table. Only
-    every ``max_parts`` batches is the table rewritten as a whole.
+    ``merge`` combines rows of the same key, which must include ``bucket_by``, and must give the same
+    whether it sees rows at once or in stages. A batch is stored merged within itself. It reads and
+    rewrites only those buckets that it touches and that have gathered many parts. A merged row
+    that fails the condition ``live`` marks its key as removed.
     """
 
     def __init__(
@@ -111,28 +115,85 @@ class MergedTable:
         folder: str,
         columns: Columns,
         merge: Callable[[DataFrame], DataFrame],
-        max_parts: int = 16,
+        bucket_by: Sequence[str],
+        live: str = "TRUE",
     ):
-        self._table, self._merge, self._max_parts = BatchTable(spark, folder, columns), merge, max_parts
+        self._table = BatchTable(spark, folder, {**columns, "bucket": "int", "whole": "boolean"}, ["bucket", "whole"])
+        self._columns, self._merge, self._bucket_by, self._live = columns, merge, list(bucket_by), live
+        noted = matching_paths(spark, f"{folder}/_buckets_*")
+        self._buckets = int(noted[0].rpartition("_")[2]) if noted else STATE_BUCKETS.of(spark) or partition_count(spark)
+        self._first_own_batch = self._table.next_batch
+        self._parts: dict[int, list[_Part]] = defaultdict(list)
+        for batch_no, batch_folder in self._table.batch_folders.items():
+            self._take(batch_no, batch_folder)
 
-    def add(self, batch_no: int, rows: DataFrame) -> None:
-        rows = conform(rows, self._table.columns)
-        if self._table.part_count < self._max_parts:
-            self._table.append(batch_no, self._merge(rows))
-        else:
-            self._table.replace(batch_no, self._merge(self._table.read().unionByName(rows)))
+    @property
+    def last_batch(self) -> int | None:
+        return self._table.last_batch
 
-    def read(self) -> DataFrame:
-        return self._merged(self._table.read())
+    @property
+    def next_batch(self) -> int:
+        return self._table.next_batch
+
+    @property
+    def bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self._bucket_by), F.lit(self._buckets)).cast("int").alias("bucket")
 
-    def read_changed(self, keys: Sequence[str]) -> DataFrame:
-        """The merged rows of the keys that the last batch wrote. After a rewrite that is all of them."""
-        if self._table.part_count <= 1:
-            return self.read()
-        return self._merged(self._table.read().join(self._table.read_last_batch(), list(keys), "left_semi"))
+    def buckets_of(self, rows: DataFrame) -> set[int]:
+        return {row.bucket for row in rows.select(self.bucket).distinct().collect()}
 
-    def _merged(self, rows: DataFrame) -> DataFrame:
-        return self._merge(rows).select(*self._table.columns) if self._table.part_count > 1 else rows
+    def buckets_changed(self, from_batch: int) -> set[int]:
+        return {bucket for bucket, parts in self._parts.items() if parts[-1].batch_no >= from_batch}
+
+    def add(self, batch_no: int, rows: DataFrame) -> None:
+        if batch_no == self.last_batch:
+            return
+        merged = self._merge(conform(rows, self._columns)).select(*self._columns)
+        if full := {bucket for bucket, parts in self._parts.items() if len(parts) >= PARTS_PER_BUCKET}:
+            with materialized(merged) as batch:
+                rewritten = full & self.buckets_of(batch)
+                self._write(batch_no, self._merge(batch.unionByName(self._stored(rewritten))), rewritten)
+        else:
+            self._write(batch_no, merged, set())
+
+    def read(self, buckets: Iterable[int] | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The merged rows: all, or those in ``buckets``, or those whose ``bucket_by`` occurs in ``keys``."""
+        buckets = self._parts.keys() if buckets is None else self._parts.keys() & buckets
+        rows = self._stored(buckets) if keys is None else self._stored(buckets).join(keys, self._bucket_by, "semi")
+        in_several_parts = any(len(self._parts[bucket]) > 1 for bucket in buckets)
+        return (self._merge(rows) if in_several_parts else rows).select(*self._columns).where(self._live)
+
+    def read_changed(self, batch: DataFrame) -> DataFrame:
+        """The merged rows of the keys in ``batch``, which was added last. Other buckets are not read."""
+        is_only_batch = len(self._table.batch_folders) == 1
+        return self.read(self.buckets_changed(self.last_batch), None if is_only_batch else batch)
+
+    def _stored(self, buckets: Iterable[int]) -> DataFrame:
+        folders = [part.folder for bucket in buckets for part in self._parts[bucket]]
+        return _read(self._table.spark, self._columns, folders)
+
+    def _write(self, batch_no: int, rows: DataFrame, rewritten: set[int]) -> None:
+        if self.last_batch is None:
+            write_note(self._table.spark, f"{self._table.folder}/_buckets_{self._buckets}", "")
+        placed = rows.select("*", self.bucket, self.bucket.isin(rewritten).alias("whole"))
+        self._table.append(batch_no, placed.where(f"NOT whole OR ({self._live})").hint("rebalance", "bucket"))
+        self._take(batch_no, self._table.batch_folders[batch_no])
+
+    def _take(self, batch_no: int, batch_folder: str) -> None:
+        """Note a batch's parts. Of those that it makes obsolete, remove the ones written in this run."""
+        for folder in matching_paths(self._table.spark, f"{batch_folder}/bucket=*/whole=*"):
+            bucket, whole = (level.partition("=")[2] for level in folder.split("/")[-2:])
+            for obsolete in self._parts.pop(int(bucket), ()) if whole == "true" else ():
+                if obsolete.batch_no >= self._first_own_batch:
+                    file_system, path = hadoop_path(self._table.spark, obsolete.folder)
+                    file_system.delete(path, True)
+            self._parts[int(bucket)].append(_Part(batch_no, "whole" if whole == "true" else "added", folder))
+
+
+def _read(spark: SparkSession, columns: Columns, folders: list[str]) -> DataFrame:
+    if not folders:
+        return conform(spark.range(0).limit(0).drop("id"), columns)
+    return spark.read.schema(ddl(columns)).parquet(*folders)
 
 
 def _part_of(marker: str) -> _Part:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from voltmart.schemas import LAYERS, Table, conform, ddl
 from voltmart.settings import WAREHOUSE_NAME
 from voltmart.sources.storage import Counts, make_folder, output_folder, write_counting
+from voltmart.sources.versions import live_folder, next_version
 
 
 @dataclass(frozen=True)
@@ -39,11 +40,13 @@ class Warehouse:
         return f"`{self.name}_{layer}`"
 
     def create(self, table: Table) -> str:
-        """Create the table and its namespace where they are missing, and return its full name."""
-        name = f"{self.namespace(table.layer)}.{table.name}"
-        if not self.spark.catalog.tableExists(name):
-            layer_folder, folder = f"{self.root}/{table.layer}", table.folder(self.root)
+        """Create the table and its namespace where they are missing, point it to its live files, and name it."""
+        name, folder = f"{self.namespace(table.layer)}.{table.name}", live_folder(self.spark, table.folder(self.root))
+        if self.spark.catalog.tableExists(name):
+            self.spark.sql(f"ALTER TABLE {name} SET {_location(folder)}")
+        else:
             make_folder(self.spark, folder)
+            layer_folder = f"{self.root}/{table.layer}"
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.namespace(table.layer)} {_location(layer_folder)}")
             self.spark.sql(f"CREATE TABLE {name} ({ddl(table.columns)}) USING parquet {_location(folder)}")
         return name
@@ -51,11 +54,18 @@ class Warehouse:
     def read(self, table: Table) -> DataFrame:
         return self.spark.table(self.create(table))
 
-    def replace(self, table: Table, rows: DataFrame, **totals: Column) -> Counts:
-        """Replace the table's content. Returns ``rows_written`` and the named ``totals`` of the rows."""
-        name = self.create(table)
-        typed = conform(rows, table.columns)
-        return write_counting(typed, lambda counted: counted.write.insertInto(name, overwrite=True), **totals)
+    def replace(self, table: Table, rows: DataFrame, expected_rows: int | None = None, **totals: Column) -> Counts:
+        """Replace the table's content. Returns ``rows_written`` and the named ``totals`` of the rows.
+
+        Readers see the old rows until all new ones are stored, and for good if they are not ``expected_rows``.
+        """
+        with next_version(self.spark, table.folder(self.root)) as slot:
+            typed = conform(rows, table.columns)
+            counts = write_counting(typed, lambda counted: counted.write.parquet(slot, "overwrite"), **totals)
+            if expected_rows not in (None, counts["rows_written"]):
+                raise RuntimeError(f"{table.name} should have {expected_rows} rows. Did its input change?")
+        self.create(table)
+        return counts
 
 
 def _location(folder: str) -> str:

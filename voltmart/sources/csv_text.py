@@ -10,13 +10,12 @@ from collections.abc import Callable
 from itertools import chain
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltmart.functions.text import clean_cell
 from voltmart.schemas import BRONZE_FILES, LISTING_COLUMNS
 from voltmart.sources.documents import read_documents
-from voltmart.sources.tables import on_all_cores, read_table
 
 _LAYOUT = {"header": pa.list_(pa.string()), "widths": pa.list_(pa.int32()), "open_quote": pa.bool_()}
 _CONTENT = {**_LAYOUT, "records": pa.list_(pa.list_(pa.string()))}
@@ -26,10 +25,6 @@ _OPEN_QUOTE = "quote never closes"
 _TOO_WIDE = "more fields than the header"
 
 
-def read_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return on_all_cores(read_table(spark, data_dir, "scrape_files"), "file_id")
-
-
 def _split(files: DataFrame, wanted: dict[str, pa.DataType]) -> DataFrame:
     """A byte order mark and empty lines are skipped. The header is null if there is no line at all."""
 
@@ -51,6 +46,15 @@ def file_report(files: DataFrame) -> DataFrame:
 
     The status is the first that applies of empty, missing_columns, malformed and ok.
     """
+    return _checked(_split(files, _LAYOUT)).select(*BRONZE_FILES.columns)
+
+
+def parse_files(files: DataFrame) -> DataFrame:
+    """One row per file, with its report and its records in place of its text. Store it to use both."""
+    return _checked(_split(files, _CONTENT)).select(*BRONZE_FILES.columns, "header", "open_quote", "records")
+
+
+def _checked(split: DataFrame) -> DataFrame:
     outcome = f"""CASE
         WHEN header IS NULL THEN array('empty', 'no header line')
         WHEN missing_columns != '' THEN array('missing_columns', 'header lacks columns')
@@ -58,27 +62,26 @@ def file_report(files: DataFrame) -> DataFrame:
         WHEN array_max(widths) > size(header) THEN array('malformed', '{_TOO_WIDE}')
         ELSE array('ok', NULL)
     END"""
-    compared = _split(files, _LAYOUT).selectExpr(
+    compared = split.selectExpr(
         "*",
         f"array_join(array_except({_REQUIRED}, header), ',') AS missing_columns",
         f"array_join(filter(header, name -> name NOT IN {LISTING_COLUMNS}), ',') AS extra_columns",
     )
-    report = compared.withColumn("outcome", F.expr(outcome)).selectExpr(
+    return compared.withColumn("outcome", F.expr(outcome)).selectExpr(
         "*",
         "outcome[0] AS status",
         "outcome[1] AS reason",
         "IF(outcome[0] = 'ok', bigint(size(widths)), NULL) AS record_count",
         "IF(outcome[0] = 'ok', bigint(size(array_remove(widths, size(header)))), NULL) AS short_records",
     )
-    return report.select(*BRONZE_FILES.columns)
 
 
-def file_records(files: DataFrame, *carried: str) -> DataFrame:
+def file_records(parsed: DataFrame, *carried: str) -> DataFrame:
     """One row per record: ``carried``, ``row_no``, the 16 listing columns taken by name, and findings.
 
     ``absent_columns`` counts the names that the header lacks; ``problem`` says why a record is broken.
     """
-    layouts = _split(files.select(*carried, "csv_text"), _CONTENT).selectExpr(
+    layouts = parsed.selectExpr(
         *carried,
         "records",
         "size(header) AS width",
@@ -99,6 +102,11 @@ def file_records(files: DataFrame, *carried: str) -> DataFrame:
     )
 
 
+def accepted_records(parsed: DataFrame, *carried: str) -> DataFrame:
+    """The cleaned records of the parsed files that are sound."""
+    return clean_cells(file_records(parsed.where("status = 'ok'"), *carried))
+
+
 def clean_cells(records: DataFrame) -> DataFrame:
     """Clean the 16 listing columns for bronze. Fails, naming them, if any are absent."""
     present = records.columns

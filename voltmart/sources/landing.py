@@ -1,23 +1,39 @@
 """Brings saved pages and CSV files from plain folders into the input tables."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltmart.schemas import INPUT_TABLES, conform
-from voltmart.sources.storage import exists, write_counting
+from voltmart.sources.storage import exists, hadoop_path, write_counting
 from voltmart.sources.tables import read_table, table_path
 
 
 def read_whole_files(spark: SparkSession, folder: str, text_column: str) -> DataFrame:
-    """One row per non-empty UTF-8 file. Its ``file_id`` is a hash of its path and the time it was written."""
-    return spark.read.text(folder, wholetext=True).selectExpr(
-        "shiftrightunsigned(xxhash64(_metadata.file_path, _metadata.file_modification_time), 1) AS file_id",
-        "_metadata.file_path AS file_name",
-        "timestampadd(MICROSECOND, unix_micros(_metadata.file_modification_time), TIMESTAMP_NTZ '1970') AS written_at",
+    """One row per UTF-8 file. Its ``file_id`` is a hash of its path and the time it was written."""
+    texts = spark.read.text(folder, wholetext=True)
+    files = texts.selectExpr("_metadata.file_path AS path", "_metadata.file_modification_time AS written", "value")
+    return files.union(_empty_files(spark, folder)).selectExpr(
+        "shiftrightunsigned(xxhash64(path, written), 1) AS file_id",
+        "path AS file_name",
+        "timestampadd(MICROSECOND, unix_micros(written), TIMESTAMP_NTZ '1970') AS written_at",
         f"value AS {text_column}",
     )
 
 
+def _empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Spark's readers pass over these without a word, yet an empty download is worth reporting."""
+    file_system, pattern = hadoop_path(spark, folder)
+    listed = (status for match in file_system.globStatus(pattern) for status in file_system.listStatus(match.getPath()))
+    empty = [
+        {"path": status.getPath().toUri().toString(), "millis": status.getModificationTime()}
+        for status in listed
+        if status.getLen() == 0 and status.isFile() and not status.getPath().getName().startswith(("_", "."))
+    ]
+    table = pa.Table.from_pylist(empty, pa.schema({"path": pa.string(), "millis": pa.int64()}))
+    return spark.createDataFrame(table).selectExpr("path", "timestamp_millis(millis)", "''")
+
+
 def land_csv_files(spark: SparkSession, folder: str, data_dir: str) -> int:
     """Add the folder's new CSV files to ``scrape_files`` and return how many there were."""
     return _add_new(read_whole_files(spark, folder, "csv_text"), data_dir, "scrape_files", "file_id")

@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -63,6 +64,18 @@ def materialize_counting(rows: DataFrame, **totals: Column) -> tuple[DataFrame,
     return _read_back(rows, folder), counts
 
 
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but the copy is removed at the end of the block, so that a stream gathers none."""
+    folder = new_folder(rows.sparkSession, "stage")
+    try:
+        rows.write.parquet(folder)
+        yield _read_back(rows, folder)
+    finally:
+        file_system, path = hadoop_path(rows.sparkSession, folder)
+        file_system.delete(path, True)
+
+
 def _stage_folder(spark: SparkSession) -> str:
     folder = new_folder(spark, "stage")
     file_system, path = hadoop_path(spark, folder)

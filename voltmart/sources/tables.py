@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from voltmart.schemas import BRONZE, INPUT_TABLES, SILVER_MANUFACTURER, SILVER_SPECS, SILVER_VEHICLE, ddl
 from voltmart.settings import FILES_PER_BATCH
 from voltmart.sources.storage import exists, is_file
+from voltmart.sources.versions import live_folder
 
 _IN_A_WAREHOUSE = {
     "bronze_listings": BRONZE,
@@ -22,10 +23,21 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.read.schema(ddl(INPUT_TABLES[name])).parquet(_locate(spark, data_dir, name))
+
+
+def table_state(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The table's place and a checksum of its files' names, sizes and times. It changes when the table does."""
+    path = _locate(spark, data_dir, name)
+    files = spark.read.format("binaryFile").load(path)
+    return f"{path} #{files.selectExpr('hex(bit_xor(xxhash64(path, length, modificationTime)))').first()[0]}"
+
+
+def _locate(spark: SparkSession, data_dir: str, name: str) -> str:
     path, loaded = table_path(data_dir, name), _IN_A_WAREHOUSE.get(name)
     if loaded and not exists(spark, path) and exists(spark, loaded.folder(data_dir)):
-        path = loaded.folder(data_dir)
-    return spark.read.schema(ddl(INPUT_TABLES[name])).parquet(path)
+        return live_folder(spark, loaded.folder(data_dir))
+    return path
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -13,8 +13,9 @@ from voltmart.operators.ranking import latest_rows
 from voltmart.plans.history.sightings import scraped_price
 from voltmart.schemas import BRONZE_FILES, CAR, LISTING, LISTING_KEY, VALUE_FIGURES
 from voltmart.sources.batch_table import BatchTable, MergedTable
-from voltmart.sources.csv_text import clean_cells, file_records, file_report
+from voltmart.sources.csv_text import accepted_records, parse_files
 from voltmart.sources.pages import fetch_succeeded, page_listings, parse_pages
+from voltmart.sources.storage import materialized
 from voltmart.sources.tables import on_all_cores, read_table, stream_table
 from voltmart.streaming.batches import first_deliveries, run_batches, stream_folder
 
@@ -40,7 +41,7 @@ def _last_shown(rows: DataFrame) -> DataFrame:
 def stream_page_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Extract listings from arriving pages and keep each car's last shown price and its number of sightings."""
     root = stream_folder(spark, out_dir, "page_ingest")
-    cars = MergedTable(spark, f"{root}/shown_prices", SHOWN_PRICES, _last_shown)
+    cars = MergedTable(spark, f"{root}/shown_prices", SHOWN_PRICES, _last_shown, LISTING_KEY)
     failures = BatchTable(spark, f"{root}/failed_fetches", FAILED_FETCHES)
 
     def apply(pages: DataFrame, batch_no: int) -> None:
@@ -60,11 +61,10 @@ def stream_csv_bronze_load(spark: SparkSession, data_dir: str, out_dir: str | No
     quarantine = BatchTable(spark, f"{root}/quarantine", BRONZE_FILES.columns)
 
     def apply(files: DataFrame, batch_no: int) -> None:
-        files = on_all_cores(files, "file_id")
-        if rejected := quarantine.append(batch_no, file_report(files).where("status != 'ok'")):
-            logger.warning("%d files of batch %d are rejected; see %s", rejected, batch_no, quarantine.folder)
-        accepted = files.join(quarantine.read_last_batch(), "file_id", "left_anti")
-        bronze.append(batch_no, clean_cells(file_records(accepted, "file_id")))
+        with materialized(parse_files(files)) as parsed:
+            if rejected := quarantine.append(batch_no, parsed.where("status != 'ok'")):
+                logger.warning("%d files of batch %d are rejected; see %s", rejected, batch_no, quarantine.folder)
+            bronze.append(batch_no, accepted_records(parsed, "file_id"))
 
     run_batches(stream_table(spark, data_dir, "scrape_files"), root, apply)
     return bronze.read()
@@ -80,8 +80,10 @@ def stream_silver_listings(spark: SparkSession, data_dir: str, out_dir: str | No
 
     def apply(records: DataFrame, batch_no: int) -> None:
         names = read_table(spark, data_dir, "manufacturers").groupBy(stripped("manufacturer_name").alias("company"))
-        makers = names.agg(F.min("manufacturer_id").alias("manufacturer_id"))
-        first_deliveries(silver, batch_no, records.join(makers, "company", "left").select("*", metric("value_score")))
+        # Stored, so that Spark can either see that it is small or split the join at a hot company.
+        with materialized(names.agg(F.min("manufacturer_id").alias("manufacturer_id"))) as makers:
+            named = records.join(makers, "company", "left")
+            first_deliveries(silver, batch_no, named.select("*", metric("value_score")))
 
     typed = stream_table(spark, data_dir, "scraped_listings").select(
         "record_id",

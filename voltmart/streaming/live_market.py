@@ -1,5 +1,7 @@
 """Market figures that are kept current while scraped records arrive, in any order and however late."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from voltmart.functions.calendar import day_of
 from voltmart.functions.metrics import metric, plausible_offer
 from voltmart.functions.parsing import figure
 from voltmart.functions.text import stripped
-from voltmart.operators.ranking import first_overall
+from voltmart.operators.ranking import first_overall, first_per_group, latest_rows
 from voltmart.operators.timelines import merge_spells
 from voltmart.plans.history.sightings import by_car, latest_sightings, scraped_price, sightings
 from voltmart.plans.warehouse.views import RANKING_LENGTH
@@ -57,7 +59,7 @@ def stream_daily_brand_prices(spark: SparkSession, data_dir: str, out_dir: str |
     """Keep each brand's record count and price level per scrape date. A late record counts on its own date."""
     root = stream_folder(spark, out_dir, "daily_prices")
     ledger = BatchTable(spark, f"{root}/counted_records", {**RECENCY, "company": "string", "price_gbp": "int"})
-    days = MergedTable(spark, f"{root}/daily_brand_prices", DAILY_TOTALS, _daily_totals)
+    days = MergedTable(spark, f"{root}/daily_brand_prices", DAILY_TOTALS, _daily_totals, ["scrape_date"])
 
     def apply(records: DataFrame, batch_no: int) -> None:
         totals_of_one = first_deliveries(ledger, batch_no, records).select(
@@ -79,52 +81,54 @@ def _with_peaks(rows: DataFrame) -> DataFrame:
     return latest_sightings(rows, peak_price_gbp=F.max("peak_price_gbp"))
 
 
-def _price_drops(cars: DataFrame) -> DataFrame:
+def _with_drop(cars: DataFrame) -> DataFrame:
+    """Add ``drop_percent``, which is null for a car that does not belong on the list."""
     hundredfold_drop = "(peak_price_gbp - price_gbp) * 100L"
-    dropped = cars.where(f"{hundredfold_drop} >= peak_price_gbp * {DROP_PERCENT}L")
+    qualifies = F.expr(f"{hundredfold_drop} >= peak_price_gbp * {DROP_PERCENT}L")
     percent = positive_ratio(hundredfold_drop, "peak_price_gbp", scale=2, precision=5)
-    return dropped.withColumn("drop_percent", percent).select(*PRICE_DROPS)
+    return cars.withColumn("drop_percent", F.when(qualifies, percent))
 
 
 def stream_price_drops(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep the list of cars whose latest price is at least 5% below their highest. One that recovers leaves it."""
+    """Keep the list of cars whose latest price is at least 5% below their highest. One that recovers leaves it.
+
+    A batch appends an entry or a removal for each car that it names, and touches no other car.
+    """
     root = stream_folder(spark, out_dir, "price_drops")
-    cars = MergedTable(spark, f"{root}/price_peaks", PRICE_PEAKS, _with_peaks)
-    drops = BatchTable(spark, f"{root}/price_drops", PRICE_DROPS)
+    cars = MergedTable(spark, f"{root}/price_peaks", PRICE_PEAKS, _with_peaks, LISTING_KEY)
+    last_entries = partial(latest_rows, keys=LISTING_KEY, order=["batch_no"])
+    columns = {**PRICE_DROPS, "batch_no": "bigint"}
+    drops = MergedTable(spark, f"{root}/price_drops", columns, last_entries, LISTING_KEY, "drop_percent IS NOT NULL")
 
     def apply(seen: DataFrame, batch_no: int) -> None:
         cars.add(batch_no, seen.withColumn("peak_price_gbp", F.col("price_gbp")))
-        changed = cars.read_changed(LISTING_KEY)
-        others = drops.read().join(changed, list(LISTING_KEY), "left_anti")
-        drops.replace(batch_no, others.unionByName(_price_drops(changed)))
+        drops.add(batch_no, _with_drop(cars.read_changed(seen)).withColumn("batch_no", F.lit(batch_no)))
 
     run_batches(sightings(stream_table(spark, data_dir, "scraped_listings")).where("price_gbp > 0"), root, apply)
-    return drops.read()
-
-
-def _best_value(cars: DataFrame) -> DataFrame:
-    offers = cars.where(plausible_offer()).select("*", metric("value_score"))
-    return first_overall(offers, [F.desc("value_score"), *LISTING_KEY], RANKING_LENGTH)
+    return drops.read().drop("batch_no")
 
 
 def stream_current_top_value(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the 20 best-value cars, going by each car's latest figures if those are plausible.
 
     Every car's latest figures are stored, because any of them may move up when a ranked car gets dearer.
-    Only a batch that mentions a ranked car has all of them ranked again.
+    Each bucket of cars keeps its own 20 leaders, and is ranked afresh only if a batch names one of them.
     """
     root = stream_folder(spark, out_dir, "top_value")
-    cars = MergedTable(spark, f"{root}/latest_offers", LATEST_OFFERS, latest_sightings)
+    cars = MergedTable(spark, f"{root}/latest_offers", LATEST_OFFERS, latest_sightings, LISTING_KEY)
+    leaders = BatchTable(spark, f"{root}/bucket_leaders", LATEST_OFFERS)
     ranking = BatchTable(spark, f"{root}/top_value", VALUE_RANKING)
+    best_first = [F.desc("value_score"), *LISTING_KEY]
 
     def apply(seen: DataFrame, batch_no: int) -> None:
         cars.add(batch_no, seen)
-        leaders = ranking.read().drop("value_score")
-        if ranking.last_batch is not None and seen.join(leaders, list(LISTING_KEY), "left_semi").isEmpty():
-            contenders = leaders.unionByName(cars.read_changed(LISTING_KEY), allowMissingColumns=True)
-        else:
-            contenders = cars.read()
-        ranking.replace(batch_no, _best_value(contenders))
+        unsettled = cars.buckets_of(seen.join(leaders.read(), list(LISTING_KEY), "left_semi"))
+        in_settled = leaders.read().unionByName(cars.read_changed(seen)).where(~cars.bucket.isin(unsettled))
+        offers = in_settled.unionByName(cars.read(unsettled)).where(plausible_offer())
+        offers = offers.select("*", cars.bucket, metric("value_score"))
+        leaders.replace(batch_no, first_per_group(offers, ["bucket"], best_first, RANKING_LENGTH))
+        finalists = leaders.read().select("*", metric("value_score"))
+        ranking.replace(batch_no, first_overall(finalists, best_first, RANKING_LENGTH))
 
     records = stream_table(spark, data_dir, "scraped_listings")
     run_batches(sightings(records, figure("range_raw").alias("range_miles")), root, apply)
@@ -135,7 +139,8 @@ def stream_listing_spells(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Keep the spells in which each car was on sale. A late sighting can join two spells into one."""
     root = stream_folder(spark, out_dir, "listing_spells")
     ledger = BatchTable(spark, f"{root}/counted_sightings", {**CAR, **RECENCY})
-    spells = MergedTable(spark, f"{root}/spells", SPELLS, lambda rows: merge_spells(rows, LISTING_KEY, SPELL_GAP_DAYS))
+    merge = partial(merge_spells, keys=LISTING_KEY, gap_days=SPELL_GAP_DAYS)
+    spells = MergedTable(spark, f"{root}/spells", SPELLS, merge, LISTING_KEY)
 
     def apply(seen: DataFrame, batch_no: int) -> None:
         spell_of_one = {"first_seen": F.col("scraped_at"), "last_seen": F.col("scraped_at"), "sightings": F.lit(1)}
