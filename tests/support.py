@@ -77,9 +77,9 @@ def tuples_of(result: DataFrame, *columns: str) -> list[tuple]:
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in INPUT_TABLES:
-            if Path(data_dir, f"{name}.parquet").exists():
-                connection.register(name, pq.read_table(f"{data_dir}/{name}.parquet"))
+        for table in Path(data_dir).glob("*.parquet"):
+            if table.stem in sql:
+                connection.register(table.stem, pq.read_table(table))
         return connection.sql(sql).to_arrow_table()
 
 
