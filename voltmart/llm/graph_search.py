@@ -74,7 +74,7 @@ class GraphIndex:
         self,
         queries: DataFrame,
         k: int = 10,
-        beam: int = 192,
+        beam: int = 256,
         block_rows: int = 65_536,
         vec_id: str = "vec_id",
         vector: str = "embedding",

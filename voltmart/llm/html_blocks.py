@@ -23,11 +23,11 @@ _LONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
 
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _NEVER_SHOWN = set("audio button canvas datalist object select svg template video".split())
-_INLINE = _NEVER_SHOWN | set(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q rp rt ruby s samp small "
-    "span strike strong sub sup time tt u var wbr".split()
-)
 _CONTAINERS = set("article aside body center div footer form header main nav section td".split())
+_BLOCK_LEVEL = _CONTAINERS | set(
+    "address blockquote br caption dd details dialog dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 head hgroup "
+    "hr html legend li menu ol p pre summary table tbody tfoot th thead tr ul".split()
+)
 
 # The start of each of these elements ends an open one of the listed kinds.
 _IMPLIED_ENDS = {"li": "li", "dd": "dd dt", "dt": "dd dt", "td": "td th", "th": "td th", "tr": "td th tr"}
@@ -124,8 +124,8 @@ class _Reader:
     def open(self, tag: str, attributes: str) -> None:
         hides, is_frame, named_article = _read_attributes("" if tag in ("html", "body") else attributes)
         # An inline element with a frame's name is a block of its own if it stands directly in a container.
-        inline = tag in _INLINE and not (is_frame and not self._pieces and self._open[-1].box in _CONTAINERS)
-        if not inline:
+        inline = tag not in _BLOCK_LEVEL and not (is_frame and not self._pieces and self._open[-1].box in _CONTAINERS)
+        if not inline and not self._open[-1].hidden:
             self._end_block()
         if tag in _VOID or attributes == "/>" or attributes.endswith(('"/>', "'/>", " />")):
             return
@@ -155,7 +155,7 @@ class _Reader:
 
     def close(self, tag: str) -> None:
         """End the innermost element of this kind, if there is one, and all that are open within it."""
-        if tag not in _INLINE or self._open[-1].box == tag:
+        if (tag in _BLOCK_LEVEL or self._open[-1].box == tag) and not self._open[-1].hidden:
             self._end_block()
         while self._open_tags[tag]:
             if self._open[-1].tag == self._open[-1].box:
@@ -167,7 +167,7 @@ class _Reader:
                 return
 
     def _end_block(self) -> None:
-        if not self._pieces or self._open[-1].hidden:
+        if not self._pieces:
             return
         if words := "".join(self._pieces).split():
             text = " ".join(words)
