@@ -4,19 +4,20 @@ import pytest
 
 from tests.awkward import few_rows
 from tests.support import assert_matches_sql, land
-from voltmart.plans.history import backfill, deliveries, merges, prices
+from voltmart.plans.history import backfill, deliveries, master_records, merges, prices
 from voltmart.plans.history import plain_sql as history_sql
 from voltmart.plans.market import dashboard, identity, rankings
 from voltmart.plans.market import plain_sql as market_sql
-from voltmart.plans.quality import fanout, loaded_star, raw_values, scraping
+from voltmart.plans.quality import drift, fanout, loaded_star, raw_values, scraping
 from voltmart.plans.quality import plain_sql as quality_sql
-from voltmart.plans.warehouse import bronze, gold, refresh, silver, views
+from voltmart.plans.warehouse import bronze, checked_append, gold, refresh, silver, views
 from voltmart.plans.warehouse import plain_sql as warehouse_sql
 from voltmart.streaming import ingest, live_market
 from voltmart.streaming import plain_sql as streaming_sql
 
 STATED_RESULTS = {
     bronze.csv_export_roundtrip: warehouse_sql.CSV_EXPORT_ROUNDTRIP,
+    checked_append.star_checked_append: warehouse_sql.STAR_CHECKED_APPEND,
     gold.gold_load: warehouse_sql.GOLD_LOAD,
     refresh.warehouse_restart_after_stop: warehouse_sql.WAREHOUSE_RESTART_AFTER_STOP,
     refresh.warehouse_rebuild_by_row: warehouse_sql.WAREHOUSE_REBUILD_BY_ROW,
@@ -45,6 +46,7 @@ STATED_RESULTS = {
     loaded_star.dq_price_per_mile_mismatch: quality_sql.DQ_PRICE_PER_MILE_MISMATCH,
     loaded_star.dq_spec_bounds: quality_sql.DQ_SPEC_BOUNDS,
     loaded_star.layer_preview: quality_sql.LAYER_PREVIEW,
+    drift.load_drift_check: quality_sql.LOAD_DRIFT_CHECK,
     raw_values.dq_parse_failures: quality_sql.DQ_PARSE_FAILURES,
     raw_values.dq_value_shapes: quality_sql.DQ_VALUE_SHAPES,
     raw_values.dq_duplicate_listings: quality_sql.DQ_DUPLICATE_LISTINGS,
@@ -61,6 +63,7 @@ STATED_RESULTS = {
     rankings.vehicle_class_scorecard: market_sql.VEHICLE_CLASS_SCORECARD,
     backfill.bronze_daily_backfill: history_sql.BRONZE_DAILY_BACKFILL,
     deliveries.brand_summary_incremental: history_sql.BRAND_SUMMARY_INCREMENTAL,
+    master_records.vehicle_master_records: history_sql.VEHICLE_MASTER_RECORDS,
     merges.listings_upsert: history_sql.LISTINGS_UPSERT,
     merges.manufacturer_dimension_merge: history_sql.MANUFACTURER_DIMENSION_MERGE,
     prices.price_history_versions: history_sql.PRICE_HISTORY_VERSIONS,

@@ -7,10 +7,12 @@ import numpy as np
 import pytest
 
 from tests.brute_force import edit_distance
-from tests.support import land, rows_of, run_sql, table_rows, tuples_of
-from voltmart.functions.plain_sql import FACTS
+from tests.support import land, rows_of, run_sql, settings, table_rows, tuples_of
+from voltmart.functions.plain_sql import FACTS, PLAUSIBLE
+from voltmart.operators.neighbours import nearest_of_others
 from voltmart.plans.market.dashboard import dashboard_sample, range_price_trend
 from voltmart.plans.market.identity import TWIN_FIGURES, manufacturer_alias_match, vehicle_twin_groups
+from voltmart.plans.market.rivals import COMPARED_FIGURES, vehicle_nearest_rivals
 
 
 def trim(text: str | None) -> str:
@@ -108,3 +110,48 @@ def test_no_constant_is_mistaken_for_a_trend_by_rounding(spark, tmp_path):
     for number, _, *trend in trends:
         kind, miles, _ = cases[int(number)]
         assert trend == ([None] * 3 if kind == "range" else [0.0, 7_500 + 100 * miles, None])
+
+
+def assert_nearest(found: list[tuple], points: np.ndarray, owners: np.ndarray) -> None:
+    """``found`` holds (row, place, other row, distance), in order."""
+    expected = []
+    for row, (point, owner) in enumerate(zip(points, owners)):
+        distances = np.sort(np.linalg.norm(points[owners != owner] - point, axis=1))[:5]
+        expected += [(row, place, distance) for place, distance in enumerate(distances, 1)]
+    assert [pair[:2] for pair in found] == [pair[:2] for pair in expected]
+    assert len({(row, other) for row, _, other, _ in found if owners[row] != owners[other]}) == len(found)
+    measured = [np.linalg.norm(points[row] - points[other]) for row, _, other, _ in found]
+    assert np.allclose([[pair[3] for pair in found], measured], [pair[2] for pair in expected], rtol=0, atol=1e-9)
+
+
+def test_rivals(spark, data_dir):
+    sql = f"""
+        FROM {FACTS}
+        WHERE {PLAUSIBLE} AND battery_kwh BETWEEN 10 AND 200 AND weight_kg BETWEEN 1000 AND 3500
+            AND zero_to_sixty_sec BETWEEN 2 AND 23 AND model_name IS NOT NULL
+        QUALIFY spec_id = min(spec_id) OVER (PARTITION BY manufacturer_name, model_name) ORDER BY spec_id
+    """
+    models, rivals = run_sql(sql, data_dir).to_pylist(), tuples_of(vehicle_nearest_rivals(spark, data_dir))
+    if not models:
+        assert not rivals
+        return
+    points = np.array([[model[name] for name in COMPARED_FIGURES] for model in models], dtype=float)
+    row_of = {model["spec_id"]: row for row, model in enumerate(models)}
+    found = [(row_of[spec_id], place, row_of[rival], distance) for spec_id, _, _, place, rival, distance, _ in rivals]
+    spreads = np.where(np.ptp(points, axis=0) > 0, points.std(axis=0), np.inf)
+    assert_nearest(found, points / spreads, np.array([model["manufacturer_name"] for model in models]))
+    for spec_id, maker, name, _, rival, _, gap in rivals:
+        model = models[row_of[spec_id]]
+        assert (maker, name) == (model["manufacturer_name"], model["model_name"])
+        assert gap == models[row_of[rival]]["price_gbp"] - model["price_gbp"]
+
+
+def test_neighbours_across_cells_when_one_owner_fills_whole_cells(spark, as_if_large):
+    random = np.random.default_rng(0)
+    points, owners = random.normal(size=(4500, 4)), random.integers(1, 4, 4500)
+    points[:1500], owners[:1500] = random.normal(2, 0.01, (1500, 4)), 0
+    points[1500:3000] = -1
+    rows = zip(range(4500), owners.tolist(), points.tolist())
+    table = spark.createDataFrame(rows, "id bigint, owner bigint, point array<double>")
+    with settings(spark, {"spark.sql.shuffle.partitions": 12}):
+        assert_nearest(tuples_of(nearest_of_others(table, 4, 5), "id", "place", "other_id", "distance"), points, owners)

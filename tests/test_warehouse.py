@@ -1,6 +1,7 @@
 """The loads as a whole: what they store and log, and how they behave when run again, stopped or broken."""
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -11,6 +12,7 @@ from tests.support import assert_matches_sql, assert_same_rows, land, rows_of, r
 from voltmart.plans.quality.loaded_star import orphans, post_load_validation
 from voltmart.plans.warehouse import gold, plain_sql, refresh, silver, views
 from voltmart.plans.warehouse.bronze import bronze_load
+from voltmart.plans.warehouse.checked_append import CHECKED_STAR, REJECTED_ROWS, star_checked_append
 from voltmart.plans.warehouse.load import start_load
 from voltmart.plans.warehouse.scrape import NoListingsFound
 from voltmart.plans.warehouse.star import Star
@@ -83,6 +85,31 @@ def test_the_last_silver_load_wins(spark, tmp_path, out_dir):
         assert_unique_positive(star.specs, "spec_id")
 
 
+def test_a_checked_append_stores_a_star_that_keeps_every_constraint(spark, awkward_dir, out_dir):
+    star_checked_append(spark, awkward_dir, out_dir)
+    fates = rows_of(star_checked_append(spark, awkward_dir, out_dir))
+    counts = Counter((row["source_table"], row["outcome"]) for row in fates)
+    logged = {line.step: line.counts for line in read_run_log(spark, out_dir).where("counts IS NOT NULL").collect()}
+    assert all(logged[table][outcome] == count for (table, outcome), count in counts.items())
+    for table in {table for table, _ in counts}:
+        rejected = spark.read.parquet(f"{out_dir}/{REJECTED_ROWS}/{table}")
+        assert rejected.count() == counts[table, "too_long"] + counts[table, "no_parent"]
+
+    stored_dir = land(Path(out_dir, CHECKED_STAR), bronze_listings=[])
+    stored = run_sql(plain_sql.STAR_CHECKED_APPEND, stored_dir).to_pylist()
+    assert {row["outcome"] for row in stored} == {"loaded"}
+    assert len({(row["source_table"], row["row_id"]) for row in stored}) == len(stored)
+
+    def makers(rows: list[dict], table: str) -> dict[int, str]:
+        loaded = (row for row in rows if (row["source_table"], row["outcome"]) == (table, "loaded"))
+        return {row["row_id"]: row["manufacturer_name"] for row in loaded}
+
+    for table in ("vehicles", "vehicle_specs"):
+        kept, now = makers(fates, table).items(), makers(stored, table).items()
+        assert kept <= now
+        assert Counter(maker for _, maker in now - kept) == Counter(makers(fates, "bronze_listings").values())
+
+
 def test_views_serve_their_rows_and_follow_a_gold_refresh(spark, sample_dir, awkward_dir, out_dir):
     first = tuples_of(views.publish_gold_views(spark, sample_dir, out_dir))
     assert tuples_of(views.publish_gold_views(spark, sample_dir, out_dir)) == first

@@ -4,7 +4,9 @@ Each package of jobs has a ``plain_sql`` module built from these pieces. It stat
 the most direct way, with no regard for scale, and the tests compare the Spark jobs with it.
 """
 
+from voltmart.functions.parsing import FIGURE_SOURCES
 from voltmart.functions.text import WHITE_SPACE
+from voltmart.schemas import FIGURES
 
 _NUMBER = r"([0-9]+\.?[0-9]*|\.[0-9]+)"
 _WHITE_SPACE = "[" + "".join(rf"\x{{{ord(character):x}}}" for character in WHITE_SPACE) + "]+"
@@ -35,6 +37,11 @@ def figure(text: str, data_type: str = "int") -> str:
     return f"if(regexp_full_match({kept}, '{_NUMBER}'), try_cast(round({thousandths}, 2) AS {data_type}), NULL)"
 
 
+def parsed(name: str) -> str:
+    """A typed figure, read from its raw column."""
+    return price() if name == "price_gbp" else figure(FIGURE_SOURCES[name], FIGURES[name])
+
+
 def price(text: str = "price_raw") -> str:
     return _whole(f"regexp_replace({text}, '[£, *]', '', 'g')")
 

@@ -47,7 +47,7 @@ def clean_cell(name: str) -> Column:
 def too_long(widths: dict[str, int]) -> Column:
     """Whether any of the named columns has more characters than its width. Bytes are quicker to count."""
     tests = (f"(octet_length(`{name}`) > {width} AND length(`{name}`) > {width})" for name, width in widths.items())
-    return F.expr(f"({' OR '.join(tests)}) IS TRUE")
+    return F.expr(f"({' OR '.join(tests) or 'FALSE'}) IS TRUE")
 
 
 def fingerprint(*texts: ColumnOrName) -> Column:

@@ -7,10 +7,10 @@ from types import ModuleType
 from pyspark.sql import DataFrame
 
 from voltmart.plans.estimates import missing_values, segments, sketches
-from voltmart.plans.history import backfill, deliveries, merges, prices
-from voltmart.plans.market import dashboard, identity, rankings
-from voltmart.plans.quality import fanout, loaded_star, raw_values, scraping
-from voltmart.plans.warehouse import bronze, gold, refresh, scrape, silver, views
+from voltmart.plans.history import backfill, deliveries, master_records, merges, prices
+from voltmart.plans.market import dashboard, identity, rankings, rivals
+from voltmart.plans.quality import drift, fanout, loaded_star, raw_values, scraping
+from voltmart.plans.warehouse import bronze, checked_append, gold, refresh, scrape, silver, views
 from voltmart.streaming import ingest, live_market
 
 Job = Callable[..., DataFrame]
@@ -29,10 +29,10 @@ def _jobs_in(*modules: ModuleType) -> dict[str, Job]:
 
 
 JOB_GROUPS = {
-    "warehouse": _jobs_in(refresh, scrape, bronze, silver, gold, views),
-    "quality": _jobs_in(scraping, raw_values, fanout, loaded_star),
-    "market": _jobs_in(rankings, dashboard, identity),
-    "history": _jobs_in(merges, prices, deliveries, backfill),
+    "warehouse": _jobs_in(refresh, scrape, bronze, silver, checked_append, gold, views),
+    "quality": _jobs_in(scraping, raw_values, fanout, drift, loaded_star),
+    "market": _jobs_in(rankings, rivals, dashboard, identity),
+    "history": _jobs_in(merges, master_records, prices, deliveries, backfill),
     "estimates": _jobs_in(sketches, segments, missing_values),
     "streaming": _jobs_in(ingest, live_market),
 }

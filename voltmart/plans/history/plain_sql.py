@@ -5,10 +5,12 @@ from voltmart.functions.plain_sql import (
     LATEST_SIGHTINGS,
     RAW_OFFERS,
     SIGHTINGS,
+    parsed,
+    price,
     price_levels,
     stripped,
 )
-from voltmart.schemas import LISTING_COLUMNS
+from voltmart.schemas import FIGURES, LISTING_COLUMNS
 
 _CELLS = ", ".join(f"{stripped(name)} AS {name}" for name in LISTING_COLUMNS)
 _FIELDS = LISTING_COLUMNS[2:]
@@ -101,3 +103,21 @@ FROM (
 )
 GROUP BY scrape_date
 """
+
+_VOTED = list(FIGURES)[:9]
+_VOTES = (f"count({name}) OVER (PARTITION BY company, model, {name}) AS {name}_votes" for name in _VOTED)
+_WINNERS = (f"first({name} ORDER BY {name}_votes DESC, scraped_at DESC, record_id DESC) AS {name}" for name in _VOTED)
+
+VEHICLE_MASTER_RECORDS = f"""
+WITH seen AS (
+    SELECT record_id, scraped_at, company, model, {price()} AS price_gbp,
+        {", ".join(f"{parsed(name)} AS {name}" for name in _VOTED)}
+    FROM (SELECT DISTINCT record_id, scraped_at, {_CELLS} FROM scraped_listings)
+    WHERE company IS NOT NULL AND model IS NOT NULL
+)
+SELECT company, model, count(*) AS sightings, {", ".join(_WINNERS)},
+    first(price_gbp {LATEST_FIRST}) FILTER (price_gbp IS NOT NULL) AS price_gbp,
+    {" + ".join(f"(count(DISTINCT {name}) > 1)::int" for name in _VOTED)} AS disputed_figures
+FROM (SELECT *, {", ".join(_VOTES)} FROM seen)
+GROUP BY company, model
+"""

@@ -8,13 +8,14 @@ from voltmart.functions.plain_sql import (
     figure,
     folded,
     mean,
+    parsed,
     price,
     ratio,
     seats,
     stripped,
     trimmed,
 )
-from voltmart.schemas import LISTING_COLUMNS
+from voltmart.schemas import FIGURES, LISTING_COLUMNS
 
 _COLUMNS = ", ".join(LISTING_COLUMNS)
 _TRIMMED = f"(SELECT id, {', '.join(f'{trimmed(name)} AS {name}' for name in LISTING_COLUMNS)} FROM bronze_listings)"
@@ -174,3 +175,22 @@ UNION ALL (SELECT 'silver', spec_id, NULL, NULL, price_gbp::text, range_miles::t
 UNION ALL (SELECT 'gold', spec_id, manufacturer_name, model_name, price_gbp::text, range_miles::text
     FROM {FACTS} ORDER BY spec_id LIMIT 5)
 """
+
+
+def _figure_drift(name: str) -> str:
+    return f"""(
+        WITH stored AS (SELECT {name} AS x FROM vehicle_specs),
+            fresh AS (SELECT {parsed(name)} AS x FROM bronze_listings)
+        SELECT '{name}' AS column_name, *
+        FROM (SELECT count(x), count(*) - count(x), quantile_disc(x, 0.5)::decimal(12,2) FROM stored)
+                AS a(old_values, old_nulls, old_median),
+            (SELECT count(x), count(*) - count(x), quantile_disc(x, 0.5)::decimal(12,2) FROM fresh)
+                AS b(new_values, new_nulls, new_median),
+            (
+                SELECT max(abs((SELECT avg((x <= cut)::int) FROM stored) - (SELECT avg((x <= cut)::int) FROM fresh)))
+                FROM (FROM stored UNION FROM fresh) AS thresholds(cut)
+            ) AS c(drift)
+    )"""
+
+
+LOAD_DRIFT_CHECK = " UNION ALL ".join(map(_figure_drift, FIGURES))

@@ -156,3 +156,43 @@ SELECT v.company AS manufacturer_name, count(*) AS model_count,
 FROM {RAW_OFFERS} v JOIN {RAW_OFFERS} s USING (model)
 WHERE v.company IS NOT NULL AND s.price_gbp IS NOT NULL GROUP BY v.company
 """
+
+
+def _any_too_long(widths: dict[str, int]) -> str:
+    return "(" + " OR ".join(f"length({trimmed(name)}) > {width}" for name, width in widths.items()) + ") IS TRUE"
+
+
+STAR_CHECKED_APPEND = f"""
+WITH makers AS (
+    SELECT manufacturer_id AS id, trim(manufacturer_name, ' ') AS name, {folded("name")} AS name_key,
+        if(length(name) > 100, 'too_long', NULL) AS fault
+    FROM manufacturers
+), listings AS (
+    SELECT id, {trimmed("company")} AS name, {folded("name")} AS name_key,
+        CASE
+            WHEN {_any_too_long({"company": 100, "model": 200, "drivetrain": 50, "class": 50})} THEN 'too_long'
+            WHEN name IS NULL THEN 'no_parent'
+        END AS fault
+    FROM bronze_listings
+), named AS (
+    SELECT *, first(id) OVER spellings AS first_id, if(fault IS NULL, first(name) OVER spellings, NULL) AS maker
+    FROM (SELECT *, 'manufacturers' AS source_table FROM makers UNION ALL SELECT *, 'bronze_listings' FROM listings)
+    WINDOW spellings AS (PARTITION BY name_key, fault ORDER BY source_table DESC, id)
+), cars AS (
+    SELECT vehicle_id, if(car_fault IS NULL, maker, NULL) AS maker, coalesce(car_fault, 'loaded') AS outcome
+    FROM vehicles LEFT JOIN (FROM named WHERE source_table = 'manufacturers') ON id = manufacturer_id,
+        LATERAL (SELECT CASE
+            WHEN {_any_too_long({"model_name": 200, "drivetrain": 50, "class": 50})} THEN 'too_long'
+            WHEN manufacturer_id IS NOT NULL AND maker IS NULL THEN 'no_parent'
+        END AS car_fault)
+)
+SELECT source_table, id AS row_id,
+    coalesce(fault, if(source_table = 'manufacturers' AND id != first_id, 'merged', 'loaded')) AS outcome,
+    maker AS manufacturer_name
+FROM named
+UNION ALL
+SELECT 'vehicles', vehicle_id, outcome, maker FROM cars
+UNION ALL
+SELECT 'vehicle_specs', spec_id, if(vehicle_id IS NULL OR outcome = 'loaded', 'loaded', 'no_parent'), maker
+FROM vehicle_specs LEFT JOIN cars USING (vehicle_id)
+"""
