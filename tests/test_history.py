@@ -79,8 +79,8 @@ def test_brand_summary_takes_in_the_rest_of_a_month(spark, awkward_dir, tmp_path
 def test_brand_summary_takes_in_rows_that_are_no_later_than_those_it_has(spark, tmp_path, out_dir):
     def summary(*records: tuple[int, datetime, int]) -> list[tuple]:
         rows = [
-            {"record_id": n, "scraped_at": at, "received_at": at, "company": "A", "model": str(n), "price_raw": str(gbp)}
-            for n, at, gbp in records
+            {"record_id": n, "scraped_at": at, "received_at": at, "company": "A", "model": str(n), "price_raw": str(p)}
+            for n, at, p in records
         ]
         return tuples_of(brand_summary_incremental(spark, land(tmp_path / "in", scraped_listings=rows), out_dir))
 

@@ -23,7 +23,8 @@ def vehicle_nearest_rivals(spark: SparkSession, data_dir: str) -> DataFrame:
     models = plausible.dropna(subset="model_name").groupBy("manufacturer_name", "model_name").agg(first_spec)
     models = materialize(models.select("manufacturer_name", "model_name", "spec.*"))
 
-    moments = (F.struct(F.avg(name), F.when(F.min(name) < F.max(name), F.stddev_pop(name))) for name in COMPARED_FIGURES)
+    spreads = (F.when(F.min(name) < F.max(name), F.stddev_pop(name)) for name in COMPARED_FIGURES)
+    moments = map(F.struct, map(F.avg, COMPARED_FIGURES), spreads)
     coordinates = [
         (F.col(name) - float(mean)) / spread if spread else F.lit(0.0)
         for name, (mean, spread) in zip(COMPARED_FIGURES, models.agg(*moments).first())

@@ -40,8 +40,8 @@ def figure_drift(old: DataFrame, new: DataFrame) -> DataFrame:
     for side in SIDES:
         before = F.sum(side).over(figure.orderBy("band")) - F.col(side)
         bands = bands.withColumns({f"{side}_before": before, f"{side}_values": F.sum(side).over(figure)}).drop(side)
-    steps = counts.join(bands, ["column_name", "band"])
-    steps = steps.withColumns({f"{side}_so_far": F.col(f"{side}_before") + valued(side).over(in_band) for side in SIDES})
+    so_far = {f"{side}_so_far": F.col(f"{side}_before") + valued(side).over(in_band) for side in SIDES}
+    steps = counts.join(bands, ["column_name", "band"]).withColumns(so_far)
 
     def summary(side: str) -> list[Column]:
         return [
