@@ -21,8 +21,8 @@ ODD_TEXTS = [
     " \t\r\n\v\f ",
     "one",
     "Two  WORDS\n",
-    "\x00nul \x1c\x85\xa0 　 ﻿�",
-    "İstanbul ẞ ǅ é 电动汽车 🚗👨‍👩‍👧 ١٢٣ ½",
+    "\x00nul \x1c\x85\xa0\u2028\u3000 \ufeff\ufffd",
+    "İstanbul ẞ ǅ e\u0301 电动汽车 🚗👨\u200d👩\u200d👧 ١٢٣ ½",
     "it's we'll they'RE   spaced\n\n\n out  ",
     "x" * 70_000,
     "many short words, " * 20_000,

@@ -53,7 +53,7 @@ def numbered_rows() -> list[tuple]:
 
 
 def test_odd_rows_and_sources(spark, as_if_large):
-    names = [None, "", "Z", "é", "￮", "\N{AUTOMOBILE}", "a"]
+    names = [None, "", "Z", "é", "\uffee", "\N{AUTOMOBILE}", "a"]
     rows = [(*row, names[at % 7]) for at, row in enumerate(odd_rows())]
     rows += [(70, "", "no words"), *[(71, "one of many equal rows", "hot")] * 40]
     docs = with_clashing_columns(documents(spark, rows))

@@ -70,7 +70,10 @@ def test_odd_rows(spark):
         assert perplexity == pytest.approx(math.exp(-total / length)) and total < 0 if length else total == 0
 
 
-def test_every_sample_document_is_scored(spark, sample_dir):
+def test_the_repetitive_junk_among_the_sample_documents_stands_out(spark, sample_dir):
     perplexity = {row["doc_id"]: row["perplexity"] for row in rows_of(pseudo_likelihood_scores(spark, sample_dir))}
     assert len(perplexity) == len(table_rows(sample_dir, "documents"))
     assert all(1 < value < math.inf for value in perplexity.values())
+    labels = table_rows(sample_dir, "labels")
+    poor, good = ([perplexity[row["doc_id"]] for row in labels if row["quality"] == quality] for quality in (0, 1))
+    assert np.median(poor) < np.quantile(good, 0.05)

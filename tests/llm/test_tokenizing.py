@@ -42,7 +42,7 @@ def greedy_count(word: bytes, starting: set[bytes], continuing: set[bytes]) -> i
 
 def test_random_mixtures_of_spaces_apostrophes_and_special_tokens(library, codec):
     random = Random(0)
-    pieces = [*"    \n\t\r\x1c\x85\xa0 　'sdé£1٣<|电_", "'ll", "the", "ing", "<|endoftext|>", "🚗", "՘"]
+    pieces = [*"    \n\t\r\x1c\x85\xa0\u2003\u3000'sdé£1٣<|电_", "'ll", "the", "ing", "<|endoftext|>", "🚗", "\u0558"]
     texts = ["".join(random.choices(pieces, k=random.randrange(14))) for _ in range(20_000)]
     encoded = codec.encode(pa.array(texts).cast(pa.binary()))
     assert encoded.to_pylist() == ids_of(library, texts)
@@ -69,9 +69,9 @@ def test_broken_ids_and_broken_bytes(spark, library):
     half_a_character = ids_of(library, ["电"])[0][:1]
     arrays = [None, [], [None, 64, -1, 99_999], [64, *half_a_character, 50256]]
     table = spark.createDataFrame([(ids,) for ids in arrays], "token_ids array<int>")
-    assert [row.decoded for row in with_decoded_text(table).collect()] == ["", "", "a", "a�<|endoftext|>"]
+    assert [row.decoded for row in with_decoded_text(table).collect()] == ["", "", "a", "a\ufffd<|endoftext|>"]
     # The invalid UTF-8 is made up for the test.
-    assert with_token_ids(spark.sql("SELECT string(X'61FF') AS text")).first()[1] == ids_of(library, ["a�"])[0]
+    assert with_token_ids(spark.sql("SELECT string(X'61FF') AS text")).first()[1] == ids_of(library, ["a\ufffd"])[0]
 
 
 def test_another_kind_of_tokenizer_is_refused():

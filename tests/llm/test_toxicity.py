@@ -101,6 +101,7 @@ def test_without_labels_nothing_is_rejected(spark):
 def test_held_out_sample_documents(spark, sample_dir):
     labels = {row["doc_id"]: row["toxic"] for row in table_rows(sample_dir, "labels")}
     scored = rows_of(toxicity_scores(spark, sample_dir))
-    judged = [(labels[row["doc_id"]], row["predicted"]) for row in scored if row["held_out"] and row["doc_id"] in labels]
+    held_out = [row for row in scored if row["held_out"] and row["doc_id"] in labels]
+    judged = [(labels[row["doc_id"]], row["predicted"]) for row in held_out]
     assert len(scored) == len(table_rows(sample_dir, "documents"))
     assert 2 * judged.count((1, 1)) / sum(map(sum, judged)) >= 0.8

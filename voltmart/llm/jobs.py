@@ -36,7 +36,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pseudo_likelihood_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's pseudo-likelihood under a masked model of the whole corpus. Junk has a high perplexity."""
+    """Each document's perplexity under a masked model of the corpus: high for gibberish, low for repetitive junk."""
     docs = _documents(spark, data_dir)
     return score_documents(docs, train_masked_model(docs))
 

@@ -53,7 +53,8 @@ class WindowNetwork(NamedTuple):
         embeddings = np.zeros_like(self.embeddings)
         np.add.at(embeddings.ravel(), cells, (hidden_errors @ self.hidden_weights.T).ravel())
         each = np.ones(len(classes), errors.dtype)
-        return WindowNetwork(embeddings, inputs.T @ hidden_errors, each @ hidden_errors, hidden.T @ errors, each @ errors)
+        layers = inputs.T @ hidden_errors, each @ hidden_errors, hidden.T @ errors, each @ errors
+        return WindowNetwork(embeddings, *layers)
 
     def _forward(self, contexts: np.ndarray) -> tuple[np.ndarray, ...]:
         inputs = self.embeddings.take(contexts, axis=0).reshape(len(contexts), len(self.hidden_weights))
