@@ -120,12 +120,14 @@ def mix_sources(
     targets = _targets(stored, weights, budget, max_epochs)
     sources, totals = materialize_counting(_with_quotas(targets, block_tokens), slots=F.sum("quota"))
     counts = _source_counts(sources, totals["slots"], shard_blocks, seed)
-    draws = _draw_blocks(counts, sources, block_tokens, seed)
+    # Stored, or Spark would take the draws for as small as the counts that they are expanded from.
+    draws = materialize(_draw_blocks(counts, sources, block_tokens, seed))
 
     spans = draws.join(_pack(stored, sources, block_tokens), ["source_no", "block_no"])
     spans = spans.withColumn("n_tokens", F.expr("least(n_tokens, drawn_tokens - position)")).where("n_tokens > 0")
     spans = spans.select("shard", "slot", "position", "row_key", "size", "first_token", "n_tokens")
-    return Mix(sources.select("source_key", "source_key.source", "source_size", "weight", "target"), spans, stored, text)
+    shown = sources.select("source_key", "source_key.source", "source_size", "weight", "target")
+    return Mix(shown, spans, stored, text)
 
 
 def _targets(stored: DataFrame, weights: Weights, budget: float, max_epochs: int) -> DataFrame:
