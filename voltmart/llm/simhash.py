@@ -83,7 +83,7 @@ def near_duplicate_groups(
     linked = components.withColumnRenamed("node", "fingerprint")
     names = linked.join(distinct, "fingerprint").groupBy("component").agg(F.min("first_id").alias("component_id"))
     groups = distinct.join(lookup_join(linked, names, ["component"], "fingerprint"), "fingerprint", "left")
-    groups = groups.select("fingerprint", F.coalesce("component_id", "first_id").alias("component_id"))
+    groups = materialize(groups.select("fingerprint", F.coalesce("component_id", "first_id").alias("component_id")))
     return lookup_join(members, groups, ["fingerprint"], "row_key").select("doc_id", "fingerprint", "component_id")
 
 
