@@ -13,6 +13,9 @@ import numpy as np
 
 LANE_LENGTH = 32
 
+# Rarer features share one weight with the unseen ones. Weights of their own would only memorize their tokens.
+MIN_FEATURE_USES = 3
+
 # Scores are cut to this size, beyond which a probability no longer differs from 0 or 1.
 _MAX_SCORE = 30.0
 
@@ -32,7 +35,10 @@ class ChainCrf:
     @classmethod
     def fit(cls, features: np.ndarray, chained: np.ndarray, tags: np.ndarray, size: int, penalty: float) -> "ChainCrf":
         """Maximize the conditional likelihood of the boolean ``tags``, less ``penalty`` / 2 of the squared weights."""
-        used, numbers = np.unique(features, return_inverse=True)
+        used = np.flatnonzero(np.bincount(features.ravel(), minlength=size) >= MIN_FEATURE_USES)
+        number_of = np.zeros(size, np.int32)
+        number_of[used] = np.arange(1, len(used) + 1)
+        numbers = number_of[features].astype(np.intp)
         tagged_pairs = np.count_nonzero(tags[:-1] & tags[1:] & chained[1:])
 
         def loss_and_gradient(point: np.ndarray) -> tuple[float, np.ndarray]:
@@ -45,12 +51,10 @@ class ChainCrf:
             likelihood = posterior.scores[tags].sum() + transition * tagged_pairs - posterior.log_partition()
             return penalty / 2 * point @ point - likelihood, gradient
 
-        start = np.zeros(len(used) + 2)
+        start = np.zeros(len(used) + 3)
         start[-2] = np.log((tags.sum() + 0.001) / (np.count_nonzero(~tags) + 1))
         best = minimize(loss_and_gradient, start) if len(tags) else start
-        weights = np.zeros(size, np.float32)
-        weights[used] = best[:-2]
-        return cls(weights, *best[-2:])
+        return cls(best.astype(np.float32)[number_of], *best[-2:])
 
 
 class _Posterior:

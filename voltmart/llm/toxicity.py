@@ -79,7 +79,7 @@ def train_on_spans(passages: DataFrame, max_passages: int = 12_000, max_characte
     for first, stop, spans in zip(tokens.borders, tokens.borders[1:], sample["spans"].to_pylist()):
         for span in spans or ():
             tags[first:stop] |= (span["start"] <= tokens.starts[first:stop]) & (tokens.starts[first:stop] < span["end"])
-    return ToxicityModel(ChainCrf.fit(*_tagger_input(tokens), tags, 1 << FEATURE_BITS, penalty=0.1))
+    return ToxicityModel(ChainCrf.fit(*_tagger_input(tokens), tags, 1 << FEATURE_BITS, penalty=0.5))
 
 
 def train_on_documents(
