@@ -44,10 +44,12 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, subtrie_keys: int
         keys = keys.withColumn("node", F.shiftrightunsigned("fingerprint", 64 - depth))
         nodes = materialize(keys.groupBy("node").count())
         pairs, counts = materialize_counting(_descend(open_pairs, nodes, max_distance), open=F.count_if(~fits))
-        small_keys = keys.join(nodes.where(F.col("count") > subtrie_keys), "node", "left_anti")
-        handed_over.append(_with_subtries(pairs.where(fits), small_keys))
         if not counts["open"]:
+            handed_over.append(_with_subtries(pairs, keys))
             break
+        if counts["open"] < counts["rows_written"]:
+            small_keys = keys.join(nodes.where(F.col("count") > subtrie_keys), "node", "left_anti")
+            handed_over.append(_with_subtries(pairs.where(fits), small_keys))
         open_pairs = pairs.where(~fits)
         keys = materialize(keys.join(open_pairs.select(F.explode(F.array("a", "b")).alias("node")), "node", "semi"))
 
