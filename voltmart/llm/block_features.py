@@ -16,7 +16,10 @@ _NO_BLOCK = Block("", 0, 0.0, Element())
 
 
 class Features(NamedTuple):
-    """A block's group is the smallest container that holds another block too."""
+    """A block's group is the smallest container that holds another block too.
+
+    The body consists of the headline, the lead's group and the sibling groups that have the same markup.
+    """
 
     words: int
     link_density: float
@@ -36,12 +39,13 @@ class Features(NamedTuple):
     with_headline: bool
     with_lead: bool
     in_lead_group: bool
-    in_twin_of_lead_group: bool
+    in_body: bool
+    after_body: bool
     depth_below_lead: int
     group_opening_words: int
     group_opens_with_heading: bool
     group_link_density: float
-    group_share: float
+    in_dominant_group: bool
 
 
 def describe_blocks(page: Page) -> list[Features]:
@@ -55,11 +59,14 @@ def describe_blocks(page: Page) -> list[Features]:
 
     headline = _headline(page, unlinked)
     framed = _covered(_true_frames(page, headline, unlinked), len(blocks))
-    lead = _lead(page, [0 if in_frame else words for words, in_frame in zip(unlinked, framed)], groups, headline)
+    plain = [0 if in_frame else words for words, in_frame in zip(unlinked, framed)]
+    headline, lead = _headline_and_lead(page, plain, groups, headline)
     article = _article_around(page, headline) or _article_around(page, lead)
-    story = groups[lead]
+    story = article if article is not None and article.tag == "article" else groups[lead]
     while headline >= 0 and headline not in story.blocks:
         story = story.container
+    body = {at for at, group in enumerate(groups) if _kind(group) == _kind(groups[lead])}
+    last_of_body = max(body)
 
     neighbourhoods = zip([_NO_BLOCK, *blocks], blocks, [*blocks[1:], _NO_BLOCK], groups)
     return [
@@ -82,20 +89,21 @@ def describe_blocks(page: Page) -> list[Features]:
             with_headline=story.start <= at < story.stop,
             with_lead=groups[lead].start <= at < groups[lead].stop,
             in_lead_group=group is groups[lead],
-            in_twin_of_lead_group=_kind(group) == _kind(groups[lead]),
+            in_body=at in body or at == headline,
+            after_body=at > last_of_body,
             depth_below_lead=group.depth - groups[lead].depth,
             group_opening_words=blocks[group.start].words,
             group_opens_with_heading=blocks[group.start].element.box in _HEADINGS,
             group_link_density=1 - group_unlinked[group] / group_words[group],
-            group_share=group_unlinked[group] / (page_unlinked + 1),
+            in_dominant_group=2 * group_unlinked[group] > page_unlinked,
         )
         for at, (previous, block, following, group) in enumerate(neighbourhoods)
     ]
 
 
 def _kind(group: Element) -> tuple:
-    """The sections of one text are siblings with the same markup. A bare div or cell resembles nothing."""
-    return group.container, group.tag, group.attributes if group.tag == "section" or "=" in group.attributes else group
+    """The sections of one text are siblings with the same tag and class. A bare div or cell resembles nothing."""
+    return group.container, group.tag, group.classes if group.tag == "section" or group.classes else group
 
 
 def _totals(groups: list[Element], amounts: Iterable[float]) -> dict[Element, float]:
@@ -125,23 +133,42 @@ def _headline(page: Page, unlinked: list[float]) -> int:
     best, best_merit = -1, 0.0
     for at, block in enumerate(page.blocks):
         is_h1 = block.element.box == "h1"
-        titled = block.element.box in _HEADINGS and block.text in page.title
+        titled = block.element.box in _HEADINGS and _share_of_title(page, block)
         if is_h1 or titled:
             prose = sum(unlinked[after] for after in range(at + 1, min(at + 4, len(unlinked))) if not framed[after])
-            merit = is_h1 + 2 * in_article[at] + (titled and 2 * len(block.text) / len(page.title)) + min(prose / 20, 2)
+            merit = is_h1 + 2 * in_article[at] + 2 * titled + min(prose / 20, 2)
             if (merit := merit - 2 * (framed[at] and not in_article[at]) - 2 * block.link_density) > best_merit:
                 best, best_merit = at, merit
     return best
 
 
-def _lead(page: Page, plain: list[float], groups: list[Element], headline: int) -> int:
-    """Where the article's body starts: soon after the headline, or without one in the group with most plain words."""
+def _headline_and_lead(page: Page, plain: list[float], groups: list[Element], headline: int) -> tuple[int, int]:
+    """The body starts soon after the headline, or without one in the group that has the most plain words.
+
+    A heading that little text follows is taken for the site's name, unless title or markup vouch for it.
+    """
+    totals = _totals(groups, plain)
+    richest = max(range(len(plain)), key=lambda at: (totals[groups[at]], plain[at] > 0))
     if headline < 0:
-        totals = _totals(groups, plain)
-        return max(range(len(plain)), key=lambda at: (totals[groups[at]], plain[at] > 0))
+        return headline, richest
     article = _article_around(page, headline)
-    after = range(headline + 1, article.stop if article else len(plain))
-    return next((at for at in after if plain[at] >= LEAD_WORDS), headline)
+    prose = [at for at in range(headline + 1, article.stop if article else len(plain)) if plain[at] >= LEAD_WORDS]
+    if len(prose) > 1 and _is_summary(groups[prose[0]], groups[prose[1]], headline, plain):
+        return headline, prose[1]
+    lead = prose[0] if prose else headline
+    vouched = article is not None or _share_of_title(page, page.blocks[headline]) > 0.5
+    return (headline, lead) if vouched or 4 * totals[groups[lead]] >= totals[groups[richest]] else (-1, richest)
+
+
+def _share_of_title(page: Page, block: Block) -> float:
+    return len(block.text) / len(page.title) if block.text in page.title else 0.0
+
+
+def _is_summary(group: Element, following: Element, headline: int, plain: list[float]) -> bool:
+    """Whether a group is just the headline with a summary, and the longer prose right beside it the body."""
+    beside = following.start == group.stop and following.stop <= group.container.stop
+    longer = sum(plain[following.start : following.stop]) > sum(plain[group.start : group.stop])
+    return headline in group.blocks and beside and longer and plain[following.start] >= LEAD_WORDS
 
 
 def _group(block: Block) -> Element:

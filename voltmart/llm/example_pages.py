@@ -37,7 +37,10 @@ class _PageWriter:
         top = self._some(self._notice(), self._header(), self._menu(), self._advert())
         bottom = self._some(self._advert(), self._form(), self._notice()) + self._maybe(0.9, self._footer())
         title = self._random.choice([headline, f"{headline} | {self._site}"] * 4 + [self._site])
-        body = self._wrapped(0.4, top + self._wrapped(0.5, "".join(beside)) + bottom)
+        middle = self._wrapped(0.5, "".join(beside))
+        if self._style == "names" and self._chance(0.4):
+            middle = self._part("main", middle)
+        body = self._wrapped(0.4, top + middle + bottom)
         body = story if self._chance(0.05) else body
         return {"html": f"<title>{title}</title><body>{body}</body>", "main_text": " ".join(self._main_blocks)}
 
@@ -45,14 +48,15 @@ class _PageWriter:
         heading = self._random.choice(["<h1>{}</h1>"] * 6 + ["<h2>{}</h2>", "<header><h1>{}</h1></header>", ""])
         if not heading:
             self._main_blocks.remove(headline)
-        sections = [self._paragraph.format(self._main(1 if self._style == "tags" else 12, 120))]
-        for _ in range(self._random.choice([0, 1, 1, 1, 2, 3])):
-            sections.append("".join(self._passage() for _ in range(self._random.randint(1, 5))))
-        if len(sections) > 2 and self._chance(0.5):
-            around = self._random.choice(["<section>{}</section>", "<div>{}</div>", '<div class="x">{}</div>'])
-            sections = [self._random.choice([around, around, "{}"]).format(sections[0] + sections[1])] + [
-                around.format(section) for section in sections[2:]
-            ]
+        elif self._chance(0.2):
+            heading = f"<div>{heading}<p>{self._main(5, 40)}</p></div>"
+        if self._style == "tags" and self._chance(0.25):
+            return f"<article>{heading.format(headline)}{self._paragraph.format(self._main(1, 12))}</article>"
+        sections = [self._paragraph.format(self._main(10, 120)) + self._several(0, 5, self._passage)]
+        sections += (self._several(1, 5, self._passage) for _ in range(self._random.choice([0, 0, 1, 2, 3])))
+        if self._chance(0.6):
+            around = self._random.choice(["<section>{}</section>", '<div class="x">{}</div>'] * 3 + ["<div>{}</div>"])
+            sections = [self._random.choice([around] * 4 + ["{}"]).format(sections[0]), *map(around.format, sections[1:])]
         article = heading.format(headline) + self._wrapped(0.3, "".join(sections))
         after = self._maybe(0.3, self._related()) + self._maybe(0.5, self._comments())
         if self._chance(0.3):
@@ -127,7 +131,7 @@ class _PageWriter:
 
     def _part(self, name: str, content: str) -> str:
         """Even a page that marks its parts forgets to at times."""
-        if self._style == "neither" or (name not in ("ad", "comments") and self._chance(0.1)):
+        if self._style == "neither" or (name != "ad" and self._chance(0.15)):
             return f'<div class="x{self._random.randrange(30)}">{content}</div>'
         tag = _TAGS.get(name) if self._style == "tags" else None
         return f"<{tag}>{content}</{tag}>" if tag else f'<div class="{name}">{content}</div>'

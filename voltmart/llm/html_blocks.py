@@ -53,7 +53,7 @@ class Element:
     """It holds the blocks from ``start`` to before ``stop``. ``box`` is the tag of the nearest block-level element."""
 
     tag: str = ""
-    attributes: str = ""
+    classes: str = ""
     box: str = ""
     container: "Element | None" = None
     depth: int = 0
@@ -122,7 +122,7 @@ class _Reader:
                 self._linked_characters += len(text)
 
     def open(self, tag: str, attributes: str) -> None:
-        hides, is_frame, named_article = _read_attributes("" if tag in ("html", "body") else attributes)
+        classes, hides, is_frame, named_article = _read_attributes("" if tag in ("html", "body") else attributes)
         # An inline element with a frame's name is a block of its own if it stands directly in a container.
         inline = tag not in _BLOCK_LEVEL and not (is_frame and not self._pieces and self._open[-1].box in _CONTAINERS)
         if not inline and not self._open[-1].hidden:
@@ -137,7 +137,7 @@ class _Reader:
         parent = self._open[-1]
         element = Element(
             tag,
-            attributes,
+            classes,
             box=parent.box if inline else tag,
             container=parent.nearest_container,
             depth=parent.depth + (tag in _CONTAINERS),
@@ -189,10 +189,11 @@ def _read_names(names: str) -> tuple[bool, bool]:
     return not words.isdisjoint(_FRAME_WORDS), not words.isdisjoint(_ARTICLE_WORDS)
 
 
-def _read_attributes(attributes: str) -> tuple[bool, bool, bool]:
-    """Whether they hide the element, name it as frame, and name it as article."""
+def _read_attributes(attributes: str) -> tuple[str, bool, bool, bool]:
+    """The classes, and whether the attributes hide the element, name it as frame, and name it as article."""
     if len(attributes) < 3:
-        return False, False, False
+        return "", False, False, False
     values = {name.lower(): double or single or bare for name, double, single, bare in _ATTRIBUTE.findall(attributes)}
     hides = "hidden" in values or ("style" in values and bool(_INVISIBLE.search(values["style"])))
-    return hides, *_read_names(f"{values.get('class', '')} {values.get('id', '')} {values.get('role', '')}")
+    classes = values.get("class", "")
+    return classes, hides, *_read_names(f"{classes} {values.get('id', '')} {values.get('role', '')}")
