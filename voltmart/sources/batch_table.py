@@ -165,8 +165,7 @@ class MergedTable:
 
     def read_changed(self, batch: DataFrame) -> DataFrame:
         """The merged rows of the keys in ``batch``, which was added last. Other buckets are not read."""
-        is_only_batch = len(self._table.batch_folders) == 1
-        return self.read(self.buckets_changed(self.last_batch), None if is_only_batch else batch)
+        return self.read(self.buckets_changed(self.last_batch), batch)
 
     def _stored(self, buckets: Iterable[int]) -> DataFrame:
         folders = [part.folder for bucket in buckets for part in self._parts[bucket]]
