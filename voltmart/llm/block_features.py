@@ -45,7 +45,7 @@ class Features(NamedTuple):
     group_opening_words: int
     group_opens_with_heading: bool
     group_link_density: float
-    in_dominant_group: bool
+    dominates_unmarked_page: bool
 
 
 def describe_blocks(page: Page) -> list[Features]:
@@ -95,7 +95,7 @@ def describe_blocks(page: Page) -> list[Features]:
             group_opening_words=blocks[group.start].words,
             group_opens_with_heading=blocks[group.start].element.box in _HEADINGS,
             group_link_density=1 - group_unlinked[group] / group_words[group],
-            in_dominant_group=2 * group_unlinked[group] > page_unlinked,
+            dominates_unmarked_page=article is None and 2 * group_unlinked[group] > page_unlinked,
         )
         for at, (previous, block, following, group) in enumerate(neighbourhoods)
     ]
