@@ -7,7 +7,6 @@ after the longest pieces have been popped, and the number of those pieces is sto
 
 from collections import deque
 from collections.abc import Iterable
-from functools import cached_property, lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -17,10 +16,7 @@ import regex
 from pyspark.sql import DataFrame
 
 from voltmart.llm.vocabulary import Vocabulary
-from voltmart.llm.workers import as_strings, map_distinct, prepare_workers, with_text_result
-
-# The words whose counts a Python worker remembers. It changes only the speed.
-CACHED_WORDS = 1 << 19
+from voltmart.llm.workers import WordCache, as_strings, map_distinct, prepare_workers, with_text_result
 
 # Words are separated by white space, and each punctuation mark or ASCII symbol is a word of its own.
 _WORDS = regex.compile(r"[^\s\p{P}!-/:-@\[-`{-~]+|\S")
@@ -45,6 +41,7 @@ class PieceAutomaton:
                 piece_ends.add(node)
         self._edges = {node << 8 | byte: child for node, edges in enumerate(children) for byte, child in edges.items()}
         self._links, self._popped = [_NO_LINK] * len(children), [0] * len(children)
+        self._counts = WordCache(self._count_phrase)
 
         waiting = deque([_WORD_ROOT, _CONTINUATION_ROOT])
         while waiting:
@@ -90,17 +87,13 @@ class PieceAutomaton:
 
     def count_texts(self, texts: pa.BinaryArray) -> pa.Array:
         phrases = pc.ascii_split_whitespace(pa.array(as_strings(texts), pa.string()))
-        counts = map_distinct(phrases.values, self._count_phrase, pa.int64()).to_numpy()
+        counts = map_distinct(phrases.values, self._counts.__getitem__, pa.int64()).to_numpy()
         return pa.array(np.diff(np.cumulative_sum(counts, include_initial=True)[phrases.offsets.to_numpy()]))
 
-    @cached_property
-    def _count_phrase(self):
-        def count(phrase: str) -> int:
-            if phrase.isalpha():
-                return self.count_word(phrase.encode())
-            return sum(map(self.count_word, map(str.encode, _WORDS.findall(phrase))))
-
-        return lru_cache(CACHED_WORDS)(count)
+    def _count_phrase(self, phrase: str) -> int:
+        if phrase.isalpha():
+            return self.count_word(phrase.encode())
+        return sum(map(self.count_word, map(str.encode, _WORDS.findall(phrase))))
 
 
 def with_token_count(docs: DataFrame, automaton: PieceAutomaton, text: str = "text") -> DataFrame:

@@ -18,6 +18,10 @@ from voltmart.sources.storage import hadoop_path, new_folder
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4 << 20
 
+# A word cache holds at most so many words of at most so many characters. These change only the speed.
+CACHED_WORDS = 1 << 19
+CACHED_LENGTH = 32
+
 _PACKAGE = Path(__file__).parent.parent
 _contexts_with_package = WeakSet()
 
@@ -72,6 +76,22 @@ def map_distinct(values: pa.Array, function: Callable, returns: pa.DataType) ->
     return pa.array(map(function, coded.dictionary.to_numpy(zero_copy_only=False)), returns).take(coded.indices)
 
 
+class WordCache(dict):
+    """Looking a word up gives ``function`` of it. Short words are remembered, and a full cache starts afresh."""
+
+    def __init__(self, function: Callable):
+        super().__init__()
+        self._function = function
+
+    def __missing__(self, word: str):
+        result = self._function(word)
+        if len(word) <= CACHED_LENGTH:
+            if len(self) >= CACHED_WORDS:
+                self.clear()
+            self[word] = result
+        return result
+
+
 def with_text_result(
     rows: DataFrame,
     name: str,
