@@ -1,7 +1,7 @@
 """The numbers by which a text block is classified: its words and links, its neighbours', and its place."""
 
 from collections.abc import Iterable, Iterator
-from itertools import accumulate
+from itertools import accumulate, compress
 from typing import NamedTuple
 
 from voltmart.llm.html_blocks import Block, Element, Page
@@ -31,21 +31,17 @@ class Features(NamedTuple):
     is_heading: bool
     is_item: bool
     in_frame: bool
-    named_article: bool
     in_article: bool
-    outside_article: bool
     is_headline: bool
     before_headline: bool
     with_headline: bool
-    with_lead: bool
     in_lead_group: bool
     in_body: bool
     after_body: bool
     depth_below_lead: int
+    on_flat_page: bool
     group_opening_words: int
-    group_opens_with_heading: bool
     group_link_density: float
-    dominates_unmarked_page: bool
 
 
 def describe_blocks(page: Page) -> list[Features]:
@@ -55,7 +51,6 @@ def describe_blocks(page: Page) -> list[Features]:
     unlinked = [block.words * (1 - block.link_density) for block in blocks]
     groups = [_group(block) for block in blocks]
     group_words, group_unlinked = _totals(groups, (block.words for block in blocks)), _totals(groups, unlinked)
-    page_unlinked = sum(unlinked)
 
     headline = _headline(page, unlinked)
     framed = _covered(_true_frames(page, headline, unlinked), len(blocks))
@@ -67,6 +62,7 @@ def describe_blocks(page: Page) -> list[Features]:
         story = story.container
     body = {at for at, group in enumerate(groups) if _kind(group) == _kind(groups[lead])}
     last_of_body = max(body)
+    unmarked = article is None and not any(block.link_density for block in compress(blocks, framed))
 
     neighbourhoods = zip([_NO_BLOCK, *blocks], blocks, [*blocks[1:], _NO_BLOCK], groups)
     return [
@@ -81,21 +77,17 @@ def describe_blocks(page: Page) -> list[Features]:
             is_heading=block.element.box in _HEADINGS,
             is_item=block.element.box in _ITEMS,
             in_frame=framed[at] and at != headline,
-            named_article=block.element.named_article,
             in_article=article is not None and article.start <= at < article.stop,
-            outside_article=article is not None and not article.start <= at < article.stop,
             is_headline=at == headline,
             before_headline=at < headline,
             with_headline=story.start <= at < story.stop,
-            with_lead=groups[lead].start <= at < groups[lead].stop,
             in_lead_group=group is groups[lead],
             in_body=at in body or at == headline,
             after_body=at > last_of_body,
             depth_below_lead=group.depth - groups[lead].depth,
+            on_flat_page=unmarked and group.stop - group.start == len(blocks),
             group_opening_words=blocks[group.start].words,
-            group_opens_with_heading=blocks[group.start].element.box in _HEADINGS,
             group_link_density=1 - group_unlinked[group] / group_words[group],
-            dominates_unmarked_page=article is None and 2 * group_unlinked[group] > page_unlinked,
         )
         for at, (previous, block, following, group) in enumerate(neighbourhoods)
     ]

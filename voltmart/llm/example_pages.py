@@ -1,7 +1,8 @@
 """A small labelled table of made-up pages, to train main-text extraction where no labelled pages exist.
 
 The pages combine the usual parts of a site in three styles of markup: with telling tags, with telling
-class names, and with neither. Their wording is filler, since the classifier never sees the words.
+class names, and with neither. Some of the last kind have no nesting either, so that only a block's
+neighbours can tell what it is. The wording is filler, since the classifier never sees the words.
 """
 
 from random import Random
@@ -24,6 +25,7 @@ class _PageWriter:
         self._random = random
         self._style = random.choice(["tags", "names", "neither"])
         self._paragraph = random.choice(["<p>{}</p>"] * 4 + ["<div>{}</div>", "{}<br><br>"])
+        self._flat = self._style == "neither" and self._chance(0.35)
         self._site = self._filler("site", 1, 4)
         self._main_blocks: list[str] = []
 
@@ -37,35 +39,37 @@ class _PageWriter:
         top = self._some(self._notice(), self._header(), self._menu(), self._advert())
         bottom = self._some(self._advert(), self._form(), self._notice()) + self._maybe(0.9, self._footer())
         title = self._random.choice([headline, f"{headline} | {self._site}"] * 4 + [self._site])
-        middle = self._wrapped(0.5, "".join(beside))
-        if self._style == "names" and self._chance(0.4):
-            middle = self._part("main", middle)
-        body = self._wrapped(0.4, top + middle + bottom)
-        body = story if self._chance(0.05) else body
+        body = self._wrapped(0.4, top + self._wrapped(0.5, "".join(beside)) + bottom)
+        if self._flat:
+            body = top + story + self._some(self._menu(), self._teasers()) + self._footer()
+        body = story if self._chance(0.2) else body
         return {"html": f"<title>{title}</title><body>{body}</body>", "main_text": " ".join(self._main_blocks)}
 
     def _story(self, headline: str) -> str:
         heading = self._random.choice(["<h1>{}</h1>"] * 6 + ["<h2>{}</h2>", "<header><h1>{}</h1></header>", ""])
+        summarized = heading and not self._flat and self._chance(0.2)
         if not heading:
             self._main_blocks.remove(headline)
-        elif self._chance(0.2):
+        if summarized:
             heading = f"<div>{heading}<p>{self._main(5, 40)}</p></div>"
         if self._style == "tags" and self._chance(0.25):
             return f"<article>{heading.format(headline)}{self._paragraph.format(self._main(1, 12))}</article>"
-        sections = [self._paragraph.format(self._main(10, 120)) + self._several(0, 5, self._passage)]
+        opening = self._paragraph.format(self._main(60 if summarized else 10, 120))
+        sections = [opening + self._several(0, 5, self._passage)]
         sections += (self._several(1, 5, self._passage) for _ in range(self._random.choice([0, 0, 1, 2, 3])))
-        if self._chance(0.6):
-            around = self._random.choice(["<section>{}</section>", '<div class="x">{}</div>'] * 3 + ["<div>{}</div>"])
+        if self._chance(0.6) and not self._flat:
+            around = self._random.choice(["<section>{}</section>", '<div class="x">{}</div>'])
+            around = "<div>{}</div>" if self._style == "tags" and self._chance(0.4) else around
             sections = [self._random.choice([around] * 4 + ["{}"]).format(sections[0]), *map(around.format, sections[1:])]
         article = heading.format(headline) + self._wrapped(0.3, "".join(sections))
-        after = self._maybe(0.3, self._related()) + self._maybe(0.5, self._comments())
+        after = self._maybe(0.3, self._related()) + self._maybe(0 if self._flat else 0.5, self._comments())
         if self._chance(0.3):
             return self._part("content", article + after)
         tag = "main" if self._style == "tags" else "div"
         return self._wrapped(0.4, self._part("content", article) + after, tag)
 
     def _passage(self) -> str:
-        match self._random.choices(range(10), [8, 4, 3, 1, 2, 1, 1, 1, 1, 1])[0]:
+        match self._random.choices(range(10), [8, 4, 3, 1, 2, 1, 1, 1, not self._flat, not self._flat])[0]:
             case 0:
                 return self._paragraph.format(self._main(15, 200))
             case 1:
@@ -99,12 +103,15 @@ class _PageWriter:
     def _related(self) -> str:
         return self._part("related", self._maybe(0.5, f"<h3>{self._frame(1, 3)}</h3>") + self._links(1, 12))
 
-    def _sidebar(self) -> str:
+    def _teasers(self) -> str:
         def teaser() -> str:
             return self._wrapped(0.5, f"<h4>{self._link(self._frame(2, 9))}</h4><p>{self._frame(6, 40)}</p>")
 
+        return self._several(1, 4, teaser)
+
+    def _sidebar(self) -> str:
         about = f"<h3>{self._frame(1, 3)}</h3><p>{self._frame(8, 70)}</p>"
-        return self._part("sidebar", self._some(about, self._links(1, 9), self._several(1, 4, teaser)))
+        return self._part("sidebar", self._some(about, self._links(1, 9), self._teasers()))
 
     def _comments(self) -> str:
         author = self._random.choice(["", "<div>{}</div>", "<h4>{}</h4>", f"<p>{self._link('{}')} frame</p>"])
@@ -127,11 +134,14 @@ class _PageWriter:
         return f"<form><p>{self._frame(2, 25)}</p><label>{self._frame(1, 4)}</label><input></form>"
 
     def _footer(self) -> str:
-        return self._part("footer", self._maybe(0.5, self._links(1, 3)) + self._wrapped(0.6, self._frame(2, 50), "p"))
+        links = self._maybe(1 if self._flat else 0.5, self._links(1, 3))
+        return self._part("footer", links + self._wrapped(0.6, self._frame(2, 50), "p"))
 
     def _part(self, name: str, content: str) -> str:
         """Even a page that marks its parts forgets to at times."""
-        if self._style == "neither" or (name != "ad" and self._chance(0.15)):
+        if self._flat:
+            return f"<hr>{content}<hr>"
+        if self._style == "neither" or (name not in ("ad", "comments") and self._chance(0.1)):
             return f'<div class="x{self._random.randrange(30)}">{content}</div>'
         tag = _TAGS.get(name) if self._style == "tags" else None
         return f"<{tag}>{content}</{tag}>" if tag else f'<div class="{name}">{content}</div>'
@@ -162,7 +172,7 @@ class _PageWriter:
         return "".join(self._random.sample(parts, self._random.randint(0, len(parts))))
 
     def _wrapped(self, share: float, content: str, tag: str = "div") -> str:
-        return f"<{tag}>{content}</{tag}>" if self._chance(share) else content
+        return f"<{tag}>{content}</{tag}>" if self._chance(share) and not (self._flat and tag == "div") else content
 
     def _maybe(self, share: float, content: str) -> str:
         return content if self._chance(share) else ""

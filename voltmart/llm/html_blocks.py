@@ -42,7 +42,6 @@ _FRAME_WORDS = set(
     "side sidebar signup social sponsor sponsored subscribe teaser toolbar topbar widget".split()
 )
 _ARTICLE_TAGS = {"article", "main"}
-_ARTICLE_WORDS = set("article content entry main post story".split())
 
 # With one of these, a name describes what is near an element, as "has-sidebar" does, and not the element.
 _QUALIFIERS = set("category has no tag with without".split())
@@ -59,7 +58,6 @@ class Element:
     depth: int = 0
     in_link: bool = False
     hidden: bool = False
-    named_article: bool = False
     start: int = 0
     stop: int = 0
 
@@ -122,7 +120,7 @@ class _Reader:
                 self._linked_characters += len(text)
 
     def open(self, tag: str, attributes: str) -> None:
-        classes, hides, is_frame, named_article = _read_attributes("" if tag in ("html", "body") else attributes)
+        classes, hides, is_frame = _read_attributes("" if tag in ("html", "body") else attributes)
         # An inline element with a frame's name is a block of its own if it stands directly in a container.
         inline = tag not in _BLOCK_LEVEL and not (is_frame and not self._pieces and self._open[-1].box in _CONTAINERS)
         if not inline and not self._open[-1].hidden:
@@ -143,7 +141,6 @@ class _Reader:
             depth=parent.depth + (tag in _CONTAINERS),
             in_link=parent.in_link or (tag == "a" and "href" in attributes.lower()),
             hidden=parent.hidden or hides or tag in _NEVER_SHOWN,
-            named_article=parent.named_article or named_article,
             start=len(self.page.blocks),
         )
         self._open.append(element)
@@ -182,18 +179,17 @@ def _decoded(text: str) -> str:
     return html.unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
 
 
-@lru_cache(4096)
-def _read_names(names: str) -> tuple[bool, bool]:
-    each = ({part.lower() for part in _NAME_PART.findall(name)} for name in names.split())
-    words = set().union(*(parts for parts in each if parts.isdisjoint(_QUALIFIERS)))
-    return not words.isdisjoint(_FRAME_WORDS), not words.isdisjoint(_ARTICLE_WORDS)
-
-
-def _read_attributes(attributes: str) -> tuple[str, bool, bool, bool]:
-    """The classes, and whether the attributes hide the element, name it as frame, and name it as article."""
+def _read_attributes(attributes: str) -> tuple[str, bool, bool]:
+    """The element's classes, whether it is hidden, and whether it is named as frame."""
     if len(attributes) < 3:
-        return "", False, False, False
+        return "", False, False
     values = {name.lower(): double or single or bare for name, double, single, bare in _ATTRIBUTE.findall(attributes)}
     hides = "hidden" in values or ("style" in values and bool(_INVISIBLE.search(values["style"])))
     classes = values.get("class", "")
-    return classes, hides, *_read_names(f"{classes} {values.get('id', '')} {values.get('role', '')}")
+    return classes, hides, any(map(_names_frame, f"{classes} {values.get('id', '')} {values.get('role', '')}".split()))
+
+
+@lru_cache(4096)
+def _names_frame(name: str) -> bool:
+    parts = {part.lower() for part in _NAME_PART.findall(name)}
+    return parts.isdisjoint(_QUALIFIERS) and not parts.isdisjoint(_FRAME_WORDS)
