@@ -5,7 +5,6 @@ entries that an earlier merge has made stale are skipped, so even a huge word ta
 """
 
 from array import array
-from functools import cached_property, lru_cache
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -16,10 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltmart.llm.vocabulary import Vocabulary
-from voltmart.llm.workers import as_strings, map_distinct, prepare_workers, with_text_result
+from voltmart.llm.workers import WordCache, as_strings, map_distinct, prepare_workers, with_text_result
 
-# The words whose ids a Python worker remembers. It changes only the speed.
-CACHED_WORDS = 1 << 19
+CHUNK_BYTES = 1 << 21
 
 # Letters and numbers newer than Unicode 16.0. The tokenizers library does not know them as such.
 _NEWER = regex.sub(
@@ -42,6 +40,7 @@ _WORDS_AMONG_NEWER = regex.compile(
 # The bytes with which white space can start in UTF-8.
 _SPACE_LEADS = b"\t\n\v\f\r \xc2\xe1\xe2\xe3"
 
+_IDS = pa.list_(pa.int32())
 _ROUND_TRIP = pa.struct({"packed_ids": pa.binary(), "decoded": pa.string()})
 
 
@@ -52,7 +51,7 @@ def with_token_ids(docs: DataFrame, tokenizer_path: str | None = None, text: str
     within a text becomes that token. Malformed UTF-8 is read as U+FFFD.
     """
     codec = _broadcast_codec(docs, tokenizer_path)
-    return with_text_result(docs, "token_ids", text, lambda texts: codec.value.encode(texts), pa.list_(pa.int32()))
+    return with_text_result(docs, "token_ids", text, lambda texts: codec.value.encode(texts), _IDS, CHUNK_BYTES)
 
 
 def with_decoded_text(rows: DataFrame, tokenizer_path: str | None = None, token_ids: str = "token_ids") -> DataFrame:
@@ -79,7 +78,7 @@ def with_round_trip(docs: DataFrame, tokenizer_path: str | None = None, text: st
         packed = _cut(ids.values.to_numpy().astype("<u4"), 4 * ids.offsets.to_numpy())
         return pa.StructArray.from_arrays([packed, codec.value.decode(ids)], fields=list(_ROUND_TRIP))
 
-    return with_text_result(docs, "round_trip", text, there_and_back, _ROUND_TRIP)
+    return with_text_result(docs, "round_trip", text, there_and_back, _ROUND_TRIP, CHUNK_BYTES)
 
 
 def _broadcast_codec(rows: DataFrame, tokenizer_path: str | None):
@@ -99,6 +98,8 @@ class Codec:
         self._merges = vocabulary.merges
         longest_first = sorted(self._added_tokens, key=len, reverse=True)
         self._added = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
+        self._letters_hide_no_added_token = not any(map(str.isalpha, self._added_tokens))
+        self._known_words = WordCache(self._word_ids)
         self._starts_word = np.ones(256, bool)
         self._starts_word[[*_SPACE_LEADS, *(token.encode()[0] for token in self._added_tokens)]] = False
 
@@ -121,24 +122,19 @@ class Codec:
         return pa.array(as_strings(_cut(content, piece_starts[first_pieces])), pa.string())
 
     def _phrase_ids(self, phrase: bytes) -> bytes:
-        if phrase[1:].isalpha() and phrase[0] == 0x20 and not self._plain_added_tokens:
-            return self._word_ids(phrase.decode())
+        if phrase[1:].isalpha() and phrase[0] == 0x20 and self._letters_hide_no_added_token:
+            return self._known_words[phrase.decode()]
         packed = []
         for part in self._added.split(phrase.decode(errors="replace")):
             if part in self._added_tokens:
                 packed.append(array("i", [self._added_tokens[part]]).tobytes())
             else:
                 words = _WORDS if part.isascii() or not _HAS_NEWER.search(part) else _WORDS_AMONG_NEWER
-                packed += map(self._word_ids, words.findall(part))
+                packed += map(self._known_words.__getitem__, words.findall(part))
         return b"".join(packed)
 
-    @cached_property
-    def _plain_added_tokens(self) -> bool:
-        return any(map(str.isalpha, self._added_tokens))
-
-    @cached_property
-    def _word_ids(self):
-        return lru_cache(CACHED_WORDS)(lambda word: array("i", self.merge(word.encode())).tobytes())
+    def _word_ids(self, word: str) -> bytes:
+        return array("i", self.merge(word.encode())).tobytes()
 
     def merge(self, word: bytes) -> list[int]:
         """Apply the merges to one word: the lowest rank first, and the leftmost between equals."""
