@@ -1 +1,5 @@
-"""Operators that prepare a text corpus for training a language model. The warehouse does not depend on them."""
+"""Operators that prepare a text corpus for training a language model. The warehouse does not depend on them.
+
+Every operator gives an empty result for an empty table. Those that return their input's columns keep
+any extra ones as they are, whatever their names, except that a result column replaces its namesake.
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltmart.llm.ordering import in_lanes, store_rows, unpack_rows, with_total_before
+from voltmart.operators.projection import computed_once
 from voltmart.settings import partition_count
 from voltmart.sources.storage import materialize, materialize_counting
 
@@ -76,10 +77,11 @@ class Mix:
         by_document = self.spans.groupBy("row_key").agg(
             F.collect_list(F.struct("shard", "slot", "position", "first_token", "n_tokens")).alias("spans")
         )
-        tokens = F.regexp_extract_all(F.col("row")[self._text], F.lit(TOKEN), 0)
-        split = self._stored.join(by_document, "row_key").select("source_key", "spans", F.explode(F.array(tokens)))
-        cut = "s -> struct(s.shard, s.slot, s.position, slice(col, int(s.first_token) + 1, int(s.n_tokens)) AS tokens)"
-        stretches = split.select("source_key.source", F.inline(F.expr(f"transform(spans, {cut})")))
+        words = F.regexp_extract_all(F.col("row")[self._text], F.lit(TOKEN), 0).alias("words")
+        split = computed_once(self._stored.join(by_document, "row_key").select("source_key.source", "spans", words))
+        cut = "slice(words, int(span.first_token) + 1, int(span.n_tokens)) AS tokens"
+        each_span = f"inline(transform(spans, span -> struct(span.shard, span.slot, span.position, {cut})))"
+        stretches = split.selectExpr("source", each_span)
         in_order = F.sort_array(F.collect_list(F.struct("position", "tokens")))
         return stretches.groupBy("shard", "slot", "source").agg(F.flatten(in_order["tokens"]).alias("tokens"))
 
@@ -101,8 +103,9 @@ def mix_sources(
 
     No source gives more than ``max_epochs`` times its size; what it lacks is shared out again by weight.
     Each source gives its target to the nearest token: slots drawn beyond it stay unused, and what is
-    still owed after the last shard is spread over the shards. A block repeats only after all of its
-    source's blocks have been used. A source's last block and its last draw may be short.
+    still owed after the last shard is spread over the shards. So shards hold about ``shard_blocks``, and
+    the last few hold less. A block repeats only after all of its source's blocks have been used. A
+    source's last block and its last draw may be short.
 
     Null is a source of its own. Null and blank texts have size 0 and are never drawn. Every row is a
     document, also if it repeats or has no id. The mix depends on the rows and the seed, not on their
