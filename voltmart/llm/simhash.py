@@ -99,5 +99,7 @@ def drop_near_duplicates(
     identity = F.struct(F.col(doc_id).isNull().alias("no_id"), F.col(doc_id).alias("id"), digest.alias("digest"))
     identified = docs.select(identity.alias("doc_id"), F.col(text).alias("text"), F.struct("*").alias("row"))
     keepers = near_duplicate_groups(identified, shingle_words, max_distance).where("doc_id = component_id")
-    once_each = identified.select("doc_id", "row").dropDuplicates(["doc_id"])
-    return once_each.join(keepers.select("doc_id").distinct(), "doc_id").select("row.*")
+    # Stored structs differ in nullability from computed ones. Comparing them would cost a second shuffle.
+    key = F.to_json("doc_id").alias("key")
+    once_each = identified.select(key, "row").dropDuplicates(["key"])
+    return once_each.join(keepers.select(key).distinct(), "key").select("row.*")
