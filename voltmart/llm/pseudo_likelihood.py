@@ -32,6 +32,9 @@ SPELLING_CLASSES = 64
 # This many tokens have an embedding of their own. The others share that of their spelling class.
 OWN_EMBEDDINGS = 2048
 
+# Only tokens with this share of the corpus can be common, which bounds how many one task has to rank.
+COMMON_SHARE = 1e-7
+
 # A token that the corpus lacks counts as this much of an occurrence.
 UNSEEN_COUNT = 0.5
 
@@ -161,11 +164,12 @@ def _count_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _lexicon(counts: DataFrame, size: int, reach: int) -> _Lexicon:
-    common = counts.orderBy(F.desc("count"), "key").limit(size).toArrow()
-    keys, common_counts = common["key"].to_numpy(), common["count"].to_numpy()
     class_counts = np.full(SPELLING_CLASSES + OWN_CLASSES, UNSEEN_COUNT)
     for spelling, total in counts.groupBy(F.pmod("key", F.lit(SPELLING_CLASSES))).agg(F.sum("count")).collect():
         class_counts[spelling] += total
+    eligible = counts.where(F.col("count") >= float(class_counts.sum()) * COMMON_SHARE)
+    common = eligible.orderBy(F.desc("count"), "key").limit(size).toArrow()
+    keys, common_counts = common["key"].to_numpy(), common["count"].to_numpy()
     for rank, (key, count) in enumerate(zip(keys[:OWN_CLASSES], common_counts)):
         class_counts[key % SPELLING_CLASSES] -= count
         class_counts[SPELLING_CLASSES + rank] = count
