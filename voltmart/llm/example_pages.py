@@ -13,6 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 # The class names of a page's parts, and the tags that stand for them where HTML has one.
 _TAGS = {"content": "article", "footer": "footer", "header": "header", "menu": "nav", "sidebar": "aside"}
 
+_PASSAGE_WEIGHTS = {
+    "long": 8, "short": 4, "linked": 3, "mostly link": 1, "subheading": 2, "list": 1, "table": 1, "quote": 1,
+}
+
 
 def example_pages(spark: SparkSession, count: int = 1_500, seed: int = 0) -> DataFrame:
     """Pages as ``html``, each with its ``main_text``."""
@@ -60,7 +64,8 @@ class _PageWriter:
         if self._chance(0.6) and not self._flat:
             around = self._random.choice(["<section>{}</section>", '<div class="x">{}</div>'])
             around = "<div>{}</div>" if self._style == "tags" and self._chance(0.4) else around
-            sections = [self._random.choice([around] * 4 + ["{}"]).format(sections[0]), *map(around.format, sections[1:])]
+            around_first = self._random.choice([around] * 4 + ["{}"])
+            sections = [around_first.format(sections[0]), *map(around.format, sections[1:])]
         article = heading.format(headline) + self._wrapped(0.3, "".join(sections))
         after = self._maybe(0.3, self._related()) + self._maybe(0 if self._flat else 0.5, self._comments())
         if self._chance(0.3):
@@ -69,25 +74,26 @@ class _PageWriter:
         return self._wrapped(0.4, self._part("content", article) + after, tag)
 
     def _passage(self) -> str:
-        match self._random.choices(range(10), [8, 4, 3, 1, 2, 1, 1, 1, not self._flat, not self._flat])[0]:
-            case 0:
+        weights = _PASSAGE_WEIGHTS | dict.fromkeys(["advert", "related"], int(not self._flat))
+        match self._random.choices(list(weights), list(weights.values()))[0]:
+            case "long":
                 return self._paragraph.format(self._main(15, 200))
-            case 1:
+            case "short":
                 return self._paragraph.format(self._main(1, 15))
-            case 2:
+            case "linked":
                 return self._paragraph.format(f"{self._main(2, 40)} {self._link(self._main(1, 8))} {self._main(1, 30)}")
-            case 3:
+            case "mostly link":
                 return self._paragraph.format(f"{self._main(1, 4)} {self._link(self._main(2, 12))} {self._main(1, 3)}")
-            case 4:
+            case "subheading":
                 return f"<h2>{self._main(1, 8)}</h2>" + self._paragraph.format(self._main(5, 120))
-            case 5:
+            case "list":
                 return f"<ul>{self._several(2, 6, lambda: f'<li>{self._main(1, 20)}</li>')}</ul>"
-            case 6:
+            case "table":
                 cells = self._several(2, 4, lambda: f"<tr><td>{self._main(1, 4)}<td>{self._main(1, 6)}")
                 return f"<table>{cells}</table>"
-            case 7:
+            case "quote":
                 return self._wrapped(1, self._main(3, 60), self._random.choice(["blockquote", "pre", "figcaption"]))
-            case 8:
+            case "advert":
                 return self._advert() if self._style != "neither" else self._part("ad", self._link(self._frame(2, 12)))
         return self._related()
 
