@@ -101,6 +101,19 @@ def test_a_removed_key_stays_hidden_and_is_dropped_by_the_next_rewrite(spark, ou
     assert tuples_of(open_tally(spark, out_dir).read()) == [(2, 1)]
 
 
+def test_a_rewrite_can_remove_the_last_key_of_a_bucket(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(batch_table, "PARTS_PER_BUCKET", 1)
+    for batch_no, change in enumerate([5, -5]):
+        open_tally(spark, out_dir, live="seen != 0").add(batch_no, spark.sql(f"SELECT 1 AS id, {change} AS seen"))
+    assert open_tally(spark, out_dir, live="seen != 0").read().isEmpty()
+
+
+def test_a_table_without_buckets_is_not_taken_for_an_empty_one(spark, out_dir):
+    BatchTable(spark, out_dir, COLUMNS).append(0, spark.range(1))
+    with pytest.raises(ValueError, match="not divided into buckets"):
+        open_tally(spark, out_dir)
+
+
 def test_a_passing_stage_is_removed_after_use(spark):
     with materialized(spark.range(3)) as stored:
         file = stored.inputFiles()[0]

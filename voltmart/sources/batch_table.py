@@ -121,6 +121,8 @@ class MergedTable:
         self._table = BatchTable(spark, folder, {**columns, "bucket": "int", "whole": "boolean"}, ["bucket", "whole"])
         self._columns, self._merge, self._bucket_by, self._live = columns, merge, list(bucket_by), live
         noted = matching_paths(spark, f"{folder}/_buckets_*")
+        if self._table.batch_folders and not noted:
+            raise ValueError(f"{folder} is not divided into buckets. Build the table again in a new folder.")
         self._buckets = int(noted[0].rpartition("_")[2]) if noted else STATE_BUCKETS.of(spark) or partition_count(spark)
         self._first_own_batch = self._table.next_batch
         self._parts: dict[int, list[_Part]] = defaultdict(list)
@@ -152,14 +154,18 @@ class MergedTable:
         if full := {bucket for bucket, parts in self._parts.items() if len(parts) >= PARTS_PER_BUCKET}:
             with materialized(merged) as batch:
                 rewritten = full & self.buckets_of(batch)
-                self._write(batch_no, self._merge(batch.unionByName(self._stored(rewritten))), rewritten)
+                # Older removals are dropped here. The batch's own stay, or an emptied bucket would get no new part.
+                self._write(batch_no, self._merge(batch.unionByName(self.read(rewritten))), rewritten)
         else:
             self._write(batch_no, merged, set())
 
     def read(self, buckets: Iterable[int] | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The merged rows: all, or those in ``buckets``, or those whose ``bucket_by`` occurs in ``keys``."""
         buckets = self._parts.keys() if buckets is None else self._parts.keys() & buckets
-        rows = self._stored(buckets) if keys is None else self._stored(buckets).join(keys, self._bucket_by, "semi")
+        folders = [part.folder for bucket in buckets for part in self._parts[bucket]]
+        rows = _read(self._table.spark, self._columns, folders)
+        if keys is not None:
+            rows = rows.join(keys, self._bucket_by, "left_semi")
         in_several_parts = any(len(self._parts[bucket]) > 1 for bucket in buckets)
         return (self._merge(rows) if in_several_parts else rows).select(*self._columns).where(self._live)
 
@@ -167,15 +173,11 @@ class MergedTable:
         """The merged rows of the keys in ``batch``, which was added last. Other buckets are not read."""
         return self.read(self.buckets_changed(self.last_batch), batch)
 
-    def _stored(self, buckets: Iterable[int]) -> DataFrame:
-        folders = [part.folder for bucket in buckets for part in self._parts[bucket]]
-        return _read(self._table.spark, self._columns, folders)
-
     def _write(self, batch_no: int, rows: DataFrame, rewritten: set[int]) -> None:
         if self.last_batch is None:
             write_note(self._table.spark, f"{self._table.folder}/_buckets_{self._buckets}", "")
         placed = rows.select("*", self.bucket, self.bucket.isin(rewritten).alias("whole"))
-        self._table.append(batch_no, placed.where(f"NOT whole OR ({self._live})").hint("rebalance", "bucket"))
+        self._table.append(batch_no, placed.hint("rebalance", "bucket"))
         self._take(batch_no, self._table.batch_folders[batch_no])
 
     def _take(self, batch_no: int, batch_folder: str) -> None:
