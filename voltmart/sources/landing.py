@@ -1,54 +1,106 @@
-"""Brings saved pages and CSV files from plain folders into the input tables."""
+"""Brings saved pages and CSV files from plain folders into the input tables.
+
+Subfolders are included. Files and folders whose name starts with a dot or an underscore are not, so a
+writer can use such names for unfinished work. A file is known by its path and the time it was written:
+landing a folder again adds nothing, and a file that was written anew gets another row.
+"""
+
+import logging
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltmart.schemas import INPUT_TABLES, conform
-from voltmart.sources.storage import exists, hadoop_path, write_counting
-from voltmart.sources.tables import read_table, table_path
+from voltmart.schemas import INPUT_TABLES, conform, ddl
+from voltmart.sources.run_log import RunLog
+from voltmart.sources.storage import exists, hadoop_path, materialize_counting, write_counting
+from voltmart.sources.tables import table_path
 
+logger = logging.getLogger(__name__)
 
-def read_whole_files(spark: SparkSession, folder: str, text_column: str) -> DataFrame:
-    """One row per UTF-8 file. Its ``file_id`` is a hash of its path and the time it was written."""
-    texts = spark.read.text(folder, wholetext=True)
-    files = texts.selectExpr("_metadata.file_path AS path", "_metadata.file_modification_time AS written", "value")
-    return files.union(_empty_files(spark, folder)).selectExpr(
-        "shiftrightunsigned(xxhash64(path, written), 1) AS file_id",
-        "path AS file_name",
-        "timestampadd(MICROSECOND, unix_micros(written), TIMESTAMP_NTZ '1970') AS written_at",
-        f"value AS {text_column}",
-    )
-
+CSV_NAMES = "*.[cC][sS][vV]"
 
-def _empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Spark's readers pass over these without a word, yet an empty download is worth reporting."""
-    file_system, pattern = hadoop_path(spark, folder)
-    listed = (status for match in file_system.globStatus(pattern) for status in file_system.listStatus(match.getPath()))
-    empty = [
-        {"path": status.getPath().toUri().toString(), "millis": status.getModificationTime()}
-        for status in listed
-        if status.getLen() == 0 and status.isFile() and not status.getPath().getName().startswith(("_", "."))
-    ]
-    table = pa.Table.from_pylist(empty, pa.schema({"path": pa.string(), "millis": pa.int64()}))
-    return spark.createDataFrame(table).selectExpr("path", "timestamp_millis(millis)", "''")
+# Stored beside a table's own columns: the file's path within the landed folder, and its length.
+ORIGIN = {"file_path": "string", "size_bytes": "bigint"}
 
 
 def land_csv_files(spark: SparkSession, folder: str, data_dir: str) -> int:
-    """Add the folder's new CSV files to ``scrape_files`` and return how many there were."""
-    return _add_new(read_whole_files(spark, folder, "csv_text"), data_dir, "scrape_files", "file_id")
+    """Add the folder's new CSV files to ``scrape_files``, byte for byte, and return how many there were.
+
+    Empty and malformed files are landed too, and so are files of equal content: the raw layer judges them.
+    """
+    columns = {"file_id": "file_id", "file_name": "uri", "written_at": "written_at", "csv_text": "text"}
+    return _land(spark, folder, CSV_NAMES, data_dir, "scrape_files", columns)
 
 
 def land_pages(spark: SparkSession, folder: str, data_dir: str) -> int:
-    """Add the folder's new HTML files to ``listing_pages``, as successful fetches, and return how many there were."""
-    names = {"file_id": "page_id", "file_name": "url", "written_at": "fetched_at"}
-    pages = read_whole_files(spark, folder, "html").withColumnsRenamed(names).withColumn("http_status", F.lit(200))
-    return _add_new(pages, data_dir, "listing_pages", "page_id")
+    """Add the folder's new files to ``listing_pages``, as successful fetches, and return how many there were."""
+    columns = {"page_id": "file_id", "url": "uri", "fetched_at": "written_at", "http_status": "200", "html": "text"}
+    return _land(spark, folder, "*", data_dir, "listing_pages", columns)
+
 
+def read_landed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """An input table with the ``ORIGIN`` of its rows, which is null for those that came in another way."""
+    return spark.read.schema(ddl(INPUT_TABLES[table] | ORIGIN)).parquet(table_path(data_dir, table))
 
-def _add_new(rows: DataFrame, data_dir: str, table: str, key: str) -> int:
-    spark, path = rows.sparkSession, table_path(data_dir, table)
-    if exists(spark, path):
-        rows = rows.join(read_table(spark, data_dir, table), key, "left_anti")
-    counts = write_counting(conform(rows, INPUT_TABLES[table]), lambda new: new.write.mode("append").parquet(path))
+
+def _land(spark: SparkSession, folder: str, names: str, data_dir: str, table: str, columns: dict[str, str]) -> int:
+    """Append the new files. ``columns`` says how the table's columns, its id first, follow from a file's."""
+    path, key = table_path(data_dir, table), next(iter(columns))
+    with RunLog(spark, data_dir, "land", folder) as log, log.step(table) as counts:
+        files, counts["files_found"] = _read_files(spark, folder, names)
+        if exists(spark, path):
+            files = _not_among(files, read_landed(spark, data_dir, table).select(F.col(key).alias("file_id")))
+        rows = files.withColumns({name: F.expr(source) for name, source in columns.items()})
+        counts |= write_counting(
+            conform(rows, INPUT_TABLES[table] | ORIGIN),
+            lambda new: new.write.mode("append").parquet(path),
+            files_empty=F.count_if(F.col("size_bytes") == 0),
+        )
     return counts["rows_written"]
+
+
+def _read_files(spark: SparkSession, folder: str, names: str) -> tuple[DataFrame, int]:
+    """One row per file whose name matches, and how many there are. A file is opened only if ``text`` is used."""
+    scan = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=names).load(folder)
+    filled = scan.selectExpr(
+        "_metadata.file_path AS uri", "modificationTime AS written", "length AS size_bytes", "string(content) AS text"
+    )
+    listed = scan.inputFiles()
+    file_system, root = hadoop_path(spark, folder)
+    within = F.regexp_replace(_absolute_path(), f"^(/[^/]+){{0,{file_system.makeQualified(root).depth()}}}/", "")
+    described = {
+        "file_id": F.shiftrightunsigned(F.xxhash64("uri", "written"), 1),
+        "file_path": within,
+        "written_at": F.expr("timestampadd(MICROSECOND, unix_micros(written), TIMESTAMP_NTZ '1970')"),
+    }
+    return filled.unionByName(_empty_files(folder, listed, filled)).withColumns(described), len(listed)
+
+
+def _absolute_path() -> Column:
+    """The ``uri`` without scheme, host and escapes. In a path, a plus sign stands for itself."""
+    escaped = F.regexp_replace("uri", "^[^/]*(//[^/]*)?", "")
+    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B"))).alias("path")
+
+
+def _empty_files(folder: str, listed: list[str], filled: DataFrame) -> DataFrame:
+    """Spark lists these but its readers pass over them without a word, and an empty download is worth reporting."""
+    spark = filled.sparkSession
+    listing = spark.createDataFrame(pa.table({"uri": pa.array(listed, pa.string())}))
+    unread = listing.select(_absolute_path()).join(filled.select(_absolute_path()), "path", "left_anti")
+    file_system, empty = hadoop_path(spark, folder)[0], []
+    for (path,) in sorted(unread.collect()):
+        logger.warning("%s is empty", path)
+        status = file_system.getFileStatus(hadoop_path(spark, path)[1])
+        empty.append({"uri": status.getPath().toUri().toString(), "millis": status.getModificationTime()})
+    found = spark.createDataFrame(pa.Table.from_pylist(empty, pa.schema({"uri": pa.string(), "millis": pa.int64()})))
+    return found.selectExpr("uri", "timestamp_millis(millis) AS written", "0L AS size_bytes", "'' AS text")
+
+
+def _not_among(files: DataFrame, landed: DataFrame) -> DataFrame:
+    """The new files are found from the listing alone, and no file older than all of them is opened."""
+    unknown = files.select("file_id", "written").join(landed, "file_id", "left_anti")
+    new, counts = materialize_counting(unknown, oldest=F.min(F.unix_micros("written")))
+    if not counts["rows_written"]:
+        return files.limit(0)
+    return files.where(F.col("written") >= F.timestamp_micros(F.lit(counts["oldest"]))).join(new, "file_id", "semi")
