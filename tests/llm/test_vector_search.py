@@ -62,6 +62,16 @@ def test_a_full_shard_without_any_structure_reaches_the_recall():
     assert all(graph.layer(level).max() < size for level, size in enumerate(graph.layer_sizes))
 
 
+@pytest.mark.parametrize(("scale", "shift"), [(1, 0), (2.0**100, 0), (2.0**-100, 0), (2.0**-30, 1)])
+def test_beams_hold_each_node_once_at_any_magnitude_and_precision(scale, shift):
+    drawn = np.random.default_rng(4).normal(size=(1540, 12)).astype(np.float32).astype(np.float64) * scale + shift
+    vectors, queries = drawn[40:], drawn[:40]
+    beams = Graph.build(vectors, degree=8, beam=48).search(queries, 64)
+    nearest = [np.argsort(np.linalg.norm(vectors - query, axis=1))[:10] for query in queries]
+    assert all(len(set(beam)) == 64 for beam in beams)
+    assert np.mean([np.isin(true, beam[:10]) for true, beam in zip(nearest, beams)]) >= 0.98
+
+
 def test_nearest_among_odd_vectors(spark):
     rows = [(1, [1, 0]), (2, [0, 1]), (3, [0, -1]), (4, [1, 0]), (4, [9, 9]), (5, [2.0**100, 1]), (6, [1]), (7, [3])]
     rows += [(8, [1, 2, 3])]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from voltmart.llm.small_world import BATCH, MAX_NODES, Graph
+from voltmart.llm.small_world import BATCH, MAX_NODES, Graph, narrowed
 from voltmart.llm.vector_tiles import Points, finite_vectors, in_parts, merge_tiles, one_task_each, search_tiles
 from voltmart.llm.workers import prepare_workers
 from voltmart.sources.storage import materialize
@@ -110,5 +110,5 @@ def _unpack(shard: pa.Table) -> tuple[Points, Graph]:
         return shard[name][0].values.to_numpy()
 
     vectors = flat("vectors").reshape(-1, shard["dimensions"][0].as_py())
-    graph = Graph(vectors, flat("layer_sizes"), flat("neighbours"), shard["degree"][0].as_py())
+    graph = Graph(narrowed(vectors), flat("layer_sizes"), flat("neighbours"), shard["degree"][0].as_py())
     return Points(vectors, flat("ids"), flat("id_starts")), graph

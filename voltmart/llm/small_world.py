@@ -11,6 +11,9 @@ import numpy as np
 # Searches that run in lockstep. Each marks the nodes it has seen in a byte per node.
 BATCH = 256
 
+# Values that are gathered at once to measure distances. So few stay in the processor's cache.
+CACHED_VALUES = 1 << 16
+
 # A beam entry is one sortable integer: the leading bits of a distance, then a node, then whether it is expanded.
 _NODE_BITS = 23
 _PAYLOAD = (2 << _NODE_BITS) - 1
@@ -35,7 +38,7 @@ class Graph(NamedTuple):
         """The vectors must be distinct and in random order."""
         heights = np.random.default_rng(0).geometric(1 - 1 / degree, len(vectors))
         sizes = np.cumsum(np.bincount(heights)[::-1])[::-1][1:]
-        graph = cls(vectors, sizes, np.full((sizes[0] + sizes.sum()) * degree, -1, np.int32), degree)
+        graph = cls(narrowed(vectors), sizes, np.full((sizes[0] + sizes.sum()) * degree, -1, np.int32), degree)
         inserted = 1
         while inserted < len(vectors):
             stop = min(inserted + min(1 + inserted // 4, BATCH), len(vectors))
@@ -52,7 +55,7 @@ class Graph(NamedTuple):
 
     def search(self, queries: np.ndarray, beam: int) -> np.ndarray:
         """For each of up to ``BATCH`` queries the ``beam`` nearest nodes found, padded with -1."""
-        entries = np.zeros((len(queries), 1), np.intp)
+        queries, entries = narrowed(queries), np.zeros((len(queries), 1), np.intp)
         for level in reversed(range(len(self.layer_sizes))):
             entries = self._search_layer(level, queries, entries[:, 0], 1 if level else beam)
         return entries
@@ -69,49 +72,45 @@ class Graph(NamedTuple):
                 self._connect(self.layer(level), nodes[joins], self._diverse(nodes[joins], found, self.degree))
 
     def _search_layer(self, level: int, queries: np.ndarray, entries: np.ndarray, width: int) -> np.ndarray:
-        """Expand the nearest unexpanded node of each beam, until no beam has one."""
-        links, searching = self.layer(level), np.arange(len(queries))
-        # The last column stands for the padding of the neighbour lists.
-        seen = np.zeros((len(queries), len(links) + 1), bool)
-        seen[:, -1] = seen[searching, entries] = True
-        beams = np.full((len(queries), width + links.shape[1]), _VACANT)
-        beams[:, 0] = self._entries(queries, entries)
-        finished = np.empty((len(queries), width), np.int64)
-        while len(searching):
-            rows, at = np.arange(len(searching)), (beams[:, :width] & 1).argmin(axis=1)
-            if (done := (beams[rows, at] & 1).astype(bool)).any():
-                finished[searching[done]] = beams[done, :width]
-                searching, beams = searching[~done], beams[~done]
-                continue
-            beams[rows, at] |= 1
-            near = links[(beams[rows, at] & _PAYLOAD) >> 1]
-            rows, places = np.nonzero(~seen[searching[:, None], near])
-            askers, fresh = searching[rows], near[rows, places]
-            seen[askers, fresh] = True
-            beams[:, width:] = _VACANT
-            beams[rows, width + places] = self._entries(queries.take(askers, axis=0), fresh)
-            beams.sort(axis=1)
-        return np.where(finished == _VACANT, -1, (finished & _PAYLOAD) >> 1)
-
-    def _entries(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        gaps = self.vectors.take(nodes, axis=0)
-        gaps -= queries
-        return np.einsum("ij,ij->i", gaps, gaps).view(np.int64) & ~_PAYLOAD | nodes << 1
+        """Expand the nearest unexpanded nodes of each beam, up to a sixteenth of it at a time, until none is left."""
+        links, stride = self.layer(level), min(max(width // 16, 1), 255)
+        seen = np.zeros((len(queries), len(links)), np.uint8)
+        seen[np.arange(len(queries)), entries] = 1
+        beams = np.full((len(queries), width), _VACANT)
+        beams[:, 0] = self._entries(queries, np.arange(len(queries)), entries)
+        while len(unexpanded := np.flatnonzero(beams & 1 == 0)):
+            turns = _turns(unexpanded // width)
+            chosen, turns = unexpanded[turns < stride], turns[turns < stride]
+            beams.put(chosen, beams.take(chosen) | 1)
+            near = links.take((beams.take(chosen) & _PAYLOAD) >> 1, axis=0)
+            askers, nodes = _first_sightings(seen, chosen // width, turns, near)
+            _admit(beams, askers, self._entries(queries, askers, nodes))
+        return np.where(beams == _VACANT, -1, (beams & _PAYLOAD) >> 1)
+
+    def _entries(self, queries: np.ndarray, askers: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        squares, step = np.empty(len(nodes)), 1 + CACHED_VALUES // queries.shape[1]
+        precision = np.result_type(self.vectors, queries)
+        for start in range(0, len(nodes), step):
+            gaps = self.vectors.take(nodes[start : start + step], axis=0).astype(precision, copy=False)
+            gaps -= queries.take(askers[start : start + step], axis=0)
+            squares[start : start + step] = np.vecdot(gaps, gaps)
+        return squares.view(np.int64) & ~_PAYLOAD | nodes << 1
 
     def _diverse(self, nodes: np.ndarray, candidates: np.ndarray, limit: int) -> np.ndarray:
         """Choose each node's neighbours nearest first, passing over those that are nearer to one already chosen."""
         rows = np.arange(len(nodes))
-        offsets = self.vectors[candidates] - self.vectors[nodes, None]
-        lengths = np.einsum("ijk,ijk->ij", offsets, offsets)
-        eligible = candidates >= 0
-        chosen = np.full((len(nodes), limit), -1, np.int32)
-        for place in range(limit):
-            nearest = np.where(eligible, lengths, np.inf).argmin(axis=1)
-            chosen[:, place] = np.where(eligible[rows, nearest], candidates[rows, nearest], -1)
-            overlap = (offsets @ offsets[rows, nearest, :, None])[:, :, 0]
-            eligible &= 2 * overlap <= lengths[rows, nearest, None]
-            eligible[rows, nearest] = False
-        return chosen
+        offsets = self.vectors.take(candidates, axis=0)
+        offsets -= self.vectors[nodes, None]
+        overlaps = offsets @ np.ascontiguousarray(offsets.mT)
+        lengths = np.diagonal(overlaps, axis1=1, axis2=2)
+        spared, eligible = overlaps <= lengths[:, :, None] / 2, candidates >= 0
+        order = np.argsort(lengths, axis=1, kind="stable")
+        taken = np.empty(order.shape, bool)
+        for turn, nearest in enumerate(order.T):
+            taken[:, turn] = eligible[rows, nearest]
+            eligible &= spared[rows, nearest] | ~taken[:, turn, None]
+        in_order = np.where(taken, candidates[rows[:, None], order], -1)
+        return in_order[rows[:, None], np.argsort(~taken, axis=1, kind="stable")[:, :limit]]
 
     def _connect(self, links: np.ndarray, nodes: np.ndarray, chosen: np.ndarray) -> None:
         """Link both ways. A neighbour whose list overflows chooses again among its old and new links."""
@@ -129,3 +128,46 @@ class Graph(NamedTuple):
             if (overflows := merged[:, links.shape[1]] >= 0).any():
                 crowded = targets[part][overflows]
                 links[crowded] = self._diverse(crowded, merged[overflows], links.shape[1])
+
+
+def narrowed(vectors: np.ndarray) -> np.ndarray:
+    """The vectors in single precision, which is faster, if that alters none and their squares stay in its range."""
+    peaks = np.abs(vectors).max(axis=1)
+    if ((peaks > 2.0**-30) & (peaks < 2.0**30)).all() and ((single := vectors.astype(np.float32)) == vectors).all():
+        return single
+    return vectors
+
+
+def _turns(askers: np.ndarray) -> np.ndarray:
+    """How often each of the ascending ``askers`` has occurred before."""
+    counts = np.bincount(askers)
+    return np.arange(len(askers)) - np.repeat(np.cumsum(counts) - counts, counts)
+
+
+def _first_sightings(
+    seen: np.ndarray, askers: np.ndarray, turns: np.ndarray, near: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Mark the nodes of each asker's lists in ``near``, and return the pairs of asker and node that are new.
+
+    A mark holds the turn of the list that set it last, so a node on several of an asker's lists counts once.
+    """
+    cells = near + askers[:, None] * seen.shape[1]
+    unseen = np.flatnonzero((near >= 0) & (seen.take(cells) == 0))
+    cells, lists = cells.take(unseen), unseen // near.shape[1]
+    marks = (turns + 1).astype(np.uint8).take(lists)
+    seen.put(cells, marks)
+    once = seen.take(cells) == marks
+    return askers.take(lists[once]), near.take(unseen[once])
+
+
+def _admit(beams: np.ndarray, askers: np.ndarray, entries: np.ndarray) -> None:
+    """Merge entries into the sorted beams of their ascending ``askers``. Only beams that gain one are sorted."""
+    better = np.flatnonzero(entries < beams[:, -1].take(askers))
+    askers, entries = askers.take(better), entries.take(better)
+    gains = np.bincount(askers, minlength=1)
+    changed = np.flatnonzero(gains)
+    merged = np.full((len(changed), beams.shape[1] + gains.max()), _VACANT)
+    merged[:, : beams.shape[1]] = beams[changed]
+    merged[np.repeat(np.arange(len(changed)), gains[changed]), beams.shape[1] + _turns(askers)] = entries
+    merged.sort(axis=1)
+    beams[changed] = merged[:, : beams.shape[1]]
