@@ -1,12 +1,12 @@
 """The numbers by which a text block is classified: its words and links, its neighbours', and its place."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from itertools import accumulate, compress
 from typing import NamedTuple
 
 from voltmart.llm.html_blocks import Block, Element, Page
+from voltmart.llm.page_frames import find_frames
 
-_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _ITEMS = {"dd", "dt", "li", "td", "th"}
 
 # The lead is the first block after the headline with this many words outside links and frames.
@@ -49,14 +49,14 @@ def describe_blocks(page: Page) -> list[Features]:
     if not blocks:
         return []
     unlinked = [block.words * (1 - block.link_density) for block in blocks]
-    groups = [_group(block) for block in blocks]
+    groups = [block.group for block in blocks]
     group_words, group_unlinked = _totals(groups, (block.words for block in blocks)), _totals(groups, unlinked)
 
     headline = _headline(page, unlinked)
-    framed = _covered(_true_frames(page, headline, unlinked), len(blocks))
+    framed = _covered(find_frames(page, headline, unlinked), len(blocks))
     plain = [0 if in_frame else words for words, in_frame in zip(unlinked, framed)]
     headline, lead = _headline_and_lead(page, plain, groups, headline)
-    article = _article_around(page, headline) or _article_around(page, lead)
+    article = page.article_around(headline) or page.article_around(lead)
     story = article if article is not None and article.tag == "article" else groups[lead]
     while headline >= 0 and headline not in story.blocks:
         story = story.container
@@ -74,7 +74,7 @@ def describe_blocks(page: Page) -> list[Features]:
             next_words=following.words,
             next_link_density=following.link_density,
             is_paragraph=block.element.box == "p",
-            is_heading=block.element.box in _HEADINGS,
+            is_heading=block.is_heading,
             is_item=block.element.box in _ITEMS,
             in_frame=framed[at] and at != headline,
             in_article=article is not None and article.start <= at < article.stop,
@@ -105,27 +105,13 @@ def _totals(groups: list[Element], amounts: Iterable[float]) -> dict[Element, fl
     return totals
 
 
-def _article_around(page: Page, block: int) -> Element | None:
-    return next((element for element in reversed(page.articles) if block in element.blocks), None)
-
-
-def _true_frames(page: Page, headline: int, unlinked: list[float]) -> Iterator[Element]:
-    """Leave out those that wrap the article, like a form around the whole page or a layout named after its sidebar."""
-    article, before = _article_around(page, headline), list(accumulate(unlinked, initial=0))
-    for frame in page.frames:
-        around_article = article is not None and frame.start <= article.start and article.stop <= frame.stop
-        most_of_page = 2 * (before[frame.stop] - before[frame.start]) > before[-1]
-        if not (around_article or (most_of_page and headline in frame.blocks)):
-            yield frame
-
-
 def _headline(page: Page, unlinked: list[float]) -> int:
     """The heading most likely to be the article's, or -1: best an h1 that the title repeats and that prose follows."""
     framed, in_article = _covered(page.frames, len(page.blocks)), _covered(page.articles, len(page.blocks))
     best, best_merit = -1, 0.0
     for at, block in enumerate(page.blocks):
         is_h1 = block.element.box == "h1"
-        titled = block.element.box in _HEADINGS and _share_of_title(page, block)
+        titled = block.is_heading and _share_of_title(page, block)
         if is_h1 or titled:
             prose = sum(unlinked[after] for after in range(at + 1, min(at + 4, len(unlinked))) if not framed[after])
             merit = is_h1 + 2 * in_article[at] + 2 * titled + min(prose / 20, 2)
@@ -143,7 +129,7 @@ def _headline_and_lead(page: Page, plain: list[float], groups: list[Element], he
     richest = max(range(len(plain)), key=lambda at: (totals[groups[at]], plain[at] > 0))
     if headline < 0:
         return headline, richest
-    article = _article_around(page, headline)
+    article = page.article_around(headline)
     prose = [at for at in range(headline + 1, article.stop if article else len(plain)) if plain[at] >= LEAD_WORDS]
     if len(prose) > 1 and _is_summary(groups[prose[0]], groups[prose[1]], headline, plain):
         return headline, prose[1]
@@ -163,13 +149,6 @@ def _is_summary(group: Element, following: Element, headline: int, plain: list[f
     return headline in group.blocks and beside and longer and plain[following.start] >= LEAD_WORDS
 
 
-def _group(block: Block) -> Element:
-    group = block.element.nearest_container
-    while group.stop - group.start < 2 and group.container is not None:
-        group = group.container
-    return group
-
-
 def _covered(elements: Iterable[Element], block_count: int) -> list[bool]:
     changes = [0] * (block_count + 1)
     for element in elements:

@@ -22,6 +22,7 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 _LONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
 
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _NEVER_SHOWN = set("audio button canvas datalist object select svg template video".split())
 _CONTAINERS = set("article aside body center div footer form header main nav section td".split())
 _BLOCK_LEVEL = _CONTAINERS | set(
@@ -37,22 +38,27 @@ _FRAME_TAGS = set("aside dialog footer form header menu nav".split())
 _FRAME_WORDS = set(
     "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment "
     "commentlist comments complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion "
-    "foot footer gdpr header legal login masthead menu modal nav navbar navigation newsletter notice pager "
+    "disqus foot footer gdpr header legal login masthead menu modal nav navbar navigation newsletter notice pager "
     "pagination popup promo promotion recommended related replies reply respond responses search share sharing "
     "side sidebar signup social sponsor sponsored subscribe teaser toolbar topbar widget".split()
 )
 _ARTICLE_TAGS = {"article", "main"}
+_ARTICLE_NAMES = set("article entry hentry post story".split())
 
 # With one of these, a name describes what is near an element, as "has-sidebar" does, and not the element.
-_QUALIFIERS = set("category has no tag with without".split())
+_QUALIFIERS = set("category free has no tag topic with without".split())
 
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """It holds the blocks from ``start`` to before ``stop``. ``box`` is the tag of the nearest block-level element."""
+    """It holds the blocks from ``start`` to before ``stop``. ``box`` is the tag of the nearest block-level element.
+
+    ``frame_id`` is its id if that alone marks it as a frame.
+    """
 
     tag: str = ""
     classes: str = ""
+    frame_id: str = ""
     box: str = ""
     container: "Element | None" = None
     depth: int = 0
@@ -76,6 +82,18 @@ class Block(NamedTuple):
     link_density: float
     element: Element
 
+    @property
+    def is_heading(self) -> bool:
+        return self.element.box in _HEADINGS
+
+    @property
+    def group(self) -> Element:
+        """The smallest container that holds another block too."""
+        group = self.element.nearest_container
+        while group.stop - group.start < 2 and group.container is not None:
+            group = group.container
+        return group
+
 
 @dataclass
 class Page:
@@ -86,6 +104,22 @@ class Page:
     frames: list[Element] = field(default_factory=list)
     articles: list[Element] = field(default_factory=list)
 
+    def article_around(self, block: int) -> Element | None:
+        return next((element for element in reversed(self.articles) if block in element.blocks), None)
+
+
+class _Marks(NamedTuple):
+    """What an element's attributes say about it."""
+
+    classes: str = ""
+    frame_id: str = ""
+    hides: bool = False
+    is_frame: bool = False
+    is_article: bool = False
+
+
+_UNMARKED = _Marks()
+
 
 def read_page(markup: str) -> Page:
     """A block is the visible text between block-level tags, with references decoded and white space collapsed."""
@@ -120,7 +154,7 @@ class _Reader:
                 self._linked_characters += len(text)
 
     def open(self, tag: str, attributes: str) -> None:
-        classes, hides, is_frame = _read_attributes("" if tag in ("html", "body") else attributes)
+        classes, frame_id, hides, is_frame, is_article = _read_attributes("" if tag in ("html", "body") else attributes)
         # An inline element with a frame's name is a block of its own if it stands directly in a container.
         inline = tag not in _BLOCK_LEVEL and not (is_frame and not self._pieces and self._open[-1].box in _CONTAINERS)
         if not inline and not self._open[-1].hidden:
@@ -136,6 +170,7 @@ class _Reader:
         element = Element(
             tag,
             classes,
+            "" if tag in _FRAME_TAGS else frame_id,
             box=parent.box if inline else tag,
             container=parent.nearest_container,
             depth=parent.depth + (tag in _CONTAINERS),
@@ -147,7 +182,7 @@ class _Reader:
         self._open_tags[tag] += 1
         if not inline and (is_frame or tag in _FRAME_TAGS):
             self.page.frames.append(element)
-        if tag in _ARTICLE_TAGS:
+        if tag in _ARTICLE_TAGS or (is_article and tag in _CONTAINERS):
             self.page.articles.append(element)
 
     def close(self, tag: str) -> None:
@@ -179,14 +214,19 @@ def _decoded(text: str) -> str:
     return html.unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
 
 
-def _read_attributes(attributes: str) -> tuple[str, bool, bool]:
-    """The element's classes, whether it is hidden, and whether it is named as frame."""
+def _read_attributes(attributes: str) -> _Marks:
+    """A label for screen readers is free text, so it counts as a name only if it is a single word."""
     if len(attributes) < 3:
-        return "", False, False
+        return _UNMARKED
     values = {name.lower(): double or single or bare for name, double, single, bare in _ATTRIBUTE.findall(attributes)}
     hides = "hidden" in values or ("style" in values and bool(_INVISIBLE.search(values["style"])))
-    classes = values.get("class", "")
-    return classes, hides, any(map(_names_frame, f"{classes} {values.get('id', '')} {values.get('role', '')}".split()))
+    classes, own_id, role, item, label = (
+        values.get(name, "") for name in ("class", "id", "role", "itemprop", "aria-label")
+    )
+    named = any(map(_names_frame, f"{classes} {role} {item} {label if label.isalpha() else ''}".split()))
+    frame_id = own_id if not named and _names_frame(own_id) else ""
+    is_article = role in _ARTICLE_TAGS or not _ARTICLE_NAMES.isdisjoint([own_id, *classes.split()])
+    return _Marks(classes, frame_id, hides, named or bool(frame_id), is_article and not named)
 
 
 @lru_cache(4096)
