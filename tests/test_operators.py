@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tests.brute_force import edit_distance
-from tests.support import settings, tuples_of
+from tests.support import final_plan, settings, tuples_of
 from voltmart.operators.components import connected_components
 from voltmart.operators.near_match import nearest_within_one_edit
 from voltmart.operators.numbering import with_total_before, with_unique_id
 from voltmart.operators.ranking import latest_rows, score_ranks
 from voltmart.operators.skew import HotKeys, lookup_join, many_to_many_join
 from voltmart.operators.timelines import merge_spells, value_versions
-from voltmart.settings import HOT_KEY_ROWS
+from voltmart.settings import HOT_KEY_ROWS, HOT_PAIR_ROWS
 
 PARTITIONS = 16
 
@@ -58,6 +58,23 @@ def test_many_to_many_join_spreads_a_hot_keys_matches(spark, many_tasks):
     assert largest_share(joined) < 2.5 / PARTITIONS
 
 
+@pytest.mark.parametrize("broadcast_bytes", [-1, 10**7])
+@pytest.mark.parametrize("hot_from", [10, 299, 300])
+def test_matches_get_repeatable_ids_without_being_sorted(spark, many_tasks, hot_from, broadcast_bytes):
+    left, right = skewed(spark, 600), skewed(spark, 900).selectExpr("xxhash64(id) AS other_id", "key")
+    with settings(spark, {HOT_PAIR_ROWS.key: hot_from, "spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        first, again = (
+            many_to_many_join(left.repartition(files), right.repartition(files), "key", "id", "other_id", "match_id")
+            for files in (2, 7)
+        )
+        matches, plan = tuples_of(first), final_plan(first)
+        assert tuples_of(again) == matches
+    assert [match[:-1] for match in matches] == tuples_of(left.join(right, "key"))
+    assert len({match[-1] for match in matches if match[-1] > 0}) == len(matches)
+    above_join, below_join = plan.split("SortMergeJoin")
+    assert (above_join.count("Sort ["), below_join.count("Sort [")) == (0, 2)
+
+
 def test_ids_are_unique_and_do_not_depend_on_partitioning(spark):
     keys = spark.range(50_000).selectExpr("string(id) AS key")
     numbered = tuples_of(with_unique_id(keys, "key", "number"), "number", "key")

@@ -9,15 +9,18 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltmart.settings import HOT_KEY_ROWS, HOT_PAIR_ROWS, Setting, partition_count
 
+# monotonically_increasing_id() counts the rows of a task in so many low bits.
+_ROW_BITS = 33
+
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of a table's most frequent keys, and how many slices each should be cut into.
+    """The hashes of a table's most frequent keys, how many slices each should be cut into, and the hottest's rows.
 
     There are no more of them than shuffle partitions, which bounds the broadcast. That many suffice:
     any further key has fewer rows than an average partition.
@@ -25,6 +28,7 @@ class HotKeys:
 
     keys: Sequence[str]
     slices: DataFrame
+    most_rows: int
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], threshold: Setting = HOT_KEY_ROWS) -> "HotKeys | None":
@@ -34,8 +38,10 @@ class HotKeys:
         counts = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
         hottest = counts.where(F.col("count") > slice_rows).orderBy(F.desc("count")).limit(partitions)
         slices = F.least(F.ceil(F.col("count") / slice_rows), F.lit(4 * partitions)).cast("int")
-        found = hottest.select("key_hash", slices.alias("slices")).toArrow()
-        return cls(keys, spark.createDataFrame(found)) if found.num_rows else None
+        found = hottest.select("key_hash", slices.alias("slices"), "count").toArrow()
+        if not found.num_rows:
+            return None
+        return cls(keys, spark.createDataFrame(found.drop_columns("count")), max(found["count"].to_pylist()))
 
     def with_slices(self, rows: DataFrame) -> DataFrame:
         """Add ``slices``, which is above 1 exactly for the rows of a hot key."""
@@ -64,25 +70,39 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id:
     return dealt.join(copied, [*keys, "slice"], how).drop("slice", "slices")
 
 
-def many_to_many_join(left: DataFrame, right: DataFrame, key: str, left_id: str, right_id: str) -> DataFrame:
+def many_to_many_join(
+    left: DataFrame, right: DataFrame, key: str, left_id: str, right_id: str, match_id: str | None = None
+) -> DataFrame:
     """An inner join in which both sides repeat the key, ``right`` at least as often as ``left``.
 
     The matches of a hot key are laid out as a grid with up to 16 cells for each task. A cell
     gets one slice of either side, so no task receives a whole side or writes more than its share.
+
+    ``match_id`` names a column of distinct positive ids, with gaps, that a repeated task gives again.
+    They come from the places of the two rows in their sides, so the matches themselves are never sorted.
     """
+    spark = left.sparkSession
     left, right = left.dropna(subset=key), right.dropna(subset=key)
-    hot = HotKeys.find(right, [key], HOT_PAIR_ROWS)
-    if hot is None:
-        return left.join(right, key)
-    partitions = partition_count(left.sparkSession)
+    hot, partitions = HotKeys.find(right, [key], HOT_PAIR_ROWS), partition_count(spark)
     side = F.least(F.col("slices"), F.lit(4 * math.isqrt(partitions)))
-    cell = [key, "left_slice", "right_slice"]
+    cell = [key, "left_slice", "right_slice"] if hot else [key]
 
     def to_cells(rows: DataFrame, row_id: str, own_slice: str, other_slice: str) -> DataFrame:
-        dealt = hot.with_slices(rows).withColumn(own_slice, _one_slice(row_id, side))
+        if hot:
+            dealt = hot.with_slices(rows).withColumn(own_slice, _one_slice(row_id, side))
+            rows = dealt.withColumn(other_slice, _every_slice(side)).drop("slices")
         # A stated number of partitions keeps adaptive execution from merging cells, whose input is small.
-        return dealt.withColumn(other_slice, _every_slice(side)).drop("slices").repartition(partitions, *cell)
+        return rows.repartition(partitions, *cell)
 
     left_cells = to_cells(left, left_id, "left_slice", "right_slice")
     right_cells = to_cells(right, right_id, "right_slice", "left_slice")
-    return left_cells.join(right_cells, cell).drop("left_slice", "right_slice")
+    if match_id is None:
+        return left_cells.join(right_cells, cell).drop(*cell[1:])
+
+    left_no = F.monotonically_increasing_id() % (1 << _ROW_BITS) * partitions + F.spark_partition_id()
+    left_cells = left_cells.sortWithinPartitions(*cell, left_id).withColumn("left_no", left_no)
+    right_cells = right_cells.withColumn("right_no", F.row_number().over(Window.partitionBy(*cell).orderBy(right_id)))
+    most_partners = hot.most_rows if hot else HOT_PAIR_ROWS.of(spark)
+    matches = left_cells.join(right_cells.hint("merge"), cell)
+    numbered = matches.withColumn(match_id, F.col("left_no") * most_partners + F.col("right_no"))
+    return numbered.drop(*cell[1:], "left_no", "right_no")

@@ -85,10 +85,7 @@ def specs_by_model(bronze: DataFrame, rules: SilverRules = STANDARD) -> DataFram
     model = rules.comparable("model").alias("model")
     cars = bronze.where(_has_company()).select(F.col("id").alias("vehicle_id"), model)
     figures = bronze.select(F.col("id").alias("spec_row"), model, *typed_figures(rules.read_price))
-    matches = many_to_many_join(cars, figures, "model", "vehicle_id", "spec_row")
-    # Sorted first, so that a task that has to run again gives its rows the same ids.
-    ordered = matches.sortWithinPartitions("vehicle_id", "spec_row")
-    return ordered.withColumn("spec_id", F.monotonically_increasing_id() + 1)
+    return many_to_many_join(cars, figures, "model", "vehicle_id", "spec_row", match_id="spec_id")
 
 
 def specs_by_row(bronze: DataFrame, rules: SilverRules = STANDARD) -> DataFrame:
