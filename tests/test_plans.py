@@ -1,11 +1,12 @@
 """The physical plans have the shape that the jobs rely on at scale."""
 
 import re
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.support import final_plan, settings
+from tests.support import final_plan, land, settings
 from voltmart.plans.history.prices import brand_price_index, weekly_listing_changes
 from voltmart.plans.market.dashboard import dashboard_sample, market_cube
 from voltmart.plans.market.identity import manufacturer_alias_match, vehicle_twin_groups
@@ -88,6 +89,19 @@ def test_no_job_insists_on_a_broadcast_or_a_cross_join(spark, sample_dir, job):
         assert not re.search("Broadcast|Cartesian|BatchEvalPython", final_plan(job(spark, sample_dir)))
 
 
+def test_the_scorecard_shuffles_the_cars_only_for_an_aspect_with_many_scores(spark, tmp_path):
+    figures = ({"rapidcharge_kw": n, "battery_kwh": Decimal(77)} for n in range(20_000))
+    data_dir = land(
+        tmp_path,
+        manufacturers=[{"manufacturer_id": 1, "manufacturer_name": "Aura"}],
+        vehicles=[{"vehicle_id": 1, "manufacturer_id": 1, "class": "mini"}],
+        vehicle_specs=({"spec_id": n, "vehicle_id": 1, **own} for n, own in enumerate(figures)),
+    )
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        plan = final_plan(vehicle_class_scorecard(spark, data_dir))
+    assert (plan.count("BroadcastHashJoin"), plan.count("Exchange hashpartitioning")) == (3, 2)
+
+
 def test_spark_can_split_a_hot_vehicle_and_a_hot_manufacturer(spark):
     def rows(count: int, *columns: str):
         return spark.range(0, count, 1, 8).selectExpr(*columns)

@@ -65,7 +65,8 @@ def vehicle_class_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank every car within its class on value, performance, efficiency and charging.
 
     There are only a few classes, so a window per class would sort much of the table in one task.
-    Instead the ranks come from how often each score occurs, and are joined back.
+    Instead the ranks come from how often each score occurs, and are joined back. Each aspect's ranks are
+    stored apart, so Spark checks their sizes apart, and shuffles the cars only for one with very many scores.
     """
     facts = read_facts(spark, data_dir).where(F.col("class").isNotNull())
     scores = (metric(f"{aspect}_score").alias(aspect) for aspect in SCORED_ASPECTS)
@@ -81,5 +82,5 @@ def vehicle_class_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
             F.col("rank").alias(f"{aspect}_rank"),
         )
         standing = F.struct("class", F.col(aspect).alias("score"))
-        cars = cars.withColumn("standing", standing).drop("class_rows").join(of_aspect, "standing")
+        cars = cars.withColumn("standing", standing).drop("class_rows").join(materialize(of_aspect), "standing")
     return cars.select("spec_id", "class", *NAMES, "class_rows", *(f"{aspect}_rank" for aspect in SCORED_ASPECTS))
