@@ -2,6 +2,7 @@
 
 import unicodedata
 from collections import Counter, defaultdict
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -9,6 +10,7 @@ import pytest
 from tests.brute_force import edit_distance
 from tests.support import land, rows_of, run_sql, settings, table_rows, tuples_of
 from voltmart.functions.plain_sql import FACTS, PLAUSIBLE
+from voltmart.operators import boxes, neighbours
 from voltmart.operators.neighbours import nearest_of_others
 from voltmart.plans.market.dashboard import dashboard_sample, range_price_trend
 from voltmart.plans.market.identity import TWIN_FIGURES, manufacturer_alias_match, vehicle_twin_groups
@@ -155,3 +157,60 @@ def test_neighbours_across_cells_when_one_owner_fills_whole_cells(spark, as_if_l
     table = spark.createDataFrame(rows, "id bigint, owner bigint, point array<double>")
     with settings(spark, {"spark.sql.shuffle.partitions": 12}):
         assert_nearest(tuples_of(nearest_of_others(table, 4, 5), "id", "place", "other_id", "distance"), points, owners)
+
+
+def point_table(spark, points: np.ndarray, owners: np.ndarray):
+    rows = zip(range(len(points)), owners.tolist(), points.tolist())
+    return spark.createDataFrame(rows, "id bigint, owner bigint, point array<double>")
+
+
+def cloud(shape: str, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Points in four dimensions and their owners."""
+    random, rows = np.random.default_rng(0), np.arange(count)
+    points, owners = random.normal(size=(count, 4)), random.integers(0, 50, count)
+    return {
+        "scattered": (points, owners),
+        "grid": (points.round(), owners),
+        "two heaps of copies": (np.eye(4)[rows % 2], rows % 2),
+        "hardly any others": (points, rows.clip(max=3)),
+    }[shape]
+
+
+def test_neighbours_rank_few_more_pairs_than_they_return(spark, as_if_large):
+    points, owners = cloud("scattered", 4000)
+    with (
+        settings(spark, {"spark.sql.shuffle.partitions": 16}),
+        patch.object(neighbours, "first_per_group", wraps=neighbours.first_per_group) as ranking,
+    ):
+        found = nearest_of_others(point_table(spark, points, owners), 4, 5)
+        assert_nearest(tuples_of(found, "id", "place", "other_id", "distance"), points, owners)
+        assert ranking.call_args_list[0].args[0].count() < 1.5 * 5 * len(points)
+
+
+@pytest.mark.parametrize("shape", ["grid", "two heaps of copies", "hardly any others"])
+def test_neighbours_are_exact_in_cells_of_bounded_size(spark, monkeypatch, shape):
+    points, owners = cloud(shape, 3001)
+    monkeypatch.setattr(neighbours, "CELL_POINTS", 100)
+    with patch.object(neighbours, "materialize", wraps=neighbours.materialize) as storing:
+        found = nearest_of_others(point_table(spark, points, owners), 4, 5)
+    assert_nearest(tuples_of(found, "id", "place", "other_id", "distance"), points, owners)
+    assert max(Counter(tuples_of(storing.call_args_list[0].args[0], "cell")).values()) <= 110
+
+
+@pytest.mark.parametrize("shape", ["scattered", "grid", "two heaps of copies", "hardly any others"])
+def test_the_lengths_measured_for_a_point_hardly_grow_with_its_cell(shape):
+    def lengths_per_point(count: int) -> float:
+        coordinates, owners = cloud(shape, count)
+        points = boxes.Points(np.arange(count), owners, coordinates)
+        with patch.object(boxes, "_lengths", wraps=boxes._lengths) as measuring:
+            boxes.nearest(points, points, np.full((count, 5), np.inf))
+        return sum(call.args[0][..., 0].size for call in measuring.call_args_list) / count
+
+    assert lengths_per_point(8000) < 2 * lengths_per_point(1000)
+
+
+@pytest.mark.parametrize("count", [1, 2, 7])
+def test_neighbours_among_fewer_points_than_cells(spark, count):
+    points, owners = cloud("scattered", count)
+    found = nearest_of_others(point_table(spark, points, owners), 4, 5)
+    assert_nearest(tuples_of(found, "id", "place", "other_id", "distance"), points, owners)

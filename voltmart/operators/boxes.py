@@ -1,4 +1,7 @@
-"""Nearest points of another owner within one task. Bounding boxes rule out most points without measuring them."""
+"""Nearest points of another owner within one task. Bounding boxes rule out most points without measuring them.
+
+Borders and boxes form binary trees in arrays: node 0 is the root, and the halves of node n are 2n + 1 and 2n + 2.
+"""
 
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -6,7 +9,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-BOX_POINTS = 256
+BOX_POINTS = 32
+ASKERS_AT_ONCE = 8192
+
+# The weight of each narrower axis in a border's direction. It parts the points that share a value of the wider one.
+_TILT = 1e-4
 
 
 class Points(NamedTuple):
@@ -16,16 +23,29 @@ class Points(NamedTuple):
 
     @classmethod
     def of(cls, rows: pa.Table | pa.RecordBatch) -> "Points":
-        coordinates = pa.chunked_array(rows["point"]).combine_chunks().flatten().to_numpy()
-        return cls(rows["id"].to_numpy(), rows["owner"].to_numpy(), coordinates.reshape(rows.num_rows, -1))
+        return cls(rows["id"].to_numpy(), rows["owner"].to_numpy(), matrix(rows, "point"))
+
+    def take(self, rows: np.ndarray) -> "Points":
+        return Points(*(values.take(rows, axis=0) for values in self))
 
-    def runs(self) -> list["Points"]:
-        starts = range(0, len(self.ids), BOX_POINTS)
-        return [Points(*(values[start : start + BOX_POINTS] for values in self)) for start in starts]
+
+class Borders(NamedTuple):
+    """Where each node's second half starts: at a position along a direction and, among copies, at an id."""
+
+    directions: np.ndarray
+    positions: np.ndarray
+    ids: np.ndarray
+
+    def leaves_of(self, points: Points) -> np.ndarray:
+        nodes = np.zeros(len(points.ids), np.int32)
+        for _ in range(len(self.ids).bit_length()):
+            beyond = (points.coordinates * self.directions[nodes]).sum(axis=-1) - self.positions[nodes]
+            nodes = 2 * nodes + 1 + np.where(beyond == 0, points.ids >= self.ids[nodes], beyond > 0)
+        return nodes - len(self.ids)
 
 
 class Boxes(NamedTuple):
-    """The least and greatest coordinates and owner of the points in each box."""
+    """The least and greatest coordinates and owner of the points under each node."""
 
     low: np.ndarray
     high: np.ndarray
@@ -33,48 +53,122 @@ class Boxes(NamedTuple):
     greatest_owner: np.ndarray
 
     @classmethod
-    def around(cls, runs: list[Points]) -> "Boxes":
-        extremes = ((at.min(axis=0), at.max(axis=0), owners.min(), owners.max()) for _, owners, at in runs)
-        return cls(*map(np.array, zip(*extremes)))
-
-    def hold_others(self, owner: np.ndarray, box: int | slice = slice(None)) -> np.ndarray:
-        return (self.least_owner[box] != owner) | (self.greatest_owner[box] != owner)
-
-    def sure_radius(self, coordinates: np.ndarray, owner: int, k: int) -> float:
-        """A distance beyond that of the k-th nearest point of another owner, known from the boxes alone."""
-        farthest = _lengths(np.maximum(coordinates - self.low, self.high - coordinates)[self.hold_others(owner)])
-        return np.nextafter(np.partition(farthest, k - 1)[k - 1], np.inf) if len(farthest) >= k else np.inf
-
-    def within_reach(self, askers: Points, radii: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Each box, nearest first, with the askers whose radius it cuts. The radii may shrink meanwhile."""
-        at = askers.coordinates
-        gaps = _lengths(np.maximum(self.low - at.max(axis=0), at.min(axis=0) - self.high).clip(0))
-        for box in np.argsort(gaps, kind="stable"):
-            if gaps[box] >= radii.max():
-                return
-            near = _lengths(np.maximum(self.low[box] - at, at - self.high[box]).clip(0)) < radii
-            if (near := np.flatnonzero(near & self.hold_others(askers.owners, box))).size:
-                yield box, near
-
-
-def nearest(askers: Points, candidates: Points, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ids and distances of each asker's ``k`` nearest candidates of other owners; infinite where none is left.
-
-    Both must be ordered so that neighbouring rows tend to be near, or the boxes rule out little.
+    def above(cls, *of_leaves: np.ndarray) -> "Boxes":
+        levels = [of_leaves]
+        while len(levels[0][0]) > 1:
+            picks = zip((np.minimum, np.maximum) * 2, levels[0])
+            levels.insert(0, [pick(values[::2], values[1::2]) for pick, values in picks])
+        return cls(*map(np.concatenate, zip(*levels)))
+
+    @property
+    def first_leaf(self) -> int:
+        return len(self.low) // 2
+
+    def gaps(self, askers: Points, nodes: np.ndarray) -> np.ndarray:
+        """The distance from each asker to its box; infinite if the box holds no point of another owner."""
+        low, high, least_owner, greatest_owner = (values.take(nodes, axis=0) for values in self)
+        gaps = _lengths(np.maximum(low - askers.coordinates, askers.coordinates - high).clip(0))
+        return np.where((least_owner == askers.owners) & (greatest_owner == askers.owners), np.inf, gaps)
+
+    def within_reach(self, askers: Points, radii: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Again and again some askers, each with the next leaf that its radius cuts. The radii may shrink meanwhile.
+
+        Every asker walks down the tree with a stack of its own, the nearer half first.
+        """
+        for start in range(0, len(radii), ASKERS_AT_ONCE):
+            heights = np.ones(min(ASKERS_AT_ONCE, len(radii) - start), int)
+            stacks = np.zeros((len(heights), len(self.low).bit_length()), int)
+            stacked_gaps = np.zeros(stacks.shape)
+            while (rows := np.flatnonzero(heights)).size:
+                heights[rows] -= 1
+                rows = rows[stacked_gaps[rows, heights[rows]] < radii[start + rows]]
+                nodes = stacks[rows, heights[rows]]
+                if (at_leaf := nodes >= self.first_leaf).any():
+                    yield start + rows[at_leaf], nodes[at_leaf] - self.first_leaf
+                rows, halves = rows[~at_leaf, None], 2 * nodes[~at_leaf, None] + (2, 1)
+                gaps = self.gaps(askers.take(start + rows), halves)
+                slots = rows, heights[rows] + np.where(gaps[:, :1] < gaps[:, 1:], (1, 0), (0, 1))
+                stacks[slots], stacked_gaps[slots] = halves, gaps
+                heights[rows] += 2
+
+
+def matrix(rows: pa.Table | pa.RecordBatch, name: str) -> np.ndarray:
+    return pa.chunked_array(rows[name]).combine_chunks().flatten().to_numpy().reshape(rows.num_rows, -1)
+
+
+def halvings(count: int, leaf_points: int) -> int:
+    """How often ``count`` points must be halved until no part has more than ``leaf_points``."""
+    return (max(count - 1, 0) // leaf_points).bit_length()
+
+
+def halve(points: Points, depth: int) -> tuple[Borders, np.ndarray]:
+    """Halve the points ``depth`` times, each part across its widest axis: the borders, and the rows of each leaf.
+
+    Copies keep their order. Row numbers past the last stand for the first rows again and make the leaves equal.
+    """
+    count, nodes = len(points.ids), 2**depth - 1
+    borders = Borders(np.empty((nodes, points.coordinates.shape[1])), np.empty(nodes), np.empty(nodes, np.int64))
+    rows = np.arange(count + -count % 2**depth)[None]
+    for _ in range(depth):
+        coordinates = points.coordinates.take(rows % count, axis=0)
+        directions = _TILT ** np.argsort(np.argsort(-coordinates.var(axis=1), kind="stable"))
+        positions = (coordinates * directions[:, None]).sum(axis=-1)
+        order = np.argsort(positions, kind="stable")
+        rows, positions = (np.take_along_axis(values, order, 1) for values in (rows, positions))
+        level, middle = slice(len(rows) - 1, 2 * len(rows) - 1), rows.shape[1] // 2
+        borders.directions[level], borders.positions[level] = directions, positions[:, middle]
+        borders.ids[level] = points.ids[rows[:, middle] % count]
+        rows = rows.reshape(-1, middle)
+    return borders, rows
+
+
+def nearest(askers: Points, candidates: Points, known: np.ndarray) -> tuple[pa.ListArray, np.ndarray]:
+    """The candidates of other owners that win a place among each asker's nearest, and the distances of all places.
+
+    ``known`` has each asker's rising distances so far, infinite for a free place. A candidate wins a tie with these.
+    """
+    candidates = candidates.take(np.lexsort((candidates.ids, candidates.owners)))
+    count = len(candidates.ids)
+    _, members = halve(candidates, halvings(count, BOX_POINTS))
+    _, owners, coordinates = candidates.take(members % count)
+    boxes = Boxes.above(coordinates.min(axis=1), coordinates.max(axis=1), owners.min(axis=1), owners.max(axis=1))
+    coordinates[members >= count] = np.inf
+
+    best, distances = np.full(known.shape, -1), np.nextafter(known, np.inf)
+    for rows, leaves in boxes.within_reach(askers, radii=distances[:, -1]):
+        measured = _lengths(askers.coordinates[rows, None] - coordinates[leaves])
+        measured[askers.owners[rows, None] == owners[leaves]] = np.inf
+        gains = measured.min(axis=1) <= distances[rows, -1]
+        rows, leaves, measured = rows[gains], leaves[gains], measured[gains]
+        both = np.hstack([best[rows], members[leaves]]), np.hstack([distances[rows], measured])
+        order = np.lexsort(both)[:, : known.shape[1]]
+        best[rows], distances[rows] = (np.take_along_axis(values, order, 1) for values in both)
+
+    found = best >= 0
+    others = candidates.take(best[found])
+    pairs = pa.StructArray.from_arrays([*others[:2], distances[found]], ["other_id", "other_owner", "distance"])
+    return _lists(found.sum(axis=1), pairs), distances
+
+
+def leaves_to_visit(boxes: Boxes, home: int, askers: Points, distances: np.ndarray) -> pa.ListArray:
+    """For each asker, the other leaves that may hold nearer points than those found at ``home``.
+
+    Each such leaf has a point of another owner within its farthest corner. That narrows the search even for an
+    asker that has found none.
     """
-    runs, found = candidates.runs(), []
-    boxes = Boxes.around(runs)
-    for group in askers.runs():
-        ids, distances = np.zeros((len(group.ids), k), np.int64), np.full((len(group.ids), k), np.inf)
-        for box, near in boxes.within_reach(group, radii=distances[:, -1]):
-            measured = _lengths(group.coordinates[near, None] - runs[box].coordinates)
-            measured[group.owners[near, None] == runs[box].owners] = np.inf
-            both = np.hstack([distances[near], measured])
-            both_ids = np.hstack([ids[near], np.broadcast_to(runs[box].ids, measured.shape)])
-            best = np.argsort(both, axis=1, kind="stable")[:, :k]
-            ids[near], distances[near] = np.take_along_axis(both_ids, best, 1), np.take_along_axis(both, best, 1)
-        found.append((ids, distances))
-    return tuple(map(np.concatenate, zip(*found)))
+    sure, visits = distances.copy(), [np.empty((2, 0), int)]
+    for rows, leaves in boxes.within_reach(askers, radii=sure[:, -1]):
+        rows, leaves = rows[leaves != home], leaves[leaves != home]
+        at, nodes = askers.coordinates[rows], boxes.first_leaf + leaves
+        farthest = _lengths(np.maximum(at - boxes.low[nodes], boxes.high[nodes] - at))
+        sure[rows] = np.sort(np.column_stack([sure[rows], farthest]))[:, :-1]
+        visits.append(np.stack([rows, leaves]))
+    rows, leaves = np.hstack(visits)
+    return _lists(np.bincount(rows, minlength=len(sure)), pa.array(leaves[np.argsort(rows)], pa.int32()))
+
+
+def _lists(lengths: np.ndarray, values: pa.Array) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.append(0, lengths.cumsum()), values)
 
 
 def _lengths(vectors: np.ndarray) -> np.ndarray:

@@ -1,7 +1,7 @@
 """Each point's nearest points of other owners, exactly, in a space of few dimensions.
 
-The points are cut into cells of equal size along a Z-order curve. A search within its own cell gives
-each point a radius, and it then visits only those other cells whose bounding box lies within it.
+The space is halved again and again into cells with about equally many points. A search within its own cell gives
+each point a radius. It then visits only those other cells whose bounding box lies within it, and looks no farther.
 """
 
 from collections.abc import Iterator
@@ -9,61 +9,75 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltmart.operators import boxes
-from voltmart.operators.numbering import in_ranges
 from voltmart.operators.ranking import first_per_group
 from voltmart.sources.storage import materialize
 
 # Sent along with the tasks, so that executors need no copy of this package.
 cloudpickle.register_pickle_by_value(boxes)
 
+CELL_POINTS = 50_000
+LEAST_HALVINGS = 4
+SAMPLED_PER_CELL = 64
+
+_OTHERS = "others array<struct<other_id: bigint, other_owner: bigint, distance: double>>"
+
 
 def nearest_of_others(points: DataFrame, dimensions: int, k: int) -> DataFrame:
     """From bigint ``id`` and ``owner`` and a standardized ``point``: ``id``, ``place``, ``other_id``, ``distance``.
 
-    There is at most one cell per shuffle partition. That bounds the list of boxes, and a task holds one cell.
+    More points make more cells, not larger ones, and a task holds one cell at a time.
     """
-    cells = in_ranges(points.select("id", "owner", "point", _z_order(dimensions).alias("z")), ["z", "owner", "id"])
-    corners = (F.array(*(pick(F.col("point")[axis]) for axis in range(dimensions))) for pick in (F.min, F.max))
-    extents = cells.groupBy("range_no").agg(*corners, F.min("owner"), F.max("owner")).collect()
-    cell_numbers, *bounds = (np.array([extent[at] for extent in extents]) for at in range(5))
-    cell_boxes = boxes.Boxes(*bounds)
-
-    def search(askers: pa.Table, cell: pa.Table) -> pa.Table:
-        askers, cell = (rows.sort_by([(name, "ascending") for name in ("z", "owner", "id")]) for rows in (askers, cell))
-        found = np.empty((0, k), np.int64), np.empty((0, k))
-        if askers.num_rows:
-            found = boxes.nearest(boxes.Points.of(askers), boxes.Points.of(cell), k)
-        for name, values in zip(("other_id", "distance"), found):
-            askers = askers.append_column(name, pa.ListArray.from_arrays(range(0, values.size + 1, k), values.ravel()))
-        return askers
-
-    def plan_visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    count = points.count()
+    depth = max(boxes.halvings(count, CELL_POINTS), LEAST_HALVINGS)
+    cells = materialize(_with_cell(points.select("id", "owner", "point"), count, depth))
+    cell_boxes = _cell_boxes(cells, dimensions, depth)
+
+    def search_at_home(cell: pa.Table) -> pa.Table:
+        own = boxes.Points.of(cell)
+        others, distances = boxes.nearest(own, own, np.full((cell.num_rows, k), np.inf))
+        visits = boxes.leaves_to_visit(cell_boxes, cell["cell"][0].as_py(), own, distances)
+        return cell.append_column("visits", visits).append_column("others", others)
+
+    def search_abroad(visitors: pa.Table, cell: pa.Table) -> pa.Table:
+        if not visitors.num_rows:
+            return pa.table({})
+        others, _ = boxes.nearest(boxes.Points.of(visitors), boxes.Points.of(cell), boxes.matrix(visitors, "known"))
+        return pa.table({"id": visitors["id"], "others": others})
+
+    searched = f"{cells.schema.toDDL()}, visits array<int>, {_OTHERS}"
+    at_home = materialize(cells.groupBy("cell").applyInArrow(search_at_home, searched))
+    known = F.array(*(F.coalesce(F.get("others.distance", place), F.lit(np.inf)) for place in range(k)))
+    visits = at_home.select("id", "owner", "point", known.alias("known"), F.explode("visits").alias("cell"))
+    abroad = visits.groupBy("cell").cogroup(cells.groupBy("cell")).applyInArrow(search_abroad, f"id bigint, {_OTHERS}")
+    found = at_home.select("id", "others").union(abroad).select("id", F.inline("others"))
+    # Ties for the last place are settled as within a cell, so that it does not matter where the borders run.
+    kept = first_per_group(found, ["id"], ["distance", "other_owner", "other_id"], k)
+    return first_per_group(kept.select("id", "other_id", "distance"), ["id"], ["distance", "other_id"], k)
+
+
+def _with_cell(points: DataFrame, count: int, depth: int) -> DataFrame:
+    """Add each point's ``cell``. A sample places the borders, which decide only how evenly the work is shared."""
+    stride = max(count // (SAMPLED_PER_CELL * 2**depth), 1)
+    sample = points.where(F.xxhash64("id") % stride == 0).toArrow()
+    if not sample.num_rows:
+        return points.withColumn("cell", F.lit(0))
+    borders, _ = boxes.halve(boxes.Points.of(sample.sort_by("id")), depth)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, boxes.BOX_POINTS):
-                rows = batch.slice(start, boxes.BOX_POINTS)
-                askers, homes, radii = boxes.Points.of(rows), rows["range_no"].to_numpy(), np.array(rows["radius"])
-                for at in np.flatnonzero(np.isinf(radii)):
-                    radii[at] = cell_boxes.sure_radius(askers.coordinates[at], askers.owners[at], k)
-                for box, near in cell_boxes.within_reach(askers, radii):
-                    visitors = rows.take(near[homes[near] != cell_numbers[box]]).drop_columns(["range_no", "radius"])
-                    yield visitors.append_column("range_no", np.full(visitors.num_rows, cell_numbers[box], np.int32))
-
-    searched = f"{cells.schema.toDDL()}, other_id array<bigint>, distance array<double>"
-    at_home = materialize(cells.groupBy("range_no").applyInArrow(lambda cell: search(cell, cell), searched))
-    with_radius = at_home.select(*cells.columns, F.array_max("distance").alias("radius"))
-    visits = with_radius.mapInArrow(plan_visits, cells.schema)
-    abroad = visits.groupBy("range_no").cogroup(cells.groupBy("range_no")).applyInArrow(search, searched)
-    found = at_home.union(abroad).select("id", F.inline(F.arrays_zip("other_id", "distance")))
-    return first_per_group(found.where(F.col("distance") < float("inf")), ["id"], ["distance", "other_id"], k)
-
-
-def _z_order(dimensions: int) -> Column:
-    """The interleaved bits of the coordinates, which tanh has squeezed into a fixed range."""
-    bits = min(62 // dimensions, 16)
-    steps = f"transform(point, x -> bigint((tanh(x / 2) + 1) / 2 * {2**bits - 1}))"
-    spread_out = " + ".join(f"shiftleft(step & {1 << bit}, {bit * (dimensions - 1)})" for bit in range(bits))
-    return F.expr(f"aggregate({steps}, 0L, (z, step) -> 2 * z + {spread_out})")
+            yield batch.append_column("cell", borders.leaves_of(boxes.Points.of(batch)))
+
+    return points.mapInArrow(place, f"{points.schema.toDDL()}, cell int")
+
+
+def _cell_boxes(cells: DataFrame, dimensions: int, depth: int) -> boxes.Boxes:
+    """The tree over the cells' bounding boxes. An empty cell is infinitely far from every point."""
+    corners = (F.array(*(pick(F.col("point")[axis]) for axis in range(dimensions))) for pick in (F.min, F.max))
+    extents = cells.groupBy("cell").agg(*corners, F.min("owner"), F.max("owner")).collect()
+    bounds = {cell: extent for cell, *extent in extents}
+    empty = [np.inf] * dimensions, [-np.inf] * dimensions, np.iinfo(np.int64).max, np.iinfo(np.int64).min
+    return boxes.Boxes.above(*map(np.array, zip(*(bounds.get(cell, empty) for cell in range(2**depth)))))
