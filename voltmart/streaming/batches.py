@@ -18,14 +18,15 @@ from voltmart.sources.storage import exists, output_folder
 
 def stream_folder(spark: SparkSession, out_dir: str | None, name: str) -> str:
     """Where a stream keeps its checkpoint and tables. Each has its own, so several can share an ``out_dir``."""
-    return f"{output_folder(spark, out_dir, 'stream')}/{name}"
+    root = f"{output_folder(spark, out_dir, 'stream')}/{name}"
+    if exists(spark, root) and not exists(spark, f"{root}/checkpoint"):
+        raise RuntimeError(f"The tables in {root} have lost their checkpoint, so batch numbers would repeat.")
+    return root
 
 
 def run_batches(stream: DataFrame, root: str, apply: Callable[[DataFrame, int], None]) -> None:
     """Call ``apply`` with each batch and its number, going on from the checkpoint under ``root``."""
     spark, checkpoint = stream.sparkSession, f"{root}/checkpoint"
-    if exists(spark, root) and not exists(spark, checkpoint):
-        raise RuntimeError(f"The tables in {root} have lost their checkpoint, so batch numbers would repeat.")
     seconds = POLL_SECONDS.of(spark)
     trigger = {"processingTime": f"{seconds} seconds"} if seconds else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
