@@ -6,12 +6,14 @@ from pathlib import Path
 import pytest
 
 from tests.awkward import START
-from tests.support import assert_matches_sql, land, table_rows, tuples_of
+from tests.support import assert_matches_sql, land, settings, table_rows, tuples_of
 from voltmart.plans.history import plain_sql
 from voltmart.plans.history.backfill import HISTORY_TABLE, add_to_history, bronze_daily_backfill, is_late
 from voltmart.plans.history.deliveries import RunningBrandSummary, brand_summary_incremental
+from voltmart.plans.history.master_records import vehicle_master_records
 from voltmart.plans.history.merges import listings_upsert, manufacturer_dimension_merge
 from voltmart.plans.history.prices import weekly_listing_changes
+from voltmart.settings import HOT_KEY_ROWS
 from voltmart.sources.batch_table import BatchTable
 from voltmart.sources.tables import read_table
 
@@ -135,3 +137,28 @@ def test_backfill_does_not_even_read_other_dates(spark, tmp_path, out_dir):
 
     add_to_history(read_table(spark, data_dir, "scraped_listings"), out_dir)
     assert spark.read.parquet(f"{out_dir}/scrape_date={START.date()}").count() == 1
+
+
+@pytest.mark.parametrize("hot_key_rows", [0, 3, HOT_KEY_ROWS.default])
+def test_master_records_of_odd_sightings_whichever_cars_are_hot(spark, tmp_path, hot_key_rows):
+    def record(record_id: int | None, model: str | None, **cells) -> dict:
+        return {"record_id": record_id, "scraped_at": START, "company": "Aura", "model": model, **cells}
+
+    # These sightings are made up for the test.
+    records = [
+        *[record(1, "One", range_raw="9 mi", weight="1,900 kg", price_raw="£30,000")] * 3,
+        record(2, " One\t", range_raw="245 mi", weight="1,850 kg", price_raw="£29,000"),
+        record(3, "One", range_raw="245 mi", price_raw="TBA"),
+        record(4, "Same id", weight="1,000 kg", price_raw="£20,000"),
+        record(4, "Same id", weight="2,000 kg", price_raw="£10,000"),
+        *[record(None, "Blank", scraped_at=None)] * 2,
+        record(5, None, range_raw="100 mi"),
+        record(6, "One", company=" ", range_raw="100 mi"),
+    ]
+    with settings(spark, {HOT_KEY_ROWS.key: hot_key_rows}):
+        cars = vehicle_master_records(spark, land(tmp_path, scraped_listings=records))
+    assert tuples_of(cars, "model", "sightings", "range_miles", "weight_kg", "price_gbp", "disputed_figures") == [
+        ("Blank", 1, None, None, None, 0),
+        ("One", 3, 245, 1850, 29000, 2),
+        ("Same id", 2, None, 2000, 20000, 1),
+    ]

@@ -14,7 +14,7 @@ from voltmart.operators.components import connected_components
 from voltmart.operators.near_match import nearest_within_one_edit
 from voltmart.operators.numbering import with_total_before, with_unique_id
 from voltmart.operators.ranking import latest_rows, score_ranks
-from voltmart.operators.skew import HotKeys, lookup_join, many_to_many_join
+from voltmart.operators.skew import HotKeys, hot_rows, lookup_join, many_to_many_join
 from voltmart.operators.timelines import merge_spells, value_versions
 from voltmart.settings import HOT_KEY_ROWS, HOT_PAIR_ROWS
 
@@ -42,6 +42,14 @@ def test_hot_keys_are_bounded_by_the_number_of_partitions(spark, many_tasks):
     assert HotKeys.find(spark.range(10_000).selectExpr("id % 100 AS key"), ["key"]).slices.count() == PARTITIONS
 
 
+@pytest.mark.parametrize("hot_key", ["0", "NULL"])
+def test_without_the_hot_rows_a_shuffle_by_key_is_even(spark, many_tasks, hot_key):
+    rows = skewed(spark, 9000).withColumn("key", F.expr(f"IF(key = 0, {hot_key}, key)"))
+    hot = hot_rows(rows, F.col("key"))
+    assert 3000 <= rows.where(hot).count() == 9000 - rows.where(~hot).count() < 3100
+    assert largest_share(rows.where(~hot).repartition("key")) < 1.5 / PARTITIONS
+
+
 @pytest.mark.parametrize("hot_key", ["0", "NULL"])
 def test_lookup_join_spreads_a_hot_key(spark, many_tasks, hot_key):
     rows = skewed(spark, 9000).withColumn("key", F.expr(f"IF(key = 0, {hot_key}, key)"))

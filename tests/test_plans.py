@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.support import final_plan, land, settings
+from voltmart.plans.history.master_records import master_records
 from voltmart.plans.history.prices import brand_price_index, weekly_listing_changes
 from voltmart.plans.market.dashboard import dashboard_sample, market_cube
 from voltmart.plans.market.identity import manufacturer_alias_match, vehicle_twin_groups
@@ -19,6 +20,7 @@ from voltmart.plans.warehouse.scrape import page_spec_blocks
 from voltmart.plans.warehouse.silver import silver_specs_by_row, silver_vehicles
 from voltmart.plans.warehouse.star import Star
 from voltmart.plans.warehouse.views import vw_cheapest_evs, vw_ev_analytics
+from voltmart.sources.tables import read_table
 from voltmart.streaming.ingest import stream_csv_bronze_load
 
 
@@ -65,6 +67,17 @@ def test_csv_text_is_parsed_once_and_never_shuffled(spark, sample_dir, monkeypat
     assert "Exchange" not in with_text
 
 
+def test_the_vote_on_master_records_takes_one_shuffle(spark, sample_dir):
+    plan = final_plan(master_records(read_table(spark, sample_dir, "scraped_listings")))
+    assert (plan.count("Exchange"), plan.count("Sort [")) == (1, 2)
+
+
+def test_a_much_seen_car_is_reduced_before_it_is_gathered(spark, awkward_dir, as_if_large):
+    plan = final_plan(master_records(read_table(spark, awkward_dir, "scraped_listings")))
+    assert plan.count("REPARTITION_BY_COL") == 1
+    assert re.search(r"Exchange hashpartitioning\(company#\d+, model#\d+, figure#\d+, value#", plan)
+
+
 def test_a_filtered_price_is_parsed_once(spark, sample_dir):
     assert final_plan(brand_price_index(spark, sample_dir)).count("regexp_replace(") == 1
 

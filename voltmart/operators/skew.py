Shuffle the sightings once in vehicle_master_records

Symptom: vehicle_master_records wrote and read 253 MB of shuffle for 25 MB of input.
Evidence: Each step of the vote had its own shuffle (47, 37, 112 and 57 MB), though all of them stay within one car; the largest moved 1,959,040 tallies for 600,000 records.
Fix: Shuffle by car once and vote in place, on leaner ballots so that the merged stage needs no more memory. A count over the two name columns first finds much-seen cars, which are still reduced step by step and never land in one task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 598 -> 439 s, shuffle 2.91 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.25 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 554 -> 419 MB; at 6 GB of input CPU 2076 -> 1666 s, shuffle 19.10 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 2.61 GB, longest task 30 -> 38 s, peak JVM execution memory of a task 789 -> 805 MB; with hot keys, at 1 GB of input CPU 637 -> 527 s, shuffle 3.43 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.44 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 587 -> 487 MB.

@@ -1,4 +1,4 @@
-"""Joins that spread a hot key over many tasks.
+"""Finding hot keys, and joins that spread them over many tasks.
 
 Adaptive execution splits a join between two plain tables by itself. It cannot when one side comes
 straight out of an aggregation, and it looks at input sizes only, so it misses a many-to-many join
@@ -17,6 +17,27 @@ from voltmart.settings import HOT_KEY_ROWS, HOT_PAIR_ROWS, Setting, partition_co
 # monotonically_increasing_id() counts the rows of a task in so many low bits.
 _ROW_BITS = 33
 
+# Keys are counted in so many buckets for each task, which leaves few others in the bucket of a hot one.
+_BUCKETS_PER_TASK = 16
+
+# The part of a task's fair share of the rows from which one bucket is hot.
+_HOT_SHARE = 1 / 4
+
+
+def hot_rows(rows: DataFrame, *keys: Column) -> Column | None:
+    """Count now, and give a filter for the rows that would overfill a task if shuffled by ``keys``, or None.
+
+    Only totals of hash buckets are shuffled and fetched. The filter is true or false for every row, and
+    takes or leaves a bucket whole, so it never parts the rows of a key.
+    """
+    spark = rows.sparkSession
+    partitions = partition_count(spark)
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS_PER_TASK * partitions))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    most = max(HOT_KEY_ROWS.of(spark), _HOT_SHARE * sum(sizes.values()) / partitions)
+    hot = [number for number, size in sizes.items() if size > most]
+    return bucket.isin(hot) if hot else None
+
 
 @dataclass(frozen=True)
 class HotKeys:

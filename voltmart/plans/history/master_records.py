@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltmart.functions.parsing import FIGURE_SOURCES, figure
+from voltmart.functions.text import stripped
+from voltmart.operators.skew import hot_rows
 from voltmart.plans.history.sightings import sightings
 from voltmart.schemas import FIGURES, LISTING_KEY, RECENCY
 from voltmart.sources.storage import output_folder, replace_table
@@ -18,30 +20,49 @@ VOTED_FIGURES = tuple(name for name in FIGURE_SOURCES if name != "price_per_mile
 def master_records(records: DataFrame) -> DataFrame:
     """Each car's most frequent value of every figure, the latest if tied, and its latest known price.
 
-    Every step is an aggregation, so a much-seen car is reduced before each shuffle. Most sightings repeat
-    all nine figures, and are counted together before they are taken apart into one vote per figure.
+    Every step of the vote stays within a car, so one shuffle by car serves them all. A much-seen car would
+    overfill its task that way. Its sightings are left spread out, and are reduced before each step's shuffle.
     """
-    figures = (figure(FIGURE_SOURCES[name], FIGURES[name]).alias(name) for name in VOTED_FIGURES)
-    seen = sightings(records, *figures).distinct()
+    figures = [figure(FIGURE_SOURCES[name], FIGURES[name]).alias(name) for name in VOTED_FIGURES]
+    much_seen = hot_rows(records, *map(stripped, LISTING_KEY))
+    if much_seen is None:
+        return _vote(sightings(records, *figures).repartition(*LISTING_KEY))
+    gathered = sightings(records.where(~much_seen), *figures).repartition(*LISTING_KEY)
+    spread = sightings(records.where(much_seen), *figures)
+    return _vote(gathered).unionByName(_vote(spread))
+
+
+def _vote(seen: DataFrame) -> DataFrame:
+    """The master records of these sightings, by aggregations alone.
+
+    Most sightings repeat all nine figures, and are counted together before they are taken apart into one
+    ballot per figure. A variant's first ballot carries its sightings and price, and is kept even if blank.
+    """
+    seen = seen.withColumn("sighting", F.struct(*RECENCY, "price_gbp"))
+    sighting = F.col("sighting")
     variants = seen.groupBy(*LISTING_KEY, *VOTED_FIGURES).agg(
-        F.count("*").alias("votes"),
-        F.max(F.struct(*RECENCY)).alias("last_seen"),
-        F.max(F.when(F.col("price_gbp").isNotNull(), F.struct(*RECENCY, "price_gbp"))).alias("last_priced"),
+        F.count_distinct(sighting).alias("votes"),
+        F.max(sighting.dropFields("price_gbp")).alias("last_seen"),
+        F.max(F.when(sighting["price_gbp"].isNotNull(), sighting)).alias("last_priced"),
     )
-    ballots = variants.unpivot([*LISTING_KEY, "votes", "last_seen", "last_priced"], None, "figure", "value")
+    # After an unpivot, Spark would no longer know that a car's rows are together.
+    ballots = variants.select("*", F.posexplode(F.array(*VOTED_FIGURES)).alias("figure", "value"))
+    first = F.col("figure") == 0
+    ballots = ballots.where(first | F.col("value").isNotNull())
+    ballots = ballots.withColumn("last_priced", F.when(first, F.col("last_priced")))
     tallies = ballots.groupBy(*LISTING_KEY, "figure", "value").agg(
         F.sum("votes").alias("votes"), *(F.max(name).alias(name) for name in ("last_seen", "last_priced"))
     )
 
     def value_of(name: str) -> Column:
-        return F.when(F.col("figure") == name, F.col("value"))
+        return F.when(F.col("figure") == VOTED_FIGURES.index(name), F.col("value"))
 
     def winner(name: str) -> Column:
         standing = F.when(value_of(name).isNotNull(), F.struct("votes", "last_seen", "value"))
         return F.max(standing)["value"].cast(FIGURES[name]).alias(name)
 
     return tallies.groupBy(*LISTING_KEY).agg(
-        F.expr(f"sum(votes) div {len(VOTED_FIGURES)}").alias("sightings"),
+        F.sum(F.when(first, F.col("votes"))).alias("sightings"),
         *map(winner, VOTED_FIGURES),
         F.max("last_priced")["price_gbp"].alias("price_gbp"),
         sum((F.count(value_of(name)) > 1).cast("int") for name in VOTED_FIGURES).alias("disputed_figures"),
