@@ -2,18 +2,20 @@
 
 import unicodedata
 from collections import Counter, defaultdict
+from random import Random
 from unittest.mock import patch
 
 import numpy as np
 import pytest
 
 from tests.brute_force import edit_distance
-from tests.support import land, rows_of, run_sql, settings, table_rows, tuples_of
+from tests.support import assert_matches_sql, land, rows_of, run_sql, settings, table_rows, tuples_of
 from voltmart.functions.plain_sql import FACTS, PLAUSIBLE
 from voltmart.operators import boxes, neighbours
 from voltmart.operators.neighbours import nearest_of_others
-from voltmart.plans.market.dashboard import dashboard_sample, range_price_trend
+from voltmart.plans.market.dashboard import dashboard_sample, market_cube, range_price_trend
 from voltmart.plans.market.identity import TWIN_FIGURES, manufacturer_alias_match, vehicle_twin_groups
+from voltmart.plans.market.plain_sql import MARKET_CUBE
 from voltmart.plans.market.rivals import COMPARED_FIGURES, vehicle_nearest_rivals
 
 
@@ -26,6 +28,34 @@ def fold(name: str) -> str:
     return "".join(part for part in parts if not unicodedata.category(part).startswith("M")).lower()
 
 
+def test_the_cube_counts_a_name_once_per_group_despite_nulls_and_repeated_ids(spark, tmp_path):
+    # This star schema is made up for the test. Each name is scattered over several cells, one over nearly all.
+    random = Random(1)
+    makers = [(1, "Aura"), (1, "Aura"), (2, "Aura"), (3, "Bolt"), (3, "Boat"), (4, None), (None, "Idle")]
+    vehicles = [
+        {
+            "vehicle_id": number % 280,
+            "manufacturer_id": random.choice([1, 2, 3, 4, 99, None]),
+            "model_name": random.choice(["Concept", "Concept", "", None, f"Type {number % 30}", f"Type {number}"]),
+            "class": random.choice(["mini", "Mini", "", None]),
+            "drivetrain": random.choice(["AWD", "RWD", None]),
+        }
+        for number in range(300)
+    ]
+    specs = [
+        {
+            "spec_id": number % 400,
+            "vehicle_id": random.choice([*range(290), None]),
+            "price_gbp": random.choice([0, 29_471, 2**31 - 1, None]),
+            "range_miles": random.choice([0, 245, -30, None]),
+        }
+        for number in range(500)
+    ]
+    manufacturers = [{"manufacturer_id": number, "manufacturer_name": name} for number, name in makers]
+    data_dir = land(tmp_path, manufacturers=manufacturers, vehicles=vehicles, vehicle_specs=specs)
+    assert_matches_sql(market_cube(spark, data_dir), MARKET_CUBE, data_dir)
+
+
 def test_alias_match(spark, data_dir):
     makers = [(row["manufacturer_id"], row["manufacturer_name"]) for row in table_rows(data_dir, "manufacturers")]
     folded = {name: fold(name) for _, name in makers}

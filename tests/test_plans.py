@@ -9,7 +9,7 @@ from pyspark.sql import DataFrameWriter
 from tests.support import final_plan, land, settings
 from voltmart.plans.history.master_records import master_records
 from voltmart.plans.history.prices import brand_price_index, weekly_listing_changes
-from voltmart.plans.market.dashboard import dashboard_sample, market_cube
+from voltmart.plans.market.dashboard import CUBE_DIMENSIONS, dashboard_sample, market_cube
 from voltmart.plans.market.identity import manufacturer_alias_match, vehicle_twin_groups
 from voltmart.plans.market.rankings import range_price_frontier, top_value_per_class, vehicle_class_scorecard
 from voltmart.plans.quality.fanout import brand_summary_fanout_bias, dq_model_fanout, layer_row_reconciliation
@@ -78,6 +78,18 @@ def test_a_much_seen_car_is_reduced_before_it_is_gathered(spark, awkward_dir, as
     assert re.search(r"Exchange hashpartitioning\(company#\d+, model#\d+, figure#\d+, value#", plan)
 
 
+def test_the_cube_sorts_model_names_once_and_shuffles_none_per_subtotal(spark, sample_dir):
+    plan = final_plan(market_cube(spark, sample_dir))
+    (subtotal_keys,) = re.findall(r"Exchange hashpartitioning(.*spark_grouping_id.*)", plan)
+    assert re.findall(r"(\w+)#", subtotal_keys) == [*CUBE_DIMENSIONS, "spark_grouping_id"]
+    assert plan.count("Sort [model_name") == 1
+
+
+def test_the_cube_spreads_the_rows_without_a_model_name(spark, sample_dir):
+    (name_keys,) = re.findall(r"Exchange hashpartitioning\(model_name.*", final_plan(market_cube(spark, sample_dir)))
+    assert "isnull(model_name" in name_keys and "manufacturer_name" in name_keys
+
+
 def test_a_filtered_price_is_parsed_once(spark, sample_dir):
     assert final_plan(brand_price_index(spark, sample_dir)).count("regexp_replace(") == 1
 

Count model names apart from the totals in market_cube

Symptom: market_cube wrote and read 99 MB of shuffle for 18 MB of input.
Evidence: The distinct count and the totals shared their rows. Every model name carried seven totals through two shuffles (24 and 22 MB), and names in several cells were shuffled again for each subtotal (27 MB).
Fix: Names travel without figures, so the figures shrink to one row per cell before the first shuffle. A name's first cell in each group is marked and the marks are summed, so no name enters the subtotals' shuffle. A hot name is still cut to one row per cell first.
Effect: at 1 GB of input CPU 252 -> 251 s, shuffle 0.94 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 665 -> 663 s, shuffle 5.55 -> 3.31 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 258 -> 277 s, shuffle 1.03 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -14,19 +14,52 @@ CELL_MILES = 25
 CELL_GBP = 2500
 SAMPLE_ROWS_PER_CLASS = 200
 
+# A fact as two rows: its model name without figures, and its figures without a name.
+_NAME_AND_FIGURES = """stack(2,
+    model_name, FALSE, NULL, NULL,
+    NULL, TRUE, price_gbp, range_miles
+) AS (model_name, is_fact, price_gbp, range_miles)"""
+
+
+def _with_first_marks(cells: DataFrame) -> DataFrame:
+    """Add ``is_first``, which says at place ``rolled_up`` whether a cell is its model name's first in that group.
+
+    However many facts a name has, its windows see one row per cell, and keep only the kinds met so far.
+    A kind is a pair of class and drivetrain.
+    """
+    # Rows without a name need not meet, and are spread by their cell.
+    name = ("model_name", F.when(F.col("model_name").isNull(), F.xxhash64(*CUBE_DIMENSIONS)))
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    windows = {
+        "kinds_at_maker": earlier.partitionBy(*name, "manufacturer_name").orderBy("class", "drivetrain"),
+        "kinds_anywhere": earlier.partitionBy(*name).orderBy(*CUBE_DIMENSIONS),
+    }
+    # The windows need this shuffle anyway. Stating it first keeps the kind out of it.
+    cells = cells.repartition(*name).withColumn("kind", F.struct("class", "drivetrain"))
+    cells = cells.withColumns({kinds: F.collect_set("kind").over(window) for kinds, window in windows.items()})
+    marks = (
+        F.expr(f"NOT exists({kinds}, other -> {same_class} AND {same_drivetrain})")
+        for kinds in ("kinds_at_maker", "kinds_anywhere")
+        for same_class in ("other.class <=> class", "TRUE")
+        for same_drivetrain in ("other.drivetrain <=> drivetrain", "TRUE")
+    )
+    return cells.withColumn("is_first", F.array(*marks))
+
 
 def market_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the market by manufacturer, class and drivetrain, with every subtotal.
 
     ``rolled_up`` tells a subtotal from a null in the data: it adds 4, 2 and 1 for the dimensions left
-    out. A distinct count would shuffle every model name once per subtotal. But a name that occurs in
-    only one cell counts 1 wherever that cell goes, so only the few shared names are carried along.
+    out. Model names are counted apart from the figures, which then shrink to one row per cell before
+    they are shuffled. A distinct count would shuffle a name once per subtotal. Instead the name's first
+    cell in each group is marked, and the marks add up like the other totals.
     """
-    models = (
+    cells = (
         read_facts(spark, data_dir)
+        .selectExpr(*CUBE_DIMENSIONS, _NAME_AND_FIGURES)
         .groupBy(*CUBE_DIMENSIONS, "model_name")
         .agg(
-            F.count("*").alias("row_count"),
+            F.count_if("is_fact").alias("row_count"),
             F.count("price_gbp").alias("prices"),
             F.sum("price_gbp").alias("price_total"),
             F.count("range_miles").alias("ranges"),
@@ -35,12 +68,12 @@ def market_cube(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max("price_gbp").alias("max_price_gbp"),
         )
     )
-    models = models.withColumn("shared", F.count("*").over(Window.partitionBy("model_name")) > 1)
-    distinct_models = "count(IF(shared, NULL, model_name)) + count(DISTINCT IF(shared, model_name, NULL))"
-    cube = models.cube(*CUBE_DIMENSIONS).agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
+    rolled_up = F.grouping_id().cast("int")
+    groups = _with_first_marks(cells).cube(*CUBE_DIMENSIONS)
+    cube = groups.agg(
+        rolled_up.alias("rolled_up"),
         F.sum("row_count").alias("row_count"),
-        F.expr(distinct_models).alias("distinct_models"),
+        F.count(F.when(F.col("is_first")[rolled_up], F.col("model_name"))).alias("distinct_models"),
         mean_of_total("sum(price_total)", "sum(prices)").alias("avg_price_gbp"),
         mean_of_total("sum(range_total)", "sum(ranges)").alias("avg_range_miles"),
         F.min("min_price_gbp").alias("min_price_gbp"),
