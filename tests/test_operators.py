@@ -14,7 +14,7 @@ from voltmart.operators.components import connected_components
 from voltmart.operators.near_match import nearest_within_one_edit
 from voltmart.operators.numbering import with_total_before, with_unique_id
 from voltmart.operators.ranking import latest_rows, score_ranks
-from voltmart.operators.skew import HotKeys, hot_rows, lookup_join, many_to_many_join
+from voltmart.operators.skew import HotKeys, hot_rows, lookup_join, many_to_many_join, repetitive_rows
 from voltmart.operators.timelines import merge_spells, value_versions
 from voltmart.settings import HOT_KEY_ROWS, HOT_PAIR_ROWS
 
@@ -50,6 +50,17 @@ def test_without_the_hot_rows_a_shuffle_by_key_is_even(spark, many_tasks, hot_ke
     assert largest_share(rows.where(~hot).repartition("key")) < 1.5 / PARTITIONS
 
 
+def test_only_rows_whose_keys_repeat_are_worth_summing(spark, many_tasks):
+    assert repetitive_rows(spark.range(9000), F.col("id")) is None
+    few_keys = spark.range(9000).selectExpr("id % 900 AS key")
+    assert few_keys.where(repetitive_rows(few_keys, F.col("key"))).count() == 9000
+
+    rows = spark.range(9000).selectExpr("IF(id % 3 = 0, NULL, id) AS key")
+    repeated = repetitive_rows(rows, F.col("key"))
+    assert 3000 <= rows.where(repeated).count() == 9000 - rows.where(~repeated).count() < 3600
+    assert largest_share(rows.where(~repeated).repartition("key")) < 1.5 / PARTITIONS
+
+
 @pytest.mark.parametrize("hot_key", ["0", "NULL"])
 def test_lookup_join_spreads_a_hot_key(spark, many_tasks, hot_key):
     rows = skewed(spark, 9000).withColumn("key", F.expr(f"IF(key = 0, {hot_key}, key)"))

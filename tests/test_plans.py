@@ -90,6 +90,16 @@ def test_the_cube_spreads_the_rows_without_a_model_name(spark, sample_dir):
     assert "isnull(model_name" in name_keys and "manufacturer_name" in name_keys
 
 
+def test_the_reconciliation_shuffles_model_names_once(spark, sample_dir):
+    plan = final_plan(layer_row_reconciliation(spark, sample_dir))
+    assert len(re.findall(r"Exchange hashpartitioning.*model#", plan)) == 1
+
+
+def test_the_reconciliation_sums_a_hot_model_before_it_is_gathered(spark, awkward_dir, as_if_large):
+    plan = final_plan(layer_row_reconciliation(spark, awkward_dir))
+    assert re.search(r"Exchange hashpartitioning\(company#\d+, model#", plan)
+
+
 def test_a_filtered_price_is_parsed_once(spark, sample_dir):
     assert final_plan(brand_price_index(spark, sample_dir)).count("regexp_replace(") == 1
 

@@ -1,12 +1,15 @@
 """The quality checks on hand-made cases, and what they store."""
 
-from tests.support import assert_matches_sql, assert_same_rows, land, rows_of, table_rows, tuples_of
+import pytest
+
+from tests.support import assert_matches_sql, assert_same_rows, land, rows_of, settings, table_rows, tuples_of
 from voltmart.plans.quality import plain_sql
 from voltmart.plans.quality.fanout import dq_model_fanout, layer_row_reconciliation
 from voltmart.plans.quality.loaded_star import layer_preview, load_checks
 from voltmart.plans.quality.raw_values import DEDUPLICATED_TABLE, dq_duplicate_listings, dq_value_shapes, surplus_rows
 from voltmart.plans.warehouse.gold import gold_load
 from voltmart.plans.warehouse.silver import silver_load
+from voltmart.settings import HOT_KEY_ROWS
 
 
 def test_fanout_of_one_shared_model(spark, tmp_path):
@@ -20,6 +23,28 @@ def test_reconciliation_predicts_the_silver_load(spark, awkward_dir):
     assert tuples_of(predicted, "company", "spec_rows") == tuples_of(loaded)
 
 
+@pytest.mark.parametrize("hot_key_rows", [10, HOT_KEY_ROWS.default])
+def test_reconciliation_of_odd_rows_whether_or_not_a_model_is_hot(spark, tmp_path, hot_key_rows):
+    # These listings are made up for the test, and all have the same id.
+    listings = [
+        *[("A", "Hot", "£5")] * 200,
+        *(("C", f"Type {number}", "£0") for number in range(100)),
+        ("B", " Hot ", "TBA"),
+        (None, "Hot", "£7"),
+        (" A", "Type 1", None),
+        *[("A", None, "£5"), ("A", " ", None), ("B", "", None), (" ", None, None), (None, None, None)],
+        ("B", "A", "£5"),
+    ]
+    rows = [{"id": 1, "company": company, "model": model, "price_raw": price} for company, model, price in listings]
+    with settings(spark, {HOT_KEY_ROWS.key: hot_key_rows}):
+        assert tuples_of(layer_row_reconciliation(spark, land(tmp_path, bronze_listings=rows))) == [
+            ("", 3, 0, 0, 0, 0),
+            ("A", 203, 203, 2, 200 * 202 + 2, 200 * 201 + 1),
+            ("B", 3, 3, 1, 202 + 1, 201 + 1),
+            ("C", 100, 100, 0, 101, 100),
+        ]
+
+
 def test_the_stored_raw_table_lacks_exactly_the_surplus_rows(spark, awkward_dir, out_dir):
     surplus = {row.id for row in dq_duplicate_listings(spark, awkward_dir, out_dir).collect()}
     expected = [row for row in table_rows(awkward_dir, "bronze_listings") if row["id"] not in surplus]

Shuffle model names once in layer_row_reconciliation

Symptom: layer_row_reconciliation wrote and read 57 MB of shuffle for 30 MB of input.
Evidence: Summing by company and model took a shuffle of 31 MB and cut 1,000,000 rows only to 777,466, which the match by model then shuffled again (26 MB).
Fix: Rows go straight to the shuffle by model, with blank models spread by company. A count over the two name columns first finds hot or much-repeated models, which are still summed beforehand.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 223 -> 211 s, shuffle 0.56 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.27 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 691 -> 569 s, shuffle 3.37 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 1.61 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 302 -> 235 MB; with hot keys, at 1 GB of input CPU 236 -> 226 s, shuffle 0.56 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.27 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -39,6 +39,24 @@ def hot_rows(rows: DataFrame, *keys: Column) -> Column | None:
     return bucket.isin(hot) if hot else None
 
 
+def repetitive_rows(rows: DataFrame, *keys: Column) -> Column | None:
+    """Count now, and give a filter for the rows that are worth summing before a shuffle by ``keys``, or None.
+
+    Summing first shuffles every key at least twice, so it can pay only with more than two rows to a key.
+    That is judged for one hash bucket per task. As in ``hot_rows``, the filter takes or leaves a bucket whole.
+    """
+    spark = rows.sparkSession
+    partitions, key_hash = partition_count(spark), F.xxhash64(*keys)
+    bucket = F.pmod(key_hash, F.lit(partitions))
+    most = F.greatest(2 * F.approx_count_distinct(key_hash, rsd=0.1), F.lit(HOT_KEY_ROWS.of(spark)))
+    buckets = rows.groupBy(bucket.alias("bucket")).agg((F.count("*") > most).alias("repetitive"))
+    found = [row.bucket for row in buckets.where("repetitive").collect()]
+    if len(found) == partitions:
+        # A constant lets Spark skip the scan for the other rows.
+        return F.lit(True)
+    return bucket.isin(found) if found else None
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The hashes of a table's most frequent keys, how many slices each should be cut into, and the hottest's rows.

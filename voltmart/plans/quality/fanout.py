@@ -4,31 +4,53 @@ The number of matches is a product of counts. So these reports stay linear in th
 the silver load itself would be quadratic, and can be run first to see whether it is safe.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voltmart.functions.arithmetic import mean_of_total
 from voltmart.functions.parsing import price
-from voltmart.functions.text import trimmed
+from voltmart.functions.text import ColumnOrName, trimmed
+from voltmart.operators.skew import repetitive_rows
 from voltmart.sources.tables import read_table
 
 
-def _offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per company and model, either of which may be blank: its ``listed`` and ``priced`` rows."""
+def _offers(spark: SparkSession, data_dir: str, gather_by: Sequence[Column] = ()) -> DataFrame:
+    """One row per company and model, either of which may be blank: its ``listed`` and ``priced`` rows.
+
+    With ``gather_by`` the offers come shuffled by those keys, and one offer may take several rows that add up.
+    """
     rows = read_table(spark, data_dir, "bronze_listings").select(
         trimmed("company").alias("company"), trimmed("model").alias("model"), price().alias("price")
     )
+    return _gathered(rows, gather_by) if gather_by else _summed(rows)
+
+
+def _summed(rows: DataFrame) -> DataFrame:
     return rows.groupBy("company", "model").agg(
         F.count("*").alias("listed"), F.count("price").alias("priced"), F.sum("price").alias("price_total")
     )
 
 
-def _with_matches(offers: DataFrame) -> DataFrame:
+def _gathered(rows: DataFrame, keys: Sequence[Column]) -> DataFrame:
+    """The rows as offers, shuffled by ``keys``. Only much-repeated keys get a shuffle of their own to be summed."""
+    offers = rows.selectExpr(
+        "company", "model", "1L AS listed", "bigint(price IS NOT NULL) AS priced", "bigint(price) AS price_total"
+    )
+    repeated = repetitive_rows(rows, *keys)
+    if repeated is not None:
+        offers = offers.where(~repeated).unionByName(_summed(rows.where(repeated)))
+    return offers.repartition(*keys)
+
+
+def _with_matches(offers: DataFrame, keys: Sequence[ColumnOrName] = ("model",)) -> DataFrame:
     """Add the same totals over all rows that match the offer's model, as ``matched_<total>``.
 
-    However many rows a model has, its window sees one per company. Blank models match nothing.
+    However many rows a hot model has, its window sees one per company. Blank models match nothing, so
+    ``keys`` may divide their rows further.
     """
-    same_model = Window.partitionBy("model")
+    same_model = Window.partitionBy(*keys)
 
     def matched(total: str) -> Column:
         return F.when(F.col("model").isNotNull(), F.sum(total).over(same_model)).otherwise(0)
@@ -55,7 +77,9 @@ def dq_model_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each company's row count from bronze to the brand summary, to show where rows vanish or multiply."""
-    companies = _with_matches(_offers(spark, data_dir)).withColumn("vehicles", _vehicles())
+    # Rows with a blank model need not meet, and are spread by company.
+    keys = (F.col("model"), F.when(F.col("model").isNull(), F.col("company")))
+    companies = _with_matches(_offers(spark, data_dir, gather_by=keys), keys).withColumn("vehicles", _vehicles())
     return companies.groupBy(F.coalesce("company", F.lit("")).alias("company")).agg(
         F.sum("listed").alias("bronze_rows"),
         F.sum("vehicles").alias("vehicle_rows"),
